@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from gamepulse import session as S
 from gamepulse.operators import matching as M
 from gamepulse.operators import pages as P
+from gamepulse.operators import hardware as H
 from gamepulse.operators import ratings as R
+from gamepulse.operators import sales as SA
 from gamepulse.plans import games as G
+from gamepulse.plans import sales as SP
 from gamepulse.sources import catalog as CAT
 from gamepulse.sources import sinks as SK
 from gamepulse.sources.tables import read_table
@@ -183,3 +186,93 @@ def catalog_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weighted_score_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.weighted_score_sensitivity(_games(spark, base_dir))
+
+
+# ---------------------------------------------------------------- sales
+
+
+def _fetches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _t(spark, base_dir, "page_fetches")
+
+
+def _game_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SP.game_sales_table(_fetches(spark, base_dir))
+
+
+def sales_search_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grid over the genre menu; pages run to the highest result page number in the fetch log."""
+    fetches = _fetches(spark, base_dir)
+    menu = SP.genres(fetches).select("genre").distinct()
+    bound = fetches.filter(F.col("kind") == "sales").agg(F.max("page").alias("_max_pages")).withColumn("_k", F.lit(1))
+    # one-row side
+    genres = menu.withColumn("_k", F.lit(1)).join(F.broadcast(bound), "_k").filter(F.col("_max_pages") >= 1)
+    return SA.sales_search_grid(genres, F.col("_max_pages"))
+
+
+def pages_before_first_empty(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SA.pages_before_first_empty(SP.page_row_counts(SP.sales_pass(_fetches(spark, base_dir))))
+
+
+def clean_game_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SA.clean_game_sales(extract_sales_rows(spark, base_dir))
+
+
+def normalize_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SA.normalize_dates(SP.date_strings(_fetches(spark, base_dir)))
+
+
+def normalize_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SA.normalize_amounts(SA.amount_strings(extract_sales_rows(spark, base_dir)))
+
+
+def build_game_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = S.work_dir(spark, "game_sales")
+    SK.write_shards(_game_sales(spark, base_dir), f"{out}/game_sales")
+    return spark.read.parquet(f"{out}/game_sales").select(*SP.GAME_SALES_COLUMNS)
+
+
+def sales_by_genre_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SA.sales_by_genre_year(_game_sales(spark, base_dir))
+
+
+def top_selling_per_console(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SA.top_selling_per_console(_game_sales(spark, base_dir))
+
+
+def developer_sales_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SA.developer_sales_totals(_game_sales(spark, base_dir))
+
+
+# ---------------------------------------------------------------- hardware
+
+
+def chart_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SP.chart_points(_fetches(spark, base_dir)).table
+
+
+def filter_chart_points(spark: SparkSession, base_dir: str, consoles=("XS", "XOne"), start="2021-01-01", end="2024-01-01") -> DataFrame:
+    return H.filter_chart_points(chart_points(spark, base_dir), consoles, start, end)
+
+
+def region_sales_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return H.region_sales_pivot(chart_points(spark, base_dir))
+
+
+def _hardware(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SP.hardware_sales_table(_fetches(spark, base_dir)).table
+
+
+def build_hardware_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    built = SP.hardware_sales_table(_fetches(spark, base_dir))
+    out = S.work_dir(spark, "hardware_sales")
+    SK.write_shards(built.table, f"{out}/hardware_sales")
+    SK.write_shards(built.rejects, f"{out}/rejects")
+    return spark.read.parquet(f"{out}/hardware_sales")
+
+
+def console_regional_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return H.console_regional_share(_hardware(spark, base_dir))
+
+
+def hardware_weekly_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return H.hardware_weekly_change(_hardware(spark, base_dir))
