@@ -17,9 +17,12 @@ from gamepulse import session as S
 from gamepulse.operators import matching as M
 from gamepulse.operators import pages as P
 from gamepulse.operators import hardware as H
+from gamepulse.operators import posts as PO
 from gamepulse.operators import ratings as R
 from gamepulse.operators import sales as SA
+from gamepulse.operators import text as TX
 from gamepulse.plans import games as G
+from gamepulse.plans import posts as PPL
 from gamepulse.plans import sales as SP
 from gamepulse.sources import catalog as CAT
 from gamepulse.sources import sinks as SK
@@ -276,3 +279,144 @@ def console_regional_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hardware_weekly_change(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.hardware_weekly_change(_hardware(spark, base_dir))
+
+
+# ---------------------------------------------------------------- posts
+
+
+def _lexicons(spark: SparkSession, base_dir: str) -> TX.Lexicons:
+    return TX.Lexicons(
+        _t(spark, base_dir, "polarity_lexicon"), _t(spark, base_dir, "valence_lexicon"), _t(spark, base_dir, "blocked_terms")
+    )
+
+
+def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _t(spark, base_dir, "raw_posts")
+
+
+def _projected(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PO.project_posts(_raw(spark, base_dir))
+
+
+def project_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _projected(spark, base_dir).select(*PO.PROJECTED_COLUMNS)
+
+
+def search_posts(spark: SparkSession, base_dir: str, since="2023-01-01", until="2024-01-01") -> DataFrame:
+    """Default search (tracked hashtags, English, no excluded word) over one calendar year."""
+    return PO.search_posts(_projected(spark, base_dir), since=since, until=until).select("post_id", "datetime")
+
+
+def cap_posts_per_month(spark: SparkSession, base_dir: str, n: int = PO.POST_CAP) -> DataFrame:
+    selected = PO.search_posts(_projected(spark, base_dir))
+    return PO.cap_posts_per_month(selected, n).select("post_id", "month", "position")
+
+
+def previous_month_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PO.previous_month_bounds(_raw(spark, base_dir))
+
+
+def extra_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PO.extra_hashtags(_projected(spark, base_dir))
+
+
+def clean_post_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    return TX.clean_post_text(_projected(spark, base_dir), _t(spark, base_dir, "blocked_terms"))
+
+
+def censor_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return TX.censor_terms(_projected(spark, base_dir), _t(spark, base_dir, "blocked_terms"))
+
+
+def polarity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    cleaned = clean_post_text(spark, base_dir)
+    return TX.polarity_scores(cleaned, _t(spark, base_dir, "polarity_lexicon"), _t(spark, base_dir, "valence_lexicon"))
+
+
+def valence_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return TX.valence_scores(clean_post_text(spark, base_dir), _t(spark, base_dir, "valence_lexicon"))
+
+
+def sentiment_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return TX.sentiment_labels(valence_scores(spark, base_dir))
+
+
+def refetched_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PO.refetched_posts(_raw(spark, base_dir))
+
+
+def approx_distinct_authors_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PO.approx_distinct_authors_monthly(_projected(spark, base_dir))
+
+
+def approx_top_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PO.approx_top_hashtags(_projected(spark, base_dir))
+
+
+# Month built by the single-month job when none is given: the last month the feed covers.
+DEFAULT_POST_MONTH = dt.date(2024, 12, 1)
+
+
+def build_posts_month(spark: SparkSession, base_dir: str, month=DEFAULT_POST_MONTH) -> DataFrame:
+    """Write one month of enriched posts as its own partition (typed even when empty) and read it back."""
+    month = PPL._as_date(month)
+    posts = PPL.posts_month(_raw(spark, base_dir), _lexicons(spark, base_dir), month).select(*PPL.POSTS_COLUMNS)
+    out = S.work_dir(spark, "posts_month")
+    SK.write_shards(posts, f"{out}/posts/month={PPL.month_start(month).isoformat()}")
+    return spark.read.parquet(f"{out}/posts").select(*PPL.POSTS_COLUMNS)
+
+
+def _backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PPL.backfill(_raw(spark, base_dir), _lexicons(spark, base_dir))
+
+
+BACKFILL_COLUMNS = ("month", "post_id", "datetime", "cleaned_text", "sentiment", "compound_score", "username", "extra_hashtags")
+
+
+def backfill_post_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every covered month as its own partition (reruns replace only those months) and read back."""
+    out = S.work_dir(spark, "posts_backfill")
+    SK.write_shards(_backfill(spark, base_dir), f"{out}/posts", "month")
+    return spark.read.parquet(f"{out}/posts").select(*BACKFILL_COLUMNS)
+
+
+def top_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PO.top_hashtags(_backfill(spark, base_dir))
+
+
+def user_daily_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PO.user_daily_engagement(_backfill(spark, base_dir))
+
+
+def user_engagement_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PO.user_engagement_totals(_backfill(spark, base_dir))
+
+
+def monthly_sentiment_by_hashtag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PO.monthly_sentiment_by_hashtag(_backfill(spark, base_dir))
+
+
+def load_new_post_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Backfill into monthly partitions, then load months the stored table lacks (twice: the rerun adds nothing)."""
+    out = S.work_dir(spark, "posts_load")
+    SK.write_shards(_backfill(spark, base_dir), f"{out}/partitions", "month")
+    partitions = spark.read.parquet(f"{out}/partitions")
+    SK.load_new_months(partitions, f"{out}/posts_table")
+    stored = SK.load_new_months(partitions, f"{out}/posts_table")
+    return stored.select("month", "post_id")
+
+
+def post_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load all months, then store top hashtags, daily engagement and user totals; one row per table."""
+    out = S.work_dir(spark, "post_reports")
+    SK.write_shards(_backfill(spark, base_dir), f"{out}/partitions", "month")
+    stored = SK.load_new_months(spark.read.parquet(f"{out}/partitions"), f"{out}/posts_table")
+    counts = SK.materialize_reports(
+        {
+            "top_hashtags": PO.top_hashtags(stored),
+            "user_daily_engagement": PO.user_daily_engagement(stored),
+            "user_engagement_totals": PO.user_engagement_totals(stored),
+        },
+        f"{out}/reports",
+    )
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
