@@ -420,3 +420,20 @@ def post_reports(spark: SparkSession, base_dir: str) -> DataFrame:
         f"{out}/reports",
     )
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# ---------------------------------------------------------------- approximate matching
+
+
+def fuzzy_title_match(spark: SparkSession, base_dir: str, threshold: float = M.DEFAULT_THRESHOLD) -> DataFrame:
+    names = extract_game_metadata(spark, base_dir).select("name")
+    return M.fuzzy_title_match(names, read_catalog(spark, base_dir), threshold)
+
+
+def title_entity_clusters(spark: SparkSession, base_dir: str, threshold: float = M.DEFAULT_THRESHOLD) -> DataFrame:
+    titles = (
+        _games(spark, base_dir).select(F.col("name").alias("title"), F.lit("games").alias("source"))
+        .unionByName(_game_sales(spark, base_dir).select(F.col("game").alias("title"), F.lit("sales").alias("source")))
+        .unionByName(read_catalog(spark, base_dir).select(F.col("game").alias("title"), F.lit("catalog").alias("source")))
+    )
+    return M.title_clusters(titles, threshold)
