@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from gamepulse import session as S
 from gamepulse.operators import matching as M
+from gamepulse.operators import models as MD
 from gamepulse.operators import pages as P
 from gamepulse.operators import hardware as H
 from gamepulse.operators import posts as PO
 from gamepulse.operators import ratings as R
+from gamepulse.operators import reviews as RV
 from gamepulse.operators import sales as SA
 from gamepulse.operators import text as TX
 from gamepulse.plans import games as G
@@ -437,3 +439,82 @@ def title_entity_clusters(spark: SparkSession, base_dir: str, threshold: float =
         .unionByName(read_catalog(spark, base_dir).select(F.col("game").alias("title"), F.lit("catalog").alias("source")))
     )
     return M.title_clusters(titles, threshold)
+
+
+# ---------------------------------------------------------------- reviews
+
+
+def _critic(spark: SparkSession, base_dir: str) -> DataFrame:
+    return G.critic_reviews_table(_fetches(spark, base_dir), _t(spark, base_dir, "blocked_urls")).table
+
+
+def _user(spark: SparkSession, base_dir: str) -> DataFrame:
+    return G.user_reviews_table(_fetches(spark, base_dir), _t(spark, base_dir, "blocked_urls")).table
+
+
+def critic_user_score_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RV.critic_user_score_gap(_critic(spark, base_dir), _user(spark, base_dir))
+
+
+def review_volume_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RV.review_volume_by_month(_critic(spark, base_dir), _user(spark, base_dir))
+
+
+def review_text_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User review texts cleaned like posts and scored with the valence lexicon, against their scores."""
+    reviews = _user(spark, base_dir)
+    patterns = TX.censor_patterns(TX.blocked_term_list(_t(spark, base_dir, "blocked_terms")))
+    cleaned = reviews.select("platform", "score", TX.clean_text(F.col("review"), patterns).alias("cleaned_text"))
+    scored = TX.add_valence(cleaned, "cleaned_text", TX.valence_map(_t(spark, base_dir, "valence_lexicon")))
+    return RV.review_text_sentiment(scored)
+
+
+def approx_review_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RV.approx_review_score_quantiles(_user(spark, base_dir))
+
+
+def review_score_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return MD.review_score_model(_user(spark, base_dir))
+
+
+# ---------------------------------------------------------------- stored tables
+
+
+def load_snapshot_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the five monthly shards, then replace each stored table from all its shards atomically."""
+    fetches, blocked = _fetches(spark, base_dir), _t(spark, base_dir, "blocked_urls")
+    built = {
+        "games": (G.games_table(fetches, blocked, _t(spark, base_dir, "catalog_lines")).table, "console"),
+        "critic_reviews": (G.critic_reviews_table(fetches, blocked).table, "console"),
+        "user_reviews": (G.user_reviews_table(fetches, blocked).table, "console"),
+        "game_sales": (SP.game_sales_table(fetches), None),
+        "hardware_sales": (SP.hardware_sales_table(fetches).table, None),
+    }
+    out = S.work_dir(spark, "snapshots")
+    counts = []
+    for name, (df, by) in built.items():
+        SK.write_shards(df, f"{out}/shards/{name}", by)
+        pattern = f"{out}/shards/{name}/*" if by else f"{out}/shards/{name}"
+        loaded = SK.load_snapshot(spark, pattern, f"{out}/tables/{name}")
+        counts.append((name, loaded.count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def rating_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the six rating reports, each replacing its previous version; one row per table."""
+    games = _games(spark, base_dir)
+    scores = R.weighted_scores(games)
+    stats = R.developer_stats(scores)
+    out = S.work_dir(spark, "rating_reports")
+    counts = SK.materialize_reports(
+        {
+            "weighted_scores": scores,
+            "developer_stats": stats,
+            "developer_ranking": R.developer_ranking(stats),
+            "genre_stats": R.genre_stats(games),
+            "releases_per_year": R.releases_per_year(games),
+            "yearly_performance": R.yearly_performance(games),
+        },
+        f"{out}/reports",
+    )
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -75,22 +75,16 @@ def classify_attempts(fetches: DataFrame) -> DataFrame:
 _CODES = {"dead": 1, "empty": 2, "ok": 3}
 
 
-def page_triage(fetches: DataFrame, by: tuple = ("kind",), max_attempts: int = FAILED_AFTER) -> DataFrame:
-    """One outcome per URL: that of the lowest attempt not needing a retry.
-
-    A URL whose every attempt needs a retry is ``failed`` from ``max_attempts``
-    distinct attempts on, else ``retry``. Repeated log rows count once.
-    Output: url, *by, outcome, attempt, tries.
-    """
-    judged = classify_attempts(fetches.select("url", "attempt", "status", "html", *by)).select(
-        "url", "attempt", "verdict", *by
-    )
+def decision_key() -> F.Column:
+    """attempt * 8 + verdict code for attempts that decide; NULL for attempts needing a retry."""
     code = F.create_map(*[F.lit(x) for kv in _CODES.items() for x in kv])
-    key = F.when(F.col("verdict") != "retry", F.col("attempt").cast("long") * 8 + F.try_element_at(code, F.col("verdict")))
-    agg = judged.groupBy("url", *by).agg(
-        F.min(key).alias("_key"),
-        F.count_distinct("attempt").cast("int").alias("tries"),
+    return F.when(
+        F.col("verdict") != "retry", F.col("attempt").cast("long") * 8 + F.try_element_at(code, F.col("verdict"))
     )
+
+
+def triage_outcomes(agg: DataFrame, by: tuple, max_attempts: int = FAILED_AFTER) -> DataFrame:
+    """Decode ``_key`` (min decision key) and ``tries`` into outcome and deciding attempt."""
     decided_code = F.col("_key") % 8
     outcome = (
         F.when(decided_code == 1, "dead")
@@ -104,8 +98,25 @@ def page_triage(fetches: DataFrame, by: tuple = ("kind",), max_attempts: int = F
         *by,
         outcome.alias("outcome"),
         (F.col("_key") / 8).cast("int").alias("attempt"),
-        "tries",
+        F.col("tries").cast("int").alias("tries"),
+    )
+
+
+def page_triage(fetches: DataFrame, by: tuple = ("kind",), max_attempts: int = FAILED_AFTER) -> DataFrame:
+    """One outcome per URL: that of the lowest attempt not needing a retry.
+
+    A URL whose every attempt needs a retry is ``failed`` from ``max_attempts``
+    distinct attempts on, else ``retry``. Repeated log rows count once.
+    Output: url, *by, outcome, attempt, tries.
+    """
+    judged = classify_attempts(fetches.select("url", "attempt", "status", "html", *by)).select(
+        "url", "attempt", "verdict", *by
+    )
+    agg = judged.groupBy("url", *by).agg(
+        F.min(decision_key()).alias("_key"),
+        F.count_distinct("attempt").alias("tries"),
     )
+    return triage_outcomes(agg, by, max_attempts)
 
 
 PAGE_COLUMNS = ("url", "kind", "attempt", "html", "console", "genre", "region", "page")
