@@ -518,3 +518,7 @@ def rating_reports(spark: SparkSession, base_dir: str) -> DataFrame:
         f"{out}/reports",
     )
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def sales_vs_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.sales_vs_ratings(_game_sales(spark, base_dir), _games(spark, base_dir))

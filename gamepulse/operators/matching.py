@@ -269,3 +269,22 @@ def title_clusters(titles: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> D
     return members.join(sizes, "cluster").join(sources, "cluster").select(
         "title", "cluster", F.col("size").cast("bigint"), "sources"
     )
+
+
+def sales_vs_ratings(sales: DataFrame, games: DataFrame) -> DataFrame:
+    """Sales rows beside rated games with the same normalised title and platform (many-to-many).
+
+    An equi-join on (normalised title, platform): both sides shuffle once on
+    the key, and adaptive execution splits a key that turns out skewed.
+    """
+    from gamepulse.functions.columns import normalized_title
+
+    s = sales.select(
+        F.col("url").alias("sales_url"), F.col("row").alias("sales_row"), "game", F.col("console").alias("_platform"),
+        "total_sales", normalized_title("game").alias("_title"),
+    ).filter(F.col("_title").isNotNull() & F.col("_platform").isNotNull())
+    g = games.select(
+        F.col("url").alias("games_url"), "platform", "meta_score", "user_score", normalized_title("name").alias("_title")
+    ).filter(F.col("_title").isNotNull() & F.col("platform").isNotNull())
+    joined = s.join(g, (s["_title"] == g["_title"]) & (s["_platform"] == g["platform"]))
+    return joined.select("sales_url", "sales_row", "games_url", "game", "platform", "total_sales", "meta_score", "user_score")
