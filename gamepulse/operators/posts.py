@@ -32,9 +32,9 @@ def utc_micros(value) -> int:
     return int((value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
-    """One row per post id: the latest ``landed_at``, ties by the largest ``like_count``."""
-    w = Window.partitionBy("id").orderBy(F.desc("landed_at"), F.desc("like_count"))
+def latest_versions(raw: DataFrame, keys=("id",)) -> DataFrame:
+    """One row per post id (or per ``keys``): the latest ``landed_at``, ties by the largest ``like_count``."""
+    w = Window.partitionBy(*keys).orderBy(F.desc("landed_at"), F.desc("like_count"))
     return raw.withColumn("_v", F.row_number().over(w)).filter(F.col("_v") == 1).drop("_v")
 
 
@@ -43,9 +43,9 @@ PROJECTED_COLUMNS = (
 )
 
 
-def project_posts(raw: DataFrame) -> DataFrame:
+def project_posts(raw: DataFrame, keys=("id",), keep=()) -> DataFrame:
     """Flatten the latest version of each post and its author to typed columns; views default to 0."""
-    latest = latest_versions(raw)
+    latest = latest_versions(raw, keys)
     return latest.select(
         F.col("id").alias("post_id"),
         F.col("date").alias("datetime"),
@@ -57,6 +57,7 @@ def project_posts(raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("view_count"), F.lit(0).cast("bigint")).alias("views"),
         F.col("reply_count").alias("replies"),
         F.col("retweet_count").alias("retweets"),
+        *keep,
     )
 
 

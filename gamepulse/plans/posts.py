@@ -65,6 +65,18 @@ def posts_between(raw: DataFrame, lex: Lexicons, since: dt.date, until: dt.date,
     return enrich(capped, lex)
 
 
+def posts_by_file_month(rows: DataFrame, lex: Lexicons, cap: int = PO.POST_CAP) -> DataFrame:
+    """Enrich several landed monthly files at once, each exactly as its own monthly run.
+
+    ``rows`` carries ``file_month``. Versions are picked within a file, and a
+    file contributes only posts of its own month, so months stay independent.
+    """
+    projected = PO.project_posts(rows, keys=("file_month", "id"), keep=("file_month",))
+    own_month = C.utc_month("datetime") == F.col("file_month")
+    selected = PO.search_posts(projected).filter(own_month).drop("file_month")
+    return enrich(PO.cap_posts_per_month(selected, cap), lex)
+
+
 def posts_month(raw: DataFrame, lex: Lexicons, month: dt.date, cap: int = PO.POST_CAP) -> DataFrame:
     start = month_start(month)
     return posts_between(raw, lex, start, add_months(start, 1), cap)
