@@ -205,6 +205,17 @@ PART_SCHEMAS = {
 }
 
 
+# Pages per Arrow batch handed to a Python worker: pages run up to ~60 KB, so
+# this keeps a batch near 15 MB instead of the 10,000-row default.
+PAGES_PER_BATCH = 256
+_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def _bound_page_batches(spark: SparkSession) -> None:
+    if int(spark.conf.get(_BATCH_KEY, "10000")) > PAGES_PER_BATCH:
+        spark.conf.set(_BATCH_KEY, str(PAGES_PER_BATCH))
+
+
 def page_pass(pages: DataFrame, parts: tuple) -> DataFrame:
     """Parse each page's html once and add the fields of the named extractors.
 
@@ -212,6 +223,7 @@ def page_pass(pages: DataFrame, parts: tuple) -> DataFrame:
     the html column is dropped from the output.
     """
     ship_package(pages.sparkSession)
+    _bound_page_batches(pages.sparkSession)
     keep = [f for f in pages.schema.fields if f.name != "html"]
     fields = [T.StructField(name, dtype) for part in parts for name, dtype in PART_SCHEMAS[part]]
     schema = T.StructType(keep + fields)

@@ -122,20 +122,19 @@ def extra_hashtags(posts: DataFrame) -> DataFrame:
 def refetched_posts(raw: DataFrame) -> DataFrame:
     """Posts that arrived more than once, with how their like counter moved.
 
-    Exact copies are folded first (map-side), so the per-id aggregation sees
-    one row per distinct version.
+    A version is identified by a SHA-256 digest of the whole row, so the one
+    aggregation keyed on ``id`` shuffles narrow columns, never post texts.
     """
-    cols = [c for c in raw.columns]
-    versions = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns])), 256)
     latest_like = F.max_by("like_count", F.struct("landed_at", "like_count"))
-    per_id = versions.groupBy("id").agg(
-        F.sum("_n").alias("arrivals"),
-        F.count(F.lit(1)).alias("distinct_versions"),
+    per_id = raw.select("id", "landed_at", "like_count", digest.alias("_version")).groupBy("id").agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.count_distinct("_version").alias("distinct_versions"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
         (latest_like - F.min("like_count")).alias("like_gain"),
     )
-    return per_id.filter(F.col("arrivals") > 1).withColumn("arrivals", F.col("arrivals").cast("bigint"))
+    return per_id.filter(F.col("arrivals") > 1)
 
 
 def user_daily_engagement(posts: DataFrame) -> DataFrame:
