@@ -112,10 +112,10 @@ def page_triage(fetches: DataFrame, by: tuple = ("kind",), max_attempts: int = F
     judged = classify_attempts(fetches.select("url", "attempt", "status", "html", *by)).select(
         "url", "attempt", "verdict", *by
     )
-    agg = judged.groupBy("url", *by).agg(
-        F.min(decision_key()).alias("_key"),
-        F.count_distinct("attempt").alias("tries"),
-    )
+    # One shuffle: hash partitioning on url satisfies both groupings below, so
+    # folding repeated attempts and counting distinct attempts need no second exchange.
+    per_attempt = judged.repartition("url").groupBy("url", *by, "attempt").agg(F.min(decision_key()).alias("_k"))
+    agg = per_attempt.groupBy("url", *by).agg(F.min("_k").alias("_key"), F.count(F.lit(1)).alias("tries"))
     return triage_outcomes(agg, by, max_attempts)
 
 
