@@ -116,6 +116,31 @@ def catalog_coverage(games: DataFrame) -> DataFrame:
 SENSITIVITY_SATURATIONS = (25, 50, 97, 200, 400)
 
 
+def global_rank(df: DataFrame, group: str, order: list, name: str = "rank") -> DataFrame:
+    """1-based position of each row within its ``group`` under ``order``, computed without one task per group.
+
+    Rows are range-partitioned and sorted by (group, order); each partition
+    numbers its rows, a small table of per-partition counts (one row per
+    partition and group) turns those numbers into offsets, and a broadcast
+    join of that table adds them. The sorted rows are checkpointed first so
+    both passes see the same partitions.
+    """
+    from gamepulse.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    keys = [F.col(group)] + order
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    numbered = ordered.withColumn("_part", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
+    numbered = numbered.checkpoint()
+    counts = numbered.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    # one row per (partition, group): bounded by the partition count, not the data
+    joined = numbered.join(F.broadcast(offsets.select("_part", group, "_offset", "_first")), ["_part", group])
+    position = F.col("_offset") + (F.col("_seq") - F.col("_first")) + 1
+    return joined.withColumn(name, position.cast("int")).drop("_part", "_seq", "_offset", "_first")
+
+
 def weighted_score_sensitivity(games: DataFrame, saturations=SENSITIVITY_SATURATIONS, k: int = USER_WEIGHT) -> DataFrame:
     """Weighted user score of each rated game for several saturation counts, with its rank per count."""
     grid = F.array(*[F.lit(int(n)) for n in saturations])
@@ -127,5 +152,4 @@ def weighted_score_sensitivity(games: DataFrame, saturations=SENSITIVITY_SATURAT
             "user_score_weighted"
         ),
     )
-    order = Window.partitionBy("n_saturation").orderBy(F.desc("user_score_weighted"), F.asc("url"))
-    return scored.withColumn("rank", F.row_number().over(order).cast("int"))
+    return global_rank(scored, "n_saturation", [F.desc("user_score_weighted"), F.asc("url")])

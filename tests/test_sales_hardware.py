@@ -86,3 +86,19 @@ def test_weekly_change(spark):
     hw = spark.createDataFrame([("Xbox", "USA", x, s) for x, s in zip(d, [10, 15, 7])], "console string, region string, date date, sales long")
     got = [(r["prev_sales"], r["change"]) for r in H.hardware_weekly_change(hw).orderBy("date").collect()]
     assert got == [(None, None), (10, 5), (None, None)]
+
+
+def test_global_rank_matches_single_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from gamepulse.operators.ratings import global_rank
+
+    rows = [(g, f"u{i:03d}", float((i * 37) % 11)) for g in (1, 2, 3) for i in range(40)]
+    df = spark.createDataFrame(rows, "g int, url string, v double").repartition(5)
+    got = global_rank(df, "g", [F.desc("v"), F.asc("url")])
+    w = Window.partitionBy("g").orderBy(F.desc("v"), F.asc("url"))
+    expected = df.withColumn("rank", F.row_number().over(w).cast("int"))
+    assert sorted(tuple(r) for r in got.select("g", "url", "rank").collect()) == sorted(
+        tuple(r) for r in expected.select("g", "url", "rank").collect()
+    )
