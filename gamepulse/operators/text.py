@@ -117,10 +117,31 @@ def text_tokens(cleaned) -> F.Column:
 # ---------------------------------------------------------------- polarity
 
 
-def polarity_map(polarity_lexicon: DataFrame) -> F.Column:
-    rows = _bounded_rows(polarity_lexicon.select("word", "polarity", "subjectivity", "intensity"), "polarity_lexicon")
-    entries = {r["word"]: {"p": r["polarity"], "s": r["subjectivity"], "i": r["intensity"]} for r in rows}
-    return C.constant_map(entries, "struct<p:double,s:double,i:double>")
+class Lookup:
+    """A word list used for per-token lookups.
+
+    Up to ``MAX_CONSTANT_WORDS`` entries it becomes a constant map folded into
+    the plan (no shuffle). A longer list stays a table: tokens are exploded
+    with their positions, joined to it on the word (Spark broadcasts it or
+    shuffles by its measured size) and regrouped per text, which is bounded by
+    the text's length.
+    """
+
+    def __init__(self, table: DataFrame, fields: dict, entry_type: str):
+        self.entry_type = entry_type
+        entry = F.struct(*[F.col(src).alias(dst) for dst, src in fields.items()])
+        self.table = table.select(F.col("word"), entry.alias("entry"))
+        rows = self.table.limit(MAX_CONSTANT_WORDS + 1).collect()
+        if len(rows) <= MAX_CONSTANT_WORDS:
+            entries = {r["word"]: r["entry"].asDict() for r in rows}
+            self.column = C.constant_map(entries, entry_type)
+        else:
+            self.column = None
+
+
+def polarity_map(polarity_lexicon: DataFrame) -> Lookup:
+    fields = {"p": "polarity", "s": "subjectivity", "i": "intensity"}
+    return Lookup(polarity_lexicon, fields, "struct<p:double,s:double,i:double>")
 
 
 def negation_words(valence_lexicon: DataFrame) -> list:
@@ -132,20 +153,33 @@ def _clamp(x, lo: float, hi: float):
     return F.greatest(F.lit(lo), F.least(F.lit(hi), x))
 
 
-def _lookups(df: DataFrame, cleaned: str, lexicon: F.Column, prefix: str) -> DataFrame:
+def _lookups(df: DataFrame, cleaned: str, lookup: Lookup, prefix: str, key: tuple) -> DataFrame:
     """Add the token array and, aligned with it, each token's lexicon entry (one lookup per token).
 
     Each array is its own projection: later expressions read it by name, so it
-    is computed once per post rather than once per reference.
+    is computed once per text rather than once per reference. ``key`` names
+    the columns identifying a text, used only when the word list is a table.
     """
     toks, lex = f"{prefix}_toks", f"{prefix}_lex"
     with_toks = df.withColumn(toks, text_tokens(cleaned))
-    return with_toks.withColumn(lex, F.transform(F.col(toks), lambda t: F.try_element_at(lexicon, t)))
+    if lookup.column is not None:
+        return with_toks.withColumn(lex, F.transform(F.col(toks), lambda t: F.try_element_at(lookup.column, t)))
+    keys = list(key)
+    tokens = with_toks.select(*keys, F.posexplode(toks).alias("_pos", "word"))
+    found = tokens.join(lookup.table, "word", "left")
+    regrouped = found.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_pos"), F.col("entry")))).alias("_pairs")
+    )
+    entries = F.transform(F.col("_pairs"), lambda p: p["entry"])
+    aligned = regrouped.select(*keys, entries.alias(lex))
+    empty = F.array().cast(f"array<{lookup.entry_type}>")
+    joined = with_toks.join(aligned, keys, "left")
+    return joined.withColumn(lex, F.coalesce(F.col(lex), empty))
 
 
-def add_polarity(df: DataFrame, cleaned: str, lexicon: F.Column, negations: list) -> DataFrame:
+def add_polarity(df: DataFrame, cleaned: str, lexicon: Lookup, negations: list, key: tuple = ("post_id",)) -> DataFrame:
     """Add ``polarity`` and ``subjectivity``: means over lexicon words, with intensifiers and negation."""
-    staged = _lookups(df, cleaned, lexicon, "_pol")
+    staged = _lookups(df, cleaned, lexicon, "_pol", key)
     toks, lex = F.col("_pol_toks"), F.col("_pol_lex")
     neg = C.string_array(negations) if negations else F.array().cast("array<string>")
 
@@ -181,15 +215,14 @@ def add_polarity(df: DataFrame, cleaned: str, lexicon: F.Column, negations: list
 # ---------------------------------------------------------------- valence
 
 
-def valence_map(valence_lexicon: DataFrame) -> F.Column:
-    rows = _bounded_rows(valence_lexicon.select("word", "valence", "boost", "negates"), "valence_lexicon")
-    entries = {r["word"]: {"v": r["valence"], "b": r["boost"], "n": bool(r["negates"])} for r in rows}
-    return C.constant_map(entries, "struct<v:double,b:double,n:boolean>")
+def valence_map(valence_lexicon: DataFrame) -> Lookup:
+    table = valence_lexicon.withColumn("negates", F.coalesce(F.col("negates"), F.lit(False)))
+    return Lookup(table, {"v": "valence", "b": "boost", "n": "negates"}, "struct<v:double,b:double,n:boolean>")
 
 
-def add_valence(df: DataFrame, cleaned: str, lexicon: F.Column) -> DataFrame:
+def add_valence(df: DataFrame, cleaned: str, lexicon: Lookup, key: tuple = ("post_id",)) -> DataFrame:
     """Add valence shares and the compound score, looking back three tokens from each scored word."""
-    staged = _lookups(df, cleaned, lexicon, "_val")
+    staged = _lookups(df, cleaned, lexicon, "_val", key)
     toks, lex = F.col("_val_toks"), F.col("_val_lex")
     staged = staged.withColumn("_val_but", F.array_position(toks, "but") - 1)  # 0-based, -1 when absent
     first_but = F.col("_val_but")
@@ -263,11 +296,11 @@ class Lexicons:
     def clean(self, text) -> F.Column:
         return clean_text(text, self.censor)
 
-    def add_polarity(self, df: DataFrame, cleaned: str = "cleaned_text") -> DataFrame:
-        return add_polarity(df, cleaned, self.polarity, self.negations)
+    def add_polarity(self, df: DataFrame, cleaned: str = "cleaned_text", key: tuple = ("post_id",)) -> DataFrame:
+        return add_polarity(df, cleaned, self.polarity, self.negations, key)
 
-    def add_valence(self, df: DataFrame, cleaned: str = "cleaned_text") -> DataFrame:
-        return add_valence(df, cleaned, self.valence)
+    def add_valence(self, df: DataFrame, cleaned: str = "cleaned_text", key: tuple = ("post_id",)) -> DataFrame:
+        return add_valence(df, cleaned, self.valence, key)
 
 
 def polarity_scores(cleaned: DataFrame, polarity_lexicon: DataFrame, valence_lexicon: DataFrame) -> DataFrame:

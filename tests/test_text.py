@@ -96,9 +96,12 @@ def test_labels_keep_bounds_neutral(spark):
     assert got == ["positive", "negative", "neutral", "neutral", "neutral"]
 
 
-def test_lexicon_size_is_bounded(spark, monkeypatch):
+def test_large_lexicons_take_the_join_path_with_equal_results(spark, monkeypatch):
+    texts = ["i am so happy with my xbox", "", "not very happy", "bad but happy", "so so bad not bad at all", "nothing"]
+    small = scores(spark, texts)
     monkeypatch.setattr(TX, "MAX_CONSTANT_WORDS", 2)
-    polarity, _ = lexicons(spark)
-    with pytest.raises(ValueError):
-        TX.polarity_map(polarity)
+    polarity, valence = lexicons(spark)
+    assert TX.polarity_map(polarity).column is None and TX.valence_map(valence).column is None
+    large = scores(spark, texts)
+    assert large == small
     assert F is not None
