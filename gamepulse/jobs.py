@@ -525,3 +525,11 @@ def rating_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_vs_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.sales_vs_ratings(_game_sales(spark, base_dir), _games(spark, base_dir))
+
+
+def genre_sales_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SA.genre_sales_share(_game_sales(spark, base_dir))
+
+
+def review_score_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RV.review_score_distribution(_user(spark, base_dir))

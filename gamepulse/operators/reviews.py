@@ -6,7 +6,7 @@ keeps NULL platforms as a group and needs no full outer join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.operators.text import POSITIVE_ABOVE
@@ -65,3 +65,10 @@ def approx_review_score_quantiles(user: DataFrame, accuracy: int = QUANTILE_ACCU
     return agg.select(
         "platform", "reviews", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90")
     )
+
+
+def review_score_distribution(user: DataFrame) -> DataFrame:
+    """How many user reviews give each score, per platform, and that count's share of the platform."""
+    counts = user.filter(F.col("score").isNotNull()).groupBy("platform", "score").agg(F.count(F.lit(1)).alias("reviews"))
+    w = Window.partitionBy("platform")
+    return counts.withColumn("share", F.col("reviews") / F.sum("reviews").over(w))

@@ -102,3 +102,15 @@ def test_global_rank_matches_single_window(spark):
     assert sorted(tuple(r) for r in got.select("g", "url", "rank").collect()) == sorted(
         tuple(r) for r in expected.select("g", "url", "rank").collect()
     )
+
+
+def test_genre_sales_share_against_python(spark):
+    rows = [("Xbox", 2020, "A", 1.0), ("Xbox", 2020, "A", 2.0), ("Xbox", 2020, "B", 1.0), ("Xbox", 2021, "A", None), ("PC", None, "B", 4.0)]
+    sales = spark.createDataFrame(rows, "console string, release_year int, genre string, total_sales double")
+    got = {(r["console"], r["release_year"], r["genre"]): (r["games"], r["total_sales"], r["share"]) for r in SA.genre_sales_share(sales).collect()}
+    assert got == {
+        ("Xbox", 2020, "A"): (2, 3.0, 0.75),
+        ("Xbox", 2020, "B"): (1, 1.0, 0.25),
+        ("Xbox", 2021, "A"): (1, None, None),
+        ("PC", None, "B"): (1, 4.0, 1.0),
+    }
