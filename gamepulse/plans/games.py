@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gamepulse.operators import pages as P
 from gamepulse.operators.matching import subscription_status
 from gamepulse.sources.catalog import read_catalog
+from gamepulse.sources.tables import conform
 
 GAMES_COLUMNS = (
     "url",
@@ -95,7 +96,7 @@ def games_table(fetches: DataFrame, blocked_urls: DataFrame, catalog_lines: Data
     with_ld = pages.select("url", F.col("list_console").alias("console"), "html", P.json_ld().alias("ld"))
     passed = P.page_pass(with_ld, ("game",))
     games = passed.select("url", "console", *P.game_metadata_columns(), *P.game_rating_columns())
-    games = subscription_status(games, read_catalog(catalog_lines)).select(*GAMES_COLUMNS)
+    games = conform(subscription_status(games, read_catalog(catalog_lines)).select(*GAMES_COLUMNS), GAMES_SCHEMA)
     rejects = triage.filter(F.col("outcome").isNull() | (F.col("outcome") != "ok")).select(
         "url", F.coalesce(F.col("outcome"), F.lit("not fetched")).alias("outcome")
     )
