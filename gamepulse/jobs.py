@@ -57,9 +57,10 @@ def fetch_health_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def last_page_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    kinds = ["critic", "user", "listing"]
-    pages = P.deciding_pages(_t(spark, base_dir, "page_fetches"), kinds)
-    return P.last_page_index(pages)
+    """Pager of each ``ok`` review or listing page, read in the JVM during triage."""
+    paged = _t(spark, base_dir, "page_fetches").filter(F.col("kind").isin(list(P.PAGED_KINDS)))
+    triage = P.page_triage(paged, with_last_index=True)
+    return triage.filter(F.col("outcome") == "ok").select("url", "kind", "last_index")
 
 
 def expand_review_pages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,6 +47,11 @@ _BANNER = (
     r"(?is)<div(?=[^>]*\bclass\s*=\s*[\"'](?=(?:[^\"']*\s)?review_top(?:[\s\"']))"
     r"(?=(?:[^\"']*\s)?review_top_l(?:[\s\"']))[^\"']*[\"'])[^>]*>((?:(?!</div>).)*)"
 )
+_LAST_PAGE_ITEM = (
+    r"(?is)<li(?=[^>]*\bclass\s*=\s*[\"'](?=(?:[^\"']*\s)?page(?:[\s\"']))"
+    r"(?=(?:[^\"']*\s)?last_page(?:[\s\"']))[^\"']*[\"'])[^>]*>(.*?)</li>"
+)
+_PAGE_NUM_LINK = r"(?is)<a(?=[^>]*\bclass\s*=\s*[\"'](?:[^\"']*\s)?page_num(?:[\s\"']))[^>]*>(.*?)</a>"
 _BLOCK = _div_with_class("review_content")
 _FIRST_BLOCK = rf"(?s){_BLOCK}(.*?)(?={_BLOCK}|\z)"
 
@@ -71,6 +76,20 @@ def classify_attempts(fetches: DataFrame) -> DataFrame:
     return fetches.withColumn("verdict", verdict)
 
 
+PAGED_KINDS = ("critic", "user", "listing")
+
+
+def pager_last_index(html_col="html") -> F.Column:
+    """Last page index shown by a page's pager, in the JVM: the integer text of the last
+    ``a.page_num`` inside the first ``li.page.last_page``, minus 1. No pager gives 0, a
+    non-integer text NULL."""
+    html = F.coalesce(C.col(html_col), F.lit(""))
+    item = F.regexp_extract(html, _LAST_PAGE_ITEM, 1)
+    links = F.regexp_extract_all(item, F.lit(_PAGE_NUM_LINK), 1)
+    last = F.regexp_replace(F.try_element_at(links, F.lit(-1)), "<[^>]*>", "")
+    return F.when(~html.rlike(_LAST_PAGE_ITEM) | (F.size(links) == 0), F.lit(0)).otherwise(C.int_text(last) - 1)
+
+
 # Verdicts coded so that one integer min() picks the earliest decisive attempt.
 _CODES = {"dead": 1, "empty": 2, "ok": 3}
 
@@ -83,7 +102,7 @@ def decision_key() -> F.Column:
     )
 
 
-def triage_outcomes(agg: DataFrame, by: tuple, max_attempts: int = FAILED_AFTER) -> DataFrame:
+def triage_outcomes(agg: DataFrame, by: tuple, max_attempts: int = FAILED_AFTER, keep: tuple = ()) -> DataFrame:
     """Decode ``_key`` (min decision key) and ``tries`` into outcome and deciding attempt."""
     decided_code = F.col("_key") % 8
     outcome = (
@@ -99,24 +118,39 @@ def triage_outcomes(agg: DataFrame, by: tuple, max_attempts: int = FAILED_AFTER)
         outcome.alias("outcome"),
         (F.col("_key") / 8).cast("int").alias("attempt"),
         F.col("tries").cast("int").alias("tries"),
+        *keep,
     )
 
 
-def page_triage(fetches: DataFrame, by: tuple = ("kind",), max_attempts: int = FAILED_AFTER) -> DataFrame:
+def page_triage(
+    fetches: DataFrame, by: tuple = ("kind",), max_attempts: int = FAILED_AFTER, with_last_index: bool = False
+) -> DataFrame:
     """One outcome per URL: that of the lowest attempt not needing a retry.
 
     A URL whose every attempt needs a retry is ``failed`` from ``max_attempts``
     distinct attempts on, else ``retry``. Repeated log rows count once.
-    Output: url, *by, outcome, attempt, tries.
+    Output: url, *by, outcome, attempt, tries (and ``last_index``, the pager
+    of the deciding attempt of paged kinds, when asked for).
     """
-    judged = classify_attempts(fetches.select("url", "attempt", "status", "html", *by)).select(
-        "url", "attempt", "verdict", *by
-    )
+    judged = classify_attempts(fetches.select("url", "attempt", "status", "html", *by))
+    extra = []
+    if with_last_index:
+        judged = judged.withColumn("_li", F.when(F.col("kind").isin(list(PAGED_KINDS)), pager_last_index()))
+        extra = ["_li"]
+    judged = judged.select("url", "attempt", "verdict", *by, *extra)
     # One shuffle: hash partitioning on url satisfies both groupings below, so
     # folding repeated attempts and counting distinct attempts need no second exchange.
-    per_attempt = judged.repartition("url").groupBy("url", *by, "attempt").agg(F.min(decision_key()).alias("_k"))
-    agg = per_attempt.groupBy("url", *by).agg(F.min("_k").alias("_key"), F.count(F.lit(1)).alias("tries"))
-    return triage_outcomes(agg, by, max_attempts)
+    per_attempt = judged.repartition("url").groupBy("url", *by, "attempt").agg(
+        F.min(decision_key()).alias("_k"), *[F.min(c).alias(c) for c in extra]
+    )
+    aggs = [F.min("_k").alias("_key"), F.count(F.lit(1)).alias("tries")]
+    if with_last_index:
+        aggs.append(F.min_by("_li", "_k").alias("_li"))
+    agg = per_attempt.groupBy("url", *by).agg(*aggs)
+    out = triage_outcomes(agg, by, max_attempts, keep=tuple(extra))
+    if with_last_index:
+        out = out.withColumn("last_index", F.when(F.col("outcome") == "ok", F.col("_li"))).drop("_li")
+    return out
 
 
 PAGE_COLUMNS = ("url", "kind", "attempt", "html", "console", "genre", "region", "page")
@@ -326,9 +360,8 @@ def pager_index(text_col="pager_text") -> F.Column:
 
 
 def last_page_index(pages: DataFrame) -> DataFrame:
-    return page_pass(pages.select("url", "kind", "html"), ("pager",)).select(
-        "url", "kind", pager_index().alias("last_index")
-    )
+    """Pager index of each page (``url``, ``kind``, ``html``), read in the JVM."""
+    return pages.select("url", "kind", pager_last_index().alias("last_index"))
 
 
 def extract_game_links(listing_pages: DataFrame, site: str = RATINGS_SITE) -> DataFrame:
@@ -351,6 +384,7 @@ def expand_review_pages(game_urls: DataFrame, fetches: DataFrame) -> DataFrame:
 
     ``game_urls`` holds distinct ``url`` values. Page 0 that is ``ok`` expands
     to its pager; ``empty`` gives page 0 only; anything else gives nothing.
+    The pager is read in the JVM during triage, so no page is parsed here.
     """
     kinds = F.array(
         *[F.struct(F.lit(k).alias("kind"), F.lit(v).alias("suffix")) for k, v in REVIEW_SUFFIX.items()]
@@ -362,11 +396,8 @@ def expand_review_pages(game_urls: DataFrame, fetches: DataFrame) -> DataFrame:
         F.concat(F.col("game_url"), F.col("k.suffix"), F.lit("0")).alias("url"),
     )
     scoped = fetches.filter(F.col("kind").isin(list(REVIEW_SUFFIX)) & F.col("url").endswith("page=0"))
-    triage = page_triage(scoped)
-    ok_pages = deciding_pages(scoped, REVIEW_SUFFIX, ("ok",), triage)
-    last = last_page_index(ok_pages).select("url", "last_index")
-    outcome = triage.select("url", "outcome")
-    pages0 = firsts.join(outcome, "url", "inner").join(last, "url", "left")
+    triage = page_triage(scoped, with_last_index=True).select("url", "outcome", "last_index")
+    pages0 = firsts.join(triage, "url", "inner")
     top = F.when(F.col("outcome") == "ok", F.col("last_index")).when(F.col("outcome") == "empty", F.lit(0))
     expanded = pages0.filter(top.isNotNull()).select(
         "game_url", "kind", "suffix", F.explode(F.sequence(F.lit(0), F.greatest(top, F.lit(0)))).alias("page")
