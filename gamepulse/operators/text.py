@@ -157,7 +157,7 @@ def _lookups(df: DataFrame, cleaned: str, lookup: Lookup, prefix: str, key: tupl
     """Add the token array and, aligned with it, each token's lexicon entry (one lookup per token).
 
     Each array is its own projection: later expressions read it by name, so it
-    is computed once per text rather than once per reference. ``key`` names
+    is computed once per text rather than once per use. ``key`` names
     the columns identifying a text, used only when the word list is a table.
     """
     toks, lex = f"{prefix}_toks", f"{prefix}_lex"
