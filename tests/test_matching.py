@@ -118,3 +118,33 @@ def test_title_clusters_chain_links(spark):
     assert got["Reach Halo!"] == ("Halo Reach", 3, ["catalog", "games", "sales"])
     assert got["Gears"] == ("Gears", 1, ["games"])
     assert got["™"] == ("™", 1, ["sales"])
+
+
+def test_title_clusters_equal_union_find(spark, data_dir):
+    catalog = read_catalog(spark.read.parquet(f"{data_dir}/sf0.001/catalog_lines.parquet"))
+    titles = sorted({r["game"] for r in catalog.collect() if r["game"] is not None})
+    rows = [(t, "catalog") for t in titles] + [(t.upper() + "!", "games") for t in titles[:40]]
+    got = {r["title"]: (r["cluster"], r["size"]) for r in M.title_clusters(spark.createDataFrame(rows, "title string, source string")).collect()}
+
+    names = sorted({t for t, _ in rows})
+    parent = {t: t for t in names}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    norms = {t: py_norm(t) for t in names}
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            if norms[a] and norms[b] and M.similarity(norms[a], norms[b]) >= 95:
+                parent[find(a)] = find(b)
+    members = {}
+    for t in names:
+        members.setdefault(find(t), []).append(t)
+    expected = {}
+    for group in members.values():
+        for t in group:
+            expected[t] = (min(group, key=lambda s: s.encode("utf-8")), len(group))
+    assert got == expected
