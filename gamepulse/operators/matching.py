@@ -239,11 +239,16 @@ def title_clusters(titles: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> D
     """
     from gamepulse.functions.columns import normalized_title
 
+    from gamepulse.session import checkpoint_root
+
+    checkpoint_root(titles.sparkSession)
+    # cut lineage once: vertices, edges and the final join all start from this table
     per_title = (
         titles.filter(F.col("title").isNotNull())
         .groupBy("title")
         .agg(F.array_sort(F.collect_set("source")).alias("title_sources"))
         .withColumn("norm", normalized_title("title"))
+        .checkpoint()
     )
     norms = per_title.select("norm").filter(F.col("norm") != "").distinct()
     pairs = similar_pairs(norms, norms, threshold).filter(F.col("l") < F.col("r"))
