@@ -309,6 +309,12 @@ def game_metadata_columns(ld: str = "ld") -> list:
     ]
 
 
+def extract_json_ld(pages: DataFrame, schema: str = GAME_LD_SCHEMA) -> DataFrame:
+    """``url`` and the first JSON-LD object of each page parsed with ``schema`` (NULL when absent)."""
+    text = F.regexp_extract(F.coalesce(F.col("html"), F.lit("")), _LD_JSON, 1)
+    return pages.select("url", F.when(text != "", F.from_json(text, schema)).alias("ld"))
+
+
 def extract_game_metadata(game_pages: DataFrame) -> DataFrame:
     """Typed fields from the first JSON-LD object of each game page (JVM only)."""
     return game_pages.select("url", json_ld().alias("ld")).select("url", *game_metadata_columns())
@@ -377,6 +383,23 @@ def extract_game_links(listing_pages: DataFrame, site: str = RATINGS_SITE) -> Da
 
 
 REVIEW_SUFFIX = {"critic": "/critic-reviews?page=", "user": "/user-reviews?page="}
+LISTING_SUFFIX = "&page="
+
+
+def expand_pages(seeds: DataFrame, suffix: str) -> DataFrame:
+    """One URL per page 0..``last_index`` of each seed (``url``, ``last_index``); a NULL index gives none."""
+    pages = seeds.filter(F.col("last_index").isNotNull()).select(
+        F.col("url").alias("seed_url"), F.explode(F.sequence(F.lit(0), F.greatest(F.col("last_index"), F.lit(0)))).alias("page")
+    )
+    return pages.select(
+        "seed_url", F.col("page").cast("int").alias("page"),
+        F.concat(F.col("seed_url"), F.lit(suffix), F.col("page").cast("string")).alias("url"),
+    )
+
+
+def drop_blocked_urls(urls: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Remove rows whose ``url`` exactly equals a blocked URL (an anti join; Spark broadcasts a small list)."""
+    return urls.join(blocklist.select("url"), "url", "left_anti")
 
 
 def expand_review_pages(game_urls: DataFrame, fetches: DataFrame) -> DataFrame:

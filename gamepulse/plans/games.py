@@ -65,7 +65,7 @@ def listing_links(fetches: DataFrame) -> Built:
 def game_url_lists(fetches: DataFrame, blocked_urls: DataFrame) -> Built:
     """Listed game links per console minus blocked URLs (exact match); repeats kept."""
     built = listing_links(fetches)
-    kept = built.table.join(blocked_urls.select("url"), "url", "left_anti").select("console", "url")
+    kept = P.drop_blocked_urls(built.table, blocked_urls).select("console", "url")
     return Built(kept, built.rejects)
 
 

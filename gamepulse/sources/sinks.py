@@ -45,6 +45,22 @@ def read_url_lists(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("console", F.regexp_replace(F.col("value"), r"^\s+|\s+$", "").alias("url"))
 
 
+def union_shards(shards, tag: str | None = None) -> DataFrame:
+    """Stack shards (a dict of name -> DataFrame, or a list), keeping repeats.
+
+    With ``tag`` each row gets that column holding its shard's name. Columns
+    are matched by name; a column missing from a shard is NULL there.
+    """
+    items = list(shards.items()) if isinstance(shards, dict) else [(str(i), df) for i, df in enumerate(shards)]
+    out = None
+    for name, df in items:
+        part = df.withColumn(tag, F.lit(name)) if tag else df
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    if out is None:
+        raise ValueError("no shards to stack")
+    return out
+
+
 # ---------------------------------------------------------------- snapshots
 
 

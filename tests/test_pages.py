@@ -118,3 +118,12 @@ def test_chart_literal_variants(spark):
     rejects = {r["url"]: r["reason"] for r in P.chart_rejects(parsed).collect()}
     assert rejects == {"u2": "no chart series", "u3": "unreadable series"}
     assert F is not None
+
+
+def test_expand_pages_and_blocklist(spark):
+    seeds = spark.createDataFrame([("L", 2), ("M", 0), ("N", None)], "url string, last_index int")
+    got = sorted(r["url"] for r in P.expand_pages(seeds, P.LISTING_SUFFIX).collect())
+    assert got == ["L&page=0", "L&page=1", "L&page=2", "M&page=0"]
+    urls = spark.createDataFrame([("a", "x"), ("b", "x"), ("a", "y")], "url string, console string")
+    blocked = spark.createDataFrame([("a",), ("zz",)], "url string")
+    assert [tuple(r) for r in P.drop_blocked_urls(urls, blocked).collect()] == [("b", "x")]

@@ -45,3 +45,10 @@ def test_url_lists_round_trip(spark):
     assert got == [("xbox", "https://a.invalid/1"), ("xbox", "https://a.invalid/1"), ("xboxone", "https://a.invalid/2")]
     path = S.local_path(f"{root}/lists")
     assert {"console=xbox", "console=xboxone"} <= set(os.listdir(path))
+
+
+def test_union_shards_keeps_repeats_and_tags(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "id int, v string")
+    b = spark.createDataFrame([(2,)], "id int")
+    got = sorted((tuple(r) for r in SK.union_shards({"2023-01": a, "2023-02": b}, tag="shard").collect()), key=repr)
+    assert got == [(1, "x", "2023-01"), (1, "x", "2023-01"), (2, None, "2023-02")]
