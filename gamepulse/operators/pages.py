@@ -15,8 +15,9 @@ Plan shape, and why:
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
+import uuid
 import zipfile
 
 import pandas as pd
@@ -173,21 +174,35 @@ _SHIPPED: set = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per Spark context)."""
+    """Make this package importable by Python workers (once per Spark context).
+
+    The archive is written into the session's shared checkpoint folder through
+    the Hadoop file system, so every executor can fetch it.
+    """
+    from gamepulse.session import checkpoint_root
+
     sc = spark.sparkContext
     ident = id(sc._jsc)
     if ident in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    folder = tempfile.mkdtemp(prefix="gamepulse-code-")
-    archive = os.path.join(folder, "gamepulse.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    target = f"{checkpoint_root(spark)}/gamepulse/code/{uuid.uuid4().hex}/gamepulse.zip"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(ident)
 
 
