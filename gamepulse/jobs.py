@@ -506,10 +506,12 @@ def load_snapshot_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rating_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the six rating reports, each replacing its previous version; one row per table."""
-    games = _games(spark, base_dir)
+    out = S.work_dir(spark, "rating_reports")
+    # build games once; all six reports read the stored table
+    SK.write_shards(_games(spark, base_dir), f"{out}/games", "console")
+    games = spark.read.parquet(f"{out}/games").select(*G.GAMES_COLUMNS)
     scores = R.weighted_scores(games)
     stats = R.developer_stats(scores)
-    out = S.work_dir(spark, "rating_reports")
     counts = SK.materialize_reports(
         {
             "weighted_scores": scores,
