@@ -58,6 +58,7 @@ ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def col(c) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -80,10 +81,12 @@ def epoch_millis_date(ms) -> Column:
 
 
 def previous_month_first(d) -> Column:
+    """First day of the month before ``d``'s month."""
     return F.add_months(F.trunc(col(d), "MM"), -1)
 
 
 def previous_month_last(d) -> Column:
+    """Last day of the month before ``d``'s month."""
     return F.date_sub(F.trunc(col(d), "MM"), 1)
 
 
@@ -162,6 +165,7 @@ def words(text) -> Column:
 
 
 def string_array(values) -> Column:
+    """A literal ``array<string>``."""
     return F.array(*[F.lit(v) for v in values]).cast("array<string>")
 
 
@@ -181,6 +185,7 @@ def strip_links_mentions_tags(text) -> Column:
 
 
 def strip_punctuation(text) -> Column:
+    """Delete ASCII punctuation (underscore included) without leaving spaces."""
     return F.translate(col(text), ASCII_PUNCTUATION, "")
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse import session as S
+from gamepulse.operators import hardware as H
 from gamepulse.operators import matching as M
 from gamepulse.operators import models as MD
 from gamepulse.operators import pages as P
-from gamepulse.operators import hardware as H
 from gamepulse.operators import posts as PO
 from gamepulse.operators import ratings as R
 from gamepulse.operators import reviews as RV
@@ -45,6 +45,7 @@ def _games(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_triage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One outcome per fetched URL (ok, empty, dead, retry, failed) with the deciding attempt and tries."""
     return P.page_triage(_t(spark, base_dir, "page_fetches"))
 
 
@@ -64,46 +65,56 @@ def last_page_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def expand_review_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every critic and user review page URL of each game, page 0 through the last page its pager shows."""
     fetches = _t(spark, base_dir, "page_fetches")
     games = fetches.filter(F.col("kind") == "game").select("url").distinct()
     return P.expand_review_pages(games, fetches)
 
 
 def extract_game_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Game links of every ok listing page, site-prefixed, in page order with repeats."""
     return G.listing_links(_t(spark, base_dir, "page_fetches")).table
 
 
 def extract_game_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed fields of each ok game page's first JSON-LD object."""
     return P.extract_game_metadata(P.deciding_pages(_t(spark, base_dir, "page_fetches"), ["game"]))
 
 
 def extract_game_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Developer, critic review count, user score and user rating count from each ok game page."""
     return P.extract_game_ratings(P.deciding_pages(_t(spark, base_dir, "page_fetches"), ["game"]))
 
 
 def extract_game_identity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Title and platform of each ok game or review page (heading, else JSON-LD)."""
     return P.extract_game_identity(P.deciding_pages(_t(spark, base_dir, "page_fetches"), ["game", "critic", "user"]))
 
 
 def extract_critic_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per critic review on ok critic pages, up to the first block without a source."""
     pages = P.deciding_pages(_t(spark, base_dir, "page_fetches"), ["critic"])
     return P.extract_critic_reviews(pages).drop("console")
 
 
 def extract_user_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per user review on ok user pages, up to the first block without a name."""
     pages = P.deciding_pages(_t(spark, base_dir, "page_fetches"), ["user"])
     return P.extract_user_reviews(pages).drop("console")
 
 
 def extract_genres(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Genres offered by the sales site's genre menu, in menu order."""
     return P.extract_genres(P.deciding_pages(_t(spark, base_dir, "page_fetches"), ["genres"]))
 
 
 def extract_sales_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw positional rows of every ok sales result page, with the searched genre."""
     return P.extract_sales_rows(P.deciding_pages(_t(spark, base_dir, "page_fetches"), ["sales"]))
 
 
 def blocked_game_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed links that are on the blocklist, counted per console (a data-quality report)."""
     return G.blocked_game_links(_t(spark, base_dir, "page_fetches"), _t(spark, base_dir, "blocked_urls"))
 
 
@@ -131,6 +142,7 @@ def build_games(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_critic_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write critic_reviews (per console) and its rejects for all review pages of listed games; read back."""
     built = G.critic_reviews_table(_t(spark, base_dir, "page_fetches"), _t(spark, base_dir, "blocked_urls"))
     out = S.work_dir(spark, "critic_reviews")
     SK.write_shards(built.table, f"{out}/critic_reviews", "console")
@@ -139,6 +151,7 @@ def build_critic_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_user_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write user_reviews (per console) and its rejects for all review pages of listed games; read back."""
     built = G.user_reviews_table(_t(spark, base_dir, "page_fetches"), _t(spark, base_dir, "blocked_urls"))
     out = S.work_dir(spark, "user_reviews")
     SK.write_shards(built.table, f"{out}/user_reviews", "console")
@@ -150,47 +163,58 @@ def build_user_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalog export parsed into position, game and status."""
     return CAT.read_catalog(_t(spark, base_dir, "catalog_lines"))
 
 
 def subscription_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog status of every game page's title by exact match ('Not Included' when absent)."""
     metadata = extract_game_metadata(spark, base_dir).select("url", "name")
     return M.subscription_status(metadata, read_catalog(spark, base_dir)).select("url", "name", "subscription_status")
 
 
 def weighted_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count-weighted user and critic scores of games with both scores and both counts."""
     return R.weighted_scores(_games(spark, base_dir))
 
 
 def developer_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per developer: weighted games and their mean weighted user and critic scores."""
     return R.developer_stats(weighted_scores(spark, base_dir))
 
 
 def developer_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Developers scored by mean weighted score and relative catalogue size, best user score first."""
     return R.developer_ranking(developer_stats(spark, base_dir))
 
 
 def genre_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean scores and game count per genre of the split genre lists."""
     return R.genre_stats(_games(spark, base_dir))
 
 
 def releases_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Games per release year, with unknown dates as their own group."""
     return R.releases_per_year(_games(spark, base_dir))
 
 
 def yearly_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean meta and user score per release year of dated games."""
     return R.yearly_performance(_games(spark, base_dir))
 
 
 def publisher_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Game count, mean scores and subscribed games per publisher of the split publisher lists."""
     return R.publisher_stats(_games(spark, base_dir))
 
 
 def catalog_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per console: games, subscribed and listed games, and mean meta score in and out of the catalog."""
     return R.catalog_coverage(_games(spark, base_dir))
 
 
 def weighted_score_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weighted user score and rank of every rated game for several saturation counts."""
     return R.weighted_score_sensitivity(_games(spark, base_dir))
 
 
@@ -216,36 +240,44 @@ def sales_search_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pages_before_first_empty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales result pages per genre and console that come before the first page without rows."""
     return SA.pages_before_first_empty(SP.page_row_counts(SP.sales_pass(_fetches(spark, base_dir))))
 
 
 def clean_game_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed sales rows: amounts in millions, console names expanded, release year."""
     return SA.clean_game_sales(extract_sales_rows(spark, base_dir))
 
 
 def normalize_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw date string of sales rows and review blocks with its parsed date."""
     return SA.normalize_dates(SP.date_strings(_fetches(spark, base_dir)))
 
 
 def normalize_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw sales amount string with its value in millions."""
     return SA.normalize_amounts(SA.amount_strings(extract_sales_rows(spark, base_dir)))
 
 
 def build_game_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the cleaned game_sales table, replacing the previous version; read back."""
     out = S.work_dir(spark, "game_sales")
     SK.write_shards(_game_sales(spark, base_dir), f"{out}/game_sales")
     return spark.read.parquet(f"{out}/game_sales").select(*SP.GAME_SALES_COLUMNS)
 
 
 def sales_by_genre_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Games and summed sales per genre and release year."""
     return SA.sales_by_genre_year(_game_sales(spark, base_dir))
 
 
 def top_selling_per_console(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best-selling games of each console."""
     return SA.top_selling_per_console(_game_sales(spark, base_dir))
 
 
 def developer_sales_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Games, summed sales and best seller per developer in the sales data."""
     return SA.developer_sales_totals(_game_sales(spark, base_dir))
 
 
@@ -253,14 +285,17 @@ def developer_sales_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def chart_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly hardware units per region and console from the chart pages (unreadable pages are rejects)."""
     return SP.chart_points(_fetches(spark, base_dir)).table
 
 
 def filter_chart_points(spark: SparkSession, base_dir: str, consoles=("XS", "XOne"), start="2021-01-01", end="2024-01-01") -> DataFrame:
+    """Chart points of some consoles inside a half-open date range."""
     return H.filter_chart_points(chart_points(spark, base_dir), consoles, start, end)
 
 
 def region_sales_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly units per console and date, one column per region, gaps as zero."""
     return H.region_sales_pivot(chart_points(spark, base_dir))
 
 
@@ -269,6 +304,7 @@ def _hardware(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_hardware_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write hardware_sales (five regions incl. the residual Others) and the chart rejects; read back."""
     built = SP.hardware_sales_table(_fetches(spark, base_dir))
     out = S.work_dir(spark, "hardware_sales")
     SK.write_shards(built.table, f"{out}/hardware_sales")
@@ -277,10 +313,12 @@ def build_hardware_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def console_regional_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly units per console and region and each region's share of global units."""
     return H.console_regional_share(_hardware(spark, base_dir))
 
 
 def hardware_weekly_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Week-over-week change of hardware units per console and region."""
     return H.hardware_weekly_change(_hardware(spark, base_dir))
 
 
@@ -302,6 +340,7 @@ def _projected(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def project_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest version of every post, flattened to typed columns."""
     return _projected(spark, base_dir).select(*PO.PROJECTED_COLUMNS)
 
 
@@ -311,48 +350,59 @@ def search_posts(spark: SparkSession, base_dir: str, since="2023-01-01", until="
 
 
 def cap_posts_per_month(spark: SparkSession, base_dir: str, n: int = PO.POST_CAP) -> DataFrame:
+    """The first posts of each month (newest first) among the default search, with position."""
     selected = PO.search_posts(_projected(spark, base_dir))
     return PO.cap_posts_per_month(selected, n).select("post_id", "month", "position")
 
 
 def previous_month_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last day of the previous month for every posting date."""
     return PO.previous_month_bounds(_raw(spark, base_dir))
 
 
 def extra_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Untracked hashtags of every post, in order with repeats."""
     return PO.extra_hashtags(_projected(spark, base_dir))
 
 
 def clean_post_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned text of every post (links, mentions, hashtags, punctuation and blocked terms removed)."""
     return TX.clean_post_text(_projected(spark, base_dir), _t(spark, base_dir, "blocked_terms"))
 
 
 def censor_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lower-cased post text with blocked words and phrases masked, and the number of masks."""
     return TX.censor_terms(_projected(spark, base_dir), _t(spark, base_dir, "blocked_terms"))
 
 
 def polarity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lexicon polarity and subjectivity of every cleaned post."""
     cleaned = clean_post_text(spark, base_dir)
     return TX.polarity_scores(cleaned, _t(spark, base_dir, "polarity_lexicon"), _t(spark, base_dir, "valence_lexicon"))
 
 
 def valence_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valence shares and compound score of every cleaned post."""
     return TX.valence_scores(clean_post_text(spark, base_dir), _t(spark, base_dir, "valence_lexicon"))
 
 
 def sentiment_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Positive, negative or neutral label of every post from its compound score."""
     return TX.sentiment_labels(valence_scores(spark, base_dir))
 
 
 def refetched_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts that arrived more than once, with arrivals, versions and like gain."""
     return PO.refetched_posts(_raw(spark, base_dir))
 
 
 def approx_distinct_authors_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct authors per month (HyperLogLog++ sketch)."""
     return PO.approx_distinct_authors_monthly(_projected(spark, base_dir))
 
 
 def approx_top_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hashtags holding at least a thousandth of all hashtag occurrences, with counts."""
     return PO.approx_top_hashtags(_projected(spark, base_dir))
 
 
@@ -384,18 +434,22 @@ def backfill_post_months(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extra hashtags of all backfilled posts by frequency."""
     return PO.top_hashtags(_backfill(spark, base_dir))
 
 
 def user_daily_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts and engagement per author and UTC day over all backfilled posts."""
     return PO.user_daily_engagement(_backfill(spark, base_dir))
 
 
 def user_engagement_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts, likes, retweets and followers per author over all backfilled posts."""
     return PO.user_engagement_totals(_backfill(spark, base_dir))
 
 
 def monthly_sentiment_by_hashtag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts, sentiment mix and mean compound score per month and tracked hashtag."""
     return PO.monthly_sentiment_by_hashtag(_backfill(spark, base_dir))
 
 
@@ -429,11 +483,13 @@ def post_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fuzzy_title_match(spark: SparkSession, base_dir: str, threshold: float = M.DEFAULT_THRESHOLD) -> DataFrame:
+    """Best catalog title for every game name by token-sort similarity at or above a threshold."""
     names = extract_game_metadata(spark, base_dir).select("name")
     return M.fuzzy_title_match(names, read_catalog(spark, base_dir), threshold)
 
 
 def title_entity_clusters(spark: SparkSession, base_dir: str, threshold: float = M.DEFAULT_THRESHOLD) -> DataFrame:
+    """Titles of games, sales rows and the catalog grouped into clusters of similar titles."""
     titles = (
         _games(spark, base_dir).select(F.col("name").alias("title"), F.lit("games").alias("source"))
         .unionByName(_game_sales(spark, base_dir).select(F.col("game").alias("title"), F.lit("sales").alias("source")))
@@ -454,10 +510,12 @@ def _user(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def critic_user_score_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean critic score against ten times the mean user score per game and platform."""
     return RV.critic_user_score_gap(_critic(spark, base_dir), _user(spark, base_dir))
 
 
 def review_volume_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Critic and user reviews per platform and month, with the mean user score."""
     return RV.review_volume_by_month(_critic(spark, base_dir), _user(spark, base_dir))
 
 
@@ -474,10 +532,12 @@ def review_text_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_review_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of user review scores per platform."""
     return RV.approx_review_score_quantiles(_user(spark, base_dir))
 
 
 def review_score_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A text model of user review scores; every review with its predicted score."""
     return MD.review_score_model(_user(spark, base_dir))
 
 
@@ -527,12 +587,15 @@ def rating_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_vs_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales rows beside rated games with the same normalised title and platform."""
     return M.sales_vs_ratings(_game_sales(spark, base_dir), _games(spark, base_dir))
 
 
 def genre_sales_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each genre's share of a console's yearly game sales."""
     return SA.genre_sales_share(_game_sales(spark, base_dir))
 
 
 def review_score_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User reviews per platform and given score, with each score's share."""
     return RV.review_score_distribution(_user(spark, base_dir))

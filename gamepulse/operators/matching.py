@@ -68,6 +68,7 @@ def similarity(a: str, b: str) -> int:
 
 @F.pandas_udf(T.IntegerType())
 def similarity_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Vectorised exact similarity of candidate pairs (Arrow batches of strings)."""
     return pd.Series([similarity(x or "", y or "") for x, y in zip(a, b)], dtype="int32")
 
 

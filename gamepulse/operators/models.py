@@ -19,6 +19,7 @@ MIN_SCORE, MAX_SCORE = 0, 10
 
 
 def score_pipeline(text_col: str = "review", label_col: str = "score") -> Pipeline:
+    """Tokenise, hash, weight by IDF and regress the score on the review text."""
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol=text_col, outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),

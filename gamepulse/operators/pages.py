@@ -354,6 +354,7 @@ def game_rating_columns() -> list:
 
 
 def extract_game_ratings(game_pages: DataFrame) -> DataFrame:
+    """Typed developer, critic count, user score and user count of each game page (one page pass)."""
     return page_pass(game_pages.select("url", "html"), ("game",)).select("url", *game_rating_columns())
 
 
@@ -367,6 +368,7 @@ def identity_columns(ld: str = "ld") -> list:
 
 
 def extract_game_identity(pages: DataFrame) -> DataFrame:
+    """Title and platform of each page: heading and platform tag, else both from JSON-LD."""
     with_ld = pages.select("url", "html", json_ld().alias("ld"))
     return page_pass(with_ld, ("identity",)).select("url", *identity_columns())
 
@@ -386,6 +388,7 @@ def last_page_index(pages: DataFrame) -> DataFrame:
 
 
 def extract_game_links(listing_pages: DataFrame, site: str = RATINGS_SITE) -> DataFrame:
+    """One row per ``a.title`` link of each listing page, site-prefixed, with its 0-based position."""
     passed = page_pass(listing_pages.select("url", "console", "html"), ("listing",))
     return passed.select(
         F.col("url").alias("listing_url"), "console", F.posexplode("links").alias("position", "href")
@@ -494,6 +497,7 @@ def extract_user_reviews(user_pages: DataFrame) -> DataFrame:
 
 
 def extract_genres(genre_pages: DataFrame) -> DataFrame:
+    """Non-empty genre options of the sales site's genre menu, with their 0-based position."""
     passed = page_pass(genre_pages.select("url", "html"), ("genres",))
     return passed.select(F.posexplode("genres").alias("position", "genre")).select(
         F.col("position").cast("int").alias("position"), "genre"
@@ -541,6 +545,7 @@ def sales_rows_from_pass(passed: DataFrame) -> DataFrame:
 
 
 def extract_sales_rows(sales_pages: DataFrame) -> DataFrame:
+    """Raw 15-column rows of sales result pages (page pass, then positional cells)."""
     return sales_rows_from_pass(sales_page_rows(sales_pages))
 
 
@@ -567,6 +572,7 @@ def parse_charts(chart_pages: DataFrame) -> DataFrame:
 
 
 def chart_points_from_parsed(parsed: DataFrame) -> DataFrame:
+    """One row per chart data point: region, console (series name), UTC date and units."""
     series = parsed.filter(F.col("reason").isNull()).select("region", F.explode("series").alias("s"))
     return series.select("region", F.col("s.name").alias("console"), F.explode("s.data").alias("p")).select(
         "region",
@@ -577,4 +583,5 @@ def chart_points_from_parsed(parsed: DataFrame) -> DataFrame:
 
 
 def chart_rejects(parsed: DataFrame) -> DataFrame:
+    """Chart pages whose series could not be read, with the reason."""
     return parsed.filter(F.col("reason").isNotNull()).select("url", "region", "reason")

@@ -91,6 +91,7 @@ def search_filter(
 
 
 def search_posts(posts: DataFrame, **params) -> DataFrame:
+    """Posts matching ``search_filter(**params)``."""
     return posts.filter(search_filter(**params))
 
 
@@ -111,11 +112,13 @@ def cap_posts_per_month(selected: DataFrame, n: int = POST_CAP, salt_buckets: in
 
 
 def previous_month_bounds(raw: DataFrame) -> DataFrame:
+    """Distinct UTC posting dates with the first and last day of the month before."""
     dates = raw.select(C.utc_date("date").alias("date")).distinct()
     return dates.select("date", C.previous_month_first("date").alias("first_day"), C.previous_month_last("date").alias("last_day"))
 
 
 def extra_hashtags(posts: DataFrame) -> DataFrame:
+    """Untracked hashtags of each post, in text order with repeats."""
     return posts.select("post_id", C.extra_hashtags("original_text").alias("extra_hashtags"))
 
 
@@ -138,6 +141,7 @@ def refetched_posts(raw: DataFrame) -> DataFrame:
 
 
 def user_daily_engagement(posts: DataFrame) -> DataFrame:
+    """Posts and summed engagement per author and UTC day; followers are averaged."""
     return posts.groupBy("username", C.utc_date("datetime").alias("date")).agg(
         F.count(F.lit(1)).alias("post_count"),
         F.sum("likes").alias("total_likes"),
@@ -149,6 +153,7 @@ def user_daily_engagement(posts: DataFrame) -> DataFrame:
 
 
 def user_engagement_totals(posts: DataFrame) -> DataFrame:
+    """Posts and summed likes, retweets and followers per author."""
     return posts.groupBy("username").agg(
         F.count(F.lit(1)).alias("post_count"),
         F.sum("likes").alias("total_likes"),
@@ -183,6 +188,7 @@ AUTHOR_SKETCH_RSD = 0.005
 
 
 def approx_distinct_authors_monthly(posts: DataFrame, rsd: float = AUTHOR_SKETCH_RSD) -> DataFrame:
+    """Approximate distinct authors per UTC month (HyperLogLog++ with a 0.5% error target)."""
     named = posts.filter(F.col("username").isNotNull())
     return named.groupBy(C.utc_month("datetime").alias("month")).agg(
         F.approx_count_distinct("username", rsd).alias("authors")

@@ -30,6 +30,7 @@ def rated_games(games: DataFrame) -> DataFrame:
 
 
 def weighted_scores(games: DataFrame) -> DataFrame:
+    """Count-weighted user and critic scores of the rated games."""
     return rated_games(games).select(
         "url",
         "name",
@@ -44,6 +45,7 @@ def weighted_scores(games: DataFrame) -> DataFrame:
 
 
 def developer_stats(scores: DataFrame) -> DataFrame:
+    """Per developer (exact string): games with a name and mean weighted scores."""
     return scores.groupBy("developer").agg(
         F.count("name").alias("total_games"),
         F.avg("user_score_weighted").alias("avg_weighted_user_score"),
@@ -83,15 +85,18 @@ def genre_stats(games: DataFrame) -> DataFrame:
 
 
 def releases_per_year(games: DataFrame) -> DataFrame:
+    """Games per release year; unknown dates form one group."""
     return games.groupBy(F.year("release_date").alias("year")).agg(F.count(F.lit(1)).alias("game_count"))
 
 
 def yearly_performance(games: DataFrame) -> DataFrame:
+    """Mean meta and user score per release year of dated games."""
     dated = games.filter(F.col("release_date").isNotNull())
     return dated.groupBy(F.year("release_date").alias("year")).agg(*_score_means())
 
 
 def publisher_stats(games: DataFrame) -> DataFrame:
+    """Per publisher of the split lists: games, mean scores and subscribed ('Active') games."""
     pieces = games.select(
         F.explode(F.split("publisher", ", ")).alias("_piece"), "meta_score", "user_score", "subscription_status"
     )
@@ -103,6 +108,7 @@ def publisher_stats(games: DataFrame) -> DataFrame:
 
 
 def catalog_coverage(games: DataFrame) -> DataFrame:
+    """Per console: games, Active and listed games, mean meta score of Active and other games."""
     active = F.col("subscription_status") == "Active"
     return games.groupBy("console").agg(
         F.count(F.lit(1)).alias("games"),

@@ -35,6 +35,7 @@ def critic_user_score_gap(critic: DataFrame, user: DataFrame) -> DataFrame:
 
 
 def review_volume_by_month(critic: DataFrame, user: DataFrame) -> DataFrame:
+    """Critic and user reviews per platform and review month, with the mean user score."""
     rows = _stacked(critic, user).filter(F.col("date").isNotNull())
     is_user = F.col("side") == "user"
     return rows.groupBy("platform", F.trunc("date", "MM").alias("month")).agg(
@@ -59,6 +60,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_review_score_quantiles(user: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Exact review count and sketched median and 90th percentile per platform."""
     scored = user.filter(F.col("score").isNotNull())
     q = F.percentile_approx("score", [0.5, 0.9], accuracy)
     agg = scored.groupBy("platform").agg(F.count(F.lit(1)).alias("reviews"), q.alias("_q"))

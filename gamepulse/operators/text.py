@@ -66,6 +66,7 @@ def censor_patterns(terms: list) -> list:
 
 
 def censor(text, patterns: list) -> F.Column:
+    """Apply the censoring patterns in order (longest terms first)."""
     s = C.col(text)
     for pattern in patterns:
         s = F.regexp_replace(s, pattern, MASK)
@@ -106,11 +107,13 @@ def clean_text(text, patterns: list, stopwords=()) -> F.Column:
 
 
 def clean_post_text(posts: DataFrame, blocked_terms: DataFrame | None = None, stopwords=()) -> DataFrame:
+    """``post_id`` and the cleaned text of each post."""
     patterns = [] if blocked_terms is None else censor_patterns(blocked_term_list(blocked_terms))
     return posts.select("post_id", clean_text(F.col("original_text"), patterns, stopwords).alias("cleaned_text"))
 
 
 def text_tokens(cleaned) -> F.Column:
+    """Space-separated tokens of a cleaned text."""
     return F.filter(F.split(C.col(cleaned), " "), lambda t: t != "")
 
 
@@ -140,11 +143,13 @@ class Lookup:
 
 
 def polarity_map(polarity_lexicon: DataFrame) -> Lookup:
+    """The polarity lexicon as a lookup (word -> polarity, subjectivity, intensity)."""
     fields = {"p": "polarity", "s": "subjectivity", "i": "intensity"}
     return Lookup(polarity_lexicon, fields, "struct<p:double,s:double,i:double>")
 
 
 def negation_words(valence_lexicon: DataFrame) -> list:
+    """Words of the valence lexicon that negate (a short, bounded list)."""
     rows = _bounded_rows(valence_lexicon.filter(F.col("negates")).select("word"), "valence_lexicon")
     return sorted({r["word"] for r in rows})
 
@@ -216,6 +221,7 @@ def add_polarity(df: DataFrame, cleaned: str, lexicon: Lookup, negations: list,
 
 
 def valence_map(valence_lexicon: DataFrame) -> Lookup:
+    """The valence lexicon as a lookup (word -> valence, boost, negates)."""
     table = valence_lexicon.withColumn("negates", F.coalesce(F.col("negates"), F.lit(False)))
     return Lookup(table, {"v": "valence", "b": "boost", "n": "negates"}, "struct<v:double,b:double,n:boolean>")
 
@@ -280,6 +286,7 @@ def add_valence(df: DataFrame, cleaned: str, lexicon: Lookup, key: tuple = ("pos
 
 
 def sentiment_label(compound) -> F.Column:
+    """positive above 0.1, negative below -0.1, otherwise neutral."""
     c = C.col(compound)
     return F.when(c > POSITIVE_ABOVE, "positive").when(c < NEGATIVE_BELOW, "negative").otherwise("neutral")
 
@@ -304,14 +311,17 @@ class Lexicons:
 
 
 def polarity_scores(cleaned: DataFrame, polarity_lexicon: DataFrame, valence_lexicon: DataFrame) -> DataFrame:
+    """``post_id``, polarity and subjectivity of each cleaned post."""
     scored = add_polarity(cleaned, "cleaned_text", polarity_map(polarity_lexicon), negation_words(valence_lexicon))
     return scored.select("post_id", "polarity", "subjectivity")
 
 
 def valence_scores(cleaned: DataFrame, valence_lexicon: DataFrame) -> DataFrame:
+    """``post_id``, valence shares and compound score of each cleaned post."""
     scored = add_valence(cleaned, "cleaned_text", valence_map(valence_lexicon))
     return scored.select("post_id", "negative_score", "neutral_score", "positive_score", "compound_score")
 
 
 def sentiment_labels(scores: DataFrame) -> DataFrame:
+    """``post_id``, compound score and label of each scored post."""
     return scores.select("post_id", "compound_score", sentiment_label("compound_score").alias("sentiment"))

@@ -23,9 +23,11 @@ SQL_QUERIES = (
 
 
 def statement(name: str) -> str:
+    """The SQL text of one query."""
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
 
 
 def statements() -> dict:
+    """All SQL texts, keyed by query name."""
     return {name: statement(name) for name in SQL_QUERIES}

@@ -133,10 +133,12 @@ USER_COLUMNS = ("url", "position", "console", "game", "platform", "user", "date"
 
 
 def critic_reviews_table(fetches: DataFrame, blocked_urls: DataFrame) -> Built:
+    """critic_reviews rows of all review pages of listed games, with their rejects."""
     pages, rejects = review_pages(fetches, blocked_urls, "critic")
     return Built(P.extract_critic_reviews(pages).select(*CRITIC_COLUMNS), rejects)
 
 
 def user_reviews_table(fetches: DataFrame, blocked_urls: DataFrame) -> Built:
+    """user_reviews rows of all review pages of listed games, with their rejects."""
     pages, rejects = review_pages(fetches, blocked_urls, "user")
     return Built(P.extract_user_reviews(pages).select(*USER_COLUMNS), rejects)

@@ -29,10 +29,12 @@ LAST_RUN = dt.date(2025, 1, 1)
 
 
 def month_start(d: dt.date) -> dt.date:
+    """First day of the month of ``d``."""
     return dt.date(d.year, d.month, 1)
 
 
 def add_months(d: dt.date, n: int) -> dt.date:
+    """First day of the month ``n`` months after ``d``'s month."""
     k = d.year * 12 + (d.month - 1) + n
     return dt.date(k // 12, k % 12 + 1, 1)
 
@@ -78,11 +80,13 @@ def posts_by_file_month(rows: DataFrame, lex: Lexicons, cap: int = PO.POST_CAP)
 
 
 def posts_month(raw: DataFrame, lex: Lexicons, month: dt.date, cap: int = PO.POST_CAP) -> DataFrame:
+    """Enriched posts of one calendar month."""
     start = month_start(month)
     return posts_between(raw, lex, start, add_months(start, 1), cap)
 
 
 def backfill(raw: DataFrame, lex: Lexicons, first_run=FIRST_RUN, last_run=LAST_RUN, cap: int = PO.POST_CAP) -> DataFrame:
+    """Enriched posts of every month covered by the runs between two run dates."""
     since, until = covered_months(_as_date(first_run), _as_date(last_run))
     if until <= since:
         return posts_between(raw, lex, since, since, cap)

@@ -17,6 +17,7 @@ GAME_SALES_COLUMNS = (
 
 
 def genres(fetches: DataFrame) -> DataFrame:
+    """Genres of the genre menu page."""
     return P.extract_genres(P.deciding_pages(fetches, ["genres"]))
 
 
@@ -26,6 +27,7 @@ def sales_pass(fetches: DataFrame) -> DataFrame:
 
 
 def page_row_counts(passed: DataFrame) -> DataFrame:
+    """Data rows per parsed sales page (0 without a table)."""
     return passed.select(
         "url", "genre", "console", "page", F.coalesce(F.size("rows"), F.lit(0)).cast("bigint").alias("rows")
     )
@@ -42,15 +44,18 @@ def game_sales_table(fetches: DataFrame, consoles=SA.SALES_CONSOLES) -> DataFram
 
 
 def chart_pages(fetches: DataFrame) -> DataFrame:
+    """Deciding ``ok`` attempts of the chart pages."""
     return P.deciding_pages(fetches, ["chart"])
 
 
 def chart_points(fetches: DataFrame) -> Built:
+    """Chart points with the rejected chart pages."""
     parsed = P.parse_charts(chart_pages(fetches))
     return Built(P.chart_points_from_parsed(parsed), P.chart_rejects(parsed))
 
 
 def hardware_sales_table(fetches: DataFrame) -> Built:
+    """The hardware_sales table with the rejected chart pages."""
     points = chart_points(fetches)
     return Built(H.hardware_sales(points.table), points.rejects)
 

@@ -100,6 +100,7 @@ def _write_pointer(spark: SparkSession, table_dir: str, version: str) -> None:
 
 
 def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
+    """Folder of a table's current version, or None before its first load."""
     version = _read_text_file(spark, f"{table_dir}/{CURRENT_POINTER}")
     return None if version is None else f"{table_dir}/{version.strip()}"
 
@@ -114,6 +115,7 @@ def replace_table(df: DataFrame, table_dir: str) -> str:
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current version of a versioned table."""
     path = current_version_path(spark, table_dir)
     if path is None:
         raise FileNotFoundError(f"no current version under {table_dir}")

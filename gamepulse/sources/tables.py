@@ -21,6 +21,7 @@ RAW_TABLES = (
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of one raw table under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -30,10 +31,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def page_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fetch log."""
     return read_table(spark, base_dir, "page_fetches")
 
 
 def raw_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw post feed."""
     return read_table(spark, base_dir, "raw_posts")
 
 

@@ -36,6 +36,7 @@ FETCH_SCHEMA = T.StructType(
 def stream_page_triage(
     spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Stream fetch attempts from ``landing`` and keep each URL's outcome current; returns the outcomes."""
     reader = spark.readStream.schema(FETCH_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -66,6 +67,7 @@ def stream_page_triage(
 
 
 def current_triage(spark: SparkSession, log: str) -> DataFrame:
+    """Each URL's outcome from its row in the latest batch of the update log."""
     fs, path, _ = SK._fs(spark, log)
     if not fs.exists(path):
         return spark.createDataFrame([], "url string, kind string, outcome string, attempt int, tries int")
