@@ -223,8 +223,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         )
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"labels still changing after {MAX_LABEL_ROUNDS} rounds; the link graph has a longer path")
 
 
 SOURCES = ("games", "sales", "catalog")

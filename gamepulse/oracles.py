@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 
-_HERE = os.path.join(os.path.dirname(os.path.abspath(__file__)), "operators")
+_PACKAGE = os.path.dirname(os.path.abspath(__file__))
+# folder of each statement: beside the code of the query it checks
+_FOLDERS = {"read_catalog": "sources"}
 
 SQL_QUERIES = (
     "project_posts",
@@ -19,12 +21,14 @@ SQL_QUERIES = (
     "search_posts",
     "cap_posts_per_month",
     "approx_distinct_authors_monthly",
+    "read_catalog",
 )
 
 
 def statement(name: str) -> str:
     """The SQL text of one query."""
-    with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
+    folder = os.path.join(_PACKAGE, _FOLDERS.get(name, "operators"))
+    with open(os.path.join(folder, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
 
 
