@@ -289,8 +289,8 @@ def chart_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return SP.chart_points(_fetches(spark, base_dir)).table
 
 
-def filter_chart_points(spark: SparkSession, base_dir: str, consoles=("XS", "XOne"), start="2021-01-01", end="2024-01-01") -> DataFrame:
-    """Chart points of some consoles inside a half-open date range."""
+def filter_chart_points(spark: SparkSession, base_dir: str, consoles=None, start=None, end=None) -> DataFrame:
+    """Chart points of some consoles inside a half-open date range (by default: all of them)."""
     return H.filter_chart_points(chart_points(spark, base_dir), consoles, start, end)
 
 
@@ -344,8 +344,8 @@ def project_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _projected(spark, base_dir).select(*PO.PROJECTED_COLUMNS)
 
 
-def search_posts(spark: SparkSession, base_dir: str, since="2023-01-01", until="2024-01-01") -> DataFrame:
-    """Default search (tracked hashtags, English, no excluded word) over one calendar year."""
+def search_posts(spark: SparkSession, base_dir: str, since=None, until=None) -> DataFrame:
+    """Default search (tracked hashtags, English, no excluded word), over the whole span unless bounded."""
     return PO.search_posts(_projected(spark, base_dir), since=since, until=until).select("post_id", "datetime")
 
 

@@ -1,4 +1,4 @@
--- Default post search over calendar year 2023: any tracked hashtag, English, no excluded word.
+-- Default post search over the whole span: any tracked hashtag, English, no excluded word.
 WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, like_count DESC) AS rn
     FROM raw_posts
@@ -8,7 +8,6 @@ FROM ranked
 WHERE rn = 1
   AND raw_content IS NOT NULL
   AND lang = 'en'
-  AND date >= TIMESTAMPTZ '2023-01-01 00:00:00+00' AND date < TIMESTAMPTZ '2024-01-01 00:00:00+00'
   AND list_has_any(
         list_transform(regexp_extract_all(raw_content, '#([\p{L}\p{N}_]+)', 1), lambda t: lower(t)),
         ['xbox', 'xboxseriesx', 'xboxseriess', 'xboxone', 'xboxgames', 'xboxgamepass', 'xboxlive',
