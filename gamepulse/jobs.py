@@ -522,10 +522,9 @@ def review_volume_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 def review_text_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """User review texts cleaned like posts and scored with the valence lexicon, against their scores."""
     reviews = _user(spark, base_dir)
-    patterns = TX.censor_patterns(TX.blocked_term_list(_t(spark, base_dir, "blocked_terms")))
-    cleaned = reviews.select(
-        "url", "position", "platform", "score", TX.clean_text(F.col("review"), patterns).alias("cleaned_text")
-    )
+    censor_with = TX.Censor(_t(spark, base_dir, "blocked_terms"))
+    rows = reviews.select("url", "position", "platform", "score", "review")
+    cleaned = TX.add_clean_text(rows, "review", censor_with, ("url", "position")).drop("review")
     lexicon = TX.valence_map(_t(spark, base_dir, "valence_lexicon"))
     scored = TX.add_valence(cleaned, "cleaned_text", lexicon, key=("url", "position"))
     return RV.review_text_sentiment(scored)

@@ -48,13 +48,6 @@ def _bounded_rows(df: DataFrame, what: str) -> list:
 # ---------------------------------------------------------------- censoring
 
 
-def blocked_term_list(blocked_terms: DataFrame) -> list:
-    """Distinct lower-cased terms, longest first (then alphabetical)."""
-    terms = blocked_terms.select(F.lower(F.trim("term")).alias("t")).filter(F.col("t") != "").distinct()
-    values = [r["t"] for r in _bounded_rows(terms, "blocked_terms")]
-    return sorted(set(values), key=lambda t: (-len(t), t))
-
-
 def censor_patterns(terms: list) -> list:
     """Regexes matching any term bounded by non-letters; one per chunk of terms."""
     out = []
@@ -83,33 +76,150 @@ def censor_count(text, patterns: list) -> F.Column:
     return total.cast("int")
 
 
+class Censor:
+    """Blocked terms, lower-cased, applied as masks bounded by non-letters.
+
+    Up to ``MAX_CONSTANT_WORDS`` terms become regular expressions (longest
+    first). A longer list stays a table: each text's spans from the start of
+    one letter run to the end of a later one (up to the longest term's run
+    count) are joined to the terms, and matches are taken leftmost first,
+    longest first, the rule the single expression follows.
+    """
+
+    def __init__(self, blocked_terms: DataFrame):
+        terms = blocked_terms.select(F.lower(F.trim("term")).alias("term")).filter(F.col("term") != "").distinct()
+        rows = terms.limit(MAX_CONSTANT_WORDS + 1).collect()
+        if len(rows) <= MAX_CONSTANT_WORDS:
+            self.patterns = censor_patterns(sorted({r["term"] for r in rows}, key=lambda t: (-len(t), t)))
+            self.table = None
+            return
+        self.patterns = None
+        self.table = terms
+        stats = terms.agg(
+            F.max(F.size(F.regexp_extract_all("term", F.lit(r"\p{L}+"), 0))).alias("runs"),
+            F.count_if(~F.col("term").rlike(r"^\p{L}(.*\p{L})?$")).alias("odd"),
+        ).first()
+        if stats["odd"]:
+            raise ValueError("a term list this long must have terms that start and end with a letter")
+        self.max_runs = int(stats["runs"])
+
+    def mask(self, df: DataFrame, text: str, key: tuple, out: str, count: str | None = None) -> DataFrame:
+        """Add ``out`` (text with masks) and optionally ``count`` (masks made)."""
+        if self.table is None:
+            df = df.withColumn(out, censor(F.col(text), self.patterns))
+            return df.withColumn(count, censor_count(F.col(text), self.patterns)) if count else df
+        return self._mask_by_join(df, text, list(key), out, count)
+
+    def _mask_by_join(self, df: DataFrame, text: str, keys: list, out: str, count: str | None) -> DataFrame:
+        s = F.col(text)
+        chunks = F.split(s, r"(?=(?<!\p{L})\p{L})")
+        # letter runs as (start, end), 1-based start and exclusive end
+        lengths = F.transform(chunks, lambda c: F.struct(F.length(c).alias("n"), F.length(F.regexp_extract(c, r"^\p{L}+", 0)).alias("r")))
+        runs = F.filter(
+            F.aggregate(
+                lengths,
+                F.struct(F.lit(1).alias("pos"), F.array().cast("array<struct<start:int,end:int>>").alias("acc")),
+                lambda a, x: F.struct(
+                    (a["pos"] + x["n"]).alias("pos"),
+                    F.concat(a["acc"], F.array(F.struct(a["pos"].alias("start"), (a["pos"] + x["r"]).alias("end")))).alias("acc"),
+                ),
+            )["acc"],
+            lambda r: r["end"] > r["start"],
+        )
+        with_runs = df.select(*keys, runs.alias("_runs"), s.alias("_text"))
+        w = self.max_runs
+        spans = with_runs.select(
+            *keys,
+            "_text",
+            F.explode(
+                F.flatten(
+                    F.transform(
+                        F.col("_runs"),
+                        lambda r, i: F.transform(
+                            F.slice(F.col("_runs"), i + 1, w),
+                            lambda e: F.struct(r["start"].alias("start"), e["end"].alias("end")),
+                        ),
+                    )
+                )
+            ).alias("_span"),
+        )
+        candidates = spans.select(
+            *keys,
+            F.col("_span.start").alias("_start"),
+            F.col("_span.end").alias("_end"),
+            F.substring(F.col("_text"), F.col("_span.start"), F.col("_span.end") - F.col("_span.start")).alias("term"),
+        )
+        matches = candidates.join(self.table, "term").groupBy(*keys).agg(
+            F.array_sort(F.collect_list(F.struct(F.col("_start"), (-F.col("_end")).alias("_neg_end")))).alias("_m")
+        )
+        picked = F.aggregate(
+            F.col("_m"),
+            F.struct(F.lit(0).alias("last"), F.array().cast("array<struct<start:int,end:int>>").alias("acc")),
+            lambda a, m: F.when(
+                m["_start"] >= a["last"],
+                F.struct((-m["_neg_end"]).alias("last"), F.concat(a["acc"], F.array(F.struct(m["_start"].alias("start"), (-m["_neg_end"]).alias("end")))).alias("acc")),
+            ).otherwise(a),
+        )["acc"]
+        joined = df.join(matches, keys, "left").withColumn("_picks", F.coalesce(picked, F.array().cast("array<struct<start:int,end:int>>")))
+        rebuilt = F.aggregate(
+            F.col("_picks"),
+            F.struct(F.lit(1).alias("pos"), F.lit("").alias("out")),
+            lambda a, p: F.struct(
+                p["end"].alias("pos"),
+                F.concat(a["out"], F.substring(F.col(text), a["pos"], p["start"] - a["pos"]), F.lit(MASK)).alias("out"),
+            ),
+        )
+        tail = F.substring(F.col(text), rebuilt["pos"], F.greatest(F.length(F.col(text)) - rebuilt["pos"] + 1, F.lit(0)))
+        result = joined.withColumn(out, F.concat(rebuilt["out"], tail))
+        if count:
+            result = result.withColumn(count, F.size("_picks").cast("int"))
+        return result.drop("_m", "_picks")
+
+
 def censor_terms(posts: DataFrame, blocked_terms: DataFrame) -> DataFrame:
     """Lower-cased text with every blocked word or phrase masked, and the number of masks."""
-    patterns = censor_patterns(blocked_term_list(blocked_terms))
-    text = F.lower(F.coalesce(F.col("original_text"), F.lit("")))
-    return posts.select(
-        "post_id", censor(text, patterns).alias("censored_text"), censor_count(text, patterns).alias("censored_count")
-    )
+    lowered = posts.select("post_id", F.lower(F.coalesce(F.col("original_text"), F.lit(""))).alias("_lower"))
+    masked = Censor(blocked_terms).mask(lowered, "_lower", ("post_id",), "censored_text", "censored_count")
+    return masked.select("post_id", "censored_text", "censored_count")
 
 
 # ---------------------------------------------------------------- cleaning
 
 
-def clean_text(text, patterns: list, stopwords=()) -> F.Column:
-    """Links, mentions, hashtags, punctuation and blocked terms out; lower-cased letter-digit tokens joined by spaces."""
-    s = C.strip_punctuation(C.strip_links_mentions_tags(text))
-    s = censor(F.lower(s), patterns)
-    toks = C.tokens(s)
+def pre_censor_text(text) -> F.Column:
+    """Cleaning before censoring: links, mentions, hashtags and punctuation out, lower-cased."""
+    return F.lower(C.strip_punctuation(C.strip_links_mentions_tags(text)))
+
+
+def tokens_to_text(censored, stopwords=()) -> F.Column:
+    """Letter-digit tokens of censored text, stopwords dropped, joined by single spaces."""
+    toks = C.tokens(censored)
     if stopwords:
         stop = C.string_array(list(stopwords))
         toks = F.filter(toks, lambda t: ~F.array_contains(stop, t))
     return F.array_join(toks, " ")
 
 
+def clean_text(text, patterns: list, stopwords=()) -> F.Column:
+    """Links, mentions, hashtags, punctuation and blocked terms out; lower-cased letter-digit tokens joined by spaces."""
+    return tokens_to_text(censor(pre_censor_text(text), patterns), stopwords)
+
+
+def add_clean_text(df: DataFrame, text: str, censor_with: "Censor | None", key: tuple, out: str = "cleaned_text", stopwords=()) -> DataFrame:
+    """Add the cleaned text of column ``text`` as ``out``."""
+    if censor_with is None or censor_with.table is None:
+        patterns = [] if censor_with is None else censor_with.patterns
+        return df.withColumn(out, clean_text(F.col(text), patterns, stopwords))
+    staged = df.withColumn("_pre", pre_censor_text(F.col(text)))
+    masked = censor_with.mask(staged, "_pre", key, "_censored")
+    return masked.withColumn(out, tokens_to_text(F.col("_censored"), stopwords)).drop("_pre", "_censored")
+
+
 def clean_post_text(posts: DataFrame, blocked_terms: DataFrame | None = None, stopwords=()) -> DataFrame:
     """``post_id`` and the cleaned text of each post."""
-    patterns = [] if blocked_terms is None else censor_patterns(blocked_term_list(blocked_terms))
-    return posts.select("post_id", clean_text(F.col("original_text"), patterns, stopwords).alias("cleaned_text"))
+    censor_with = None if blocked_terms is None else Censor(blocked_terms)
+    cleaned = add_clean_text(posts.select("post_id", "original_text"), "original_text", censor_with, ("post_id",), stopwords=stopwords)
+    return cleaned.select("post_id", "cleaned_text")
 
 
 def text_tokens(cleaned) -> F.Column:
@@ -298,10 +408,10 @@ class Lexicons:
         self.polarity = polarity_map(polarity_lexicon)
         self.negations = negation_words(valence_lexicon)
         self.valence = valence_map(valence_lexicon)
-        self.censor = censor_patterns(blocked_term_list(blocked_terms))
+        self.censor = Censor(blocked_terms)
 
-    def clean(self, text) -> F.Column:
-        return clean_text(text, self.censor)
+    def add_clean(self, df: DataFrame, text: str = "original_text", key: tuple = ("post_id",)) -> DataFrame:
+        return add_clean_text(df, text, self.censor, key)
 
     def add_polarity(self, df: DataFrame, cleaned: str = "cleaned_text", key: tuple = ("post_id",)) -> DataFrame:
         return add_polarity(df, cleaned, self.polarity, self.negations, key)

@@ -50,11 +50,11 @@ def covered_months(first_run: dt.date, last_run: dt.date) -> tuple:
 
 def enrich(capped: DataFrame, lex: Lexicons) -> DataFrame:
     """The 18 post columns (plus ``month``): cleaned text, both sentiment models and the label."""
-    cleaned = capped.select(
+    base = capped.select(
         "month", "post_id", "datetime", "original_text", "username", "likes", "views", "replies", "retweets",
-        "followers", lex.clean(F.col("original_text")).alias("cleaned_text"),
-        C.extra_hashtags("original_text").alias("extra_hashtags"),
+        "followers", C.extra_hashtags("original_text").alias("extra_hashtags"),
     )
+    cleaned = lex.add_clean(base)
     scored = lex.add_valence(lex.add_polarity(cleaned))
     return scored.withColumn("sentiment", sentiment_label("compound_score")).select("month", *POSTS_COLUMNS)
 

@@ -105,3 +105,20 @@ def test_large_lexicons_take_the_join_path_with_equal_results(spark, monkeypatch
     large = scores(spark, texts)
     assert large == small
     assert F is not None
+
+
+def test_long_term_lists_censor_by_join_with_equal_results(spark, monkeypatch):
+    terms = spark.createDataFrame(
+        [(t,) for t in ["dang", "Dang it", "bozo", "L bozo", "git gud scrub", "heck", "dang-it"]], "term string"
+    )
+    texts = [
+        "Dang it, you DANG bozo! dangerous bozos", None, "dang2 dang-it", "dang dang it dang", "l bozo bozo",
+        "git gud scrub!git gud scrubs", "dangé heck  heck", "", "dang  it", "Hecking heck-heck",
+    ]
+    df = posts(spark, texts)
+    small_censored = sorted(tuple(r) for r in TX.censor_terms(df, terms).collect())
+    small_clean = sorted(tuple(r) for r in TX.clean_post_text(df, terms).collect())
+    monkeypatch.setattr(TX, "MAX_CONSTANT_WORDS", 2)
+    assert TX.Censor(terms).table is not None
+    assert sorted(tuple(r) for r in TX.censor_terms(df, terms).collect()) == small_censored
+    assert sorted(tuple(r) for r in TX.clean_post_text(df, terms).collect()) == small_clean
