@@ -598,3 +598,13 @@ def genre_sales_share(spark: SparkSession, base_dir: str) -> DataFrame:
 def review_score_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """User reviews per platform and given score, with each score's share."""
     return RV.review_score_distribution(_user(spark, base_dir))
+
+
+def catalog_duplicate_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog titles listed more than once, with their statuses (a data-quality report on the export)."""
+    return CAT.catalog_duplicate_titles(read_catalog(spark, base_dir))
+
+
+def author_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts, mean compound score and positive and negative shares per author over all backfilled posts."""
+    return PO.author_sentiment(_backfill(spark, base_dir))

@@ -210,3 +210,13 @@ def approx_top_hashtags(posts: DataFrame, share: float = HEAVY_SHARE) -> DataFra
     # one-row side
     joined = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
     return joined.filter(F.col("frequency") >= F.lit(share) * F.col("_total")).select("hashtag", "frequency")
+
+
+def author_sentiment(posts: DataFrame) -> DataFrame:
+    """Per author (NULL a group): posts, mean compound score and the share labelled positive or negative."""
+    return posts.groupBy("username").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.avg("compound_score").alias("avg_compound"),
+        F.avg(F.when(F.col("sentiment") == "positive", 1.0).otherwise(0.0)).alias("positive_share"),
+        F.avg(F.when(F.col("sentiment") == "negative", 1.0).otherwise(0.0)).alias("negative_share"),
+    )

@@ -56,3 +56,22 @@ def first_status_per_title(catalog: DataFrame) -> DataFrame:
     return catalog.filter(F.col("game").isNotNull()).groupBy("game").agg(
         F.min_by("status", "position").alias("status"), F.min("position").alias("position")
     )
+
+
+def catalog_duplicate_titles(catalog: DataFrame) -> DataFrame:
+    """Titles listed more than once in the export, with line count, distinct statuses and the winning status.
+
+    The winning status is that of the earliest line, the one exact matching uses.
+    Statuses come from a handful of values, so the per-title set stays small.
+    """
+    titled = catalog.filter(F.col("game").isNotNull())
+    return (
+        titled.groupBy("game")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.array_sort(F.collect_set("status")).alias("statuses"),
+            F.min_by("status", "position").alias("first_status"),
+            F.max_by("status", "position").alias("last_status"),
+        )
+        .filter(F.col("lines") > 1)
+    )

@@ -148,3 +148,14 @@ def test_title_clusters_equal_union_find(spark, data_dir):
         for t in group:
             expected[t] = (min(group, key=lambda s: s.encode("utf-8")), len(group))
     assert got == expected
+
+
+def test_catalog_duplicate_titles(spark):
+    from gamepulse.sources.catalog import catalog_duplicate_titles
+
+    catalog = spark.createDataFrame(
+        [(3, "A", "Active"), (9, "A", "Removed"), (5, "A", None), (4, "B", "Active"), (6, None, "Active"), (7, "C", "Leaving Soon"), (8, "C", "Leaving Soon")],
+        "position long, game string, status string",
+    )
+    got = {r["game"]: tuple(r)[1:] for r in catalog_duplicate_titles(catalog).collect()}
+    assert got == {"A": (3, ["Active", "Removed"], "Active", "Removed"), "C": (2, ["Leaving Soon"], "Leaving Soon", "Leaving Soon")}

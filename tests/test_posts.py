@@ -77,3 +77,12 @@ def test_engagement_reports_against_python(spark, data_dir):
         assert got[key] == exp
     daily = PO.user_daily_engagement(posts)
     assert daily.groupBy().sum("post_count").first()[0] == len(pdf)
+
+
+def test_author_sentiment(spark):
+    rows = [("a", 0.5, "positive"), ("a", -0.5, "negative"), ("a", 0.0, "neutral"), (None, 0.2, "positive")]
+    df = spark.createDataFrame(rows, "username string, compound_score double, sentiment string")
+    got = {r["username"]: tuple(r)[1:] for r in PO.author_sentiment(df).collect()}
+    assert got["a"][0] == 3 and abs(got["a"][1]) < 1e-12
+    assert abs(got["a"][2] - 1 / 3) < 1e-12 and abs(got["a"][3] - 1 / 3) < 1e-12
+    assert got[None] == (1, 0.2, 1.0, 0.0)
