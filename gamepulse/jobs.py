@@ -133,7 +133,10 @@ def build_game_url_lists(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_games(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write ``games`` partitioned by console (and its rejects) and return it read back."""
     built = G.games_table(
-        _t(spark, base_dir, "page_fetches"), _t(spark, base_dir, "blocked_urls"), _t(spark, base_dir, "catalog_lines")
+        _t(spark, base_dir, "page_fetches"),
+        _t(spark, base_dir, "blocked_urls"),
+        _t(spark, base_dir, "catalog_lines"),
+        reuse_triage=True,
     )
     out = S.work_dir(spark, "games")
     SK.write_shards(built.table, f"{out}/games", "console")
@@ -143,7 +146,7 @@ def build_games(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_critic_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write critic_reviews (per console) and its rejects for all review pages of listed games; read back."""
-    built = G.critic_reviews_table(_t(spark, base_dir, "page_fetches"), _t(spark, base_dir, "blocked_urls"))
+    built = G.critic_reviews_table(_t(spark, base_dir, "page_fetches"), _t(spark, base_dir, "blocked_urls"), reuse_triage=True)
     out = S.work_dir(spark, "critic_reviews")
     SK.write_shards(built.table, f"{out}/critic_reviews", "console")
     SK.write_shards(built.rejects, f"{out}/rejects")
@@ -152,7 +155,7 @@ def build_critic_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_user_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write user_reviews (per console) and its rejects for all review pages of listed games; read back."""
-    built = G.user_reviews_table(_t(spark, base_dir, "page_fetches"), _t(spark, base_dir, "blocked_urls"))
+    built = G.user_reviews_table(_t(spark, base_dir, "page_fetches"), _t(spark, base_dir, "blocked_urls"), reuse_triage=True)
     out = S.work_dir(spark, "user_reviews")
     SK.write_shards(built.table, f"{out}/user_reviews", "console")
     SK.write_shards(built.rejects, f"{out}/rejects")

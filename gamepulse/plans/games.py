@@ -82,11 +82,25 @@ def listed_games(fetches: DataFrame, blocked_urls: DataFrame) -> DataFrame:
     return lists.groupBy("url").agg(F.min("console").alias("console"))
 
 
-def games_table(fetches: DataFrame, blocked_urls: DataFrame, catalog_lines: DataFrame) -> Built:
-    """The games table: one row per listed URL whose game page triaged ``ok``."""
+def _reusable(triage: DataFrame, reuse: bool) -> DataFrame:
+    """Checkpoint the narrow triage table when a build writes both a table and its rejects from it."""
+    if not reuse:
+        return triage
+    from gamepulse.session import checkpoint_root
+
+    checkpoint_root(triage.sparkSession)
+    return triage.checkpoint()
+
+
+def games_table(fetches: DataFrame, blocked_urls: DataFrame, catalog_lines: DataFrame, reuse_triage: bool = False) -> Built:
+    """The games table: one row per listed URL whose game page triaged ``ok``.
+
+    With ``reuse_triage`` the triage (one narrow row per URL) is checkpointed
+    once, so writing the table and its rejects scans the fetch log once.
+    """
     listed = listed_games(fetches, blocked_urls)
     game_fetches = fetches.filter(F.col("kind") == "game")
-    triage = P.page_triage(game_fetches).join(listed, "url", "right")
+    triage = _reusable(P.page_triage(game_fetches).join(listed, "url", "right"), reuse_triage)
     decided = triage.filter(F.col("outcome") == "ok").select("url", "attempt", F.col("console").alias("list_console"))
     pages = (
         game_fetches.select("url", "attempt", "html")
@@ -103,7 +117,7 @@ def games_table(fetches: DataFrame, blocked_urls: DataFrame, catalog_lines: Data
     return Built(games, rejects)
 
 
-def review_pages(fetches: DataFrame, blocked_urls: DataFrame, kind: str) -> tuple:
+def review_pages(fetches: DataFrame, blocked_urls: DataFrame, kind: str, reuse_triage: bool = False) -> tuple:
     """Deciding ``ok`` review pages of listed games, with the listing console, plus the rejects.
 
     Review page URLs come from expanding each listed game's page 0 pager.
@@ -114,7 +128,7 @@ def review_pages(fetches: DataFrame, blocked_urls: DataFrame, kind: str) -> tupl
         F.col("page_url").alias("url"), "console"
     )
     review_fetches = fetches.filter(F.col("kind") == kind)
-    triage = P.page_triage(review_fetches).join(wanted, "url", "right")
+    triage = _reusable(P.page_triage(review_fetches).join(wanted, "url", "right"), reuse_triage)
     decided = triage.filter(F.col("outcome") == "ok").select("url", "attempt", F.col("console").alias("list_console"))
     pages = (
         review_fetches.select("url", "attempt", "html")
@@ -132,13 +146,13 @@ CRITIC_COLUMNS = ("url", "position", "console", "game", "platform", "critic", "r
 USER_COLUMNS = ("url", "position", "console", "game", "platform", "user", "date", "score", "review")
 
 
-def critic_reviews_table(fetches: DataFrame, blocked_urls: DataFrame) -> Built:
+def critic_reviews_table(fetches: DataFrame, blocked_urls: DataFrame, reuse_triage: bool = False) -> Built:
     """critic_reviews rows of all review pages of listed games, with their rejects."""
-    pages, rejects = review_pages(fetches, blocked_urls, "critic")
+    pages, rejects = review_pages(fetches, blocked_urls, "critic", reuse_triage)
     return Built(P.extract_critic_reviews(pages).select(*CRITIC_COLUMNS), rejects)
 
 
-def user_reviews_table(fetches: DataFrame, blocked_urls: DataFrame) -> Built:
+def user_reviews_table(fetches: DataFrame, blocked_urls: DataFrame, reuse_triage: bool = False) -> Built:
     """user_reviews rows of all review pages of listed games, with their rejects."""
-    pages, rejects = review_pages(fetches, blocked_urls, "user")
+    pages, rejects = review_pages(fetches, blocked_urls, "user", reuse_triage)
     return Built(P.extract_user_reviews(pages).select(*USER_COLUMNS), rejects)
