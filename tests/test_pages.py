@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from gamepulse.operators import pages as P
 
@@ -117,7 +116,6 @@ def test_chart_literal_variants(spark):
     ]
     rejects = {r["url"]: r["reason"] for r in P.chart_rejects(parsed).collect()}
     assert rejects == {"u2": "no chart series", "u3": "unreadable series"}
-    assert F is not None
 
 
 def test_expand_pages_and_blocklist(spark):

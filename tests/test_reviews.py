@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 
 from gamepulse.operators import models as MD
 from gamepulse.operators import reviews as RV
@@ -49,4 +48,3 @@ def test_score_model_beats_the_mean_on_held_out_reviews(spark):
     mean_err = sum((r["score"] - mean) ** 2 for r in scored) / len(scored)
     assert model_err < 0.25 * mean_err
     assert all(0 <= r["predicted_score"] <= 10 for r in scored)
-    assert pytest is not None

@@ -1,7 +1,6 @@
 """Post cleaning, censoring and both sentiment models on small made-up texts and word lists."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from gamepulse.operators import text as TX
 
@@ -104,7 +103,6 @@ def test_large_lexicons_take_the_join_path_with_equal_results(spark, monkeypatch
     assert TX.polarity_map(polarity).column is None and TX.valence_map(valence).column is None
     large = scores(spark, texts)
     assert large == small
-    assert F is not None
 
 
 def test_long_term_lists_censor_by_join_with_equal_results(spark, monkeypatch):
