@@ -125,3 +125,43 @@ def test_expand_pages_and_blocklist(spark):
     urls = spark.createDataFrame([("a", "x"), ("b", "x"), ("a", "y")], "url string, console string")
     blocked = spark.createDataFrame([("a",), ("zz",)], "url string")
     assert [tuple(r) for r in P.drop_blocked_urls(urls, blocked).collect()] == [("b", "x")]
+
+
+SALES_HTML = """
+<div id="generalBody"><table><tr></tr><tr><td colspan="15"></td></tr><tr><th>Pos</th></tr>
+<tr><td>1</td><td><img src="b.jpg"></td><td><a>Halo Read the review</a></td><td><img alt="XOne" src="x"></td>
+<td> Pub </td><td>Dev</td><td>N/A</td><td>4.56m</td><td>NA</td><td></td><td>0.10m</td><td>0.20m</td><td>4th Jul 20</td><td>01th Jan 22</td></tr>
+<tr><td>x</td><td></td><td>Gears</td><td></td></tr></table></div>
+"""
+
+
+def test_sales_rows_through_spark(spark):
+    pages = spark.createDataFrame([("s1", "Shooter", "XOne", 1, SALES_HTML)], "url string, genre string, console string, page int, html string")
+    got = [r.asDict() for r in P.extract_sales_rows(pages).orderBy("row").collect()]
+    assert len(got) == 2
+    first, second = got
+    assert (first["row"], first["rank"], first["game"], first["console"], first["genre"]) == (0, 1, "Halo", "XOne", "Shooter")
+    assert first["gamex"] is None and first["publisher"] == "Pub"
+    assert (first["total_shipped"], first["total_sales"], first["na_sales"], first["eu_sales"]) == (None, "4.56m", None, None)
+    assert (first["release_date"], first["last_update"]) == ("4th Jul 20", "01th Jan 22")
+    assert second["rank"] is None and second["game"] == "Gears" and second["console"] is None and second["publisher"] is None
+
+
+REVIEW_PAGE = (
+    '<div class="product_title"><h1> Halo </h1></div><span class="platform">Xbox</span>'
+    '<div class="review_content"><div class="source"><a href="https://r.invalid/1">Pixel</a></div>'
+    '<div class="date">Mar  25, 2022</div><div class="metascore_w">NR</div><div class="review_body"> ok </div></div>'
+    '<div class="review_content"><div class="source">Other</div><div class="date">soon</div>'
+    '<div class="metascore_w">90</div><div class="review_body">x</div></div>'
+)
+
+
+def test_critic_reviews_through_spark(spark):
+    pages = spark.createDataFrame([("c1", "xbox", REVIEW_PAGE)], "url string, console string, html string")
+    got = [r.asDict() for r in P.extract_critic_reviews(pages).orderBy("position").collect()]
+    assert [(r["position"], r["game"], r["platform"], r["critic"], r["score"]) for r in got] == [
+        (0, "Halo", "Xbox", "Pixel", None),
+        (1, "Halo", "Xbox", "Other", 90),
+    ]
+    assert got[0]["date"] == dt.date(2022, 3, 25) and got[1]["date"] is None
+    assert got[0]["review_source"] == "https://r.invalid/1" and got[0]["review"] == "ok"
