@@ -420,12 +420,14 @@ def drop_blocked_urls(urls: DataFrame, blocklist: DataFrame) -> DataFrame:
     return urls.join(blocklist.select("url"), "url", "left_anti")
 
 
-def expand_review_pages(game_urls: DataFrame, fetches: DataFrame) -> DataFrame:
+def expand_review_pages(game_urls: DataFrame, fetches: DataFrame, triage: DataFrame | None = None) -> DataFrame:
     """Every review page of each game: page 0 through the last page shown on page 0.
 
     ``game_urls`` holds distinct ``url`` values. Page 0 that is ``ok`` expands
     to its pager; ``empty`` gives page 0 only; anything else gives nothing.
-    The pager is read in the JVM during triage, so no page is parsed here.
+    The pager is read in the JVM during triage, so no page is parsed here. A
+    caller that already triaged the review pages ``with_last_index`` passes
+    that triage and the fetch log is not scanned again.
     """
     kinds = F.array(
         *[F.struct(F.lit(k).alias("kind"), F.lit(v).alias("suffix")) for k, v in REVIEW_SUFFIX.items()]
@@ -436,9 +438,10 @@ def expand_review_pages(game_urls: DataFrame, fetches: DataFrame) -> DataFrame:
         F.col("k.suffix").alias("suffix"),
         F.concat(F.col("game_url"), F.col("k.suffix"), F.lit("0")).alias("url"),
     )
-    scoped = fetches.filter(F.col("kind").isin(list(REVIEW_SUFFIX)) & F.col("url").endswith("page=0"))
-    triage = page_triage(scoped, with_last_index=True).select("url", "outcome", "last_index")
-    pages0 = firsts.join(triage, "url", "inner")
+    if triage is None:
+        scoped = fetches.filter(F.col("kind").isin(list(REVIEW_SUFFIX)) & F.col("url").endswith("page=0"))
+        triage = page_triage(scoped, with_last_index=True)
+    pages0 = firsts.join(triage.select("url", "outcome", "last_index"), "url", "inner")
     top = F.when(F.col("outcome") == "ok", F.col("last_index")).when(F.col("outcome") == "empty", F.lit(0))
     expanded = pages0.filter(top.isNotNull()).select(
         "game_url", "kind", "suffix", F.explode(F.sequence(F.lit(0), F.greatest(top, F.lit(0)))).alias("page")

@@ -123,12 +123,14 @@ def review_pages(fetches: DataFrame, blocked_urls: DataFrame, kind: str, reuse_t
     Review page URLs come from expanding each listed game's page 0 pager.
     """
     listed = listed_games(fetches, blocked_urls)
-    expanded = P.expand_review_pages(listed.select("url"), fetches).filter(F.col("kind") == kind)
+    review_fetches = fetches.filter(F.col("kind") == kind)
+    # one triage of this kind's pages serves both the page-0 expansion and the page selection
+    triaged = P.page_triage(review_fetches, with_last_index=True)
+    expanded = P.expand_review_pages(listed.select("url"), fetches, triaged).filter(F.col("kind") == kind)
     wanted = expanded.join(listed.select(F.col("url").alias("game_url"), "console"), "game_url").select(
         F.col("page_url").alias("url"), "console"
     )
-    review_fetches = fetches.filter(F.col("kind") == kind)
-    triage = _reusable(P.page_triage(review_fetches).join(wanted, "url", "right"), reuse_triage)
+    triage = _reusable(triaged.drop("last_index").join(wanted, "url", "right"), reuse_triage)
     decided = triage.filter(F.col("outcome") == "ok").select("url", "attempt", F.col("console").alias("list_console"))
     pages = (
         review_fetches.select("url", "attempt", "html")
