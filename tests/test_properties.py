@@ -38,3 +38,19 @@ def test_empty_catalog_matches_nothing(spark):
     empty = spark.createDataFrame([], "position long, game string, status string")
     got = [tuple(r) for r in M.fuzzy_title_match(names, empty).collect()]
     assert got == [("Halo", None, None, None, "Not Included")]
+
+
+@pytest.mark.parametrize("name", ["previous_month_bounds", "cap_posts_per_month", "user_daily_engagement", "chart_points"])
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir, name):
+    base = f"{data_dir}/sf0.001"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = getattr(jobs, name)(spark, base)
+        utc_rows = rows(utc.select([c for c in utc.columns if c not in ("datetime",)]))
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other = getattr(jobs, name)(spark, base)
+        other_rows = rows(other.select([c for c in other.columns if c not in ("datetime",)]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc_rows == other_rows
