@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import bpe, decontaminate, quality, scoring, simhash, toxicity
+from gamepulse.llm import bpe, decontaminate, licenses, quality, scoring, sharding, simhash, toxicity
+from gamepulse.session import work_dir
 from gamepulse.sources.tables import read_table
 
 
@@ -55,3 +56,25 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = _id_remainder(5) == 1
     scored = scoring.score_documents(read_table(spark, base_dir, "documents"), ~held_out)
     return scored.withColumnRenamed("trained_on", "held_out").withColumn("held_out", ~F.col("held_out"))
+
+
+def license_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License phrases of every document, the licenses that rules detect, and how surely one is granted."""
+    return licenses.license_report(read_table(spark, base_dir, "documents"))
+
+
+def resharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shard and slot of every document after its table was rewritten as shards of near-equal bytes."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    plan = sharding.plan_shards(docs)
+    moved = sharding.rewrite_moved(sharding.assign_shards(docs, plan), work_dir(spark, "llm/shards"))
+    text = F.col("row.text")
+    return moved.select(
+        "row.doc_id",
+        sharding.row_bytes(text).alias("size"),
+        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
