@@ -5,6 +5,8 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from gamepulse.operators.components import components
 from pyspark.sql import types as T
 
 from gamepulse.sources.catalog import first_status_per_title
@@ -191,42 +193,6 @@ def fuzzy_title_match(names: DataFrame, catalog: DataFrame, threshold: float = D
 
 # ---------------------------------------------------------------- title clusters
 
-MAX_LABEL_ROUNDS = 100
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Smallest label reachable from each vertex, by iterated min-label propagation.
-
-    ``vertices``: ``v`` and a nullable ``label``; ``edges``: ``src``, ``dst``
-    (both directions are used). Each round is one join and one aggregation;
-    lineage is cut every round with ``checkpoint()`` in the session's shared
-    checkpoint folder, so a lost executor recomputes at most one round. Stops
-    when no label changes.
-    """
-    from gamepulse.session import checkpoint_root
-
-    checkpoint_root(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("v", "label").checkpoint()
-    for _ in range(MAX_LABEL_ROUNDS):
-        sent = both.join(labels.filter(F.col("label").isNotNull()), both["src"] == labels["v"]).select(
-            F.col("dst").alias("v"), F.col("label")
-        )
-        new = labels.unionByName(sent).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
-        changed = (
-            new.withColumnRenamed("label", "new_label")
-            .join(labels, "v")
-            .filter(~F.col("new_label").eqNullSafe(F.col("label")))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {MAX_LABEL_ROUNDS} rounds; the link graph has a longer path")
-
-
 SOURCES = ("games", "sales", "catalog")
 
 
@@ -257,14 +223,11 @@ def title_clusters(titles: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> D
     edges = per_title.filter(F.col("norm") != "").select(
         F.concat(tag_t, "title").alias("src"), F.concat(tag_n, "norm").alias("dst")
     ).unionByName(pairs.select(F.concat(tag_n, "l").alias("src"), F.concat(tag_n, "r").alias("dst")))
-    vertices = per_title.select(F.concat(tag_t, "title").alias("v"), F.col("title").alias("label")).unionByName(
-        norms.select(F.concat(tag_n, "norm").alias("v"), F.lit(None).cast("string").alias("label"))
-    )
-    labels = connected_components(vertices, edges)
-    members = per_title.join(
-        labels.filter(F.col("v").startswith("t:")).select(F.expr("substring(v, 3)").alias("title"), F.col("label").alias("cluster")),
-        "title",
-    )
+    roots = components(edges)
+    node = F.concat(tag_t, "title")
+    rooted = per_title.join(roots, node == roots["node"], "left").select(per_title["*"], F.coalesce("root", node).alias("root"))
+    clusters = rooted.groupBy("root").agg(F.min("title").alias("cluster"))
+    members = rooted.join(clusters, "root").drop("root")
     sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     # at most three distinct sources per cluster, so the set stays tiny whatever the cluster size
     sources = (

@@ -24,7 +24,7 @@ def score_pipeline(text_col: str = "review", label_col: str = "score") -> Pipeli
         stages=[
             RegexTokenizer(inputCol=text_col, outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
             HashingTF(inputCol="_words", outputCol="_tf", numFeatures=HASH_FEATURES),
-            IDF(inputCol="_tf", outputCol="_features", minDocFreq=2),
+            IDF(inputCol="_tf", outputCol="_features"),
             LinearRegression(featuresCol="_features", labelCol=label_col, predictionCol="_prediction", regParam=0.3, elasticNetParam=0.0, maxIter=50),
         ]
     )

@@ -44,9 +44,14 @@ def _div_with_class(token: str) -> str:
 
 _LD_JSON_TAG = r"(?is)<script[^>]*\btype\s*=\s*[\"']?application/ld\+json[\"']?[^>]*>"
 _LD_JSON = _LD_JSON_TAG + r"(.*?)</script>"
+_INLINE = r"[^<]++|<(?!/?div\b)"
+# what a div holds, with divs inside it down to two levels
+_DIV_CONTENT = _INLINE
+for _ in range(2):
+    _DIV_CONTENT = rf"{_INLINE}|<div\b[^>]*+>(?:{_DIV_CONTENT})*+</div\s*>"
 _BANNER = (
     r"(?is)<div(?=[^>]*\bclass\s*=\s*[\"'](?=(?:[^\"']*\s)?review_top(?:[\s\"']))"
-    r"(?=(?:[^\"']*\s)?review_top_l(?:[\s\"']))[^\"']*[\"'])[^>]*>((?:(?!</div>).)*)"
+    rf"(?=(?:[^\"']*\s)?review_top_l(?:[\s\"']))[^\"']*[\"'])[^>]*>((?:{_DIV_CONTENT})*+)"
 )
 _LAST_PAGE_ITEM = (
     r"(?is)<li(?=[^>]*\bclass\s*=\s*[\"'](?=(?:[^\"']*\s)?page(?:[\s\"']))"
@@ -254,17 +259,6 @@ PART_SCHEMAS = {
 }
 
 
-# Pages per Arrow batch handed to a Python worker: pages run up to ~60 KB, so
-# this keeps a batch near 15 MB instead of the 10,000-row default.
-PAGES_PER_BATCH = 256
-_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
-
-
-def _bound_page_batches(spark: SparkSession) -> None:
-    if int(spark.conf.get(_BATCH_KEY, "10000")) > PAGES_PER_BATCH:
-        spark.conf.set(_BATCH_KEY, str(PAGES_PER_BATCH))
-
-
 def page_pass(pages: DataFrame, parts: tuple) -> DataFrame:
     """Parse each page's html once and add the fields of the named extractors.
 
@@ -272,7 +266,6 @@ def page_pass(pages: DataFrame, parts: tuple) -> DataFrame:
     the html column is dropped from the output.
     """
     ship_package(pages.sparkSession)
-    _bound_page_batches(pages.sparkSession)
     keep = [f for f in pages.schema.fields if f.name != "html"]
     fields = [T.StructField(name, dtype) for part in parts for name, dtype in PART_SCHEMAS[part]]
     schema = T.StructType(keep + fields)
@@ -555,7 +548,8 @@ def extract_sales_rows(sales_pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- charts
 
 CHART_SCHEMA = "series array<struct<name:string,data:array<struct<x:bigint,y:bigint>>>>"
-_SERIES = r"(?s)StockChart\s*\(.*?\bseries\s*:\s*(\[.*?\]\s*,?\s*\}\s*,?\s*\])"
+# the whole bracketed list, whatever the order of fields in its objects
+_SERIES = r"(?s)StockChart\s*\(.*?\bseries\s*:\s*(\[(?:[^\[\]]++|\[[^\[\]]*+\])*+\])"
 
 
 def parse_charts(chart_pages: DataFrame) -> DataFrame:

@@ -125,14 +125,13 @@ def extra_hashtags(posts: DataFrame) -> DataFrame:
 def refetched_posts(raw: DataFrame) -> DataFrame:
     """Posts that arrived more than once, with how their like counter moved.
 
-    A version is identified by a SHA-256 digest of the whole row, so the one
-    aggregation keyed on ``id`` shuffles narrow columns, never post texts.
+    Rows of one post that landed together are copies, so a landing time
+    identifies a version and no text is read.
     """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns])), 256)
     latest_like = F.max_by("like_count", F.struct("landed_at", "like_count"))
-    per_id = raw.select("id", "landed_at", "like_count", digest.alias("_version")).groupBy("id").agg(
+    per_id = raw.select("id", "landed_at", "like_count").groupBy("id").agg(
         F.count(F.lit(1)).alias("arrivals"),
-        F.count_distinct("_version").alias("distinct_versions"),
+        F.count_distinct("landed_at").alias("distinct_versions"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
         (latest_like - F.min("like_count")).alias("like_gain"),

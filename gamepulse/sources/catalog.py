@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HEADER_LINE = 2
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def csv_fields(line) -> F.Column:
     """Split one CSV line into its fields, unquoting quoted ones."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    # a comma before every field, so that an empty first field is one too
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -39,7 +40,7 @@ def read_catalog(catalog_lines: DataFrame, game_column: str = "Game", status_col
         F.array_position(csv_fields(F.col("line")), status_column).alias("_status_at"),
         F.lit(1).alias("_k"),
     )
-    body = catalog_lines.filter((F.col("line_no") > HEADER_LINE) & ~F.col("line").rlike(r"^\s*$")).select(
+    body = catalog_lines.filter((F.col("line_no") > HEADER_LINE) & (F.col("line") != "")).select(
         F.col("line_no").cast("bigint").alias("position"), csv_fields(F.col("line")).alias("_f"), F.lit(1).alias("_k")
     )
     joined = body.join(F.broadcast(header), "_k", "inner")

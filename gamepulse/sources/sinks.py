@@ -3,8 +3,8 @@
 * Shards use ``partitionOverwriteMode=dynamic``: a rerun for one console or
   month replaces only that partition.
 * Snapshots are written to a fresh version folder and then made current by
-  renaming a small pointer file, so readers see the old version or the new
-  one, never a half-written mix.
+  renaming a small pointer file to the next number, so readers see the old
+  version or the new one, never none and never a half-written mix.
 * Monthly appends only add months the table lacks (left anti join on the
   stored months), so reruns change nothing.
 """
@@ -82,8 +82,17 @@ def _read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def _pointers(spark: SparkSession, table_dir: str) -> list:
+    """Names of the table's pointer files, oldest first."""
+    fs, hpath, _ = _fs(spark, table_dir)
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(n for n in names if n.startswith(CURRENT_POINTER))
+
+
 def _write_pointer(spark: SparkSession, table_dir: str, version: str) -> None:
-    """Write the pointer to a side file, then rename it over the current one."""
+    """Publish a version by one rename to the next pointer number; older pointers stay valid until then."""
     fs, _, jvm = _fs(spark, table_dir)
     Path = jvm.org.apache.hadoop.fs.Path
     staged = Path(f"{table_dir}/_pointer-{uuid.uuid4().hex}")
@@ -92,17 +101,16 @@ def _write_pointer(spark: SparkSession, table_dir: str, version: str) -> None:
         out.write(bytearray(version.encode("utf-8")))
     finally:
         out.close()
-    current = Path(f"{table_dir}/{CURRENT_POINTER}")
-    if fs.exists(current):
-        fs.delete(current, False)
-    if not fs.rename(staged, current):
+    found = _pointers(spark, table_dir)
+    number = int(found[-1].rpartition("-")[2]) + 1 if found else 1
+    if not fs.rename(staged, Path(f"{table_dir}/{CURRENT_POINTER}-{number:012d}")):
         raise IOError(f"could not publish version {version} of {table_dir}")
 
 
 def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of a table's current version, or None before its first load."""
-    version = _read_text_file(spark, f"{table_dir}/{CURRENT_POINTER}")
-    return None if version is None else f"{table_dir}/{version.strip()}"
+    found = _pointers(spark, table_dir)
+    return f"{table_dir}/{_read_text_file(spark, f'{table_dir}/{found[-1]}').strip()}" if found else None
 
 
 def replace_table(df: DataFrame, table_dir: str) -> str:
