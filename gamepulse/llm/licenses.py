@@ -107,7 +107,7 @@ def rules() -> list[tuple[str, str, int, str]]:
         for priority, wording in PHRASINGS
         for label, keyword, name in LICENSES
     ]
-    versions = [(label, f" {keyword} ", VERSION_ALONE, f" (?:{name})(?= )") for label, keyword, name in LICENSES if label[-1].isdigit()]
+    versions = [(label, f" {keyword} ", VERSION_ALONE, f" (?:the )?(?:{name})(?= )") for label, keyword, name in LICENSES if label[-1].isdigit()]
     return phrased + versions
 
 
