@@ -37,10 +37,8 @@ OVERLAP_CHARS = 512
 #: Characters after a pre-token's first one that can decide where it ends (as in 'll).
 _LOOK_AHEAD = 2
 
-_WINDOW = (
-    "start long, text string, ids array<int>, "
-    "head array<struct<at:long,token:int>>, tail array<struct<at:long,token:int>>"
-)
+# ids are packed 32-bit numbers, boundaries packed pairs of 64-bit ones: as Python objects they would take ten times the memory
+_WINDOW = "start long, text string, ids binary, head binary, tail binary"
 
 
 def default_rank_file() -> str:
@@ -90,35 +88,41 @@ def encode_window(encoding, text: str, start: int, tail_from: int, overlap: int)
     stops = [*begins[: heads + 1], *begins[max(tails, heads + 1) :], len(text)]
     parts = [encoding.encode_ordinary(text[a:b]) for a, b in zip(stops, stops[1:])]
     before = dict(zip(stops, accumulate(map(len, parts), initial=0)))
+    head, tail = begins[:heads], begins[bisect_left(begins, cut) : sure]
     return {
         "start": start,
         "text": text,
-        "ids": list(chain.from_iterable(parts)),
-        "head": [{"at": start + b, "token": before[b]} for b in begins[:heads]],
-        "tail": [{"at": start + b, "token": before[b]} for b in begins[bisect_left(begins, cut) : sure]],
+        "ids": np.fromiter(chain.from_iterable(parts), dtype=np.int32).tobytes(),
+        "head": np.array([(start + b, before[b]) for b in head], dtype=np.int64).tobytes(),
+        "tail": np.array([(start + b, before[b]) for b in tail], dtype=np.int64).tobytes(),
     }
 
 
-def stitch(encoding, windows: list[dict], overlap: int) -> list[int]:
+def _boundaries(packed: bytes) -> dict[int, int]:
+    """Tokens of a window before each of its boundaries, by place in the whole text."""
+    return dict(np.frombuffer(packed, dtype=np.int64).reshape(-1, 2).tolist())
+
+
+def stitch(encoding, windows: list[dict], overlap: int) -> np.ndarray:
     """Ids of the whole text from its overlapping windows in order."""
-    ids: list[int] = []
+    found: list[np.ndarray] = []
     current, first = windows[0], 0
     for following in windows[1:]:
-        ours = {b["at"]: b["token"] for b in current["tail"]}
-        shared = next((b for b in following["head"] if b["at"] in ours and ours[b["at"]] >= first), None)
-        if shared:
-            ids.extend(current["ids"][first : ours[shared["at"]]])
-            current, first = following, shared["token"]
+        ours, theirs = _boundaries(current["tail"]), _boundaries(following["head"])
+        shared = next((at for at in theirs if ours.get(at, -1) >= first), None)
+        if shared is not None:
+            found.append(np.frombuffer(current["ids"], dtype=np.int32)[first : ours[shared]])
+            current, first = following, theirs[shared]
         else:
             text = current["text"][: following["start"] - current["start"]] + following["text"]
-            tail_from = following["start"] + max(len(following["text"]) - overlap, 0)
+            start = current["start"]
             if first:  # begin where this window took over, a boundary for certain
-                taken = next(b["at"] for b in current["head"] if b["token"] == first)
-                text = text[taken - current["start"] :]
-                current = current | {"start": taken}
-            current, first = encode_window(encoding, text, current["start"], tail_from, overlap), 0
-    ids.extend(current["ids"][first:])
-    return ids
+                taken = next(at for at, token in _boundaries(current["head"]).items() if token == first)
+                text, start = text[taken - start :], taken
+            tail_from = following["start"] + max(len(following["text"]) - overlap, 0)
+            current, first = encode_window(encoding, text, start, tail_from, overlap), 0
+    found.append(np.frombuffer(current["ids"], dtype=np.int32)[first:])
+    return np.concatenate(found)
 
 
 # ---------------------------------------------------------------- DataFrames
@@ -152,9 +156,9 @@ def encode(
     def encode_short(batches):
         encoding = ranks.encoding()
         for batch in batches:
-            ids = [encoding.encode_ordinary(t) for t in batch.column("text").to_pylist()]
+            ids = [np.array(encoding.encode_ordinary(t.as_py()), dtype=np.int32) for t in batch.column("text")]
             offsets = np.fromiter(accumulate(map(len, ids), initial=0), dtype=np.int32, count=len(ids) + 1)
-            flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=int(offsets[-1]))
+            flat = np.concatenate([np.zeros(0, dtype=np.int32), *ids])
             column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)).cast(arrow_ids)
             yield pa.RecordBatch.from_arrays([batch.column("kept"), column], ["kept", "token_ids"])
 
@@ -170,7 +174,7 @@ def encode(
     @F.pandas_udf("array<int>")
     def stitched(texts: pd.Series) -> pd.Series:
         encoding = ranks.encoding()
-        return pd.Series([np.asarray(stitch(encoding, list(w), overlap_chars), dtype=np.int32) for w in texts])
+        return pd.Series([stitch(encoding, list(w), overlap_chars) for w in texts])
 
     fits = F.length("text") <= window_chars
     short = rows.filter(fits).mapInArrow(encode_short, encoded)

@@ -332,7 +332,7 @@ def test_stitched_windows_equal_one_pass(spark):
         window = chosen.randint(5, 40)
         overlap = chosen.randint(1, window - 1)
         windows = [bpe.encode_window(encoding, text[a : a + window + overlap], a, a + window, overlap) for a in range(0, len(text), window)]
-        assert bpe.stitch(encoding, windows, overlap) == encoding.encode_ordinary(text)
+        assert bpe.stitch(encoding, windows, overlap).tolist() == encoding.encode_ordinary(text)
 
 
 def test_every_text_encodes_and_decodes(spark, odd):
