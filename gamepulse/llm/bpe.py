@@ -15,6 +15,7 @@ than the overlap) are joined into one and encoded again.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from bisect import bisect_left
 from itertools import accumulate, chain
@@ -49,21 +50,24 @@ def default_rank_file() -> str:
 class Ranks:
     """A vocabulary read once on the driver and built once in each Python worker."""
 
-    _built: dict = {}
+    _encodings: dict = {}
 
     def __init__(self, spark: SparkSession, path: str):
         with open(path, "rb") as file:
-            self._file = spark.sparkContext.broadcast(file.read())
+            data = file.read()
+        self._name = hashlib.sha256(data).hexdigest()
+        self._file = spark.sparkContext.broadcast(data)
+
+    def tokens(self) -> dict[bytes, int]:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._file.value.splitlines())}
 
     def encoding(self) -> tiktoken.Encoding:
-        key = self._file.id if hasattr(self._file, "id") else hash(self._file.value)
-        if key not in self._built:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._file.value.splitlines())}
-            self._built.clear()
-            self._built[key] = tiktoken.Encoding(
-                "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        if self._name not in self._encodings:
+            self._encodings.clear()
+            self._encodings[self._name] = tiktoken.Encoding(
+                "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.tokens(), special_tokens={}
             )
-        return self._built[key]
+        return self._encodings[self._name]
 
 
 # ---------------------------------------------------------------- windows
@@ -128,6 +132,13 @@ def stitch(encoding, windows: list[dict], overlap: int) -> np.ndarray:
 # ---------------------------------------------------------------- DataFrames
 
 
+def _in_parts(batches, rows: int):
+    """Arrow batches cut into parts of a few rows, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def encode(
     docs: DataFrame,
     rank_file: str | None = None,
@@ -152,29 +163,35 @@ def encode(
     kept_field = rows.schema["kept"]
     encoded = T.StructType([kept_field, T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
     arrow_ids = pa.list_(pa.int32())
+    arrow_window = pa.struct(
+        [("start", pa.int64()), ("text", pa.string()), ("ids", pa.binary()), ("head", pa.binary()), ("tail", pa.binary())]
+    )
+
+    def id_lists(ids: list[np.ndarray]) -> pa.Array:
+        offsets = np.fromiter(accumulate(map(len, ids), initial=0), dtype=np.int32, count=len(ids) + 1)
+        flat = np.concatenate([np.zeros(0, dtype=np.int32), *ids])
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)).cast(arrow_ids)
 
     def encode_short(batches):
         encoding = ranks.encoding()
-        for batch in batches:
-            ids = [np.array(encoding.encode_ordinary(t.as_py()), dtype=np.int32) for t in batch.column("text")]
-            offsets = np.fromiter(accumulate(map(len, ids), initial=0), dtype=np.int32, count=len(ids) + 1)
-            flat = np.concatenate([np.zeros(0, dtype=np.int32), *ids])
-            column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)).cast(arrow_ids)
-            yield pa.RecordBatch.from_arrays([batch.column("kept"), column], ["kept", "token_ids"])
+        for part in _in_parts(batches, 512):
+            ids = [np.array(encoding.encode_ordinary(t.as_py()), dtype=np.int32) for t in part.column("text")]
+            yield pa.RecordBatch.from_arrays([part.column("kept"), id_lists(ids)], ["kept", "token_ids"])
 
     def encode_windows(batches):
         encoding = ranks.encoding()
-        for batch in batches:
+        for part in _in_parts(batches, 64):
+            starts = part.column("start").to_pylist()
             found = [
-                encode_window(encoding, t, int(s), int(s) + window_chars, overlap_chars)
-                for t, s in zip(batch["text"], batch["start"])
+                encode_window(encoding, t.as_py(), s, s + window_chars, overlap_chars) for t, s in zip(part.column("text"), starts)
             ]
-            yield pd.DataFrame({"row": batch["row"], "window": found})
+            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(found, arrow_window)], ["row", "window"])
 
-    @F.pandas_udf("array<int>")
-    def stitched(texts: pd.Series) -> pd.Series:
+    def stitch_windows(batches):
         encoding = ranks.encoding()
-        return pd.Series([stitch(encoding, list(w), overlap_chars) for w in texts])
+        for part in _in_parts(batches, 16):
+            ids = [stitch(encoding, w.as_py(), overlap_chars) for w in part.column("windows")]
+            yield pa.RecordBatch.from_arrays([part.column("kept"), id_lists(ids)], ["kept", "token_ids"])
 
     fits = F.length("text") <= window_chars
     short = rows.filter(fits).mapInArrow(encode_short, encoded)
@@ -185,10 +202,11 @@ def encode(
     window_schema = T.StructType([windows.schema["row"]]).add("window", T.StructType.fromDDL(_WINDOW))
     joined = (
         windows.repartition("row.id", "start")  # one text's windows go to many tasks
-        .mapInPandas(encode_windows, window_schema)
+        .mapInArrow(encode_windows, window_schema)
         .groupBy("row.id")
         .agg(F.first("row.kept").alias("kept"), F.array_sort(F.collect_list("window")).alias("windows"))
-        .select("kept", stitched("windows").alias("token_ids"))
+        .select("kept", "windows")
+        .mapInArrow(stitch_windows, encoded)
     )
     return short.unionByName(joined).select("kept.*", "token_ids")
 
@@ -204,7 +222,7 @@ def decode(ids: Column, spark: SparkSession, rank_file: str | None = None) -> Co
 
     @F.pandas_udf("binary")
     def decoded(lists: pd.Series) -> pd.Series:
-        encoding = ranks.encoding()
-        return pd.Series([None if x is None else encoding.decode_bytes(x.tolist()) for x in lists], dtype=object)
+        token = {rank: token for token, rank in ranks.tokens().items()}.__getitem__
+        return pd.Series([None if x is None else b"".join(map(token, x.tolist())) for x in lists], dtype=object)
 
     return decoded(ids)
