@@ -33,6 +33,8 @@ _SLICES = 64
 #: Tasks that count the sample, each with a table of all buckets.
 _COUNTERS = 16
 _BLOCK = 1 << 20
+_STEPS = 300
+_ENTRIES = 1 << 20
 
 
 def ngram_buckets(text: bytes):
@@ -78,20 +80,27 @@ def _texts_per_bucket(sample: DataFrame) -> np.ndarray:
     return np.concatenate(parts, axis=1) if parts else np.zeros((2, size), dtype=np.int32)
 
 
-def _regression(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and intercept of an L2-regularised logistic regression on scaled presence features."""
-    columns = np.concatenate(rows).astype(np.int64)
-    of_row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    values = scale[columns]
+def _regression(columns: np.ndarray, sizes: np.ndarray, labels: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and intercept of an L2-regularised logistic regression on scaled presence features.
+
+    ``columns`` holds the features of all rows end to end, ``sizes`` their
+    number in each row. Rows are taken in blocks of bounded size, over and over.
+    """
     # both labels weigh alike, so that rare toxic texts are not outvoted
     share = np.clip(labels.mean(), 1e-6, 1 - 1e-6)
-    weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / len(labels)
+    weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))
+    ends = np.cumsum(sizes)
+    blocks = np.split(np.arange(len(sizes)), np.searchsorted(ends, np.arange(_ENTRIES, ends[-1], _ENTRIES)))
+    blocks = [b for b in blocks if len(b)]
     w, bias = np.zeros(len(scale)), 0.0
     step_w, step_b = np.full(len(scale), 1e-12), 1e-12
-    for _ in range(300):  # AdaGrad
-        z = np.bincount(of_row, values * w[columns], minlength=len(rows)) + bias
-        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels) * weight
-        gradient = np.bincount(columns, values * error[of_row], minlength=len(scale)) + 1e-5 * w
+    for step in range(max(_STEPS, len(blocks))):  # AdaGrad
+        rows = blocks[step % len(blocks)]
+        own = columns[ends[rows[0]] - sizes[rows[0]] : ends[rows[-1]]]
+        of_row = np.repeat(np.arange(len(rows)), sizes[rows])
+        z = np.bincount(of_row, (scale * w)[own], minlength=len(rows)) + bias
+        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels[rows]) * weight[rows] / len(rows)
+        gradient = scale * np.bincount(own, error[of_row], minlength=len(scale)) + 1e-5 * w
         step_w += gradient**2
         step_b += error.sum() ** 2
         w -= 0.1 * gradient / np.sqrt(step_w)
@@ -122,6 +131,17 @@ class ToxicityModel:
         return scored(text.cast("binary"))
 
 
+def _telling_features(counts: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets that speak surely for toxic texts, in order, with their log-count ratios."""
+    common = np.nonzero(counts.sum(axis=0) >= MIN_TEXTS)[0]
+    rates = (counts[:, common] + np.float32(0.5)) / (texts[:, None] + 1).astype(np.float32)
+    ratio = np.log(rates[1] / rates[0])
+    strength = ratio / np.sqrt((1 - rates[1]) / (rates[1] * texts[1]) + (1 - rates[0]) / (rates[0] * texts[0]))
+    best = np.argsort(-strength, kind="stable")[:MAX_FEATURES]
+    best = np.sort(best[strength[best] >= MIN_STRENGTH])
+    return common[best].astype(np.uint32), ratio[best].astype(np.float64)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit on the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
@@ -141,19 +161,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     sample = stored(texts.join(chosen, "doc_id").select("doc_id", "text", "toxic"), "toxicity_sample")
 
-    counts = _texts_per_bucket(sample)
-    support = counts.sum(axis=0)
     n = np.array([r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).orderBy("toxic").collect()])
     if len(n) < 2:
         only = sample.agg(F.avg("toxic")).first()[0]
         share = min(max(only if only is not None else 0.0, 1e-3), 1 - 1e-3)
         return ToxicityModel(np.zeros(1 << BUCKET_BITS), float(np.log(share / (1 - share))))
-    rates = (counts + 0.5) / (n[:, None] + 1)
-    ratio = np.log(rates[1] / rates[0])
-    error = np.sqrt((1 - rates[1]) / (rates[1] * n[1]) + (1 - rates[0]) / (rates[0] * n[0]))
-    strength = np.where(support >= MIN_TEXTS, ratio / error, 0)
-    features = np.argsort(-strength, kind="stable")[:MAX_FEATURES]
-    features = np.sort(features[strength[features] >= MIN_STRENGTH]).astype(np.uint32)
+    features, ratio = _telling_features(_texts_per_bucket(sample), n)
 
     def find(batches):
         wanted = np.zeros(1 << BUCKET_BITS, dtype=bool)
@@ -164,11 +177,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
 
     # bounded: one row for each sampled text, with the few features it holds
     rows = sample.mapInPandas(find, "doc_id long, toxic int, found binary").orderBy("doc_id", "found").collect()
-    weights = np.zeros(1 << BUCKET_BITS)
-    learned, bias = _regression(
-        [np.frombuffer(r["found"], dtype=np.int32) for r in rows], np.array([r["toxic"] for r in rows]), ratio[features]
-    )
-    weights[features] = learned
+    sizes, labels_found = np.array([len(r["found"]) // 4 for r in rows]), np.array([r["toxic"] for r in rows])
+    columns = np.frombuffer(b"".join(r["found"] for r in rows), dtype=np.int32)
+    del rows
+    weights = np.zeros(1 << BUCKET_BITS, dtype=np.float32)
+    weights[features], bias = _regression(columns, sizes, labels_found, ratio)
     return ToxicityModel(weights, bias)
 
 
