@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gamepulse.llm.batches import in_parts
 from gamepulse.operators.pages import ship_package
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -132,13 +133,6 @@ def stitch(encoding, windows: list[dict], overlap: int) -> np.ndarray:
 # ---------------------------------------------------------------- DataFrames
 
 
-def _in_parts(batches, rows: int):
-    """Arrow batches cut into parts of a few rows, so that few texts are Python objects at a time."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
 def encode(
     docs: DataFrame,
     rank_file: str | None = None,
@@ -174,13 +168,13 @@ def encode(
 
     def encode_short(batches):
         encoding = ranks.encoding()
-        for part in _in_parts(batches, 512):
+        for part in in_parts(batches, 512):
             ids = [np.array(encoding.encode_ordinary(t.as_py()), dtype=np.int32) for t in part.column("text")]
             yield pa.RecordBatch.from_arrays([part.column("kept"), id_lists(ids)], ["kept", "token_ids"])
 
     def encode_windows(batches):
         encoding = ranks.encoding()
-        for part in _in_parts(batches, 64):
+        for part in in_parts(batches, 64):
             starts = part.column("start").to_pylist()
             found = [
                 encode_window(encoding, t.as_py(), s, s + window_chars, overlap_chars) for t, s in zip(part.column("text"), starts)
@@ -189,7 +183,7 @@ def encode(
 
     def stitch_windows(batches):
         encoding = ranks.encoding()
-        for part in _in_parts(batches, 16):
+        for part in in_parts(batches, 16):
             ids = [stitch(encoding, w.as_py(), overlap_chars) for w in part.column("windows")]
             yield pa.RecordBatch.from_arrays([part.column("kept"), id_lists(ids)], ["kept", "token_ids"])
 

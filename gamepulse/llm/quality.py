@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from gamepulse.llm.batches import in_parts
 from gamepulse.operators.pages import ship_package
 
 MIN_WORDS = 50
@@ -150,16 +153,19 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     column, their length; all other columns stay as they are.
     """
     ship_package(docs.sparkSession)
-
-    @F.pandas_udf(f"{COUNTS}, text string")
-    def cleaned(texts: pd.Series) -> pd.DataFrame:
-        names = [c.split()[0] for c in COUNTS.split(", ")]
-        found = [assess(t) for t in texts]
-        out = pd.DataFrame([counts for counts, _ in found], columns=names, dtype="int64")
-        out["text"] = [b"\n".join(lines).decode("utf-8", "replace") for _, lines in found]
-        return out
-
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    judged = docs.select(row, cleaned(F.col("text").cast("binary")).alias("cleaned")).filter(_kept(F.col("cleaned")))
-    new = {"text": F.col("cleaned.text"), "n_chars": F.length("cleaned.text").cast("long")}
+    rows = docs.select(row, F.col("text").cast("binary").alias("text"))
+    fields = T.StructType.fromDDL(f"{COUNTS}, text string").fields
+
+    def clean(batches):
+        names = [f.name for f in fields]
+        for part in in_parts(batches, 256):
+            found = [assess(t.as_py()) for t in part.column("text")]
+            counts = [pa.array([c[k] for c, _ in found], pa.int64()) for k in range(len(names) - 1)]
+            texts = pa.array([b"\n".join(lines).decode("utf-8", "replace") for _, lines in found], pa.string())
+            yield pa.RecordBatch.from_arrays([part.column("row"), *counts, texts], ["row", *names])
+
+    cleaned = rows.mapInArrow(clean, T.StructType([rows.schema["row"], *fields]))
+    judged = cleaned.filter(_kept(cleaned))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return judged.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
