@@ -1,9 +1,10 @@
 """Runnable jobs: each takes a session and the folder holding the raw tables.
 
 A job reads the raw tables it needs (``<base_dir>/<table>.parquet``), runs
-the operators and returns the result as a lazy DataFrame. Jobs that write
-(shards, snapshots, stream sinks) write under the shared checkpoint folder of
-the session and return what they read back.
+the operators and returns the result as a lazy DataFrame. Jobs that write take
+the folder of their tables as ``target``: running one again replaces what it
+covers there. Without a target they write to a new folder under the session's
+shared checkpoint folder. They return what they read back.
 """
 
 from __future__ import annotations
@@ -23,11 +24,13 @@ from gamepulse.operators import ratings as R
 from gamepulse.operators import reviews as RV
 from gamepulse.operators import sales as SA
 from gamepulse.operators import text as TX
+from gamepulse.operators import trends as TR
 from gamepulse.plans import games as G
 from gamepulse.plans import posts as PPL
 from gamepulse.plans import sales as SP
 from gamepulse.sources import catalog as CAT
 from gamepulse.sources import sinks as SK
+from gamepulse.sources.storage import stored
 from gamepulse.sources.tables import read_table
 
 
@@ -36,9 +39,11 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def _games(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.games_table(
-        _t(spark, base_dir, "page_fetches"), _t(spark, base_dir, "blocked_urls"), _t(spark, base_dir, "catalog_lines")
-    ).table
+    return G.games_table(_fetches(spark, base_dir), _listed(spark, base_dir), _t(spark, base_dir, "catalog_lines")).table
+
+
+def _listed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return G.listed_games(_fetches(spark, base_dir), _t(spark, base_dir, "blocked_urls"))
 
 
 # ---------------------------------------------------------------- pages
@@ -78,29 +83,29 @@ def extract_game_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_game_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed fields of each ok game page's first JSON-LD object."""
-    return P.extract_game_metadata(P.deciding_pages(_t(spark, base_dir, "page_fetches"), ["game"]))
+    return P.extract_game_metadata(P.deciding_records(_fetches(spark, base_dir), ["game"]))
 
 
 def extract_game_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Developer, critic review count, user score and user rating count from each ok game page."""
-    return P.extract_game_ratings(P.deciding_pages(_t(spark, base_dir, "page_fetches"), ["game"]))
+    return P.extract_game_ratings(P.deciding_records(_fetches(spark, base_dir), ["game"], ("game",)))
 
 
 def extract_game_identity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title and platform of each ok game or review page (heading, else JSON-LD)."""
-    return P.extract_game_identity(P.deciding_pages(_t(spark, base_dir, "page_fetches"), ["game", "critic", "user"]))
+    return P.extract_game_identity(P.deciding_records(_fetches(spark, base_dir), ["game", "critic", "user"], ("identity",)))
 
 
 def extract_critic_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per critic review on ok critic pages, up to the first block without a source."""
-    pages = P.deciding_pages(_t(spark, base_dir, "page_fetches"), ["critic"])
-    return P.extract_critic_reviews(pages).drop("console")
+    records = P.deciding_records(_fetches(spark, base_dir), ["critic"], ("identity", "critic"))
+    return P.extract_critic_reviews(records).drop("console")
 
 
 def extract_user_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per user review on ok user pages, up to the first block without a name."""
-    pages = P.deciding_pages(_t(spark, base_dir, "page_fetches"), ["user"])
-    return P.extract_user_reviews(pages).drop("console")
+    records = P.deciding_records(_fetches(spark, base_dir), ["user"], ("identity", "user"))
+    return P.extract_user_reviews(records).drop("console")
 
 
 def extract_genres(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,7 +115,7 @@ def extract_genres(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_sales_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw positional rows of every ok sales result page, with the searched genre."""
-    return P.extract_sales_rows(P.deciding_pages(_t(spark, base_dir, "page_fetches"), ["sales"]))
+    return P.extract_sales_rows(P.deciding_records(_fetches(spark, base_dir), ["sales"], ("sales",)))
 
 
 def blocked_game_links(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,45 +126,72 @@ def blocked_game_links(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- builds that write
 
 
-def build_game_url_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_game_url_lists(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Write one URL list per console and return the lists read back."""
     built = G.game_url_lists(_t(spark, base_dir, "page_fetches"), _t(spark, base_dir, "blocked_urls"))
-    out = S.work_dir(spark, "url_lists")
+    out = target or S.work_dir(spark, "url_lists")
     SK.write_url_lists(built.table, f"{out}/lists")
-    SK.write_shards(built.rejects, f"{out}/listing_rejects")
+    SK.replace_table(built.rejects, f"{out}/listing_rejects")
     return SK.read_url_lists(spark, f"{out}/lists")
 
 
-def build_games(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write ``games`` partitioned by console (and its rejects) and return it read back."""
-    built = G.games_table(
-        _t(spark, base_dir, "page_fetches"),
-        _t(spark, base_dir, "blocked_urls"),
-        _t(spark, base_dir, "catalog_lines"),
-        reuse_triage=True,
-    )
-    out = S.work_dir(spark, "games")
-    SK.write_shards(built.table, f"{out}/games", "console")
-    SK.write_shards(built.rejects, f"{out}/rejects")
-    return spark.read.parquet(f"{out}/games").select(*G.GAMES_COLUMNS)
+def _write_built(built: G.Built, name: str, target: str, console: str | None) -> DataFrame:
+    """Replace one console's part (or every part) of a table, and its rejects; return the table."""
+    spark = built.table.sparkSession
+    present = SK.stored_parts(spark, f"{target}/{name}")
+    SK.replace_table(built.rejects, f"{target}/{name}_rejects")
+    return SK.replace_parts(built.table, f"{target}/{name}", "console", present if console is None else [console])
+
+
+def build_games(spark: SparkSession, base_dir: str, target: str | None = None, console: str | None = None) -> DataFrame:
+    """Write ``games`` by console (all of them, or one) and its rejects; return the stored table."""
+    listed = G.of_console(_listed(spark, base_dir), console)
+    built = G.games_table(_fetches(spark, base_dir), listed, _t(spark, base_dir, "catalog_lines"))
+    return _write_built(built, "games", target or S.work_dir(spark, "games"), console).select(*G.GAMES_COLUMNS)
 
 
-def build_critic_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write critic_reviews (per console) and its rejects for all review pages of listed games; read back."""
-    built = G.critic_reviews_table(_t(spark, base_dir, "page_fetches"), _t(spark, base_dir, "blocked_urls"), reuse_triage=True)
-    out = S.work_dir(spark, "critic_reviews")
-    SK.write_shards(built.table, f"{out}/critic_reviews", "console")
-    SK.write_shards(built.rejects, f"{out}/rejects")
-    return spark.read.parquet(f"{out}/critic_reviews").select(*G.CRITIC_COLUMNS)
+def build_critic_reviews(spark: SparkSession, base_dir: str, target: str | None = None, console: str | None = None) -> DataFrame:
+    """Write ``critic_reviews`` of all review pages of listed games by console, and its rejects; return the stored table."""
+    built = G.critic_reviews_table(_fetches(spark, base_dir), G.of_console(_listed(spark, base_dir), console))
+    out = target or S.work_dir(spark, "critic_reviews")
+    return _write_built(built, "critic_reviews", out, console).select(*G.CRITIC_COLUMNS)
 
 
-def build_user_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write user_reviews (per console) and its rejects for all review pages of listed games; read back."""
-    built = G.user_reviews_table(_t(spark, base_dir, "page_fetches"), _t(spark, base_dir, "blocked_urls"), reuse_triage=True)
-    out = S.work_dir(spark, "user_reviews")
-    SK.write_shards(built.table, f"{out}/user_reviews", "console")
-    SK.write_shards(built.rejects, f"{out}/rejects")
-    return spark.read.parquet(f"{out}/user_reviews").select(*G.USER_COLUMNS)
+def build_user_reviews(spark: SparkSession, base_dir: str, target: str | None = None, console: str | None = None) -> DataFrame:
+    """Write ``user_reviews`` of all review pages of listed games by console, and its rejects; return the stored table."""
+    built = G.user_reviews_table(_fetches(spark, base_dir), G.of_console(_listed(spark, base_dir), console))
+    out = target or S.work_dir(spark, "user_reviews")
+    return _write_built(built, "user_reviews", out, console).select(*G.USER_COLUMNS)
+
+
+def refresh_console(spark: SparkSession, base_dir: str, target: str, console: str) -> DataFrame:
+    """Rebuild one console's part of the stored games and review tables; return all their rows, one shape for the three."""
+    games = build_games(spark, base_dir, target, console).select(
+        F.lit("games").alias("table_name"), "console", "url", F.lit(0).alias("position"), "name", F.col("meta_score").alias("score")
+    )
+    for name, build in (("critic_reviews", build_critic_reviews), ("user_reviews", build_user_reviews)):
+        reviews = build(spark, base_dir, target, console)
+        games = games.unionByName(
+            reviews.select(F.lit(name).alias("table_name"), "console", "url", "position", F.col("game").alias("name"), "score")
+        )
+    return games
+
+
+def correct_subscription_status(
+    spark: SparkSession, base_dir: str, threshold: float = M.DEFAULT_THRESHOLD, target: str | None = None
+) -> DataFrame:
+    """Write ``games`` with the subscription status of the most similar catalog title; return each game's old and new status."""
+    out = target or S.work_dir(spark, "corrected_games")
+    games = build_games(spark, base_dir, f"{out}/exact")
+    matches = M.fuzzy_title_match(games.select("name"), read_catalog(spark, base_dir), threshold)
+    both = M.approximate_status(games, matches)
+    corrected = both.withColumn("subscription_status", F.col("approximate_status")).select(*G.GAMES_COLUMNS)
+    SK.replace_parts(corrected, f"{out}/games", "console", SK.stored_parts(spark, f"{out}/games"))
+    exact = F.col("subscription_status")
+    return both.select(
+        "url", "name", exact.alias("exact_status"), "match", "score", "approximate_status",
+        (~exact.eqNullSafe(F.col("approximate_status"))).alias("changed"),
+    )
 
 
 # ---------------------------------------------------------------- catalog and ratings
@@ -244,7 +276,7 @@ def sales_search_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pages_before_first_empty(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales result pages per genre and console that come before the first page without rows."""
-    return SA.pages_before_first_empty(SP.page_row_counts(SP.sales_pass(_fetches(spark, base_dir))))
+    return SA.pages_before_first_empty(SP.page_row_counts(SP.sales_pages(_fetches(spark, base_dir))))
 
 
 def clean_game_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -262,11 +294,13 @@ def normalize_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
     return SA.normalize_amounts(SA.amount_strings(extract_sales_rows(spark, base_dir)))
 
 
-def build_game_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_game_sales(
+    spark: SparkSession, base_dir: str, target: str | None = None, consoles=SA.SALES_CONSOLES, genres=None
+) -> DataFrame:
     """Write the cleaned game_sales table, replacing the previous version; read back."""
-    out = S.work_dir(spark, "game_sales")
-    SK.write_shards(_game_sales(spark, base_dir), f"{out}/game_sales")
-    return spark.read.parquet(f"{out}/game_sales").select(*SP.GAME_SALES_COLUMNS)
+    out = f"{target or S.work_dir(spark, 'game_sales')}/game_sales"
+    SK.replace_table(SP.game_sales_table(_fetches(spark, base_dir), consoles, genres), out)
+    return SK.read_current(spark, out)
 
 
 def sales_by_genre_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -306,13 +340,15 @@ def _hardware(spark: SparkSession, base_dir: str) -> DataFrame:
     return SP.hardware_sales_table(_fetches(spark, base_dir)).table
 
 
-def build_hardware_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_hardware_sales(
+    spark: SparkSession, base_dir: str, target: str | None = None, consoles=None, regions=None, start=None, end=None
+) -> DataFrame:
     """Write hardware_sales (five regions incl. the residual Others) and the chart rejects; read back."""
-    built = SP.hardware_sales_table(_fetches(spark, base_dir))
-    out = S.work_dir(spark, "hardware_sales")
-    SK.write_shards(built.table, f"{out}/hardware_sales")
-    SK.write_shards(built.rejects, f"{out}/rejects")
-    return spark.read.parquet(f"{out}/hardware_sales")
+    built = SP.hardware_sales_table(_fetches(spark, base_dir), consoles, regions, start, end)
+    out = target or S.work_dir(spark, "hardware_sales")
+    SK.replace_table(built.table, f"{out}/hardware_sales")
+    SK.replace_table(built.rejects, f"{out}/chart_rejects")
+    return SK.read_current(spark, f"{out}/hardware_sales")
 
 
 def console_regional_share(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -409,31 +445,100 @@ def approx_top_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
     return PO.approx_top_hashtags(_projected(spark, base_dir))
 
 
+def hashtag_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts per month that use two extra hashtags together, for every pair that occurs."""
+    return PO.hashtag_cooccurrence(_projected(spark, base_dir))
+
+
+def post_sales_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of weekly console sales with the number and mood of posts some weeks before or after."""
+    posts = PO.search_posts(_projected(spark, base_dir)).select("post_id", "datetime", "original_text")
+    cleaned = posts.withColumn("cleaned_text", TX.clean_text("original_text", TX.Censor(_t(spark, base_dir, "blocked_terms"))))
+    scored = TX.add_valence(cleaned, "cleaned_text", TX.valence_map(_t(spark, base_dir, "valence_lexicon")))
+    return TR.post_sales_lag(scored, _hardware(spark, base_dir))
+
+
+def build_market_extract(
+    spark: SparkSession,
+    base_dir: str,
+    target: str | None = None,
+    consoles=("XS", "XOne"),
+    regions=("USA", "Japan"),
+    start=dt.date(2023, 1, 1),
+    end=dt.date(2024, 1, 1),
+    genres=("Shooter", "Racing"),
+    hashtags=("xboxone", "xboxseriesx", "xboxseriess", "gaming"),
+    lang: str | None = "es",
+    exclude=(),
+) -> DataFrame:
+    """Write the hardware sales, game sales and posts of one market study; one row per table with its size and total."""
+    out = target or S.work_dir(spark, "market_extract")
+    posts = PPL.posts_between(
+        _raw(spark, base_dir), _lexicons(spark, base_dir), start, end, cap=None, hashtags=hashtags, lang=lang, exclude=exclude
+    )
+    SK.replace_table(posts.select(*PPL.POSTS_COLUMNS), f"{out}/posts")
+    tables = [
+        ("hardware_sales", build_hardware_sales(spark, base_dir, out, consoles, regions, start, end), "sales"),
+        ("game_sales", build_game_sales(spark, base_dir, out, consoles or SA.SALES_CONSOLES, genres), "total_sales"),
+        ("posts", SK.read_current(spark, f"{out}/posts"), "likes"),
+    ]
+    sums = [
+        df.agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+            F.coalesce(F.sum(amount).cast("double"), F.lit(0.0)).alias("total"),
+        )
+        for name, df, amount in tables
+    ]
+    return sums[0].unionByName(sums[1]).unionByName(sums[2])
+
+
 # Month built by the single-month job when none is given: the last month the feed covers.
 DEFAULT_POST_MONTH = dt.date(2024, 12, 1)
 
 
-def build_posts_month(spark: SparkSession, base_dir: str, month=DEFAULT_POST_MONTH) -> DataFrame:
-    """Write one month of enriched posts as its own partition (typed even when empty) and read it back."""
-    month = PPL._as_date(month)
-    posts = PPL.posts_month(_raw(spark, base_dir), _lexicons(spark, base_dir), month).select(*PPL.POSTS_COLUMNS)
-    out = S.work_dir(spark, "posts_month")
-    SK.write_shards(posts, f"{out}/posts/month={PPL.month_start(month).isoformat()}")
-    return spark.read.parquet(f"{out}/posts").select(*PPL.POSTS_COLUMNS)
+def build_posts_month(
+    spark: SparkSession, base_dir: str, month=DEFAULT_POST_MONTH, target: str | None = None, cap: int | None = PO.POST_CAP
+) -> DataFrame:
+    """Write one month of enriched posts as its own part of the posts table; return that month."""
+    month = PPL.month_start(PPL._as_date(month))
+    posts = PPL.posts_month(_raw(spark, base_dir), _lexicons(spark, base_dir), month, cap).select("month", *PPL.POSTS_COLUMNS)
+    table = SK.replace_parts(posts, f"{target or S.work_dir(spark, 'posts_month')}/posts", "month", [month])
+    return table.filter(F.col("month") == month).select(*PPL.POSTS_COLUMNS)
 
 
-def _backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PPL.backfill(_raw(spark, base_dir), _lexicons(spark, base_dir))
+def _backfill(spark: SparkSession, base_dir: str, **settings) -> DataFrame:
+    return PPL.backfill(_raw(spark, base_dir), _lexicons(spark, base_dir), **settings)
 
 
 BACKFILL_COLUMNS = ("month", "post_id", "datetime", "cleaned_text", "sentiment", "compound_score", "username", "extra_hashtags")
 
 
-def backfill_post_months(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write every covered month as its own partition (reruns replace only those months) and read back."""
-    out = S.work_dir(spark, "posts_backfill")
-    SK.write_shards(_backfill(spark, base_dir), f"{out}/posts", "month")
-    return spark.read.parquet(f"{out}/posts").select(*BACKFILL_COLUMNS)
+def _stored_months(spark: SparkSession, base_dir: str, target: str, first_run, last_run, cap: int | None) -> DataFrame:
+    posts = _backfill(spark, base_dir, first_run=first_run, last_run=last_run, cap=cap)
+    return SK.replace_parts(posts, f"{target}/posts", "month", PPL.month_dates(first_run, last_run))
+
+
+def backfill_post_months(
+    spark: SparkSession,
+    base_dir: str,
+    target: str | None = None,
+    first_run=PPL.FIRST_RUN,
+    last_run=PPL.LAST_RUN,
+    cap: int | None = PO.POST_CAP,
+) -> DataFrame:
+    """Write every covered month as its own part (reruns replace only those months, empty ones too); return the table."""
+    out = target or S.work_dir(spark, "posts_backfill")
+    return _stored_months(spark, base_dir, out, first_run, last_run, cap).select(*BACKFILL_COLUMNS)
+
+
+def union_shards(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Stack the stored monthly tables into one posts table that names each row's month; return it."""
+    out = target or S.work_dir(spark, "all_posts")
+    _stored_months(spark, base_dir, out, PPL.FIRST_RUN, PPL.LAST_RUN, PO.POST_CAP)
+    months = {month: df.drop("month") for month, df in SK.read_each_part(spark, f"{out}/posts").items()}
+    stacked = SK.union_shards(months, tag="month").withColumn("month", F.to_date("month"))
+    SK.replace_table(stacked.select("month", *PPL.POSTS_COLUMNS), f"{out}/all_posts")
+    return SK.read_current(spark, f"{out}/all_posts")
 
 
 def top_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -456,26 +561,24 @@ def monthly_sentiment_by_hashtag(spark: SparkSession, base_dir: str) -> DataFram
     return PO.monthly_sentiment_by_hashtag(_backfill(spark, base_dir))
 
 
-def load_new_post_months(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_new_post_months(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Backfill into monthly partitions, then load months the stored table lacks (twice: the rerun adds nothing)."""
-    out = S.work_dir(spark, "posts_load")
-    SK.write_shards(_backfill(spark, base_dir), f"{out}/partitions", "month")
-    partitions = spark.read.parquet(f"{out}/partitions")
+    out = target or S.work_dir(spark, "posts_load")
+    partitions = _stored_months(spark, base_dir, out, PPL.FIRST_RUN, PPL.LAST_RUN, PO.POST_CAP)
     SK.load_new_months(partitions, f"{out}/posts_table")
-    stored = SK.load_new_months(partitions, f"{out}/posts_table")
-    return stored.select("month", "post_id")
+    return SK.load_new_months(partitions, f"{out}/posts_table").select("month", "post_id")
 
 
-def post_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+def post_reports(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Load all months, then store top hashtags, daily engagement and user totals; one row per table."""
-    out = S.work_dir(spark, "post_reports")
-    SK.write_shards(_backfill(spark, base_dir), f"{out}/partitions", "month")
-    stored = SK.load_new_months(spark.read.parquet(f"{out}/partitions"), f"{out}/posts_table")
+    out = target or S.work_dir(spark, "post_reports")
+    months = _stored_months(spark, base_dir, out, PPL.FIRST_RUN, PPL.LAST_RUN, PO.POST_CAP)
+    posts = SK.load_new_months(months, f"{out}/posts_table")
     counts = SK.materialize_reports(
         {
-            "top_hashtags": PO.top_hashtags(stored),
-            "user_daily_engagement": PO.user_daily_engagement(stored),
-            "user_engagement_totals": PO.user_engagement_totals(stored),
+            "top_hashtags": PO.top_hashtags(posts),
+            "user_daily_engagement": PO.user_daily_engagement(posts),
+            "user_engagement_totals": PO.user_engagement_totals(posts),
         },
         f"{out}/reports",
     )
@@ -504,30 +607,41 @@ def title_entity_clusters(spark: SparkSession, base_dir: str, threshold: float =
 # ---------------------------------------------------------------- reviews
 
 
-def _critic(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.critic_reviews_table(_fetches(spark, base_dir), _t(spark, base_dir, "blocked_urls")).table
+def _reviews(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Critic and user reviews of the same listed games."""
+    fetches, listed = _fetches(spark, base_dir), _listed(spark, base_dir)
+    return G.critic_reviews_table(fetches, listed).table, G.user_reviews_table(fetches, listed).table
 
 
 def _user(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.user_reviews_table(_fetches(spark, base_dir), _t(spark, base_dir, "blocked_urls")).table
+    return G.user_reviews_table(_fetches(spark, base_dir), _listed(spark, base_dir)).table
 
 
 def critic_user_score_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean critic score against ten times the mean user score per game and platform."""
-    return RV.critic_user_score_gap(_critic(spark, base_dir), _user(spark, base_dir))
+    return RV.critic_user_score_gap(*_reviews(spark, base_dir))
 
 
 def review_volume_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Critic and user reviews per platform and month, with the mean user score."""
-    return RV.review_volume_by_month(_critic(spark, base_dir), _user(spark, base_dir))
+    return RV.review_volume_by_month(*_reviews(spark, base_dir))
+
+
+def critic_outlet_leaning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much harsher or kinder each critic outlet scores than others reviewing the same games."""
+    return RV.critic_outlet_leaning(G.critic_reviews_table(_fetches(spark, base_dir), _listed(spark, base_dir)).table)
+
+
+def review_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of archived user reviews with how strongly each marks a good or a bad one."""
+    return RV.review_keywords(_t(spark, base_dir, "review_archive"))
 
 
 def review_text_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """User review texts cleaned like posts and scored with the valence lexicon, against their scores."""
     reviews = _user(spark, base_dir)
-    censor_with = TX.Censor(_t(spark, base_dir, "blocked_terms"))
-    rows = reviews.select("url", "position", "platform", "score", "review")
-    cleaned = TX.add_clean_text(rows, "review", censor_with, ("url", "position")).drop("review")
+    text = TX.clean_text("review", TX.Censor(_t(spark, base_dir, "blocked_terms")))
+    cleaned = reviews.select("url", "position", "platform", "score", text.alias("cleaned_text"))
     lexicon = TX.valence_map(_t(spark, base_dir, "valence_lexicon"))
     scored = TX.add_valence(cleaned, "cleaned_text", lexicon, key=("url", "position"))
     return RV.review_text_sentiment(scored)
@@ -540,38 +654,34 @@ def approx_review_score_quantiles(spark: SparkSession, base_dir: str) -> DataFra
 
 def review_score_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """A text model of user review scores; every review with its predicted score."""
-    return MD.review_score_model(_user(spark, base_dir))
+    return MD.review_score_model(stored(_user(spark, base_dir), "user_reviews"))
 
 
 # ---------------------------------------------------------------- stored tables
 
 
-def load_snapshot_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the five monthly shards, then replace each stored table from all its shards atomically."""
-    fetches, blocked = _fetches(spark, base_dir), _t(spark, base_dir, "blocked_urls")
-    built = {
-        "games": (G.games_table(fetches, blocked, _t(spark, base_dir, "catalog_lines")).table, "console"),
-        "critic_reviews": (G.critic_reviews_table(fetches, blocked).table, "console"),
-        "user_reviews": (G.user_reviews_table(fetches, blocked).table, "console"),
-        "game_sales": (SP.game_sales_table(fetches), None),
-        "hardware_sales": (SP.hardware_sales_table(fetches).table, None),
+def load_snapshot_tables(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write the month's five tables, then replace each stored table from all its parts atomically."""
+    out = target or S.work_dir(spark, "snapshots")
+    builds = {
+        "games": build_games,
+        "critic_reviews": build_critic_reviews,
+        "user_reviews": build_user_reviews,
+        "game_sales": build_game_sales,
+        "hardware_sales": build_hardware_sales,
     }
-    out = S.work_dir(spark, "snapshots")
     counts = []
-    for name, (df, by) in built.items():
-        SK.write_shards(df, f"{out}/shards/{name}", by)
-        pattern = f"{out}/shards/{name}/*" if by else f"{out}/shards/{name}"
-        loaded = SK.load_snapshot(spark, pattern, f"{out}/tables/{name}")
-        counts.append((name, loaded.count()))
+    for name, build in builds.items():
+        SK.replace_table(build(spark, base_dir, f"{out}/month"), f"{out}/tables/{name}")
+        counts.append((name, SK.read_current(spark, f"{out}/tables/{name}").count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def rating_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+def rating_reports(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Store the six rating reports, each replacing its previous version; one row per table."""
-    out = S.work_dir(spark, "rating_reports")
+    out = target or S.work_dir(spark, "rating_reports")
     # build games once; all six reports read the stored table
-    SK.write_shards(_games(spark, base_dir), f"{out}/games", "console")
-    games = spark.read.parquet(f"{out}/games").select(*G.GAMES_COLUMNS)
+    games = build_games(spark, base_dir, out)
     scores = R.weighted_scores(games)
     stats = R.developer_stats(scores)
     counts = SK.materialize_reports(

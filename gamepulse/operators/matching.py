@@ -191,6 +191,14 @@ def fuzzy_title_match(names: DataFrame, catalog: DataFrame, threshold: float = D
     )
 
 
+def approximate_status(games: DataFrame, matches: DataFrame) -> DataFrame:
+    """``games`` with the ``match``, ``score`` and ``approximate_status`` that ``fuzzy_title_match`` found for their names."""
+    found = matches.select(F.col("name").alias("_name"), "match", "score", F.col("status").alias("_status"), F.lit(True).alias("_found"))
+    joined = games.join(found, F.col("name") == F.col("_name"), "left")
+    status = F.when(F.col("_found"), F.col("_status")).otherwise(F.lit(NOT_INCLUDED))
+    return joined.withColumn("approximate_status", status).drop("_name", "_status", "_found")
+
+
 # ---------------------------------------------------------------- title clusters
 
 SOURCES = ("games", "sales", "catalog")

@@ -7,10 +7,11 @@ Plan shape, and why:
   first review block valid), so the fetch log never crosses into Python.
 * ``page_triage`` groups the small judged rows by URL: one shuffle, keyed on
   ``url``, with map-side partial aggregation.
-* ``deciding_pages`` joins the triage back to the fetch log on
-  ``(url, attempt)``; repeated log rows collapse in the same exchange.
-* ``page_pass`` parses each deciding page once with ``mapInPandas`` and
-  returns raw strings; typing and defaults happen in Spark afterwards.
+* ``deciding_records`` reads every usable attempt where it is scanned and then
+  keeps each URL's deciding one: html never meets a shuffle, the log is
+  scanned once, and repeated log rows collapse in the same exchange.
+* ``page_pass`` parses each page once with ``mapInPandas`` and returns raw
+  strings; typing and defaults happen in Spark afterwards.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import uuid
 import zipfile
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,15 +163,28 @@ def page_triage(
 PAGE_COLUMNS = ("url", "kind", "attempt", "html", "console", "genre", "region", "page")
 
 
-def deciding_pages(fetches: DataFrame, kinds, outcomes=("ok",), triage: DataFrame | None = None) -> DataFrame:
-    """The html of each URL's deciding attempt, for URLs of ``kinds`` whose outcome is in ``outcomes``."""
-    kinds = list(kinds)
-    scoped = fetches.filter(F.col("kind").isin(kinds))
-    if triage is None:
-        triage = page_triage(scoped)
-    decided = triage.filter(F.col("outcome").isin(list(outcomes))).select("url", "attempt", "outcome")
-    pages = scoped.select(*PAGE_COLUMNS).join(decided, ["url", "attempt"], "inner")
-    return pages.dropDuplicates(["url", "attempt"])
+def _first_decisive(rows: DataFrame) -> DataFrame:
+    """Each URL's first attempt that needs no retry, if it is ``ok``; ``rows`` carries ``verdict``."""
+    w = Window.partitionBy("url", "kind").orderBy("_key")
+    ranked = rows.withColumn("_key", decision_key()).withColumn("_r", F.row_number().over(w))
+    return ranked.filter((F.col("_r") == 1) & (F.col("verdict") == "ok")).drop("_key", "_r", "verdict")
+
+
+def _decisive_attempts(fetches: DataFrame, kinds) -> DataFrame:
+    """Attempts of some page kinds that need no retry, with html only where it will be read."""
+    scoped = fetches.filter(F.col("kind").isin(list(kinds))).select("status", *PAGE_COLUMNS)
+    judged = classify_attempts(scoped).filter(F.col("verdict") != "retry").drop("status")
+    return judged.withColumn("html", F.when(F.col("verdict") == "ok", F.col("html")))
+
+
+def deciding_pages(fetches: DataFrame, kinds) -> DataFrame:
+    """The html of the deciding attempt of each ``ok`` URL. It is shuffled: for page kinds of few pages."""
+    return _first_decisive(_decisive_attempts(fetches, kinds))
+
+
+def deciding_records(fetches: DataFrame, kinds, parts: tuple = ()) -> DataFrame:
+    """What the deciding attempt of each ``ok`` URL holds, as ``read_pages`` reads it."""
+    return _first_decisive(read_pages(_decisive_attempts(fetches, kinds), parts))
 
 
 # ---------------------------------------------------------------- page pass
@@ -284,6 +298,23 @@ def page_pass(pages: DataFrame, parts: tuple) -> DataFrame:
     return pages.mapInPandas(run, schema)
 
 
+#: Page parts that hold no JSON-LD fields.
+_MARKUP_ONLY = ("listing", "genres", "sales")
+
+
+def read_pages(pages: DataFrame, parts: tuple = ()) -> DataFrame:
+    """One record per page: its first JSON-LD object (``ld``) and the markup fields of ``parts``, without html.
+
+    The extractors below take such records, or pages that still hold html and
+    are then read first. Without ``parts`` no page enters Python.
+    """
+    if "html" not in pages.columns:
+        return pages
+    if not parts or not set(parts) <= set(_MARKUP_ONLY):
+        pages = pages.withColumn("ld", json_ld())
+    return page_pass(pages, parts) if parts else pages.drop("html")
+
+
 # ---------------------------------------------------------------- JSON-LD
 
 GAME_LD_SCHEMA = (
@@ -325,7 +356,7 @@ def extract_json_ld(pages: DataFrame, schema: str = GAME_LD_SCHEMA) -> DataFrame
 
 def extract_game_metadata(game_pages: DataFrame) -> DataFrame:
     """Typed fields from the first JSON-LD object of each game page (JVM only)."""
-    return game_pages.select("url", json_ld().alias("ld")).select("url", *game_metadata_columns())
+    return read_pages(game_pages).select("url", *game_metadata_columns())
 
 
 def game_rating_columns() -> list:
@@ -348,7 +379,7 @@ def game_rating_columns() -> list:
 
 def extract_game_ratings(game_pages: DataFrame) -> DataFrame:
     """Typed developer, critic count, user score and user count of each game page (one page pass)."""
-    return page_pass(game_pages.select("url", "html"), ("game",)).select("url", *game_rating_columns())
+    return read_pages(game_pages, ("game",)).select("url", *game_rating_columns())
 
 
 def identity_columns(ld: str = "ld") -> list:
@@ -362,8 +393,7 @@ def identity_columns(ld: str = "ld") -> list:
 
 def extract_game_identity(pages: DataFrame) -> DataFrame:
     """Title and platform of each page: heading and platform tag, else both from JSON-LD."""
-    with_ld = pages.select("url", "html", json_ld().alias("ld"))
-    return page_pass(with_ld, ("identity",)).select("url", *identity_columns())
+    return read_pages(pages, ("identity",)).select("url", *identity_columns())
 
 
 # ---------------------------------------------------------------- pagers and links
@@ -382,8 +412,7 @@ def last_page_index(pages: DataFrame) -> DataFrame:
 
 def extract_game_links(listing_pages: DataFrame, site: str = RATINGS_SITE) -> DataFrame:
     """One row per ``a.title`` link of each listing page, site-prefixed, with its 0-based position."""
-    passed = page_pass(listing_pages.select("url", "console", "html"), ("listing",))
-    return passed.select(
+    return read_pages(listing_pages, ("listing",)).select(
         F.col("url").alias("listing_url"), "console", F.posexplode("links").alias("position", "href")
     ).select(
         "listing_url",
@@ -456,9 +485,8 @@ def _review_date(c) -> F.Column:
 
 def extract_critic_reviews(critic_pages: DataFrame) -> DataFrame:
     """One row per critic review, up to the first block without a source."""
-    with_ld = critic_pages.select("url", "console", "html", json_ld().alias("ld"))
-    passed = page_pass(with_ld, ("identity", "critic"))
-    return passed.select("url", "console", *identity_columns(), F.explode("blocks").alias("b")).select(
+    records = read_pages(critic_pages, ("identity", "critic"))
+    return records.select("url", "console", *identity_columns(), F.explode("blocks").alias("b")).select(
         "url",
         F.col("b.position").alias("position"),
         "console",
@@ -474,9 +502,8 @@ def extract_critic_reviews(critic_pages: DataFrame) -> DataFrame:
 
 def extract_user_reviews(user_pages: DataFrame) -> DataFrame:
     """One row per user review, up to the first block without a name."""
-    with_ld = user_pages.select("url", "console", "html", json_ld().alias("ld"))
-    passed = page_pass(with_ld, ("identity", "user"))
-    return passed.select("url", "console", *identity_columns(), F.explode("blocks").alias("b")).select(
+    records = read_pages(user_pages, ("identity", "user"))
+    return records.select("url", "console", *identity_columns(), F.explode("blocks").alias("b")).select(
         "url",
         F.col("b.position").alias("position"),
         "console",
@@ -494,8 +521,7 @@ def extract_user_reviews(user_pages: DataFrame) -> DataFrame:
 
 def extract_genres(genre_pages: DataFrame) -> DataFrame:
     """Non-empty genre options of the sales site's genre menu, with their 0-based position."""
-    passed = page_pass(genre_pages.select("url", "html"), ("genres",))
-    return passed.select(F.posexplode("genres").alias("position", "genre")).select(
+    return read_pages(genre_pages, ("genres",)).select(F.posexplode("genres").alias("position", "genre")).select(
         F.col("position").cast("int").alias("position"), "genre"
     )
 
@@ -514,14 +540,9 @@ RAW_SALES_COLUMNS = (
 )
 
 
-def sales_page_rows(sales_pages: DataFrame) -> DataFrame:
-    """Page pass over sales result pages: url, genre, console, page and raw row cells."""
-    return page_pass(sales_pages.select("url", "genre", "console", "page", "html"), ("sales",))
-
-
-def sales_rows_from_pass(passed: DataFrame) -> DataFrame:
+def extract_sales_rows(sales_pages: DataFrame) -> DataFrame:
     """Raw 15-column rows, one per data row of a sales result page."""
-    rows = passed.select("url", "page", "genre", F.posexplode("rows").alias("row", "cells"))
+    rows = read_pages(sales_pages, ("sales",)).select("url", "page", "genre", F.posexplode("rows").alias("row", "cells"))
 
     def cell(i):
         return C.blank_to_null(F.get(F.col("cells"), i))
@@ -540,11 +561,6 @@ def sales_rows_from_pass(passed: DataFrame) -> DataFrame:
     )
 
 
-def extract_sales_rows(sales_pages: DataFrame) -> DataFrame:
-    """Raw 15-column rows of sales result pages (page pass, then positional cells)."""
-    return sales_rows_from_pass(sales_page_rows(sales_pages))
-
-
 # ---------------------------------------------------------------- charts
 
 CHART_SCHEMA = "series array<struct<name:string,data:array<struct<x:bigint,y:bigint>>>>"

@@ -219,3 +219,17 @@ def author_sentiment(posts: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("sentiment") == "positive", 1.0).otherwise(0.0)).alias("positive_share"),
         F.avg(F.when(F.col("sentiment") == "negative", 1.0).otherwise(0.0)).alias("negative_share"),
     )
+
+
+def hashtag_cooccurrence(posts: DataFrame) -> DataFrame:
+    """Posts per UTC month that hold two different extra hashtags, for every such pair.
+
+    Pairs leave a post one hashtag at a time, so a very long list never becomes
+    one large value; equal pairs are added up before the shuffle.
+    """
+    tags = F.array_sort(F.array_distinct(C.extra_hashtags("original_text")))
+    tagged = posts.select(C.utc_month("datetime").alias("month"), tags.alias("tags")).filter(F.size("tags") > 1)
+    firsts = tagged.select("month", "tags", F.posexplode("tags").alias("i", "hashtag_a"))
+    later = F.slice("tags", F.col("i") + 2, F.size("tags"))
+    pairs = firsts.select("month", "hashtag_a", F.explode(later).alias("hashtag_b"))
+    return pairs.groupBy("month", "hashtag_a", "hashtag_b").agg(F.count(F.lit(1)).alias("posts"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions import columns as C
+from gamepulse.sources.storage import stored
 
 # Saturation count N and weight k of each side of the weighted score.
 USER_SATURATION, USER_WEIGHT = 97, 3
@@ -54,7 +55,11 @@ def developer_stats(scores: DataFrame) -> DataFrame:
 
 
 def developer_ranking(stats: DataFrame) -> DataFrame:
-    """Mix each developer's mean weighted score with its share of the largest catalogue."""
+    """Mix each developer's mean weighted score with its share of the largest catalogue.
+
+    ``stats`` is stored first: it is read twice, and what it is derived from runs once.
+    """
+    stats = stored(stats, "developer_stats")
     largest = stats.agg(F.max("total_games").alias("_most")).withColumn("_k", F.lit(1))
     # one-row side: broadcasting it is bounded by construction
     joined = stats.withColumn("_k", F.lit(1)).join(F.broadcast(largest), "_k")

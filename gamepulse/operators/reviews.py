@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamepulse.functions import columns as C
 from gamepulse.operators.text import POSITIVE_ABOVE
 
 USER_TO_CRITIC_SCALE = 10.0
@@ -74,3 +75,55 @@ def review_score_distribution(user: DataFrame) -> DataFrame:
     counts = user.filter(F.col("score").isNotNull()).groupBy("platform", "score").agg(F.count(F.lit(1)).alias("reviews"))
     w = Window.partitionBy("platform")
     return counts.withColumn("share", F.col("reviews") / F.sum("reviews").over(w))
+
+
+def critic_outlet_leaning(critic: DataFrame) -> DataFrame:
+    """Per critic: mean difference of its scores to the mean of the other critics' scores of the same game.
+
+    Games are told apart by their review pages' address. Reviews that no other
+    critic shares a game with are left out.
+    """
+    scored = critic.filter(F.col("score").isNotNull())
+    own = scored.groupBy(F.substring_index("url", "/critic-reviews", 1).alias("game"), "critic").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("score").alias("s")
+    )
+    everyone = Window.partitionBy("game")
+    others = own.withColumn("peers", F.sum("n").over(everyone) - F.col("n")).withColumn(
+        "peer_score", F.sum("s").over(everyone) - F.col("s")
+    )
+    compared = others.filter(F.col("peers") > 0)
+    difference = F.col("s") - F.col("n") * F.col("peer_score") / F.col("peers")
+    return compared.groupBy("critic").agg(
+        F.sum("n").alias("reviews"),
+        F.count(F.lit(1)).alias("games"),
+        (F.sum("s") / F.sum("n")).alias("mean_score"),
+        (F.sum(difference) / F.sum("n")).alias("mean_difference"),
+    )
+
+
+GOOD_FROM, BAD_UP_TO = 8, 4
+
+
+def review_keywords(reviews: DataFrame) -> DataFrame:
+    """Per word: good and bad reviews that hold it, and the difference of its log odds in the two groups.
+
+    ``reviews`` has ``review_id``, ``score`` and ``review``; rows of one id are copies.
+    """
+    good = F.col("score") >= GOOD_FROM
+    judged = reviews.filter(good | (F.col("score") <= BAD_UP_TO))
+    # one-row side
+    sizes = judged.agg(
+        F.count_distinct(F.when(good, F.col("review_id"))).alias("G"),
+        F.count_distinct(F.when(~good, F.col("review_id"))).alias("B"),
+    )
+    words = F.array_distinct(C.tokens(F.lower("review")))
+    held = judged.dropDuplicates(["review_id"]).select(good.alias("good"), F.explode(words).alias("word"))
+    counts = held.groupBy("word").agg(
+        F.count_if("good").alias("good_reviews"), F.count_if(~F.col("good")).alias("bad_reviews")
+    )
+
+    def log_odds(count, size):
+        return F.ln((F.col(count) + 0.5) / (F.col(size) - F.col(count) + 0.5))
+
+    lean = log_odds("good_reviews", "G") - log_odds("bad_reviews", "B")
+    return counts.join(F.broadcast(sizes)).select("word", "good_reviews", "bad_reviews", lean.alias("lean"))

@@ -1,26 +1,26 @@
 """Post text: cleaning, censoring and two lexicon sentiment models.
 
 Word lists arrive as input tables. Each list is small and fixed (blocked
-terms, a polarity lexicon, a valence lexicon), so it is read once, checked
-against a size bound, and folded into the plan as a constant: a regular
-expression for censoring, a ``map`` for lexicon lookups. Every post is then
-scored by JVM higher-order functions over its own token array, a narrow
+terms, a polarity lexicon, a valence lexicon), so it is read once and folded
+into the plan as a constant: a regular expression for censoring, a ``map`` for
+lexicon lookups (joined beyond a size bound, with the same results). Every post
+is then scored by JVM higher-order functions over its own token array, a narrow
 projection with no token explode and no shuffle back by post id.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.functions import columns as C
 
-# Largest word list folded into a plan as a constant.
+# Largest lexicon folded into a plan as a constant.
 MAX_CONSTANT_WORDS = 50_000
-# Terms per censoring pattern; longer lists run as several passes, longest terms first.
-TERMS_PER_PATTERN = 2_000
 MASK = "****"
 
 # Polarity model: a preceding negation multiplies polarity by this.
@@ -36,151 +36,49 @@ COMPOUND_ALPHA = 15.0
 POSITIVE_ABOVE, NEGATIVE_BELOW = 0.1, -0.1
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CONSTANT_WORDS + 1).collect()
-    if len(rows) > MAX_CONSTANT_WORDS:
-        raise ValueError(
-            f"{what} has more than {MAX_CONSTANT_WORDS} entries; it is folded into the plan as a constant"
-        )
-    return rows
-
-
 # ---------------------------------------------------------------- censoring
 
 
-def censor_patterns(terms: list) -> list:
-    """Regexes matching any term bounded by non-letters; one per chunk of terms."""
-    out = []
-    for i in range(0, len(terms), TERMS_PER_PATTERN):
-        chunk = terms[i : i + TERMS_PER_PATTERN]
-        alternation = "|".join(re.escape(t) for t in chunk)
-        out.append(rf"(?<!\p{{L}})(?:{alternation})(?!\p{{L}})")
-    return out
-
+def _any_of(terms: list) -> str:
+    """Regex for the longest matching one of sorted distinct terms; shared beginnings are written once."""
+    branches = []
+    for _, group in groupby((t for t in terms if t), key=lambda t: t[0]):
+        group = list(group)
+        start = commonprefix(group)
+        branches.append(re.escape(start) + _any_of([t[len(start):] for t in group]))
+    return f"(?:{'|'.join(branches)}){'?' if '' in terms else ''}" if branches else ""
 
-def censor(text, patterns: list) -> F.Column:
-    """Apply the censoring patterns in order (longest terms first)."""
-    s = C.col(text)
-    for pattern in patterns:
-        s = F.regexp_replace(s, pattern, MASK)
-    return s
 
-
-def censor_count(text, patterns: list) -> F.Column:
-    """Replacements the censoring passes make, counted pass by pass."""
-    s = C.col(text)
-    total = F.lit(0)
-    for pattern in patterns:
-        total = total + F.size(F.regexp_extract_all(s, F.lit(pattern), 0))
-        s = F.regexp_replace(s, pattern, MASK)
-    return total.cast("int")
+def censor_pattern(terms) -> str | None:
+    """One regex for any of the terms between non-letters, whatever their number; None without terms."""
+    found = _any_of(sorted(set(terms) - {""}))
+    return rf"(?<!\p{{L}}){found}(?!\p{{L}})" if found else None
 
 
 class Censor:
-    """Blocked terms, lower-cased, applied as masks bounded by non-letters.
+    """Blocked terms, lower-cased, masked where no letter touches them.
 
-    Up to ``MAX_CONSTANT_WORDS`` terms become regular expressions (longest
-    first). A longer list stays a table: each text's spans from the start of
-    one letter run to the end of a later one (up to the longest term's run
-    count) are joined to the terms, and matches are taken leftmost first,
-    longest first, the rule the single expression follows.
+    Matches are taken from left to right, the longest term first, and never overlap.
     """
 
     def __init__(self, blocked_terms: DataFrame):
         terms = blocked_terms.select(F.lower(F.trim("term")).alias("term")).filter(F.col("term") != "").distinct()
-        rows = terms.limit(MAX_CONSTANT_WORDS + 1).collect()
-        if len(rows) <= MAX_CONSTANT_WORDS:
-            self.patterns = censor_patterns(sorted({r["term"] for r in rows}, key=lambda t: (-len(t), t)))
-            self.table = None
-            return
-        self.patterns = None
-        self.table = terms
-        stats = terms.agg(
-            F.max(F.size(F.regexp_extract_all("term", F.lit(r"\p{L}+"), 0))).alias("runs"),
-            F.count_if(~F.col("term").rlike(r"^\p{L}(.*\p{L})?$")).alias("odd"),
-        ).first()
-        if stats["odd"]:
-            raise ValueError("a term list this long must have terms that start and end with a letter")
-        self.max_runs = int(stats["runs"])
-
-    def mask(self, df: DataFrame, text: str, key: tuple, out: str, count: str | None = None) -> DataFrame:
-        """Add ``out`` (text with masks) and optionally ``count`` (masks made)."""
-        if self.table is None:
-            df = df.withColumn(out, censor(F.col(text), self.patterns))
-            return df.withColumn(count, censor_count(F.col(text), self.patterns)) if count else df
-        return self._mask_by_join(df, text, list(key), out, count)
-
-    def _mask_by_join(self, df: DataFrame, text: str, keys: list, out: str, count: str | None) -> DataFrame:
-        s = F.col(text)
-        chunks = F.split(s, r"(?=(?<!\p{L})\p{L})")
-        # letter runs as (start, end), 1-based start and exclusive end
-        lengths = F.transform(chunks, lambda c: F.struct(F.length(c).alias("n"), F.length(F.regexp_extract(c, r"^\p{L}+", 0)).alias("r")))
-        runs = F.filter(
-            F.aggregate(
-                lengths,
-                F.struct(F.lit(1).alias("pos"), F.array().cast("array<struct<start:int,end:int>>").alias("acc")),
-                lambda a, x: F.struct(
-                    (a["pos"] + x["n"]).alias("pos"),
-                    F.concat(a["acc"], F.array(F.struct(a["pos"].alias("start"), (a["pos"] + x["r"]).alias("end")))).alias("acc"),
-                ),
-            )["acc"],
-            lambda r: r["end"] > r["start"],
-        )
-        with_runs = df.select(*keys, runs.alias("_runs"), s.alias("_text"))
-        w = self.max_runs
-        spans = with_runs.select(
-            *keys,
-            "_text",
-            F.explode(
-                F.flatten(
-                    F.transform(
-                        F.col("_runs"),
-                        lambda r, i: F.transform(
-                            F.slice(F.col("_runs"), i + 1, w),
-                            lambda e: F.struct(r["start"].alias("start"), e["end"].alias("end")),
-                        ),
-                    )
-                )
-            ).alias("_span"),
-        )
-        candidates = spans.select(
-            *keys,
-            F.col("_span.start").alias("_start"),
-            F.col("_span.end").alias("_end"),
-            F.substring(F.col("_text"), F.col("_span.start"), F.col("_span.end") - F.col("_span.start")).alias("term"),
-        )
-        matches = candidates.join(self.table, "term").groupBy(*keys).agg(
-            F.array_sort(F.collect_list(F.struct(F.col("_start"), (-F.col("_end")).alias("_neg_end")))).alias("_m")
-        )
-        picked = F.aggregate(
-            F.col("_m"),
-            F.struct(F.lit(0).alias("last"), F.array().cast("array<struct<start:int,end:int>>").alias("acc")),
-            lambda a, m: F.when(
-                m["_start"] >= a["last"],
-                F.struct((-m["_neg_end"]).alias("last"), F.concat(a["acc"], F.array(F.struct(m["_start"].alias("start"), (-m["_neg_end"]).alias("end")))).alias("acc")),
-            ).otherwise(a),
-        )["acc"]
-        joined = df.join(matches, keys, "left").withColumn("_picks", F.coalesce(picked, F.array().cast("array<struct<start:int,end:int>>")))
-        rebuilt = F.aggregate(
-            F.col("_picks"),
-            F.struct(F.lit(1).alias("pos"), F.lit("").alias("out")),
-            lambda a, p: F.struct(
-                p["end"].alias("pos"),
-                F.concat(a["out"], F.substring(F.col(text), a["pos"], p["start"] - a["pos"]), F.lit(MASK)).alias("out"),
-            ),
-        )
-        tail = F.substring(F.col(text), rebuilt["pos"], F.greatest(F.length(F.col(text)) - rebuilt["pos"] + 1, F.lit(0)))
-        result = joined.withColumn(out, F.concat(rebuilt["out"], tail))
-        if count:
-            result = result.withColumn(count, F.size("_picks").cast("int"))
-        return result.drop("_m", "_picks")
+        self.pattern = censor_pattern(r["term"] for r in terms.collect())
+
+    def mask(self, text) -> F.Column:
+        """``text`` with every match replaced by the mask."""
+        return F.regexp_replace(C.col(text), self.pattern, MASK) if self.pattern else C.col(text)
+
+    def count(self, text) -> F.Column:
+        """Number of masks in ``mask(text)``."""
+        return F.size(F.regexp_extract_all(C.col(text), F.lit(self.pattern), 0)) if self.pattern else F.lit(0)
 
 
 def censor_terms(posts: DataFrame, blocked_terms: DataFrame) -> DataFrame:
     """Lower-cased text with every blocked word or phrase masked, and the number of masks."""
     lowered = posts.select("post_id", F.lower(F.coalesce(F.col("original_text"), F.lit(""))).alias("_lower"))
-    masked = Censor(blocked_terms).mask(lowered, "_lower", ("post_id",), "censored_text", "censored_count")
-    return masked.select("post_id", "censored_text", "censored_count")
+    terms = Censor(blocked_terms)
+    return lowered.select("post_id", terms.mask("_lower").alias("censored_text"), terms.count("_lower").alias("censored_count"))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -200,26 +98,16 @@ def tokens_to_text(censored, stopwords=()) -> F.Column:
     return F.array_join(toks, " ")
 
 
-def clean_text(text, patterns: list, stopwords=()) -> F.Column:
+def clean_text(text, censor_with: Censor | None = None, stopwords=()) -> F.Column:
     """Links, mentions, hashtags, punctuation and blocked terms out; lower-cased letter-digit tokens joined by spaces."""
-    return tokens_to_text(censor(pre_censor_text(text), patterns), stopwords)
-
-
-def add_clean_text(df: DataFrame, text: str, censor_with: "Censor | None", key: tuple, out: str = "cleaned_text", stopwords=()) -> DataFrame:
-    """Add the cleaned text of column ``text`` as ``out``."""
-    if censor_with is None or censor_with.table is None:
-        patterns = [] if censor_with is None else censor_with.patterns
-        return df.withColumn(out, clean_text(F.col(text), patterns, stopwords))
-    staged = df.withColumn("_pre", pre_censor_text(F.col(text)))
-    masked = censor_with.mask(staged, "_pre", key, "_censored")
-    return masked.withColumn(out, tokens_to_text(F.col("_censored"), stopwords)).drop("_pre", "_censored")
+    plain = pre_censor_text(text)
+    return tokens_to_text(censor_with.mask(plain) if censor_with else plain, stopwords)
 
 
 def clean_post_text(posts: DataFrame, blocked_terms: DataFrame | None = None, stopwords=()) -> DataFrame:
     """``post_id`` and the cleaned text of each post."""
     censor_with = None if blocked_terms is None else Censor(blocked_terms)
-    cleaned = add_clean_text(posts.select("post_id", "original_text"), "original_text", censor_with, ("post_id",), stopwords=stopwords)
-    return cleaned.select("post_id", "cleaned_text")
+    return posts.select("post_id", clean_text("original_text", censor_with, stopwords).alias("cleaned_text"))
 
 
 def text_tokens(cleaned) -> F.Column:
@@ -259,9 +147,8 @@ def polarity_map(polarity_lexicon: DataFrame) -> Lookup:
 
 
 def negation_words(valence_lexicon: DataFrame) -> list:
-    """Words of the valence lexicon that negate (a short, bounded list)."""
-    rows = _bounded_rows(valence_lexicon.filter(F.col("negates")).select("word"), "valence_lexicon")
-    return sorted({r["word"] for r in rows})
+    """Words of the valence lexicon that negate."""
+    return sorted({r["word"] for r in valence_lexicon.filter(F.col("negates")).select("word").collect()})
 
 
 def _clamp(x, lo: float, hi: float):
@@ -410,8 +297,8 @@ class Lexicons:
         self.valence = valence_map(valence_lexicon)
         self.censor = Censor(blocked_terms)
 
-    def add_clean(self, df: DataFrame, text: str = "original_text", key: tuple = ("post_id",)) -> DataFrame:
-        return add_clean_text(df, text, self.censor, key)
+    def add_clean(self, df: DataFrame, text: str = "original_text") -> DataFrame:
+        return df.withColumn("cleaned_text", clean_text(text, self.censor))
 
     def add_polarity(self, df: DataFrame, cleaned: str = "cleaned_text", key: tuple = ("post_id",)) -> DataFrame:
         return add_polarity(df, cleaned, self.polarity, self.negations, key)

@@ -1,7 +1,8 @@
 """Ratings-site builds: listing pages to URL lists, game pages to ``games``, review pages to review tables.
 
-Each build triages only the page kinds it needs (the filter on ``kind``
-reaches the Parquet scan), parses each deciding page once, and joins on URL.
+Each build reads only the page kinds it needs (the filter on ``kind`` reaches
+the Parquet scan), parses each page where it is scanned, and joins the narrow
+records on URL. Builds that share the listed games take them as an argument.
 Failed, dead and never-fetched pages never fail a build: they land in a
 rejects output with their outcome.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from gamepulse.operators import pages as P
 from gamepulse.operators.matching import subscription_status
 from gamepulse.sources.catalog import read_catalog
+from gamepulse.sources.storage import stored
 from gamepulse.sources.tables import conform
 
 GAMES_COLUMNS = (
@@ -52,14 +54,17 @@ class Built:
     rejects: DataFrame
 
 
+def _rejects(triage: DataFrame) -> DataFrame:
+    """Pages that were never usable, with their outcome."""
+    unusable = F.col("outcome").isNull() | F.col("outcome").isin("dead", "failed", "retry")
+    return triage.filter(unusable).select("url", F.coalesce("outcome", F.lit("not fetched")).alias("outcome"))
+
+
 def listing_links(fetches: DataFrame) -> Built:
     """Game links of every ``ok`` listing page; dead and failed listing pages are the rejects."""
-    listings = fetches.filter(F.col("kind") == "listing")
-    triage = P.page_triage(listings)
-    ok = P.deciding_pages(listings, ["listing"], ("ok",), triage)
-    links = P.extract_game_links(ok)
-    rejects = triage.filter(F.col("outcome") != "ok").select("url", "outcome")
-    return Built(links, rejects)
+    links = P.extract_game_links(P.deciding_records(fetches, ["listing"], ("listing",)))
+    triage = P.page_triage(fetches.filter(F.col("kind") == "listing"))
+    return Built(links, triage.filter(F.col("outcome") != "ok").select("url", "outcome"))
 
 
 def game_url_lists(fetches: DataFrame, blocked_urls: DataFrame) -> Built:
@@ -77,84 +82,52 @@ def blocked_game_links(fetches: DataFrame, blocked_urls: DataFrame) -> DataFrame
 
 
 def listed_games(fetches: DataFrame, blocked_urls: DataFrame) -> DataFrame:
-    """Distinct listed game URLs with their listing console (the smallest, if listed twice)."""
+    """Distinct listed game URLs with their listing console (the smallest, if listed twice), stored once."""
     lists = game_url_lists(fetches, blocked_urls).table
-    return lists.groupBy("url").agg(F.min("console").alias("console"))
-
+    return stored(lists.groupBy("url").agg(F.min("console").alias("console")), "listed_games")
 
-def _reusable(triage: DataFrame, reuse: bool) -> DataFrame:
-    """Checkpoint the narrow triage table when a build writes both a table and its rejects from it."""
-    if not reuse:
-        return triage
-    from gamepulse.session import checkpoint_root
 
-    checkpoint_root(triage.sparkSession)
-    return triage.checkpoint()
+def of_console(listed: DataFrame, console: str | None) -> DataFrame:
+    """Listed games of one console; of every console for None."""
+    return listed if console is None else listed.filter(F.col("console") == console)
 
 
-def games_table(fetches: DataFrame, blocked_urls: DataFrame, catalog_lines: DataFrame, reuse_triage: bool = False) -> Built:
-    """The games table: one row per listed URL whose game page triaged ``ok``.
-
-    With ``reuse_triage`` the triage (one narrow row per URL) is checkpointed
-    once, so writing the table and its rejects scans the fetch log once.
-    """
-    listed = listed_games(fetches, blocked_urls)
-    game_fetches = fetches.filter(F.col("kind") == "game")
-    triage = _reusable(P.page_triage(game_fetches).join(listed, "url", "right"), reuse_triage)
-    decided = triage.filter(F.col("outcome") == "ok").select("url", "attempt", F.col("console").alias("list_console"))
-    pages = (
-        game_fetches.select("url", "attempt", "html")
-        .join(decided, ["url", "attempt"], "inner")
-        .dropDuplicates(["url", "attempt"])
-    )
-    with_ld = pages.select("url", F.col("list_console").alias("console"), "html", P.json_ld().alias("ld"))
-    passed = P.page_pass(with_ld, ("game",))
-    games = passed.select("url", "console", *P.game_metadata_columns(), *P.game_rating_columns())
+def games_table(fetches: DataFrame, listed: DataFrame, catalog_lines: DataFrame) -> Built:
+    """The games table: one row per listed URL whose game page triaged ``ok``."""
+    records = P.deciding_records(fetches, ["game"], ("game",)).drop("console").join(listed, "url")
+    games = records.select("url", "console", *P.game_metadata_columns(), *P.game_rating_columns())
     games = conform(subscription_status(games, read_catalog(catalog_lines)).select(*GAMES_COLUMNS), GAMES_SCHEMA)
-    rejects = triage.filter(F.col("outcome").isNull() | (F.col("outcome") != "ok")).select(
-        "url", F.coalesce(F.col("outcome"), F.lit("not fetched")).alias("outcome")
-    )
-    return Built(games, rejects)
+    triage = P.page_triage(fetches.filter(F.col("kind") == "game")).join(listed, "url", "right")
+    unusable = F.col("outcome").isNull() | (F.col("outcome") != "ok")
+    return Built(games, triage.filter(unusable).select("url", F.coalesce("outcome", F.lit("not fetched")).alias("outcome")))
 
 
-def review_pages(fetches: DataFrame, blocked_urls: DataFrame, kind: str, reuse_triage: bool = False) -> tuple:
-    """Deciding ``ok`` review pages of listed games, with the listing console, plus the rejects.
+def review_records(fetches: DataFrame, listed: DataFrame, kind: str) -> Built:
+    """Records of the ``ok`` review pages of listed games, with the listing console, and the rejected pages.
 
-    Review page URLs come from expanding each listed game's page 0 pager.
+    Review page URLs come from expanding each listed game's page 0 pager; the
+    narrow triage that holds the pagers also gives the rejects.
     """
-    listed = listed_games(fetches, blocked_urls)
-    review_fetches = fetches.filter(F.col("kind") == kind)
-    # one triage of this kind's pages serves both the page-0 expansion and the page selection
-    triaged = P.page_triage(review_fetches, with_last_index=True)
-    expanded = P.expand_review_pages(listed.select("url"), fetches, triaged).filter(F.col("kind") == kind)
+    triage = stored(P.page_triage(fetches.filter(F.col("kind") == kind), with_last_index=True), f"{kind}_triage")
+    expanded = P.expand_review_pages(listed.select("url"), fetches, triage).filter(F.col("kind") == kind)
     wanted = expanded.join(listed.select(F.col("url").alias("game_url"), "console"), "game_url").select(
         F.col("page_url").alias("url"), "console"
     )
-    triage = _reusable(triaged.drop("last_index").join(wanted, "url", "right"), reuse_triage)
-    decided = triage.filter(F.col("outcome") == "ok").select("url", "attempt", F.col("console").alias("list_console"))
-    pages = (
-        review_fetches.select("url", "attempt", "html")
-        .join(decided, ["url", "attempt"], "inner")
-        .dropDuplicates(["url", "attempt"])
-        .select("url", F.col("list_console").alias("console"), "html")
-    )
-    rejects = triage.filter(F.col("outcome").isNull() | F.col("outcome").isin("dead", "failed", "retry")).select(
-        "url", F.coalesce(F.col("outcome"), F.lit("not fetched")).alias("outcome")
-    )
-    return pages, rejects
+    records = P.deciding_records(fetches, [kind], ("identity", kind)).drop("console").join(wanted, "url")
+    return Built(records, _rejects(triage.join(wanted, "url", "right")))
 
 
 CRITIC_COLUMNS = ("url", "position", "console", "game", "platform", "critic", "review_source", "score", "review", "date")
 USER_COLUMNS = ("url", "position", "console", "game", "platform", "user", "date", "score", "review")
 
 
-def critic_reviews_table(fetches: DataFrame, blocked_urls: DataFrame, reuse_triage: bool = False) -> Built:
+def critic_reviews_table(fetches: DataFrame, listed: DataFrame) -> Built:
     """critic_reviews rows of all review pages of listed games, with their rejects."""
-    pages, rejects = review_pages(fetches, blocked_urls, "critic", reuse_triage)
-    return Built(P.extract_critic_reviews(pages).select(*CRITIC_COLUMNS), rejects)
+    built = review_records(fetches, listed, "critic")
+    return Built(P.extract_critic_reviews(built.table).select(*CRITIC_COLUMNS), built.rejects)
 
 
-def user_reviews_table(fetches: DataFrame, blocked_urls: DataFrame, reuse_triage: bool = False) -> Built:
+def user_reviews_table(fetches: DataFrame, listed: DataFrame) -> Built:
     """user_reviews rows of all review pages of listed games, with their rejects."""
-    pages, rejects = review_pages(fetches, blocked_urls, "user", reuse_triage)
-    return Built(P.extract_user_reviews(pages).select(*USER_COLUMNS), rejects)
+    built = review_records(fetches, listed, "user")
+    return Built(P.extract_user_reviews(built.table).select(*USER_COLUMNS), built.rejects)

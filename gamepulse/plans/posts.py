@@ -59,12 +59,18 @@ def enrich(capped: DataFrame, lex: Lexicons) -> DataFrame:
     return scored.withColumn("sentiment", sentiment_label("compound_score")).select("month", *POSTS_COLUMNS)
 
 
-def posts_between(raw: DataFrame, lex: Lexicons, since: dt.date, until: dt.date, cap: int = PO.POST_CAP) -> DataFrame:
-    """Enriched, capped posts whose time falls in ``[since, until)``, with their month."""
-    projected = PO.project_posts(raw)
-    selected = PO.search_posts(projected, since=since, until=until)
-    capped = PO.cap_posts_per_month(selected, cap)
-    return enrich(capped, lex)
+def posts_between(
+    raw: DataFrame, lex: Lexicons, since: dt.date, until: dt.date, cap: int | None = PO.POST_CAP, **search
+) -> DataFrame:
+    """Enriched posts whose time falls in ``[since, until)``, with their month.
+
+    ``cap`` bounds the posts of a month (None: no bound); ``search`` holds the
+    other settings of ``search_filter``, such as hashtags and language.
+    """
+    selected = PO.search_posts(PO.project_posts(raw), since=since, until=until, **search)
+    if cap is None:
+        return enrich(selected.withColumn("month", C.utc_month("datetime")), lex)
+    return enrich(PO.cap_posts_per_month(selected, cap), lex)
 
 
 def posts_by_file_month(rows: DataFrame, lex: Lexicons, cap: int = PO.POST_CAP) -> DataFrame:
@@ -79,13 +85,13 @@ def posts_by_file_month(rows: DataFrame, lex: Lexicons, cap: int = PO.POST_CAP)
     return enrich(PO.cap_posts_per_month(selected, cap), lex)
 
 
-def posts_month(raw: DataFrame, lex: Lexicons, month: dt.date, cap: int = PO.POST_CAP) -> DataFrame:
+def posts_month(raw: DataFrame, lex: Lexicons, month: dt.date, cap: int | None = PO.POST_CAP) -> DataFrame:
     """Enriched posts of one calendar month."""
     start = month_start(month)
     return posts_between(raw, lex, start, add_months(start, 1), cap)
 
 
-def backfill(raw: DataFrame, lex: Lexicons, first_run=FIRST_RUN, last_run=LAST_RUN, cap: int = PO.POST_CAP) -> DataFrame:
+def backfill(raw: DataFrame, lex: Lexicons, first_run=FIRST_RUN, last_run=LAST_RUN, cap: int | None = PO.POST_CAP) -> DataFrame:
     """Enriched posts of every month covered by the runs between two run dates."""
     since, until = covered_months(_as_date(first_run), _as_date(last_run))
     if until <= since:
@@ -93,6 +99,16 @@ def backfill(raw: DataFrame, lex: Lexicons, first_run=FIRST_RUN, last_run=LAST_R
     return posts_between(raw, lex, since, until, cap)
 
 
+def month_dates(first_run=FIRST_RUN, last_run=LAST_RUN) -> list:
+    """First days of the months that ``backfill`` covers."""
+    month, end = covered_months(_as_date(first_run), _as_date(last_run))
+    found = []
+    while month < end:
+        found.append(month)
+        month = add_months(month, 1)
+    return found
+
+
 def _as_date(value) -> dt.date:
     if isinstance(value, str):
         return dt.date.fromisoformat(value)

@@ -9,6 +9,7 @@ from gamepulse.operators import hardware as H
 from gamepulse.operators import pages as P
 from gamepulse.operators import sales as SA
 from gamepulse.plans.games import Built
+from gamepulse.sources.storage import stored
 
 GAME_SALES_COLUMNS = (
     "url", "row", "rank", "game", "console", "publisher", "developer",
@@ -21,25 +22,30 @@ def genres(fetches: DataFrame) -> DataFrame:
     return P.extract_genres(P.deciding_pages(fetches, ["genres"]))
 
 
-def sales_pass(fetches: DataFrame) -> DataFrame:
-    """Page pass over every ``ok`` sales result page (parsed once, reused downstream)."""
-    return P.sales_page_rows(P.deciding_pages(fetches, ["sales"]))
+def sales_pages(fetches: DataFrame) -> DataFrame:
+    """Records of every ``ok`` sales result page, stored: its row counts and its rows are both read."""
+    return stored(P.deciding_records(fetches, ["sales"], ("sales",)).drop("kind", "attempt", "region"), "sales_pages")
 
 
-def page_row_counts(passed: DataFrame) -> DataFrame:
+def page_row_counts(records: DataFrame) -> DataFrame:
     """Data rows per parsed sales page (0 without a table)."""
-    return passed.select(
+    return records.select(
         "url", "genre", "console", "page", F.coalesce(F.size("rows"), F.lit(0)).cast("bigint").alias("rows")
     )
 
 
-def game_sales_table(fetches: DataFrame, consoles=SA.SALES_CONSOLES) -> DataFrame:
-    """Cleaned rows of every kept result page: searched genres and consoles, pages before the first empty one."""
-    menu = genres(fetches).select("genre").distinct()
-    passed = sales_pass(fetches).filter(F.col("console").isin(list(consoles)) & (F.col("page") >= 1))
-    passed = passed.join(menu, "genre", "left_semi")
-    kept = SA.pages_before_first_empty(page_row_counts(passed)).select("genre", "console", "page")
-    rows = P.sales_rows_from_pass(passed.join(kept, ["genre", "console", "page"], "left_semi"))
+def game_sales_table(fetches: DataFrame, consoles=SA.SALES_CONSOLES, of_genres=None) -> DataFrame:
+    """Cleaned rows of every kept result page: searched genres and consoles, pages before the first empty one.
+
+    Without ``of_genres`` the genres are those of the genre menu.
+    """
+    searched = fetches.filter((F.col("kind") != "sales") | (F.col("console").isin(list(consoles)) & (F.col("page") >= 1)))
+    if of_genres is None:
+        records = sales_pages(searched).join(genres(fetches).select("genre").distinct(), "genre", "left_semi")
+    else:
+        records = sales_pages(searched.filter(F.col("genre").isin(list(of_genres))))
+    kept = SA.pages_before_first_empty(page_row_counts(records)).select("genre", "console", "page")
+    rows = P.extract_sales_rows(records.join(kept, ["genre", "console", "page"], "left_semi"))
     return SA.clean_game_sales(rows).select(*GAME_SALES_COLUMNS)
 
 
@@ -54,22 +60,26 @@ def chart_points(fetches: DataFrame) -> Built:
     return Built(P.chart_points_from_parsed(parsed), P.chart_rejects(parsed))
 
 
-def hardware_sales_table(fetches: DataFrame) -> Built:
-    """The hardware_sales table with the rejected chart pages."""
+def hardware_sales_table(fetches: DataFrame, consoles=None, regions=None, start=None, end=None) -> Built:
+    """The hardware_sales table with the rejected chart pages.
+
+    Console codes, regions and a half-open date range narrow the table; None keeps all.
+    """
     points = chart_points(fetches)
-    return Built(H.hardware_sales(points.table), points.rejects)
+    table = H.hardware_sales(H.filter_chart_points(points.table, consoles, start, end))
+    if regions is not None:
+        table = table.filter(F.col("region").isin(list(regions)))
+    return Built(table, points.rejects)
 
 
 def date_strings(fetches: DataFrame) -> DataFrame:
     """Distinct raw date strings of sales rows and review blocks."""
-    rows = P.sales_rows_from_pass(sales_pass(fetches))
+    rows = P.extract_sales_rows(P.deciding_records(fetches, ["sales"], ("sales",)))
     sales_dates = rows.select(F.explode(F.array("release_date", "last_update")).alias("raw"))
-    critic = P.page_pass(P.deciding_pages(fetches, ["critic"]).select("url", "html"), ("critic",))
-    user = P.page_pass(P.deciding_pages(fetches, ["user"]).select("url", "html"), ("user",))
+    critic = P.deciding_records(fetches, ["critic"], ("critic",))
+    user = P.deciding_records(fetches, ["user"], ("user",))
     review_dates = critic.select(F.explode("blocks.date_text").alias("raw")).unionByName(
         user.select(F.explode("blocks.date_text").alias("raw"))
     )
     both = sales_dates.unionByName(review_dates)
     return both.filter(F.col("raw").isNotNull()).distinct()
-
-

@@ -5,16 +5,22 @@
 * Snapshots are written to a fresh version folder and then made current by
   renaming a small pointer file to the next number, so readers see the old
   version or the new one, never none and never a half-written mix.
+* Parted tables keep a version of each part (a console, a month) and publish the
+  list of current versions the same way: a run replaces the parts it covers, empty
+  ones too, all at once, and leaves the others untouched.
 * Monthly appends only add months the table lacks (left anti join on the
   stored months), so reruns change nothing.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CURRENT_POINTER = "_CURRENT"
 
@@ -147,6 +153,60 @@ def materialize_reports(tables: dict, root: str) -> list:
     return counts
 
 
+# ---------------------------------------------------------------- parted tables
+
+_VERSION = "_written_by"
+
+
+def _parts(spark: SparkSession, table_dir: str) -> dict | None:
+    """Schema and current part folders of a parted table; None before its first write."""
+    found = _pointers(spark, table_dir)
+    return json.loads(_read_text_file(spark, f"{table_dir}/{found[-1]}")) if found else None
+
+
+def replace_parts(df: DataFrame, table_dir: str, by: str, covered=None) -> DataFrame:
+    """Replace the parts of a table that ``df`` holds, and those of ``covered``, in one step; return the table.
+
+    ``by`` names the column that parts the table. A covered part without rows
+    in ``df`` becomes empty. Replaced files stay for readers that still use them.
+    """
+    spark, version = df.sparkSession, f"v{uuid.uuid4().hex}"
+    df.withColumn(_VERSION, F.lit(version)).write.mode("append").partitionBy(by, _VERSION).parquet(table_dir)
+    fs, pattern, _ = _fs(spark, f"{table_dir}/*/{_VERSION}={version}")
+    written = {unquote(f.getPath().getParent().getName()): f.getPath().getParent().getName() for f in fs.globStatus(pattern) or []}
+    replaced = set(written) | {f"{by}={value}" for value in covered or ()}
+    before = _parts(spark, table_dir) or {"parts": {}}
+    parts = {part: folder for part, folder in before["parts"].items() if part not in replaced}
+    parts |= {part: f"{folder}/{_VERSION}={version}" for part, folder in written.items()}
+    _write_pointer(spark, table_dir, json.dumps({"schema": df.schema.jsonValue(), "parts": parts}))
+    return read_parts(spark, table_dir)
+
+
+def stored_parts(spark: SparkSession, table_dir: str) -> list:
+    """Values that the table's parts are named by; none before its first write."""
+    found = _parts(spark, table_dir) or {"parts": {}}
+    return [part.partition("=")[2] for part in found["parts"]]
+
+
+def read_each_part(spark: SparkSession, table_dir: str) -> dict:
+    """Part value -> the files of that part, with the columns they hold."""
+    found = _parts(spark, table_dir)["parts"]
+    return {part.partition("=")[2]: spark.read.parquet(f"{table_dir}/{folder}") for part, folder in found.items()}
+
+
+def read_parts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current rows of a parted table, typed even when it is empty."""
+    found = _parts(spark, table_dir)
+    if found is None:
+        raise FileNotFoundError(f"no table under {table_dir}")
+    schema = StructType.fromJson(found["schema"])
+    if not found["parts"]:
+        return spark.createDataFrame([], schema)
+    paths = [f"{table_dir}/{folder}" for folder in found["parts"].values()]
+    full = StructType([*schema.fields]).add(_VERSION, "string")
+    return spark.read.schema(full).option("basePath", table_dir).parquet(*paths).select(*schema.names)
+
+
 # ---------------------------------------------------------------- monthly appends
 
 

@@ -14,11 +14,11 @@ def one_col(spark, values, expr, dtype="string"):
 
 
 def test_dates_in_every_layout(spark):
-    raw = ["4th Jul 20", "31st Dec 21", "29th Feb 20", "10th Jan 22", "01th Jan 22", "September 20, 2019",
+    raw = ["3rd Aug 19", "21st Nov 23", "29th Feb 24", "12th May 18", "02th Oct 16", "September 20, 2019",
            "Mar  25,  2022", "  2021-05-06 ", "30th Feb 20", "TBA", "4 Jul 1985", "sept 4, 2020", None]
     got = one_col(spark, raw, C.parse_date_text)
     assert got == [
-        dt.date(2020, 7, 4), dt.date(2021, 12, 31), dt.date(2020, 2, 29), dt.date(2022, 1, 10), dt.date(2022, 1, 1),
+        dt.date(2019, 8, 3), dt.date(2023, 11, 21), dt.date(2024, 2, 29), dt.date(2018, 5, 12), dt.date(2016, 10, 2),
         dt.date(2019, 9, 20), dt.date(2022, 3, 25), dt.date(2021, 5, 6), None, None, dt.date(1985, 7, 4), None, None,
     ]
 

@@ -26,9 +26,27 @@ def test_no_python_in_jvm_only_queries(spark, data_dir, name):
 
 
 def test_flagship_uses_only_the_page_pass(spark, data_dir):
-    plan = plan_of(jobs.developer_ranking(spark, f"{data_dir}/sf0.001"))
+    plan = plan_of(jobs.developer_stats(spark, f"{data_dir}/sf0.001"))
     assert "MapInPandas" in plan
     assert not any(node in plan for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"))
+    # the ranking reads the stored statistics, so no page is parsed again
+    ranking = plan_of(jobs.developer_ranking(spark, f"{data_dir}/sf0.001"))
+    assert not any(node in ranking for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("name", ["weighted_scores", "extract_critic_reviews", "extract_sales_rows", "extract_game_metadata"])
+def test_html_is_read_before_any_shuffle(spark, data_dir, name):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
+        nodes = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [i for i, node in enumerate(nodes) if "Exchange" in node]
+    assert exchanges
+    # what enters an exchange is the output of the node below it
+    assert not any("html#" in nodes[i + 1].split("Condition")[0] and "FileScan" not in nodes[i + 1] for i in exchanges)
 
 
 def test_scans_prune_columns_and_push_kind_filter(spark, data_dir):

@@ -12,14 +12,14 @@ def posts(spark, texts):
 CLEANING_CASES = [
     ("Hello, world!", (), "hello world"),
     ("I'm excited to go to the park!", (), "im excited to go to the park"),
-    ("I don't like Mondays.", (), "i dont like mondays"),
-    ("This tweet contains a @mention and a #hashtag.", (), "this tweet contains a and a"),
-    ("Check out this link: https://www.example.com.", (), "check out this link"),
-    ("This [text] is in brackets!", (), "this text is in brackets"),
-    ("This tweet contains stopwords.", ("contains",), "this tweet stopwords"),
-    ("a with some", ("a", "with", "some"), ""),
+    ("We can't wait -- launch day.", (), "we cant wait launch day"),
+    ("Thanks @moon_fan for the #speedrun clip", (), "thanks for the clip"),
+    ("Patch notes at https://notes.invalid/v2, enjoy", (), "patch notes at enjoy"),
+    ("Two {new} maps <soon>", (), "two new maps soon"),
+    ("The boss drops the sword", ("the",), "boss drops sword"),
+    ("so so", ("so",), ""),
     ("", (), ""),
-    ("?!.,;:", (), ""),
+    ("--- !!", (), ""),
     (None, (), ""),
     ("It’s mail me at someone@example.invalid ok", (), "it s mail me at someone ok"),
 ]
@@ -105,18 +105,22 @@ def test_large_lexicons_take_the_join_path_with_equal_results(spark, monkeypatch
     assert large == small
 
 
-def test_long_term_lists_censor_by_join_with_equal_results(spark, monkeypatch):
-    terms = spark.createDataFrame(
-        [(t,) for t in ["dang", "Dang it", "bozo", "L bozo", "git gud scrub", "heck", "dang-it"]], "term string"
-    )
+def test_masks_do_not_depend_on_the_length_of_the_term_list(spark):
+    terms = ["dang", "Dang it", "bozo", "L bozo", "git gud scrub", "heck", "dang-it", "a b", "b c d", "$cam", ":("]
+    filler = [f"filler{k} word" for k in range(5_000)]
     texts = [
-        "Dang it, you DANG bozo! dangerous bozos", None, "dang2 dang-it", "dang dang it dang", "l bozo bozo",
-        "git gud scrub!git gud scrubs", "dangé heck  heck", "", "dang  it", "Hecking heck-heck",
+        "Dang it, you DANG bozo! dangerous bozos", None, "dang2 dang-it", "dang dang it dang", "l bozo bozo", "a b c d",
+        "git gud scrub!git gud scrubs", "dangé heck  heck", "", "dang  it", "Hecking heck-heck", "a $cam :( x$cam",
     ]
+    short = spark.createDataFrame([(t,) for t in terms], "term string")
+    long = spark.createDataFrame([(t,) for t in terms + filler], "term string")
     df = posts(spark, texts)
-    small_censored = sorted(tuple(r) for r in TX.censor_terms(df, terms).collect())
-    small_clean = sorted(tuple(r) for r in TX.clean_post_text(df, terms).collect())
-    monkeypatch.setattr(TX, "MAX_CONSTANT_WORDS", 2)
-    assert TX.Censor(terms).table is not None
-    assert sorted(tuple(r) for r in TX.censor_terms(df, terms).collect()) == small_censored
-    assert sorted(tuple(r) for r in TX.clean_post_text(df, terms).collect()) == small_clean
+    found = [tuple(r) for r in TX.censor_terms(df, short).orderBy("post_id").collect()]
+    assert found == [tuple(r) for r in TX.censor_terms(df, long).orderBy("post_id").collect()]
+    assert found[5] == (5, "**** c d", 1)
+    assert found[11] == (11, "a **** **** x$cam", 2)
+
+
+def test_no_blocked_terms(spark):
+    none = spark.createDataFrame([("",), (None,)], "term string")
+    assert tuple(TX.censor_terms(posts(spark, ["Dang"]), none).first()) == (0, "dang", 0)
