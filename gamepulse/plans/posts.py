@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gamepulse.functions import columns as C
 from gamepulse.operators import posts as PO
 from gamepulse.operators.text import Lexicons, sentiment_label
+from gamepulse.sources.storage import stored
 
 POSTS_COLUMNS = (
     "post_id", "datetime", "original_text", "cleaned_text", "polarity", "subjectivity", "sentiment",
@@ -69,7 +70,8 @@ def posts_between(
     """
     selected = PO.search_posts(PO.project_posts(raw), since=since, until=until, **search)
     if cap is None:
-        return enrich(selected.withColumn("month", C.utc_month("datetime")), lex)
+        # stored, so that the text expressions below start from plain columns as they do after a capped ranking
+        return enrich(stored(selected.withColumn("month", C.utc_month("datetime")), "selected_posts"), lex)
     return enrich(PO.cap_posts_per_month(selected, cap), lex)
 
 
