@@ -205,11 +205,12 @@ def _components(rows: DataFrame, max_bits: int) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row left of each group of near-duplicates: the one with the smallest ``doc_id``.
 
-    ``docs`` must be a stored table, as it is read twice and its rows are told
-    apart by their place in it. Among rows that share the smallest id, the
-    first in the table stays. All columns are kept as they are.
+    ``docs`` must be read straight from stored files, as it is read twice and
+    its rows are told apart by their file and their place there, which do not
+    depend on how a scan is split. Among rows that share the smallest id, the
+    first one by file name and place stays. All columns are kept as they are.
     """
-    place = F.monotonically_increasing_id()
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
     rows = stored(
         docs.select(place.alias("row"), "doc_id", fingerprint_column(F.col("text"), shingle_words).alias("code")), "fingerprints"
     )
@@ -220,8 +221,9 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
         codes.join(roots.withColumnRenamed("node", "code"), "code", "left")
         .groupBy(F.coalesce("root", "code").alias("root"))
         .agg(F.min("first").alias("first"))
-        .select(F.col("first.row").alias("kept_row"))
+        .select(F.col("first.row.file").alias("kept_file"), F.col("first.row.at").alias("kept_at"))
     )
     columns = [F.col(f"docs.`{c}`") for c in docs.columns]
     numbered = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("docs"), place.alias("row"))
-    return numbered.join(kept, F.col("row") == F.col("kept_row"), "left_semi").select(*columns)
+    same_row = (F.col("row.file") == F.col("kept_file")) & (F.col("row.at") == F.col("kept_at"))
+    return numbered.join(kept, same_row, "left_semi").select(*columns)

@@ -106,6 +106,21 @@ def test_one_of_each_group_stays_with_all_columns(spark, odd):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({r["component_id"] for r in report})
 
 
+def test_one_of_each_group_stays_however_scans_are_split(spark):
+    texts = [prose(k // 2, 60) for k in range(240)]  # each text twice in a row
+    table = work_dir(spark, "test/split")
+    documents(spark, texts).repartitionByRange(6, "doc_id").write.parquet(table)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "2000")
+        kept = simhash.keep_one_of_each(spark.read.parquet(table))
+        spark.conf.set(setting, before)
+        assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 240, 2))
+    finally:
+        spark.conf.set(setting, before)
+
+
 # ---------------------------------------------------------------- licenses
 
 
