@@ -2,7 +2,7 @@
 
 Texts are reduced to lower-case words. Each rule is a regular expression over
 words with a keyword that every match holds, so a rule runs only on texts with
-its keyword, and texts without any keyword are not even reduced. Rules come
+its keyword, and texts without the keyword of any rule are not even reduced. Rules come
 from a table of license names and one of phrasings; a phrasing's priority says
 how surely it grants the license. A match that lies inside another one of equal
 or higher priority is dropped, so that "gnu general public license version 3"
@@ -22,62 +22,69 @@ PHRASES = (
 )
 
 #: Label, keyword and name of each license. Names are regular expressions over words with single blanks.
+#: A keyword is one or more whole words; with a star, its last word may go on.
 LICENSES = (
     ("mit", "mit", "(?:the )?mit(?: x11| expat)?"),
     ("mit-0", "mit", "mit no attribution|mit 0"),
     ("isc", "isc", "isc"),
     ("zlib", "zlib", "zlib(?: libpng)?"),
     ("apache-1-1", "apache", "apache(?: software)?(?: licen[sc]e)?(?: version)? 1 1"),
-    ("apache-2", "apache", "apache(?: software)?(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
+    ("apache-2", "apache", "apache(?: software)?(?: licen[sc]e)?(?: version ?| v ?| )2(?: 0)?(?! [1-9] (?!clause))"),
     ("apache", "apache", "apache(?: software)?"),
-    ("bsd-2", "bsd", "(?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd|freebsd)"),
+    ("bsd-2", "bsd", "(?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd)"),
+    ("bsd-2", "freebsd", "freebsd"),
     ("bsd-3", "bsd", "(?:bsd 3 clause|3 clause bsd|three clause bsd|new bsd|modified bsd|revised bsd)"),
     ("bsd-4", "bsd", "(?:bsd 4 clause|4 clause bsd|original bsd)"),
     ("bsd", "bsd", "bsd"),
-    ("gpl-2", "general", "gnu general public licen[sc]e(?: as published by the free software foundation)?(?: either)?(?: version| v) ?2(?: 0)?"),
-    ("gpl-3", "general", "gnu general public licen[sc]e(?: as published by the free software foundation)?(?: either)?(?: version| v) ?3(?: 0)?"),
-    ("gpl-2", "gpl", "(?:gnu )?gpl(?: version| v)? ?2(?: 0)?"),
-    ("gpl-3", "gpl", "(?:gnu )?gpl(?: version| v)? ?3(?: 0)?"),
-    ("gpl-2", "gplv2", "gplv2"),
-    ("gpl-3", "gplv3", "gplv3"),
-    ("gpl", "general", "gnu general public"),
+    ("gpl-2", "general public", "gnu general public licen[sc]e(?: as published by the free software foundation)?(?: either)?(?: version| v) ?2(?: 0)?"),
+    ("gpl-3", "general public", "gnu general public licen[sc]e(?: as published by the free software foundation)?(?: either)?(?: version| v) ?3(?: 0)?"),
+    ("gpl-2", "gpl*", "(?:gnu )?gpl(?: version| ?v)? ?2(?: 0)?"),
+    ("gpl-3", "gpl*", "(?:gnu )?gpl(?: version| ?v)? ?3(?: 0)?"),
+    ("gpl", "general public", "gnu general public"),
     ("gpl", "gpl", "(?:gnu )?gpl"),
-    ("lgpl-2-1", "lesser", "gnu lesser general public licen[sc]e(?: version| v) ?2 1"),
-    ("lgpl-3", "lesser", "gnu lesser general public licen[sc]e(?: version| v) ?3(?: 0)?"),
-    ("lgpl", "lesser", "gnu lesser general public"),
-    ("lgpl", "lgpl", "(?:gnu )?lgpl(?:v?[23])?"),
+    ("lgpl-2-1", "lesser general public", "gnu lesser general public licen[sc]e(?: version| v) ?2 1"),
+    ("lgpl-3", "lesser general public", "gnu lesser general public licen[sc]e(?: version| v) ?3(?: 0)?"),
+    ("lgpl", "lesser general public", "gnu lesser general public"),
+    ("lgpl-2-1", "lgpl", "(?:gnu )?lgpl(?: version| ?v)? ?2 1"),
+    ("lgpl-3", "lgpl", "(?:gnu )?lgpl(?: version| ?v)? ?3(?: 0)?"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl(?:v?2)?"),
     ("agpl-3", "affero", "gnu affero general public licen[sc]e(?: version| v) ?3(?: 0)?"),
     ("agpl", "affero", "(?:gnu )?affero general public"),
-    ("agpl", "agpl", "(?:gnu )?agpl(?:v?3)?"),
-    ("gfdl", "documentation", "gnu free documentation"),
-    ("mpl-1-1", "mozilla", "mozilla public(?: licen[sc]e)?(?: version| v)? ?1 1"),
-    ("mpl-2", "mozilla", "mozilla public(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
-    ("mpl", "mozilla", "mozilla public"),
-    ("epl-1", "eclipse", "eclipse public(?: licen[sc]e)?(?: version| v)? ?1(?: 0)?"),
-    ("epl-2", "eclipse", "eclipse public(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
-    ("epl", "eclipse", "eclipse public"),
-    ("cddl", "distribution", "common development and distribution"),
-    ("eupl", "union", "european union public"),
+    ("agpl-3", "agpl", "(?:gnu )?agpl(?: version| ?v)? ?3(?: 0)?"),
+    ("agpl", "agpl", "(?:gnu )?agpl"),
+    ("gfdl", "free documentation", "gnu free documentation"),
+    ("mpl-1-1", "mozilla public", "mozilla public(?: licen[sc]e)?(?: version| v)? ?1 1"),
+    ("mpl-2", "mozilla public", "mozilla public(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
+    ("mpl", "mozilla public", "mozilla public"),
+    ("mpl-1-1", "mpl", "mpl(?: version| ?v)? ?1 1"),
+    ("mpl-2", "mpl", "mpl(?: version| ?v)? ?2(?: 0)?"),
+    ("mpl", "mpl", "mpl"),
+    ("epl-1", "eclipse public", "eclipse public(?: licen[sc]e)?(?: version| v)? ?1(?: 0)?"),
+    ("epl-2", "eclipse public", "eclipse public(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
+    ("epl", "eclipse public", "eclipse public"),
+    ("cddl", "development and distribution", "common development and distribution"),
+    ("eupl", "european union public", "european union public"),
     ("artistic-2", "artistic", "artistic(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
-    ("artistic", "artistic", "artistic"),
-    ("boost", "boost", "boost software"),
-    ("python", "python", "python software foundation"),
+    ("artistic", "artistic", "artistic(?! (?:direct|leader|guid|supervis|vision|control|name))"),
+    ("boost", "boost software", "boost software"),
+    ("python", "python software", "python software foundation"),
     ("postgresql", "postgresql", "postgresql"),
     ("unlicense", "unlicense", "(?:the )?unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
-    ("ofl", "font", "sil open font"),
-    ("odbl", "database", "open (?:data commons )?database"),
+    ("ofl", "open font", "sil open font"),
+    ("odbl", "open database", "open database"),
+    ("odbl", "open data commons", "open data commons database"),
     ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by", "cc", "cc by(?: [1234] [05])?"),
-    ("cc-by-sa", "cc", "cc by sa(?: [1234] [05])?"),
-    ("cc-by-nd", "cc", "cc by nd(?: [1234] [05])?"),
-    ("cc-by-nc", "cc", "cc by nc(?: [1234] [05])?"),
-    ("cc-by-nc-sa", "cc", "cc by nc sa(?: [1234] [05])?"),
-    ("cc-by-nc-nd", "cc", "cc by nc nd(?: [1234] [05])?"),
-    ("cc-by", "commons", "creative commons attribution(?: [1234] [05])?"),
-    ("cc-by-sa", "commons", "creative commons attribution share ?alike(?: [1234] [05])?"),
-    ("cc-by-nc", "commons", "creative commons attribution non ?commercial(?: [1234] [05])?"),
-    ("cc-by-nc-sa", "commons", "creative commons attribution non ?commercial share ?alike(?: [1234] [05])?"),
+    ("cc-by", "cc by", "cc by(?: [1234] [05])?"),
+    ("cc-by-sa", "cc by", "cc by sa(?: [1234] [05])?"),
+    ("cc-by-nd", "cc by", "cc by nd(?: [1234] [05])?"),
+    ("cc-by-nc", "cc by", "cc by nc(?: [1234] [05])?"),
+    ("cc-by-nc-sa", "cc by", "cc by nc sa(?: [1234] [05])?"),
+    ("cc-by-nc-nd", "cc by", "cc by nc nd(?: [1234] [05])?"),
+    ("cc-by", "creative commons", "creative commons attribution(?: [1234] [05])?"),
+    ("cc-by-sa", "creative commons", "creative commons attribution share ?alike(?: [1234] [05])?"),
+    ("cc-by-nc", "creative commons", "creative commons attribution non ?commercial(?: [1234] [05])?"),
+    ("cc-by-nc-sa", "creative commons", "creative commons attribution non ?commercial share ?alike(?: [1234] [05])?"),
 )
 
 #: Priority and wording of each way to name a license; {} is the license's name.
@@ -91,9 +98,8 @@ PHRASINGS = (
 TOP_PRIORITY = 4
 #: A name with a version says which license is meant without further words.
 VERSION_ALONE = 2
-
-#: Texts that match none of this name no license in any of the wordings above.
-ANY_KEYWORD = r"(?i)licen[cs]|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by|(?:licen[cs]ed|released|distributed|published|available|provided|shared)[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+under"
+#: Keywords that name software as well, and mean a license only in one of the phrasings.
+ALSO_SOFTWARE = ("freebsd",)
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
@@ -103,14 +109,28 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def rules() -> list[tuple[str, str, int, str]]:
     """Label, keyword, priority and pattern of every rule, in order."""
     phrased = [
-        (label, f" {keyword} ", priority, f" {wording.format(f'(?:{name})')}(?= )")
-        for priority, wording in PHRASINGS
+        (label, keyword, priority, f" {wording.format(f'(?:{name})')}(?= )") for priority, wording in PHRASINGS for label, keyword, name in LICENSES
+    ]
+    versions = [
+        (label, keyword, VERSION_ALONE, f" (?:the )?(?:{name})(?= )")
         for label, keyword, name in LICENSES
+        if label[-1].isdigit() and keyword not in ALSO_SOFTWARE
     ]
-    versions = [(label, f" {keyword} ", VERSION_ALONE, f" (?:the )?(?:{name})(?= )") for label, keyword, name in LICENSES if label[-1].isdigit()]
     return phrased + versions
 
 
+def _in_words(keyword: str) -> str:
+    """What reduced words hold where ``keyword`` stands."""
+    return f" {keyword[:-1]}" if keyword.endswith("*") else f" {keyword} "
+
+
+def any_keyword() -> str:
+    """Pattern of raw texts that hold the keyword of a rule; all others name no license."""
+    inside = _WORD[:-2]
+    ends = {k: "" if k.endswith("*") else f"(?!{inside})" for _, k, _ in LICENSES}
+    return f"(?i)(?<!{inside})(?:{'|'.join(k.rstrip('*').replace(' ', _GAP) + end for k, end in sorted(ends.items()))})"
+
+
 def _word_count(words: Column) -> Column:
     return (F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit("")))).cast("long")
 
@@ -175,13 +195,13 @@ def license_report(docs: DataFrame) -> DataFrame:
     rows = docs.select(
         "doc_id",
         F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"),
-        F.when(text.rlike(ANY_KEYWORD), words).alias("words"),
+        F.when(text.rlike(any_keyword()), words).alias("words"),
     )
 
     phrase_places = [_labelled(_places(F.col("words"), F.lit(f" {phrase}(?= )")), label) for phrase, label in PHRASES]
     every_rule = F.array(
         *[
-            F.struct(F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(priority).alias("priority"), F.lit(pattern).alias("pattern"))
+            F.struct(F.lit(label).alias("label"), F.lit(_in_words(keyword)).alias("keyword"), F.lit(priority).alias("priority"), F.lit(pattern).alias("pattern"))
             for label, keyword, priority, pattern in rules()
         ]
     )

@@ -148,6 +148,19 @@ def test_license_phrases_and_rules(spark):
     assert all(0 <= r["score"] <= 1 for r in rows.values())
 
 
+def test_license_names_without_the_word_license(spark):
+    expected = {
+        "This code is GPLv3": "gpl-3",
+        "BSD 3-Clause": "bsd-3",
+        "governed by the GNU GPL version 3": "gpl-3",
+        "subject to the MPL 2.0": "mpl-2",
+        "restart apache2 on FreeBSD, then Apache 2.4": "",
+        "under the artistic direction of a friend": "",
+    }
+    rows = {r["doc_id"]: r["labels"] for r in licenses.license_report(documents(spark, list(expected))).collect()}
+    assert [rows[k] for k in range(len(expected))] == list(expected.values())
+
+
 # ---------------------------------------------------------------- shards
 
 
