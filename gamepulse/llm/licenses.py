@@ -30,6 +30,8 @@ LICENSES = (
     ("zlib", "zlib", "zlib(?: libpng)?"),
     ("apache-1-1", "apache", "apache(?: software)?(?: licen[sc]e)?(?: version)? 1 1"),
     ("apache-2", "apache", "apache(?: software)?(?: licen[sc]e)?(?: version ?| v ?| )2(?: 0)?(?! [1-9] (?!clause))"),
+    ("apache-2", "apache2", "apache2(?: 0)?"),
+    ("apache-2", "apachev2", "apachev2(?: 0)?"),
     ("apache", "apache", "apache(?: software)?"),
     ("bsd-2", "bsd", "(?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd)"),
     ("bsd-2", "freebsd", "freebsd"),
@@ -45,26 +47,26 @@ LICENSES = (
     ("lgpl-2-1", "lesser general public", "gnu lesser general public licen[sc]e(?: version| v) ?2 1"),
     ("lgpl-3", "lesser general public", "gnu lesser general public licen[sc]e(?: version| v) ?3(?: 0)?"),
     ("lgpl", "lesser general public", "gnu lesser general public"),
-    ("lgpl-2-1", "lgpl", "(?:gnu )?lgpl(?: version| ?v)? ?2 1"),
-    ("lgpl-3", "lgpl", "(?:gnu )?lgpl(?: version| ?v)? ?3(?: 0)?"),
-    ("lgpl", "lgpl", "(?:gnu )?lgpl(?:v?2)?"),
+    ("lgpl-2-1", "lgpl*", "(?:gnu )?lgpl(?: version| ?v)? ?2 1"),
+    ("lgpl-3", "lgpl*", "(?:gnu )?lgpl(?: version| ?v)? ?3(?: 0)?"),
+    ("lgpl", "lgpl*", "(?:gnu )?lgpl(?:v?2)?"),
     ("agpl-3", "affero", "gnu affero general public licen[sc]e(?: version| v) ?3(?: 0)?"),
     ("agpl", "affero", "(?:gnu )?affero general public"),
-    ("agpl-3", "agpl", "(?:gnu )?agpl(?: version| ?v)? ?3(?: 0)?"),
+    ("agpl-3", "agpl*", "(?:gnu )?agpl(?: version| ?v)? ?3(?: 0)?"),
     ("agpl", "agpl", "(?:gnu )?agpl"),
     ("gfdl", "free documentation", "gnu free documentation"),
-    ("mpl-1-1", "mozilla public", "mozilla public(?: licen[sc]e)?(?: version| v)? ?1 1"),
-    ("mpl-2", "mozilla public", "mozilla public(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
+    ("mpl-1-1", "mozilla public*", "mozilla public(?: licen[sc]e)?(?: version| v)? ?1 1"),
+    ("mpl-2", "mozilla public*", "mozilla public(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
     ("mpl", "mozilla public", "mozilla public"),
-    ("mpl-1-1", "mpl", "mpl(?: version| ?v)? ?1 1"),
-    ("mpl-2", "mpl", "mpl(?: version| ?v)? ?2(?: 0)?"),
+    ("mpl-1-1", "mpl*", "mpl(?: version| ?v)? ?1 1"),
+    ("mpl-2", "mpl*", "mpl(?: version| ?v)? ?2(?: 0)?"),
     ("mpl", "mpl", "mpl"),
-    ("epl-1", "eclipse public", "eclipse public(?: licen[sc]e)?(?: version| v)? ?1(?: 0)?"),
-    ("epl-2", "eclipse public", "eclipse public(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
+    ("epl-1", "eclipse public*", "eclipse public(?: licen[sc]e)?(?: version| v)? ?1(?: 0)?"),
+    ("epl-2", "eclipse public*", "eclipse public(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
     ("epl", "eclipse public", "eclipse public"),
     ("cddl", "development and distribution", "common development and distribution"),
     ("eupl", "european union public", "european union public"),
-    ("artistic-2", "artistic", "artistic(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
+    ("artistic-2", "artistic*", "artistic(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
     ("artistic", "artistic", "artistic(?! (?:direct|leader|guid|supervis|vision|control|name))"),
     ("boost", "boost software", "boost software"),
     ("python", "python software", "python software foundation"),
@@ -99,7 +101,7 @@ TOP_PRIORITY = 4
 #: A name with a version says which license is meant without further words.
 VERSION_ALONE = 2
 #: Keywords that name software as well, and mean a license only in one of the phrasings.
-ALSO_SOFTWARE = ("freebsd",)
+ALSO_SOFTWARE = ("apache2", "freebsd")
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"

@@ -148,12 +148,44 @@ def test_license_phrases_and_rules(spark):
     assert all(0 <= r["score"] <= 1 for r in rows.values())
 
 
-def test_license_names_without_the_word_license(spark):
+def example(parts, chosen):
+    """A text that a parsed regular expression matches."""
+    out = ""
+    for kind, value in parts:
+        match str(kind):
+            case "LITERAL":
+                out += chr(value)
+            case "IN":
+                out += chr(chosen.choice(value)[1])
+            case "BRANCH":
+                out += example(chosen.choice(value[1]), chosen)
+            case "SUBPATTERN":
+                out += example(value[3], chosen)
+            case "MAX_REPEAT":
+                out += "".join(example(value[2], chosen) for _ in range(chosen.randint(value[0], value[1])))
+    return out
+
+
+def test_every_license_rule_finds_texts_that_hold_nothing_else(spark):
+    chosen = random.Random(3)
+    made = [(rule, example(re._parser.parse(rule[3]), chosen).strip()) for rule in licenses.rules() for _ in range(12)]
+    made = [(rule, text) for rule, text in made if re.search(rule[3], f" {text} ")]
+    assert {rule for rule, _ in made} == set(licenses.rules())
+    rows = {r["doc_id"]: r for r in licenses.license_report(documents(spark, [t.title() for _, t in made])).collect()}
+    missed = [(rule, text) for k, (rule, text) in enumerate(made) if rows[k]["score"] < rule[2] / licenses.TOP_PRIORITY]
+    assert not missed
+
+
+def test_short_and_joined_license_names(spark):
     expected = {
         "This code is GPLv3": "gpl-3",
         "BSD 3-Clause": "bsd-3",
         "governed by the GNU GPL version 3": "gpl-3",
         "subject to the MPL 2.0": "mpl-2",
+        "licensed under the AGPLv3": "agpl-3",
+        "licensed under the LGPLv3": "lgpl-3",
+        "released under GPL2": "gpl-2",
+        "licensed under Apache2": "apache-2",
         "restart apache2 on FreeBSD, then Apache 2.4": "",
         "under the artistic direction of a friend": "",
     }
