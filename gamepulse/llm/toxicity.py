@@ -5,6 +5,10 @@ occurs in it. Over the labelled texts each feature gets a log-count ratio: how
 much likelier it is in toxic texts than in others. A logistic regression then
 learns weights on the presence of features multiplied by their ratios, so it
 begins from naive Bayes and corrects it.
+
+The longer a text, the more features it holds by chance. Long texts are
+therefore read in overlapping windows of bounded size, both for fitting and for
+scoring, and a text is as toxic as its most toxic window.
 """
 
 from __future__ import annotations
@@ -32,43 +36,60 @@ MIN_STRENGTH = 2.5
 _SLICES = 64
 #: Tasks that count the sample, each with a table of all buckets.
 _COUNTERS = 16
-_BLOCK = 1 << 20
+#: Bytes of half a window; few texts are longer than a whole one.
+_BLOCK = 1 << 13
 _STEPS = 300
 _ENTRIES = 1 << 20
 
 
 def ngram_buckets(text: bytes):
-    """Arrays of hashed n-grams of a text, one per n-gram length and block of text."""
+    """For each block of a text, arrays of its hashed n-grams, one per n-gram length."""
     text = b" %b " % b" ".join(text.lower().split())
     for start in range(0, max(len(text) - 2, 0), _BLOCK):
         codes = np.frombuffer(text[start : start + _BLOCK + NGRAM_BYTES[-1] - 1], dtype=np.uint8).astype(np.uint32)
-        rolled = codes
+        rolled, block = codes, []
         for width in range(2, NGRAM_BYTES[-1] + 1):
             if len(rolled) < 2:
                 break
             rolled = rolled[:-1] * np.uint32(0x01000193) + codes[width - 1 :]
             if width in NGRAM_BYTES:
-                yield (rolled * np.uint32(0x9E3779B1) + np.uint32(width)) >> np.uint32(32 - BUCKET_BITS)
-
+                block.append((rolled * np.uint32(0x9E3779B1) + np.uint32(width)) >> np.uint32(32 - BUCKET_BITS))
+        if block:
+            yield block
 
-def present(text: bytes, wanted: np.ndarray) -> np.ndarray:
-    """Distinct buckets of ``text`` for which ``wanted`` is true."""
-    found = [b[wanted[b]] for b in ngram_buckets(text)]
-    return np.unique(np.concatenate(found)) if found else np.zeros(0, dtype=np.uint32)
 
+def present(text: bytes, wanted: np.ndarray):
+    """For each window of ``text``, its distinct buckets for which ``wanted`` is true.
 
-def _texts_per_bucket(sample: DataFrame) -> np.ndarray:
-    """For each label and bucket, the texts of ``sample`` that hold it: (2, buckets)."""
+    A window is two neighbouring blocks, so each passage of up to a block lies
+    whole in one. Every text has at least one window.
+    """
+    before, windows = None, 0
+    for block in ngram_buckets(text):
+        found = np.unique(np.concatenate([b[wanted[b]] for b in block]))
+        if before is not None:
+            yield np.union1d(before, found)
+            windows += 1
+        before = found
+    if not windows:
+        yield np.zeros(0, dtype=np.uint32) if before is None else before
+
+
+def _windows_per_bucket(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each label and bucket, the windows of ``sample`` that hold it: (2, buckets); and all windows of each label."""
     size = 1 << BUCKET_BITS
 
     def count(batches):
         counts = np.zeros((2, size), dtype=np.int32)
+        windows = np.zeros(2, dtype=np.int32)
         everything = np.ones(size, dtype=bool)
         for batch in batches:
             for text, label in zip(batch["text"], batch["toxic"]):
-                counts[int(label), present(text, everything)] += 1
-        parts = counts.reshape(2, _SLICES, -1).transpose(1, 0, 2)
-        yield pd.DataFrame({"slice": range(_SLICES), "counts": [p.tobytes() for p in parts]})
+                for found in present(text, everything):
+                    counts[int(label), found] += 1
+                    windows[int(label)] += 1
+        parts = [*counts.reshape(2, _SLICES, -1).transpose(1, 0, 2), windows]
+        yield pd.DataFrame({"slice": range(len(parts)), "counts": [p.tobytes() for p in parts]})
 
     def add(key, group):
         total = sum(np.frombuffer(c, dtype=np.int32) for c in group["counts"])
@@ -76,8 +97,8 @@ def _texts_per_bucket(sample: DataFrame) -> np.ndarray:
 
     partial = sample.coalesce(_COUNTERS).mapInPandas(count, "slice int, counts binary")
     rows = partial.groupBy("slice").applyInPandas(add, "slice int, counts binary").collect()  # of fixed size
-    parts = [np.frombuffer(r["counts"], dtype=np.int32).reshape(2, -1) for r in sorted(rows)]
-    return np.concatenate(parts, axis=1) if parts else np.zeros((2, size), dtype=np.int32)
+    *parts, windows = [np.frombuffer(r["counts"], dtype=np.int32).reshape(2, -1) for r in sorted(rows)]
+    return np.concatenate(parts, axis=1), windows.ravel()
 
 
 def _regression(columns: np.ndarray, sizes: np.ndarray, labels: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, float]:
@@ -125,18 +146,18 @@ class ToxicityModel:
             table = np.zeros(1 << BUCKET_BITS, dtype=np.float32)
             table[buckets] = weights
             wanted = table != 0
-            sums = np.array([table[present(t or b"", wanted)].sum(dtype=np.float64) for t in texts])
+            sums = np.array([max(table[w].sum(dtype=np.float64) for w in present(t or b"", wanted)) for t in texts])
             return pd.Series(1 / (1 + np.exp(-np.clip(sums + bias, -30, 30))))
 
         return scored(text.cast("binary"))
 
 
-def _telling_features(counts: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _telling_features(counts: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Buckets that speak surely for toxic texts, in order, with their log-count ratios."""
     common = np.nonzero(counts.sum(axis=0) >= MIN_TEXTS)[0]
-    rates = (counts[:, common] + np.float32(0.5)) / (texts[:, None] + 1).astype(np.float32)
+    rates = (counts[:, common] + np.float32(0.5)) / (windows[:, None] + 1).astype(np.float32)
     ratio = np.log(rates[1] / rates[0])
-    strength = ratio / np.sqrt((1 - rates[1]) / (rates[1] * texts[1]) + (1 - rates[0]) / (rates[0] * texts[0]))
+    strength = ratio / np.sqrt((1 - rates[1]) / (rates[1] * windows[1]) + (1 - rates[0]) / (rates[0] * windows[0]))
     best = np.argsort(-strength, kind="stable")[:MAX_FEATURES]
     best = np.sort(best[strength[best] >= MIN_STRENGTH])
     return common[best].astype(np.uint32), ratio[best].astype(np.float64)
@@ -161,22 +182,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     sample = stored(texts.join(chosen, "doc_id").select("doc_id", "text", "toxic"), "toxicity_sample")
 
-    n = np.array([r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).orderBy("toxic").collect()])
-    if len(n) < 2:
+    if sample.select("toxic").distinct().count() < 2:
         only = sample.agg(F.avg("toxic")).first()[0]
         share = min(max(only if only is not None else 0.0, 1e-3), 1 - 1e-3)
         return ToxicityModel(np.zeros(1 << BUCKET_BITS), float(np.log(share / (1 - share))))
-    features, ratio = _telling_features(_texts_per_bucket(sample), n)
+    counts, windows = _windows_per_bucket(sample)
+    features, ratio = _telling_features(counts, windows)
+    # very long texts have many windows; the regression takes those with the lowest hash, as many as it may take texts twice over
+    share = int(min(1.0, 2 * sample_rows / windows.sum()) * (1 << 20))
 
     def find(batches):
         wanted = np.zeros(1 << BUCKET_BITS, dtype=bool)
         wanted[features] = True
         for batch in batches:
-            found = [np.searchsorted(features, present(t, wanted)).astype(np.int32).tobytes() for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "found": found})
-
-    # bounded: one row for each sampled text, with the few features it holds
-    rows = sample.mapInPandas(find, "doc_id long, toxic int, found binary").orderBy("doc_id", "found").collect()
+            out = [
+                (doc_id, toxic, number, np.searchsorted(features, w).astype(np.int32).tobytes())
+                for doc_id, toxic, text in zip(batch["doc_id"], batch["toxic"], batch["text"])
+                for number, w in enumerate(present(text, wanted))
+            ]
+            yield pd.DataFrame(out, columns=["doc_id", "toxic", "number", "found"])
+
+    # bounded: at most about two windows for each text of the largest sample, with the few features they hold
+    found = sample.mapInPandas(find, "doc_id long, toxic int, number int, found binary")
+    taken = found.filter(F.pmod(F.xxhash64("doc_id", "number"), F.lit(1 << 20)) < share)
+    rows = taken.select("doc_id", "toxic", "found").orderBy("doc_id", "found").collect()
     sizes, labels_found = np.array([len(r["found"]) // 4 for r in rows]), np.array([r["toxic"] for r in rows])
     columns = np.frombuffer(b"".join(r["found"] for r in rows), dtype=np.int32)
     del rows

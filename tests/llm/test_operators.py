@@ -298,6 +298,19 @@ def test_toxicity_on_held_out_texts(spark, odd):
     assert all(r["predicted"] == 0 for r in toxicity.toxicity_report(odd, nothing).collect())
 
 
+def test_toxicity_of_very_long_texts_follows_their_content(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = toxicity.fit_toxicity(docs, labels.filter(~held_out))
+    known = docs.join(labels.filter(held_out), "doc_id").orderBy("doc_id").select("text", "toxic").collect()
+    long = []
+    for kind in (0, 1):
+        text = "\n".join(r["text"] for r in known if r["toxic"] == kind and r["text"])
+        long.append((text * (3_000_000 // len(text) + 1))[:3_000_000])
+    rows = toxicity.toxicity_report(documents(spark, long), model).collect()
+    assert [r["predicted"] for r in sorted(rows)] == [0, 1]
+
+
 # ---------------------------------------------------------------- revisits
 
 
