@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import bpe, decontaminate, licenses, quality, scoring, sharding, simhash, toxicity
+from gamepulse.llm import alignment, bpe, decontaminate, licenses, packing, quality, scoring, search, sharding, simhash, toxicity
 from gamepulse.session import work_dir
 from gamepulse.sources.tables import read_table
 
@@ -78,3 +78,22 @@ def resharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def searched_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return search.search_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from files of packed ids."""
+    path = work_dir(spark, "llm/tokens")
+    packing.write_tokens(read_table(spark, base_dir, "documents"), path)
+    return packing.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def aligned_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how strong its links are in the whole corpus."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    aligned, _ = alignment.align_documents(read_table(spark, base_dir, "documents"), groups_as=digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
