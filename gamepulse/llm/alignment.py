@@ -32,8 +32,10 @@ from gamepulse.sources.storage import stored
 
 PIECE_FILE = "piece_bpe_32k.model"
 #: Bytes of text and documents that one bucket holds; a longer text has a bucket of its own.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 BUCKET_DOCS = 8192
+#: Pieces of text whose alignment a worker remembers.
+REMEMBERED = 300_000
 _PAIRS_AT_ONCE = 1000
 _COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups string"
 #: Words of bitmaps: the plane, which 64 documents the word covers, and their bits.
@@ -70,7 +72,13 @@ def piece_tokens(processor: sentencepiece.SentencePieceProcessor) -> list[bytes]
 
 
 class Aligner:
-    """Aligns the tokens of distinct pieces of text, each piece starting with a blank."""
+    """Aligns the tokens of pieces of text, each starting with a blank, and remembers the last ones.
+
+    ``place`` has the row of every piece, -1 where a tokenizer changes its
+    bytes. Rows have ``n_a``, ``n_b`` and ``n_links`` in ``counts``, the ids as
+    text in ``groups`` and their links, A's id times 2^32 plus B's, in ``pairs``
+    from ``first`` on.
+    """
 
     def __init__(self, encoder: PieceEncoder, processor: sentencepiece.SentencePieceProcessor):
         self._encoder, self._processor = encoder, processor
@@ -81,6 +89,13 @@ class Aligner:
         self._names = {
             mark: [f"{k}{mark}" for k in range(max(len(self._a_lengths), len(self._b_lengths)))] for mark in ",|;\n"
         }
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.groups: list[str] = []
+        self.counts = np.zeros((3, 0), dtype=np.int64)
+        self.first = self.pairs = np.zeros(0, dtype=np.int64)
 
     def _b_ids(self, words: list[str]) -> tuple[list[list[int]], list[bool]]:
         """B's ids in runs of pieces that are encoded together, and for every piece whether they stand for its bytes."""
@@ -100,11 +115,13 @@ class Aligner:
                     right.append(same)
         return ids, right
 
-    def align(self, words: list[str]) -> dict[str, np.ndarray | list[str]]:
-        """For every piece its tokens on each side, links and groups as text; ``right`` is False where bytes differ.
-
-        ``pair`` has the links of all pieces in a row, as A's id times 2^32 plus B's.
-        """
+    def learn(self, words: list[str]) -> None:
+        """Align the pieces that are not known yet."""
+        if len(self.place) + len(words) > REMEMBERED:
+            self._forget()
+        words = [w for w in words if w not in self.place]
+        if not words:
+            return
         words = sorted(words, key=joinable)  # so that few runs are split
         b_runs, right = self._b_ids(words)
         good = [w for w, r in zip(words, right) if r]
@@ -128,11 +145,13 @@ class Aligner:
             for k, l, s, p in zip(np.concatenate([a, b])[order].tolist(), last.tolist(), side_b.tolist(), piece_end.tolist())
         )
         count = lambda found: np.diff(np.searchsorted(found, bounds, side="right"))
-        return {
-            "words": good, "wrong": [w for w, r in zip(words, right) if not r], "groups": text.split("\n"),
-            "n_a": np.diff(first), "n_b": count(b_end), "n_links": count(ends),
-            "pair": (a[shared] << 32) | b[at[shared]],
-        }
+        links, known = count(ends), len(self.groups)
+        self.place.update((w, -1) for w, r in zip(words, right) if not r)
+        self.place.update(zip(good, range(known, known + len(good))))
+        self.groups += text.split("\n")[: len(good)]
+        self.counts = np.hstack([self.counts, [np.diff(first), count(b_end), links]])
+        self.first = np.append(self.first, len(self.pairs) + np.cumsum(links) - links)
+        self.pairs = np.append(self.pairs, (a[shared] << 32) | b[at[shared]])
 
 
 def spread(first: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -215,25 +234,22 @@ def _aligned(docs: DataFrame, a_file: str | None, b_file: str | None) -> DataFra
         for number, rows in enumerate(_buckets(batches)):
             bucket = (TaskContext.get().partitionId() << 32) + number
             cut = [pieces(f" {t}") if t else [] for t in rows.column("text").to_pylist()]
-            found = aligner.align(list(dict.fromkeys(chain.from_iterable(cut))))
-            place = {w: k for k, w in enumerate(found["words"])}
-            wrong = set(found["wrong"])
-            if wrong:
-                cut = [[] if not wrong.isdisjoint(own) else own for own in cut]
+            aligner.learn(list(dict.fromkeys(chain.from_iterable(cut))))
             sizes = np.array([len(own) for own in cut], dtype=np.int64)
-            word = np.fromiter(map(place.__getitem__, chain.from_iterable(cut)), dtype=np.int64, count=int(sizes.sum()))
+            word = np.fromiter(map(aligner.place.__getitem__, chain.from_iterable(cut)), dtype=np.int64, count=int(sizes.sum()))
             of = np.repeat(np.arange(len(cut)), sizes)
-            sums = []
-            for name in ("n_a", "n_b", "n_links", "n_links"):  # every group ends with one link
-                sums.append(np.zeros(len(cut), dtype=np.int64))
-                np.add.at(sums[-1], of, found[name][word])
-            stops, text = np.cumsum(sizes).tolist(), found["groups"]
-            named = [";".join(map(text.__getitem__, word[end - size : end].tolist())) for end, size in zip(stops, sizes.tolist())]
+            right = ~np.isin(of, of[word < 0])
+            word, of = word[right], of[right]
+            sums = np.zeros((3, len(cut)), dtype=np.int64)
+            for total, count in zip(sums, aligner.counts):
+                np.add.at(total, of, count[word])
+            bounds = np.searchsorted(of, np.arange(len(cut) + 1)).tolist()
+            named = [";".join(map(aligner.groups.__getitem__, word[a:b].tolist())) for a, b in zip(bounds, bounds[1:])]
+            sums = [*sums[:2], sums[2], sums[2]]  # every group ends with one link
             columns = [rows.column("doc_id"), pa.array(np.arange(len(cut), dtype=np.int32)), *map(pa.array, sums), pa.array(named, pa.string())]
             yield batch(bucket, pa.StructArray.from_arrays(columns, fields=list(doc_arrow)), None)
-            links = found["n_links"]
-            at = spread((np.cumsum(links) - links)[word], links[word])
-            keys, first, bits = bitmaps(found["pair"][at], np.repeat(of, links[word]))
+            links = aligner.counts[2][word]
+            keys, first, bits = bitmaps(aligner.pairs[spread(aligner.first[word], links)], np.repeat(of, links))
             values = pa.StructArray.from_arrays([pa.array(bits["plane"]), pa.array(bits["place"]), pa.array(bits["bits"].view(np.int64))], fields=list(word_arrow))
             lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), values)
             ids = [pa.array((keys >> 32).astype(np.int32)), pa.array((keys & 0xFFFFFFFF).astype(np.int32))]

@@ -72,14 +72,15 @@ class ByteTokenizer:
 
 
 class PieceEncoder:
-    """Encodes pieces, several in one call, and remembers those seen before within a bound."""
+    """Encodes pieces, several in one call, and remembers up to ``remembered`` of those seen lately."""
 
-    def __init__(self, tokenizer: Tokenizer, remembered: int = 600_000):
+    def __init__(self, tokenizer: Tokenizer, remembered: int = 1_000_000):
         self._tokenizer = tokenizer
         self.tokens = byte_level_tokens(tokenizer)
         self._lengths = np.array([len(t) for t in self.tokens], dtype=np.int64)
         self._remembered = remembered
         self._known: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}  # what was known when the last bound was met
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype=ID) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -89,7 +90,7 @@ class PieceEncoder:
         together = [k for k, piece in enumerate(new) if joinable(piece)]
         alone = sorted(set(range(len(new))).difference(together))
         order = together + alone
-        size = np.fromiter((len(new[k].encode()) for k in order), dtype=np.int64, count=len(order))
+        size = np.fromiter(map(len, map(str.encode, map(new.__getitem__, order))), dtype=np.int64, count=len(order))
         step = max(1, len(together) * _JOINED_CHARS // max(1, sum(len(new[k]) for k in together)))
         texts = ["".join([new[k] for k in together[a : a + step]]) for a in range(0, len(together), step)]
         flat = np.concatenate([np.zeros(0, dtype=ID), *self._ids(texts), *self._ids([new[k] for k in alone])])
@@ -111,13 +112,15 @@ class PieceEncoder:
         found = [list(map(known.get, own)) for own in cut]
         open_ = [k for k, ids in enumerate(found) if None in ids]
         if open_:
-            new = list({piece for k in open_ for piece, ids in zip(cut[k], found[k]) if ids is None})
+            missing = {piece for k in open_ for piece, ids in zip(cut[k], found[k]) if ids is None}
+            fresh = {piece: self._before[piece] for piece in missing & self._before.keys()}
+            new = list(missing - fresh.keys())
             flat, starts = self.encode_pieces(new)
             packed, bounds = flat.tobytes(), (starts * ID.itemsize).tolist()
-            if len(known) + len(new) > self._remembered:
-                known.clear()
-            fresh = {piece: packed[a:b] for piece, a, b in zip(new, bounds, bounds[1:])}
+            fresh.update((piece, packed[a:b]) for piece, a, b in zip(new, bounds, bounds[1:]))
             for k in open_:
                 found[k] = [fresh[piece] if ids is None else ids for piece, ids in zip(cut[k], found[k])]
-            known.update((piece, ids) for piece, ids in fresh.items() if len(piece) < 100)
+            if len(known) + len(fresh) > self._remembered // 2:
+                self._before, self._known = known, {}
+            self._known.update((piece, ids) for piece, ids in fresh.items() if len(piece) < 100)
         return list(map(b"".join, found))
