@@ -130,47 +130,58 @@ def build_game_url_lists(spark: SparkSession, base_dir: str, target: str | None
     """Write one URL list per console and return the lists read back."""
     built = G.game_url_lists(_t(spark, base_dir, "page_fetches"), _t(spark, base_dir, "blocked_urls"))
     out = target or S.work_dir(spark, "url_lists")
-    SK.write_url_lists(built.table, f"{out}/lists")
+    SK.write_url_lists(built.table, f"{out}/lists", SK.stored_parts(spark, f"{out}/lists"))
     SK.replace_table(built.rejects, f"{out}/listing_rejects")
     return SK.read_url_lists(spark, f"{out}/lists")
 
 
 def _write_built(built: G.Built, name: str, target: str, console: str | None) -> DataFrame:
-    """Replace one console's part (or every part) of a table, and its rejects; return the table."""
-    spark = built.table.sparkSession
-    present = SK.stored_parts(spark, f"{target}/{name}")
-    SK.replace_table(built.rejects, f"{target}/{name}_rejects")
-    return SK.replace_parts(built.table, f"{target}/{name}", "console", present if console is None else [console])
+    """Replace one console's part (or every part) of a table and of its rejects; return the table."""
+    spark, tables = built.table.sparkSession, {f"{name}_rejects": built.rejects, name: built.table}
+    for table, rows in tables.items():
+        covered = SK.stored_parts(spark, f"{target}/{table}") if console is None else [console]
+        written = SK.replace_parts(rows, f"{target}/{table}", "console", covered)
+    return written
 
 
-def build_games(spark: SparkSession, base_dir: str, target: str | None = None, console: str | None = None) -> DataFrame:
-    """Write ``games`` by console (all of them, or one) and its rejects; return the stored table."""
-    listed = G.of_console(_listed(spark, base_dir), console)
-    built = G.games_table(_fetches(spark, base_dir), listed, _t(spark, base_dir, "catalog_lines"))
+def build_games(
+    spark: SparkSession, base_dir: str, target: str | None = None, console: str | None = None, listed: DataFrame | None = None
+) -> DataFrame:
+    """Write ``games`` by console (all of them, or one) and its rejects; return the stored table.
+
+    Builds that run together pass the ``listed`` games, so that listing pages are read once.
+    """
+    listed = G.of_console(listed or _listed(spark, base_dir), console)
+    built = G.games_table(_fetches(spark, base_dir), listed, _t(spark, base_dir, "catalog_lines"), with_rejects=True)
     return _write_built(built, "games", target or S.work_dir(spark, "games"), console).select(*G.GAMES_COLUMNS)
 
 
-def build_critic_reviews(spark: SparkSession, base_dir: str, target: str | None = None, console: str | None = None) -> DataFrame:
+def build_critic_reviews(
+    spark: SparkSession, base_dir: str, target: str | None = None, console: str | None = None, listed: DataFrame | None = None
+) -> DataFrame:
     """Write ``critic_reviews`` of all review pages of listed games by console, and its rejects; return the stored table."""
-    built = G.critic_reviews_table(_fetches(spark, base_dir), G.of_console(_listed(spark, base_dir), console))
+    built = G.critic_reviews_table(_fetches(spark, base_dir), G.of_console(listed or _listed(spark, base_dir), console))
     out = target or S.work_dir(spark, "critic_reviews")
     return _write_built(built, "critic_reviews", out, console).select(*G.CRITIC_COLUMNS)
 
 
-def build_user_reviews(spark: SparkSession, base_dir: str, target: str | None = None, console: str | None = None) -> DataFrame:
+def build_user_reviews(
+    spark: SparkSession, base_dir: str, target: str | None = None, console: str | None = None, listed: DataFrame | None = None
+) -> DataFrame:
     """Write ``user_reviews`` of all review pages of listed games by console, and its rejects; return the stored table."""
-    built = G.user_reviews_table(_fetches(spark, base_dir), G.of_console(_listed(spark, base_dir), console))
+    built = G.user_reviews_table(_fetches(spark, base_dir), G.of_console(listed or _listed(spark, base_dir), console))
     out = target or S.work_dir(spark, "user_reviews")
     return _write_built(built, "user_reviews", out, console).select(*G.USER_COLUMNS)
 
 
-def refresh_console(spark: SparkSession, base_dir: str, target: str, console: str) -> DataFrame:
+def refresh_console(spark: SparkSession, base_dir: str, target: str, console: str, listed: DataFrame | None = None) -> DataFrame:
     """Rebuild one console's part of the stored games and review tables; return all their rows, one shape for the three."""
-    games = build_games(spark, base_dir, target, console).select(
+    listed = listed or _listed(spark, base_dir)
+    games = build_games(spark, base_dir, target, console, listed).select(
         F.lit("games").alias("table_name"), "console", "url", F.lit(0).alias("position"), "name", F.col("meta_score").alias("score")
     )
     for name, build in (("critic_reviews", build_critic_reviews), ("user_reviews", build_user_reviews)):
-        reviews = build(spark, base_dir, target, console)
+        reviews = build(spark, base_dir, target, console, listed)
         games = games.unionByName(
             reviews.select(F.lit(name).alias("table_name"), "console", "url", "position", F.col("game").alias("name"), "score")
         )
@@ -534,9 +545,9 @@ def backfill_post_months(
 def union_shards(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Stack the stored monthly tables into one posts table that names each row's month; return it."""
     out = target or S.work_dir(spark, "all_posts")
-    _stored_months(spark, base_dir, out, PPL.FIRST_RUN, PPL.LAST_RUN, PO.POST_CAP)
-    months = {month: df.drop("month") for month, df in SK.read_each_part(spark, f"{out}/posts").items()}
-    stacked = SK.union_shards(months, tag="month").withColumn("month", F.to_date("month"))
+    table = _stored_months(spark, base_dir, out, PPL.FIRST_RUN, PPL.LAST_RUN, PO.POST_CAP)
+    months = SK.read_each_part(spark, f"{out}/posts")
+    stacked = SK.union_shards(months, tag="month").withColumn("month", F.to_date("month")) if months else table
     SK.replace_table(stacked.select("month", *PPL.POSTS_COLUMNS), f"{out}/all_posts")
     return SK.read_current(spark, f"{out}/all_posts")
 
@@ -562,10 +573,9 @@ def monthly_sentiment_by_hashtag(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def load_new_post_months(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Backfill into monthly partitions, then load months the stored table lacks (twice: the rerun adds nothing)."""
+    """Backfill into monthly partitions, then load the months that the stored table lacks; return the table."""
     out = target or S.work_dir(spark, "posts_load")
     partitions = _stored_months(spark, base_dir, out, PPL.FIRST_RUN, PPL.LAST_RUN, PO.POST_CAP)
-    SK.load_new_months(partitions, f"{out}/posts_table")
     return SK.load_new_months(partitions, f"{out}/posts_table").select("month", "post_id")
 
 

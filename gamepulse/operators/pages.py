@@ -7,6 +7,9 @@ Plan shape, and why:
   first review block valid), so the fetch log never crosses into Python.
 * ``page_triage`` groups the small judged rows by URL: one shuffle, keyed on
   ``url``, with map-side partial aggregation.
+* ``likely_pages`` leaves out pages that nobody asks for before they are judged or
+  read: bitmaps of hashed URLs, of a fixed size, are tested at the scan.
+* ``judged_records`` has verdict and content of every attempt, for builds that need both.
 * ``deciding_records`` reads every usable attempt where it is scanned and then
   keeps each URL's deciding one: html never meets a shuffle, the log is
   scanned once, and repeated log rows collapse in the same exchange.
@@ -18,6 +21,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import uuid
 import zipfile
 
@@ -45,14 +49,9 @@ def _div_with_class(token: str) -> str:
 
 _LD_JSON_TAG = r"(?is)<script[^>]*\btype\s*=\s*[\"']?application/ld\+json[\"']?[^>]*>"
 _LD_JSON = _LD_JSON_TAG + r"(.*?)</script>"
-_INLINE = r"[^<]++|<(?!/?div\b)"
-# what a div holds, with divs inside it down to two levels
-_DIV_CONTENT = _INLINE
-for _ in range(2):
-    _DIV_CONTENT = rf"{_INLINE}|<div\b[^>]*+>(?:{_DIV_CONTENT})*+</div\s*>"
-_BANNER = (
+_BANNER_TAG = (
     r"(?is)<div(?=[^>]*\bclass\s*=\s*[\"'](?=(?:[^\"']*\s)?review_top(?:[\s\"']))"
-    rf"(?=(?:[^\"']*\s)?review_top_l(?:[\s\"']))[^\"']*[\"'])[^>]*>((?:{_DIV_CONTENT})*+)"
+    r"(?=(?:[^\"']*\s)?review_top_l(?:[\s\"']))[^\"']*[\"'])[^>]*>"
 )
 _LAST_PAGE_ITEM = (
     r"(?is)<li(?=[^>]*\bclass\s*=\s*[\"'](?=(?:[^\"']*\s)?page(?:[\s\"']))"
@@ -63,10 +62,27 @@ _BLOCK = _div_with_class("review_content")
 _FIRST_BLOCK = rf"(?s){_BLOCK}(.*?)(?={_BLOCK}|\z)"
 
 
+def banner_content(html: F.Column) -> F.Column:
+    """What the page's first banner holds, up to the tag that closes it; NULL without a banner.
+
+    A fold over the div tags behind the banner's own counts how many are open,
+    so divs may be nested to any depth.
+    """
+    rest = F.regexp_extract(html, _BANNER_TAG + "(.*)", 1)
+    between = F.split(rest, r"(?is)</?div\b[^>]*+>")
+    slashes = F.regexp_extract_all(rest, F.lit(r"(?is)<(/?)div\b[^>]*+>"), 1)
+    start = F.struct(F.lit(1).alias("open"), F.lit(0).alias("seen"))
+    step = lambda s, slash: F.when(s["open"] == 0, s).otherwise(
+        F.struct((s["open"] + F.when(slash == "/", -1).otherwise(1)).alias("open"), (s["seen"] + 1).alias("seen"))
+    )
+    held = F.aggregate(slashes, start, step, lambda s: F.when(s["open"] == 0, s["seen"]).otherwise(s["seen"] + 1))
+    return F.when(html.rlike(_BANNER_TAG), F.array_join(F.slice(between, 1, held), "<div>"))
+
+
 def classify_attempts(fetches: DataFrame) -> DataFrame:
     """Add ``verdict`` to every fetch attempt: dead, retry, empty or ok."""
     html = F.coalesce(F.col("html"), F.lit(""))
-    banner = F.regexp_extract(html, _BANNER, 1)
+    no_reviews = banner_content(html).rlike("|".join(map(re.escape, (NO_CRITIC_REVIEWS, NO_USER_REVIEWS))))
     first_block = F.regexp_extract(html, _FIRST_BLOCK, 1)
     has_source = first_block.rlike("(?s)" + _div_with_class("source"))
     has_name = first_block.rlike("(?s)" + _div_with_class("name"))
@@ -74,7 +90,7 @@ def classify_attempts(fetches: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.col("status") == 404, "dead")
         .when(F.col("status").isNull() | (F.col("status") == 429), "retry")
-        .when(banner.contains(NO_CRITIC_REVIEWS) | banner.contains(NO_USER_REVIEWS), "empty")
+        .when(no_reviews, "empty")
         .when((kind == "game") & ~html.rlike(_LD_JSON_TAG), "retry")
         .when((kind == "critic") & ~has_source, "retry")
         .when((kind == "user") & ~has_name, "retry")
@@ -97,6 +113,10 @@ def pager_last_index(html_col="html") -> F.Column:
     return F.when(~html.rlike(_LAST_PAGE_ITEM) | (F.size(links) == 0), F.lit(0)).otherwise(C.int_text(last) - 1)
 
 
+def _paged_last_index() -> F.Column:
+    return F.when(F.col("kind").isin(list(PAGED_KINDS)), pager_last_index())
+
+
 # Verdicts coded so that one integer min() picks the earliest decisive attempt.
 _CODES = {"dead": 1, "empty": 2, "ok": 3}
 
@@ -137,13 +157,16 @@ def page_triage(
     A URL whose every attempt needs a retry is ``failed`` from ``max_attempts``
     distinct attempts on, else ``retry``. Repeated log rows count once.
     Output: url, *by, outcome, attempt, tries (and ``last_index``, the pager
-    of the deciding attempt of paged kinds, when asked for).
+    of the deciding attempt of paged kinds, when asked for). ``fetches`` may be
+    ``judged_records``; then no html is read.
     """
-    judged = classify_attempts(fetches.select("url", "attempt", "status", "html", *by))
-    extra = []
-    if with_last_index:
-        judged = judged.withColumn("_li", F.when(F.col("kind").isin(list(PAGED_KINDS)), pager_last_index()))
-        extra = ["_li"]
+    extra = ["_li"] if with_last_index else []
+    if "verdict" in fetches.columns:
+        judged = fetches
+    else:
+        judged = classify_attempts(fetches.select("url", "attempt", "status", "html", *by))
+        if with_last_index:
+            judged = judged.withColumn("_li", _paged_last_index())
     judged = judged.select("url", "attempt", "verdict", *by, *extra)
     # One shuffle: hash partitioning on url satisfies both groupings below, so
     # folding repeated attempts and counting distinct attempts need no second exchange.
@@ -187,6 +210,40 @@ def deciding_records(fetches: DataFrame, kinds, parts: tuple = ()) -> DataFrame:
     return _first_decisive(read_pages(_decisive_attempts(fetches, kinds), parts))
 
 
+def judged_records(fetches: DataFrame, kinds, parts: tuple = ()) -> DataFrame:
+    """Every attempt of some page kinds with its ``verdict``, pager and, where it is ``ok``, what the page holds."""
+    scoped = fetches.filter(F.col("kind").isin(list(kinds))).select("status", *PAGE_COLUMNS)
+    judged = classify_attempts(scoped).withColumn("_li", _paged_last_index()).drop("status")
+    return read_pages(judged.withColumn("html", F.when(F.col("verdict") == "ok", F.col("html"))), parts)
+
+
+def ok_records(judged: DataFrame) -> DataFrame:
+    """Of ``judged_records``, the deciding attempt of each ``ok`` URL."""
+    return _first_decisive(judged.filter(F.col("verdict") != "retry").drop("_li"))
+
+
+#: Bits of all URL bitmaps together (8 MB), whatever the number of URLs.
+URL_BITS = 1 << 26
+
+
+def likely_pages(pages: DataFrame, urls: DataFrame, url: F.Column | None = None, bits: int = URL_BITS) -> DataFrame:
+    """Pages whose ``url`` is among ``urls``, and the few others whose hash meets one of them.
+
+    The URLs' hashes are set in bitmaps of ``bits`` bits in all, small enough
+    for every task to hold, so other pages leave at the scan. Join the result
+    with ``urls`` to be exact. More URLs than bits only let more pages pass.
+    """
+    spot = lambda c: F.pmod(F.xxhash64(c), F.lit(bits)) + 1
+    bitmaps = urls.select(spot(F.col("url")).alias("_spot")).groupBy(F.bitmap_bucket_number("_spot").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_spot")).alias("_bits")
+    )
+    placed = pages.withColumn("_spot", spot(F.col("url") if url is None else url))
+    bit = F.bitmap_bit_position("_spot")
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = placed.withColumn("_bucket", F.bitmap_bucket_number("_spot")).join(F.broadcast(bitmaps), "_bucket")
+    return held.filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*pages.columns)
+
+
 # ---------------------------------------------------------------- page pass
 
 _SHIPPED: set = set()

@@ -1,8 +1,8 @@
 """Ratings-site builds: listing pages to URL lists, game pages to ``games``, review pages to review tables.
 
 Each build reads only the page kinds it needs (the filter on ``kind`` reaches
-the Parquet scan), parses each page where it is scanned, and joins the narrow
-records on URL. Builds that share the listed games take them as an argument.
+the Parquet scan), judges and parses each page of a listed game once where it is
+scanned, and joins the narrow records on URL. Builds that share the listed games take them as an argument.
 Failed, dead and never-fetched pages never fail a build: they land in a
 rejects output with their outcome.
 """
@@ -55,9 +55,9 @@ class Built:
 
 
 def _rejects(triage: DataFrame) -> DataFrame:
-    """Pages that were never usable, with their outcome."""
+    """Pages that were never usable, with their console and outcome."""
     unusable = F.col("outcome").isNull() | F.col("outcome").isin("dead", "failed", "retry")
-    return triage.filter(unusable).select("url", F.coalesce("outcome", F.lit("not fetched")).alias("outcome"))
+    return triage.filter(unusable).select("url", "console", F.coalesce("outcome", F.lit("not fetched")).alias("outcome"))
 
 
 def listing_links(fetches: DataFrame) -> Built:
@@ -92,29 +92,42 @@ def of_console(listed: DataFrame, console: str | None) -> DataFrame:
     return listed if console is None else listed.filter(F.col("console") == console)
 
 
-def games_table(fetches: DataFrame, listed: DataFrame, catalog_lines: DataFrame) -> Built:
-    """The games table: one row per listed URL whose game page triaged ``ok``."""
-    records = P.deciding_records(fetches, ["game"], ("game",)).drop("console").join(listed, "url")
+def games_table(fetches: DataFrame, listed: DataFrame, catalog_lines: DataFrame, with_rejects: bool = False) -> Built:
+    """The games table: one row per listed URL whose game page triaged ``ok``.
+
+    Callers that also use the rejects say so; then what the pages hold is
+    stored, and both tables come from one pass over them.
+    """
+    wanted = P.likely_pages(fetches.filter(F.col("kind") == "game"), listed)
+    judged = P.judged_records(wanted, ["game"], ("game",))
+    if with_rejects:
+        judged = stored(judged, "game_pages")
+    records = P.ok_records(judged).drop("console").join(listed, "url")
     games = records.select("url", "console", *P.game_metadata_columns(), *P.game_rating_columns())
     games = conform(subscription_status(games, read_catalog(catalog_lines)).select(*GAMES_COLUMNS), GAMES_SCHEMA)
-    triage = P.page_triage(fetches.filter(F.col("kind") == "game")).join(listed, "url", "right")
+    triage = P.page_triage(judged).join(listed, "url", "right")
     unusable = F.col("outcome").isNull() | (F.col("outcome") != "ok")
-    return Built(games, triage.filter(unusable).select("url", F.coalesce("outcome", F.lit("not fetched")).alias("outcome")))
+    rejects = triage.filter(unusable).select("url", "console", F.coalesce("outcome", F.lit("not fetched")).alias("outcome"))
+    return Built(games, rejects)
 
 
 def review_records(fetches: DataFrame, listed: DataFrame, kind: str) -> Built:
     """Records of the ``ok`` review pages of listed games, with the listing console, and the rejected pages.
 
-    Review page URLs come from expanding each listed game's page 0 pager; the
-    narrow triage that holds the pagers also gives the rejects.
+    Review page URLs come from expanding each listed game's page 0 pager. Pager,
+    outcome and content of a page come from one stored pass over the pages of
+    listed games.
     """
-    triage = stored(P.page_triage(fetches.filter(F.col("kind") == kind), with_last_index=True), f"{kind}_triage")
+    game_url = F.substring_index("url", P.REVIEW_SUFFIX[kind], 1)
+    wanted = P.likely_pages(fetches.filter(F.col("kind") == kind), listed, game_url)
+    judged = stored(P.judged_records(wanted, [kind], ("identity", kind)), f"{kind}_pages")
+    triage = P.page_triage(judged, with_last_index=True)
     expanded = P.expand_review_pages(listed.select("url"), fetches, triage).filter(F.col("kind") == kind)
-    wanted = expanded.join(listed.select(F.col("url").alias("game_url"), "console"), "game_url").select(
+    pages = expanded.join(listed.select(F.col("url").alias("game_url"), "console"), "game_url").select(
         F.col("page_url").alias("url"), "console"
     )
-    records = P.deciding_records(fetches, [kind], ("identity", kind)).drop("console").join(wanted, "url")
-    return Built(records, _rejects(triage.join(wanted, "url", "right")))
+    records = P.ok_records(judged).drop("console").join(pages, "url")
+    return Built(records, _rejects(triage.join(pages, "url", "right")))
 
 
 CRITIC_COLUMNS = ("url", "position", "console", "game", "platform", "critic", "review_source", "score", "review", "date")

@@ -5,20 +5,19 @@
 * Snapshots are written to a fresh version folder and then made current by
   renaming a small pointer file to the next number, so readers see the old
   version or the new one, never none and never a half-written mix.
-* Parted tables keep a version of each part (a console, a month) and publish the
-  list of current versions the same way: a run replaces the parts it covers, empty
-  ones too, all at once, and leaves the others untouched.
-* Monthly appends only add months the table lacks (left anti join on the
-  stored months), so reruns change nothing.
+* Parted tables have a folder for each part (a console, a month). A run replaces
+  the parts it covers, empty ones too, through Spark's dynamic partition overwrite,
+  so runs for different parts can write side by side.
+* Monthly appends only add months the table lacks. A month is written apart and
+  renamed into the table when it is complete, so reruns change nothing.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,20 +33,17 @@ def write_shards(df: DataFrame, path: str, by: str | list | None = None) -> None
     writer.parquet(path)
 
 
-def write_url_lists(urls: DataFrame, path: str) -> None:
-    """One newline-delimited URL list per console; a rerun replaces only its consoles."""
-    (
-        urls.select("console", "url")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("console")
-        .text(path)
-    )
+def write_url_lists(urls: DataFrame, path: str, covered=()) -> None:
+    """One newline-delimited URL list per console; a rerun replaces only its consoles.
+
+    A console in ``covered`` that has no URLs any more gets an empty list.
+    """
+    _overwrite_parts(urls.select("console", "url"), path, "console", covered, "text")
 
 
 def read_url_lists(spark: SparkSession, path: str) -> DataFrame:
     """One stripped URL per line, with the console from the folder name. Blank lines and repeats stay."""
-    lines = spark.read.text(path)
+    lines = spark.read.schema("value string, console string").text(path)
     return lines.select("console", F.regexp_replace(F.col("value"), r"^\s+|\s+$", "").alias("url"))
 
 
@@ -136,10 +132,50 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def load_snapshot(spark: SparkSession, pattern: str, table_dir: str) -> DataFrame:
-    """Replace a table with all Parquet shards matching ``pattern``, atomically."""
-    shards = spark.read.option("basePath", pattern.split("*")[0].rstrip("/")).parquet(pattern) if "*" in pattern else spark.read.parquet(pattern)
-    replace_table(shards, table_dir)
+#: Number types from narrow to wide.
+_WIDER = ("tinyint", "smallint", "int", "bigint", "float", "double")
+
+
+def widest_type(types: list[str]) -> str:
+    """The type that holds the values of all ``types``: the widest number, else text."""
+    found = sorted(set(types), key=lambda t: _WIDER.index(t) if t in _WIDER else -1)
+    return found[-1] if len(found) == 1 or all(t in _WIDER for t in found) else "string"
+
+
+def merge_shards(shards: list[DataFrame]) -> DataFrame:
+    """Stack shards whose columns differ: matched by name, each in the widest type that any shard has.
+
+    A column that a shard lacks is NULL in its rows. Every row stays. Names and
+    types come from the shards' schemas, so the order of shards does not matter
+    but for the order of columns.
+    """
+    types: dict[str, list[str]] = {}
+    for shard in shards:
+        for name, kind in shard.dtypes:
+            types.setdefault(name, []).append(kind)
+    columns = {name: widest_type(found) for name, found in types.items()}
+    stacked = [
+        shard.select(*[(F.col(f"`{n}`") if n in shard.columns else F.lit(None)).cast(t).alias(n) for n, t in columns.items()])
+        for shard in shards
+    ]
+    if not stacked:
+        raise ValueError("no shards to load")
+    whole = stacked[0]
+    for shard in stacked[1:]:
+        whole = whole.unionByName(shard)
+    return whole
+
+
+def shard_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the shards stored side by side under ``root``."""
+    fs, path, _ = _fs(spark, root)
+    found = [status for status in fs.listStatus(path) if status.isDirectory()]
+    return sorted(f"{root}/{s.getPath().getName()}" for s in found if not s.getPath().getName().startswith(("_", ".")))
+
+
+def load_snapshot(spark: SparkSession, root: str, table_dir: str) -> DataFrame:
+    """Replace a table by all Parquet shards stored under ``root``; a failed load leaves the version before."""
+    replace_table(merge_shards([spark.read.parquet(folder) for folder in shard_folders(spark, root)]), table_dir)
     return read_current(spark, table_dir)
 
 
@@ -155,77 +191,91 @@ def materialize_reports(tables: dict, root: str) -> list:
 
 # ---------------------------------------------------------------- parted tables
 
-_VERSION = "_written_by"
 
+def _part_folders(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """Part value -> folder name; none before the table's first write."""
+    fs, path, _ = _fs(spark, table_dir)
+    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()] if fs.exists(path) else []
+    return {unquote(n.partition("=")[2]): n for n in names if "=" in n and not n.startswith(("_", "."))}
 
-def _parts(spark: SparkSession, table_dir: str) -> dict | None:
-    """Schema and current part folders of a parted table; None before its first write."""
-    found = _pointers(spark, table_dir)
-    return json.loads(_read_text_file(spark, f"{table_dir}/{found[-1]}")) if found else None
+
+def _overwrite_parts(df: DataFrame, path: str, by: str, covered, kind: str) -> None:
+    """Replace the parts that ``df`` holds, then empty the stored parts of ``covered`` that it does not."""
+    spark, held = df.sparkSession, Observation()
+    observed = df.observe(held, F.collect_set(F.col(by).cast("string")).alias("parts"))
+    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).format(kind).save(path)
+    gone = {str(value) for value in covered} - set(held.get["parts"])
+    for value, folder in _part_folders(spark, path).items():
+        if value in gone:
+            spark.createDataFrame([], df.drop(by).schema).write.mode("overwrite").format(kind).save(f"{path}/{folder}")
 
 
-def replace_parts(df: DataFrame, table_dir: str, by: str, covered=None) -> DataFrame:
-    """Replace the parts of a table that ``df`` holds, and those of ``covered``, in one step; return the table.
+def replace_parts(df: DataFrame, table_dir: str, by: str, covered=()) -> DataFrame:
+    """Replace the parts of a table that ``df`` holds, and those of ``covered``; return the table.
 
     ``by`` names the column that parts the table. A covered part without rows
-    in ``df`` becomes empty. Replaced files stay for readers that still use them.
+    in ``df`` becomes empty; all other parts stay as they are, also while other
+    runs replace them.
     """
-    spark, version = df.sparkSession, f"v{uuid.uuid4().hex}"
-    df.withColumn(_VERSION, F.lit(version)).write.mode("append").partitionBy(by, _VERSION).parquet(table_dir)
-    fs, pattern, _ = _fs(spark, f"{table_dir}/*/{_VERSION}={version}")
-    written = {unquote(f.getPath().getParent().getName()): f.getPath().getParent().getName() for f in fs.globStatus(pattern) or []}
-    replaced = set(written) | {f"{by}={value}" for value in covered or ()}
-    before = _parts(spark, table_dir) or {"parts": {}}
-    parts = {part: folder for part, folder in before["parts"].items() if part not in replaced}
-    parts |= {part: f"{folder}/{_VERSION}={version}" for part, folder in written.items()}
-    _write_pointer(spark, table_dir, json.dumps({"schema": df.schema.jsonValue(), "parts": parts}))
-    return read_parts(spark, table_dir)
-
-
-def stored_parts(spark: SparkSession, table_dir: str) -> list:
-    """Values that the table's parts are named by; none before its first write."""
-    found = _parts(spark, table_dir) or {"parts": {}}
-    return [part.partition("=")[2] for part in found["parts"]]
-
-
-def read_each_part(spark: SparkSession, table_dir: str) -> dict:
-    """Part value -> the files of that part, with the columns they hold."""
-    found = _parts(spark, table_dir)["parts"]
-    return {part.partition("=")[2]: spark.read.parquet(f"{table_dir}/{folder}") for part, folder in found.items()}
-
-
-def read_parts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current rows of a parted table, typed even when it is empty."""
-    found = _parts(spark, table_dir)
-    if found is None:
-        raise FileNotFoundError(f"no table under {table_dir}")
-    schema = StructType.fromJson(found["schema"])
-    if not found["parts"]:
-        return spark.createDataFrame([], schema)
-    paths = [f"{table_dir}/{folder}" for folder in found["parts"].values()]
-    full = StructType([*schema.fields]).add(_VERSION, "string")
-    return spark.read.schema(full).option("basePath", table_dir).parquet(*paths).select(*schema.names)
+    spark = df.sparkSession
+    fs, path, _ = _fs(spark, table_dir)
+    fs.mkdirs(path)
+    _overwrite_parts(df, table_dir, by, covered, "parquet")
+    return read_parts(spark, table_dir, df.schema)
+
+
+def stored_parts(spark: SparkSession, table_dir: str) -> list[str]:
+    """Values that the table's parts are named by, empty parts too; none before its first write."""
+    return list(_part_folders(spark, table_dir))
+
+
+def read_each_part(spark: SparkSession, table_dir: str) -> dict[str, DataFrame]:
+    """Part value -> the rows of that part, with the columns its files hold."""
+    return {value: spark.read.parquet(f"{table_dir}/{folder}") for value, folder in _part_folders(spark, table_dir).items()}
+
+
+def read_parts(spark: SparkSession, table_dir: str, schema: StructType | str | None = None) -> DataFrame:
+    """The rows of a parted table. With its ``schema`` an empty table is typed and keeps the order of columns."""
+    if schema is None:
+        return spark.read.parquet(table_dir)
+    found = spark.read.schema(schema).parquet(table_dir)
+    return found.select(*(StructType.fromDDL(schema) if isinstance(schema, str) else schema).names)
 
 
 # ---------------------------------------------------------------- monthly appends
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
-    return fs.exists(hpath)
+def publish_months(months: DataFrame, path: str, new: list[str]) -> None:
+    """Write the parts ``new`` of ``months`` apart, then rename each into the table unless it is there by now.
 
+    A month without rows becomes an empty part, so that it counts as loaded.
+    """
+    spark, staging = months.sparkSession, f"{path}/_staging/{uuid.uuid4().hex}"
+    months.write.partitionBy("month").parquet(staging)
+    fs, _, jvm = _fs(spark, path)
+    Path = jvm.org.apache.hadoop.fs.Path
+    for month in new:
+        written, final = Path(f"{staging}/month={month}"), Path(f"{path}/month={month}")
+        if fs.exists(final):
+            continue
+        if not fs.exists(written):
+            spark.createDataFrame([], months.drop("month").schema).write.parquet(f"{staging}/month={month}")
+        if not fs.rename(written, final):
+            raise IOError(f"could not publish month {month} into {path}")
 
-def load_new_months(posts: DataFrame, path: str, month_col: str = "month") -> DataFrame:
-    """Append the months of ``posts`` that the stored table lacks; stored months are never touched.
 
-    Rerunning with the same input appends nothing. Returns the stored table.
+def load_new_months(posts: DataFrame, path: str) -> DataFrame:
+    """Append the months of ``posts`` that the stored table lacks, each whole; stored months are never touched.
+
+    Rerunning with the same input appends nothing. Returns the stored table,
+    typed even when it is empty.
     """
     spark = posts.sparkSession
-    new = posts
-    if _exists(spark, path):
-        # one value per calendar month: a bounded list, safe to bring to the driver
-        stored = [r[0] for r in spark.read.parquet(path).select(month_col).distinct().collect()]
-        if stored:
-            new = posts.filter(~F.col(month_col).isin(stored))
-    new.write.mode("append").partitionBy(month_col).parquet(path)
-    return spark.read.parquet(path)
+    fs, table, _ = _fs(spark, path)
+    fs.mkdirs(table)
+    # one value per calendar month: a bounded list, safe to bring to the driver
+    months = {str(r[0]) for r in posts.select("month").distinct().collect() if r[0] is not None}
+    new = sorted(months - set(stored_parts(spark, path)))
+    if new:
+        publish_months(posts.filter(F.col("month").cast("string").isin(new)), path, new)
+    return read_parts(spark, path, posts.schema)

@@ -59,7 +59,7 @@ def test_parts_are_replaced_together_and_may_become_empty(spark):
     SK.replace_parts(spark.createDataFrame([("a b", 1), ("c=d", 2), ("e", 3)], "console string, v int"), table, "console")
     after = SK.replace_parts(spark.createDataFrame([("a b", 10), ("f", 4)], "console string, v int"), table, "console", ["a b", "c=d"])
     assert sorted(tuple(r) for r in after.collect()) == [("a b", 10), ("e", 3), ("f", 4)]
-    assert sorted(SK.stored_parts(spark, table)) == ["a b", "e", "f"]
+    assert sorted(SK.stored_parts(spark, table)) == ["a b", "c=d", "e", "f"]  # an emptied part stays
     none = spark.createDataFrame([], "console string, v int")
     assert SK.replace_parts(none, table, "console", SK.stored_parts(spark, table)).schema == none.schema
     assert SK.read_parts(spark, table).count() == 0
@@ -70,4 +70,4 @@ def test_months_without_posts_lose_their_old_rows(spark):
     m1, m2 = dt.date(2023, 1, 1), dt.date(2023, 2, 1)
     SK.replace_parts(spark.createDataFrame([(m1, 1), (m2, 2)], "month date, id long"), table, "month", [m1, m2])
     SK.replace_parts(spark.createDataFrame([(m2, 3)], "month date, id long"), table, "month", [m1, m2])
-    assert [tuple(r) for r in SK.read_parts(spark, table).collect()] == [(m2, 3)]
+    assert [tuple(r) for r in SK.read_parts(spark, table, "month date, id long").collect()] == [(m2, 3)]
