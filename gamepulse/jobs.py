@@ -10,6 +10,7 @@ shared checkpoint folder. They return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from gamepulse.operators import sales as SA
 from gamepulse.operators import text as TX
 from gamepulse.operators import trends as TR
 from gamepulse.plans import games as G
+from gamepulse.plans import landings as LA
 from gamepulse.plans import posts as PPL
 from gamepulse.plans import sales as SP
 from gamepulse.sources import catalog as CAT
@@ -188,6 +190,77 @@ def refresh_console(spark: SparkSession, base_dir: str, target: str, console: st
     return games
 
 
+#: Consoles of the ratings site whose games and reviews are refreshed each month.
+CONSOLES = ("xboxone", "xbox360", "xbox-series-x", "xbox")
+#: What tells the rows of a console apart in each table that a refresh replaces.
+REFRESHED = {
+    "games": ("url",), "critic_reviews": ("url", "position"), "user_reviews": ("url", "position"),
+    "game_sales": ("url", "row"), "hardware_sales": ("date", "region"),
+}
+
+
+def _refreshed_table(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """A table that ``monthly_refresh`` keeps, as it is now."""
+    if name in ("game_sales", "hardware_sales"):
+        return SK.read_current(spark, f"{target}/{name}")
+    schema = SK.read_parts(spark, f"{target}/{name}").schema
+    return SK.read_parts(spark, f"{target}/{name}", schema)
+
+
+def monthly_refresh(
+    spark: SparkSession, base_dir: str, target: str, consoles=CONSOLES, approximate: bool = False, threshold: float = M.DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Rebuild the five market tables under ``target`` and report, per table and console, which rows this changed.
+
+    Every console has a run of its own and all runs go side by side, the sales
+    tables with them. Runs write to a folder of this refresh; the tables under
+    ``target`` are replaced only after every run succeeded. With
+    ``approximate`` a game has the status of the most similar catalog title.
+    """
+    fresh, listed = S.work_dir(spark, "monthly_refresh"), _listed(spark, base_dir)
+
+    def console_run(console: str) -> None:
+        games = build_games(spark, base_dir, fresh, console, listed)
+        if approximate:
+            own = stored(games.filter(F.col("console") == console), "games_of_console")
+            both = M.approximate_status(own, M.fuzzy_title_match(own.select("name"), read_catalog(spark, base_dir), threshold))
+            corrected = both.withColumn("subscription_status", F.col("approximate_status")).select(*G.GAMES_COLUMNS)
+            SK.replace_parts(corrected, f"{fresh}/games", "console", [console])
+        build_critic_reviews(spark, base_dir, fresh, console, listed)
+        build_user_reviews(spark, base_dir, fresh, console, listed)
+
+    runs = [lambda c=c: console_run(c) for c in consoles]
+    runs += [lambda: build_game_sales(spark, base_dir, fresh), lambda: build_hardware_sales(spark, base_dir, fresh)]
+    with ThreadPoolExecutor(len(runs)) as pool:
+        for run in [pool.submit(run) for run in runs]:
+            run.result()
+    reports = []
+    for name, keys in REFRESHED.items():
+        after = _refreshed_table(spark, fresh, name)
+        if SK.has_table(spark, f"{target}/{name}"):
+            before = _refreshed_table(spark, target, name)
+        else:
+            before = after.limit(0)
+        scope = F.lit(True) if name in ("game_sales", "hardware_sales") else F.col("console").isin(list(consoles))
+        kept = before.filter(~scope | F.col("console").isNull()) if "reviews" in name or name == "games" else before.limit(0)
+        changes = SK.compare_tables(before, after.unionByName(kept), "console", keys)
+        reports.append(stored(changes.select(F.lit(name).alias("table_name"), "*"), f"changes_{name}"))
+    for name in REFRESHED:
+        after = _refreshed_table(spark, fresh, name)
+        if name in ("game_sales", "hardware_sales"):
+            SK.replace_table(after, f"{target}/{name}")
+        else:
+            SK.replace_parts(after, f"{target}/{name}", "console", consoles)
+            rejects = SK.read_parts(spark, f"{fresh}/{name}_rejects", "url string, console string, outcome string")
+            SK.replace_parts(rejects, f"{target}/{name}_rejects", "console", consoles)
+    return SK.union_shards(reports)
+
+
+def load_stored_shards(spark: SparkSession, shards: str, target: str) -> DataFrame:
+    """Replace the stored games table by all shards that earlier runs left side by side under ``shards``; return it."""
+    return SK.load_snapshot(spark, shards, f"{target}/games")
+
+
 def correct_subscription_status(
     spark: SparkSession, base_dir: str, threshold: float = M.DEFAULT_THRESHOLD, target: str | None = None
 ) -> DataFrame:
@@ -508,11 +581,21 @@ DEFAULT_POST_MONTH = dt.date(2024, 12, 1)
 
 
 def build_posts_month(
-    spark: SparkSession, base_dir: str, month=DEFAULT_POST_MONTH, target: str | None = None, cap: int | None = PO.POST_CAP
+    spark: SparkSession,
+    base_dir: str,
+    month=DEFAULT_POST_MONTH,
+    target: str | None = None,
+    cap: int | None = PO.POST_CAP,
+    versions: str | None = None,
 ) -> DataFrame:
-    """Write one month of enriched posts as its own part of the posts table; return that month."""
+    """Write one month of enriched posts as its own part of the posts table; return that month.
+
+    With ``versions``, the folder that ``merge_post_landings`` keeps, only the
+    month's part of the latest versions is read instead of the whole feed.
+    """
     month = PPL.month_start(PPL._as_date(month))
-    posts = PPL.posts_month(_raw(spark, base_dir), _lexicons(spark, base_dir), month, cap).select("month", *PPL.POSTS_COLUMNS)
+    raw = LA.latest_versions_of(spark, versions, month) if versions else _raw(spark, base_dir)
+    posts = PPL.posts_month(raw, _lexicons(spark, base_dir), month, cap).select("month", *PPL.POSTS_COLUMNS)
     table = SK.replace_parts(posts, f"{target or S.work_dir(spark, 'posts_month')}/posts", "month", [month])
     return table.filter(F.col("month") == month).select(*PPL.POSTS_COLUMNS)
 
@@ -552,6 +635,11 @@ def union_shards(spark: SparkSession, base_dir: str, target: str | None = None)
     return SK.read_current(spark, f"{out}/all_posts")
 
 
+def merge_post_landings(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Merge landings not merged yet into the stored table of latest post versions; return the log of what each changed."""
+    return LA.merge_landings(_raw(spark, base_dir), target or S.work_dir(spark, "post_versions"))
+
+
 def top_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extra hashtags of all backfilled posts by frequency."""
     return PO.top_hashtags(_backfill(spark, base_dir))

@@ -146,11 +146,10 @@ def merge_shards(shards: list[DataFrame]) -> DataFrame:
     """Stack shards whose columns differ: matched by name, each in the widest type that any shard has.
 
     A column that a shard lacks is NULL in its rows. Every row stays. Names and
-    types come from the shards' schemas, so the order of shards does not matter
-    but for the order of columns.
+    types come from the shards' schemas, so the order of shards does not matter.
     """
     types: dict[str, list[str]] = {}
-    for shard in shards:
+    for shard in sorted(shards, key=lambda shard: -len(shard.columns)):  # the fullest shard orders the columns
         for name, kind in shard.dtypes:
             types.setdefault(name, []).append(kind)
     columns = {name: widest_type(found) for name, found in types.items()}
@@ -179,6 +178,25 @@ def load_snapshot(spark: SparkSession, root: str, table_dir: str) -> DataFrame:
     return read_current(spark, table_dir)
 
 
+def compare_tables(before: DataFrame, after: DataFrame, by: str, keys: tuple) -> DataFrame:
+    """Per value of ``by``: rows before and after, and how many were added, removed or changed in another column.
+
+    Rows match by ``by`` and ``keys``, which are unique in each table; NULL matches NULL.
+    """
+    matched = [by, *keys]
+    rest = F.struct(*[F.col(c) for c in after.columns if c not in matched])
+    sides = before.select(*matched, rest.alias("old"), F.lit(None).cast(after.select(rest.alias("r")).schema["r"].dataType).alias("new"))
+    sides = sides.unionByName(after.select(*matched, F.lit(None).cast(sides.schema["old"].dataType).alias("old"), rest.alias("new")))
+    pairs = sides.groupBy(*matched).agg(
+        F.count("old").alias("b"), F.count("new").alias("a"), F.first("old", True).alias("old"), F.first("new", True).alias("new")
+    )
+    count = lambda found: F.count_if(found)
+    return pairs.groupBy(by).agg(
+        F.sum("b").alias("rows_before"), F.sum("a").alias("rows_after"), count(F.col("b") == 0).alias("added"),
+        count(F.col("a") == 0).alias("removed"), count((F.col("a") > 0) & (F.col("b") > 0) & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"),
+    )
+
+
 def materialize_reports(tables: dict, root: str) -> list:
     """Store each derived table as the new version of ``root/<name>``; return (name, row count) pairs."""
     counts = []
@@ -199,6 +217,11 @@ def _part_folders(spark: SparkSession, table_dir: str) -> dict[str, str]:
     return {unquote(n.partition("=")[2]): n for n in names if "=" in n and not n.startswith(("_", "."))}
 
 
+def has_table(spark: SparkSession, table_dir: str) -> bool:
+    """Whether a versioned or parted table was ever written there."""
+    return bool(_pointers(spark, table_dir) or _part_folders(spark, table_dir))
+
+
 def _overwrite_parts(df: DataFrame, path: str, by: str, covered, kind: str) -> None:
     """Replace the parts that ``df`` holds, then empty the stored parts of ``covered`` that it does not."""
     spark, held = df.sparkSession, Observation()
@@ -245,6 +268,17 @@ def read_parts(spark: SparkSession, table_dir: str, schema: StructType | str | N
 # ---------------------------------------------------------------- monthly appends
 
 
+def publish_folder(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the new folder ``path``, which appears only when it is complete."""
+    parent, _, name = path.rpartition("/")
+    staged = f"{parent}/_staging/{uuid.uuid4().hex}/{name}"
+    df.write.parquet(staged)
+    fs, _, jvm = _fs(df.sparkSession, path)
+    Path = jvm.org.apache.hadoop.fs.Path
+    if not fs.rename(Path(staged), Path(path)):
+        raise IOError(f"could not publish {path}")
+
+
 def publish_months(months: DataFrame, path: str, new: list[str]) -> None:
     """Write the parts ``new`` of ``months`` apart, then rename each into the table unless it is there by now.
 
