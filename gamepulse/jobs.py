@@ -198,13 +198,15 @@ REFRESHED = {
     "game_sales": ("url", "row"), "hardware_sales": ("date", "region"),
 }
 
+#: Of these, the tables that a refresh replaces whole.
+WHOLE_TABLES = ("game_sales", "hardware_sales")
+
 
 def _refreshed_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     """A table that ``monthly_refresh`` keeps, as it is now."""
-    if name in ("game_sales", "hardware_sales"):
+    if name in WHOLE_TABLES:
         return SK.read_current(spark, f"{target}/{name}")
-    schema = SK.read_parts(spark, f"{target}/{name}").schema
-    return SK.read_parts(spark, f"{target}/{name}", schema)
+    return SK.read_parts(spark, f"{target}/{name}")
 
 
 def monthly_refresh(
@@ -237,17 +239,14 @@ def monthly_refresh(
     reports = []
     for name, keys in REFRESHED.items():
         after = _refreshed_table(spark, fresh, name)
-        if SK.has_table(spark, f"{target}/{name}"):
-            before = _refreshed_table(spark, target, name)
-        else:
-            before = after.limit(0)
-        scope = F.lit(True) if name in ("game_sales", "hardware_sales") else F.col("console").isin(list(consoles))
-        kept = before.filter(~scope | F.col("console").isNull()) if "reviews" in name or name == "games" else before.limit(0)
-        changes = SK.compare_tables(before, after.unionByName(kept), "console", keys)
+        before = _refreshed_table(spark, target, name) if SK.has_table(spark, f"{target}/{name}") else after.limit(0)
+        if name not in WHOLE_TABLES:  # consoles without a run stay
+            after = after.unionByName(before.filter(~F.coalesce(F.col("console").isin(list(consoles)), F.lit(False))))
+        changes = SK.compare_tables(before, after, "console", keys)
         reports.append(stored(changes.select(F.lit(name).alias("table_name"), "*"), f"changes_{name}"))
     for name in REFRESHED:
         after = _refreshed_table(spark, fresh, name)
-        if name in ("game_sales", "hardware_sales"):
+        if name in WHOLE_TABLES:
             SK.replace_table(after, f"{target}/{name}")
         else:
             SK.replace_parts(after, f"{target}/{name}", "console", consoles)
@@ -534,12 +533,27 @@ def hashtag_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     return PO.hashtag_cooccurrence(_projected(spark, base_dir))
 
 
-def post_sales_lag(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Correlation of weekly console sales with the number and mood of posts some weeks before or after."""
+def _scored_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts of the default search over all time, with their compound score."""
     posts = PO.search_posts(_projected(spark, base_dir)).select("post_id", "datetime", "original_text")
     cleaned = posts.withColumn("cleaned_text", TX.clean_text("original_text", TX.Censor(_t(spark, base_dir, "blocked_terms"))))
-    scored = TX.add_valence(cleaned, "cleaned_text", TX.valence_map(_t(spark, base_dir, "valence_lexicon")))
-    return TR.post_sales_lag(scored, _hardware(spark, base_dir))
+    return TX.add_valence(cleaned, "cleaned_text", TX.valence_map(_t(spark, base_dir, "valence_lexicon")))
+
+
+def post_sales_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of weekly console sales with the number and mood of posts some weeks before or after."""
+    return TR.post_sales_lag(_scored_posts(spark, base_dir), _hardware(spark, base_dir))
+
+
+def console_month_dashboard(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write the dashboard table: sales, releases, reviews and posts of each console and month; read back."""
+    listed = _listed(spark, base_dir)
+    games = G.games_table(_fetches(spark, base_dir), listed, _t(spark, base_dir, "catalog_lines")).table
+    critic, user = (build(_fetches(spark, base_dir), listed).table for build in (G.critic_reviews_table, G.user_reviews_table))
+    dashboard = TR.console_months(_hardware(spark, base_dir), games, critic, user, _scored_posts(spark, base_dir))
+    out = f"{target or S.work_dir(spark, 'dashboard')}/console_months"
+    SK.replace_table(dashboard, out)
+    return SK.read_current(spark, out)
 
 
 def build_market_extract(
@@ -730,6 +744,11 @@ def critic_outlet_leaning(spark: SparkSession, base_dir: str) -> DataFrame:
     return RV.critic_outlet_leaning(G.critic_reviews_table(_fetches(spark, base_dir), _listed(spark, base_dir)).table)
 
 
+def fair_game_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Critic scores of games as if the same critics had reviewed them all."""
+    return RV.fair_game_scores(G.critic_reviews_table(_fetches(spark, base_dir), _listed(spark, base_dir)).table)
+
+
 def review_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words of archived user reviews with how strongly each marks a good or a bad one."""
     return RV.review_keywords(_t(spark, base_dir, "review_archive"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions import columns as C
+from gamepulse.sources.storage import stored
 from gamepulse.operators.text import POSITIVE_ABOVE
 
 USER_TO_CRITIC_SCALE = 10.0
@@ -127,3 +128,61 @@ def review_keywords(reviews: DataFrame) -> DataFrame:
 
     lean = log_odds("good_reviews", "G") - log_odds("bad_reviews", "B")
     return counts.join(F.broadcast(sizes)).select("word", "good_reviews", "bad_reviews", lean.alias("lean"))
+
+
+#: How strongly effects of games and critics with few reviews are drawn to none.
+SHRINKAGE = 5
+
+
+def fair_game_scores(critic_reviews: DataFrame, shrinkage: float = SHRINKAGE, tolerance: float = 1e-4, max_steps: int = 200) -> DataFrame:
+    """Scores of games as if the same critics had reviewed them all.
+
+    A score is the overall mean plus an effect of the game and one of the
+    critic; effects have the least squares, with a penalty on their own squares.
+    Game effects follow from the critics', whose equations are solved by
+    conjugate gradients: a step is two joins over the counts of reviews by game
+    and critic, and only three numbers of it reach the driver.
+    """
+    scored = critic_reviews.filter(F.col("score").isNotNull()).select(
+        F.substring_index("url", "/critic-reviews", 1).alias("game_url"),
+        F.coalesce(F.concat(F.lit("="), "critic"), F.lit("")).alias("critic"),  # no name is a critic too
+        F.col("score").cast("double").alias("score"),
+    )
+    cells = stored(scored.groupBy("game_url", "critic").agg(F.count("*").alias("n"), F.sum("score").alias("total")), "review_cells")
+    mean = cells.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
+    games = stored(
+        cells.groupBy("game_url").agg(F.sum("n").alias("reviews"), F.sum("total").alias("total")), "reviewed_games"
+    )
+    above = F.col("total") - F.col("reviews") * mean
+
+    def explained(effects: DataFrame, value: str) -> DataFrame:
+        """Per critic: what the games' own effects take from the critic's sum when critics have ``value``."""
+        by_game = cells.join(effects.select("critic", value), "critic").groupBy("game_url").agg(F.sum(F.col("n") * F.col(value)).alias("s"))
+        shared = by_game.join(games, "game_url").select("game_url", (F.col("s") / (F.col("reviews") + shrinkage)).alias("s"))
+        return cells.join(shared, "game_url").groupBy("critic").agg(F.sum(F.col("n") * F.col("s")).alias("shared"))
+
+    weight = F.sum("n") + shrinkage
+    start = cells.join(games.select("game_url", (above / (F.col("reviews") + shrinkage)).alias("g")), "game_url").groupBy("critic").agg(
+        weight.alias("weight"), F.lit(0.0).alias("effect"), F.sum(F.col("total") - F.col("n") * (F.col("g") + mean)).alias("left")
+    )
+    critics = stored(start.withColumn("way", F.col("left") / F.col("weight")), "critic_effects")
+    size = F.sum(F.col("left") * F.col("left") / F.col("weight"))
+    farthest = F.max(F.abs(F.col("left") / F.col("weight")))
+    before, far = critics.agg(size, farthest).first()
+    for _ in range(max_steps):
+        if not far or far < tolerance:
+            break
+        moved = stored(
+            critics.join(explained(critics, "way"), "critic").withColumn("pull", F.col("way") * F.col("weight") - F.col("shared")).drop("shared"),
+            "critic_pulls",
+        )
+        step = before / moved.agg(F.sum(F.col("way") * F.col("pull"))).first()[0]
+        nearer = moved.withColumn("effect", F.col("effect") + step * F.col("way")).withColumn("left", F.col("left") - step * F.col("pull"))
+        after, far = nearer.agg(size, farthest).first()
+        critics = nearer.drop("pull").withColumn("way", F.col("left") / F.col("weight") + F.col("way") * (after / before))
+        before = after
+    by_critics = cells.join(critics.select("critic", "effect"), "critic").groupBy("game_url").agg(F.sum(F.col("n") * F.col("effect")).alias("s"))
+    return games.join(by_critics, "game_url").select(
+        "game_url", "reviews", (F.col("total") / F.col("reviews")).alias("mean_score"),
+        (F.lit(mean) + (above - F.col("s")) / (F.col("reviews") + shrinkage)).alias("fair_score"),
+    )
