@@ -4,7 +4,8 @@ An item of a benchmark may differ from its copy in a document by an edit budget
 in proportion to its length. Cut into one piece more than the budget, at least
 one piece must survive every allowed set of edits unchanged. All pieces are
 looked up in a document at once, and around each hit the whole item is compared
-by Myers' bit-parallel edit distance.
+by Myers' bit-parallel edit distance. An item too short for any edit must stand
+as whole words, so that it is not found inside longer ones.
 
 Texts are compared in lower case with white space collapsed to single blanks.
 """
@@ -25,12 +26,20 @@ from gamepulse.operators.pages import ship_package
 ERROR_SHARE = 0.05
 #: Benchmark rows that one pass over the documents looks for.
 ITEMS_PER_PASS = 50_000
+#: Characters from which on a passage says that a document holds benchmark text; a shorter one may stand anywhere.
+SHORTEST_LEAK = 20
 
 
 def normalized(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on across either end of a passage."""
+    inside = lambda at: 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+    return not inside(start) and not inside(end)
+
+
 class Item:
     """A benchmark text with its edit budget, pieces and character masks."""
 
@@ -93,6 +102,10 @@ class Matcher:
         out = []
         for number, begins in starts.items():
             item = self.items[number]
+            if not item.budget:
+                places = [b + len(item.text) for b in begins if _whole_words(text, b, b + len(item.text))]
+                out += [(item.item_id, 0, min(places))] if places else []
+                continue
             best = None
             for low, high in _joined(sorted(begins), len(item.text)):
                 low = max(low - item.budget, 0)
@@ -115,14 +128,14 @@ def _joined(starts: list[int], reach: int):
     yield first, last
 
 
-def _matchers(benchmark: DataFrame, error_share: float, items_per_pass: int):
-    """A matcher for each block of ``benchmark``; each block is of bounded size."""
+def _matchers(benchmark: DataFrame, error_share: float, items_per_pass: int, shortest: int = 1):
+    """A matcher for each block of ``benchmark``; each block is of bounded size. Items of under ``shortest`` characters are left out."""
     items = benchmark.select("item_id", "text").filter(F.col("text").isNotNull()).distinct()
     blocks = max(1, -(-items.count() // items_per_pass))
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         texts = [(r["item_id"], normalized(r["text"])) for r in rows]
-        yield sorted((x for x in texts if x[1]), key=repr)
+        yield sorted((x for x in texts if len(x[1]) >= shortest), key=repr)
 
 
 def _built(rows: list[tuple], error_share: float):
@@ -169,11 +182,20 @@ def benchmark_passages(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE, items_per_pass: int = ITEMS_PER_PASS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_share: float = ERROR_SHARE,
+    items_per_pass: int = ITEMS_PER_PASS,
+    shortest: int = SHORTEST_LEAK,
 ) -> DataFrame:
-    """``docs`` without the rows that hold a passage of ``benchmark``; columns stay as they are."""
+    """``docs`` without the rows that hold a passage of ``benchmark``; columns stay as they are.
+
+    Items of under ``shortest`` characters, such as one-word answers, remove
+    nothing. Null and blank texts stay, repeated rows stay or go together, and
+    an empty table on either side changes nothing.
+    """
     ship_package(docs.sparkSession)
-    for rows in _matchers(benchmark, error_share, items_per_pass):
+    for rows in _matchers(benchmark, error_share, items_per_pass, shortest):
         docs = docs.filter(_holds_none(_built(rows, error_share))("text"))
     return docs
 

@@ -33,11 +33,11 @@ def canonical_url(url: Column) -> Column:
 
 
 def _lower_keys(headers: Column) -> Column:
-    """Header map with lower-case names; of names that then clash, the last one counts."""
+    """Headers as entries with lower-case names; of names that then clash, the last one counts."""
     entries = F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>")))
     named = F.transform(entries, lambda e: F.struct(F.lower(F.trim(e["key"])).alias("key"), e["value"].alias("value")))
     last = F.filter(named, lambda e, k: ~F.exists(F.slice(named, k + 2, F.size(named)), lambda later: later["key"] == e["key"]))
-    return F.map_from_entries(last)
+    return last
 
 
 def _agree(ours: Column, theirs: Column) -> Column:
@@ -64,41 +64,39 @@ def resolve_revisits(records: DataFrame, span_seconds: int = SPAN_SECONDS) -> Da
     """
     rows = records.select(
         "record_id", "kind", canonical_url(F.col("url")).alias("page"), "captured_at",
-        F.unix_micros("captured_at").alias("at"), _lower_keys(F.col("headers")).alias("headers"), "payload_digest",
+        F.unix_micros("captured_at").alias("at"), _lower_keys(F.col("headers")).alias("entries"), "payload_digest",
     ).withColumn("span", F.floor(F.col("at") / (span_seconds * 1_000_000)))
-    full = F.when(F.col("kind") == "response", F.struct("at", "record_id"))
+    # what a revisit takes from a response travels with it, so no response is looked up by its id
+    full = F.when(F.col("kind") == "response", F.struct("at", "record_id", "entries", F.col("payload_digest").alias("digest")))
     dated = F.col("page").isNotNull() & F.col("at").isNotNull()
-    narrow = rows.filter(dated).select("record_id", "kind", "page", "at", "span", full.alias("response"))
+    captures = rows.filter(dated).withColumn("response", full)
 
     # the last response of each span, and from it the last one before each span
     before = Window.partitionBy("page").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    spans = narrow.groupBy("page", "span").agg(F.max("response").alias("last"))
+    spans = captures.groupBy("page", "span").agg(F.max("response").alias("last"))
     carried = spans.select("page", "span", F.max("last").over(before).alias("carried"))
     earlier = Window.partitionBy("page", "span").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     found = (
-        narrow.withColumn("within", F.max("response").over(earlier))
+        captures.withColumn("within", F.max("response").over(earlier))
         .filter(F.col("kind") == "revisit")
         .join(carried, ["page", "span"])
-        .select("record_id", "at", F.coalesce("within", "carried")["record_id"].alias("response_id"))
-        .distinct()
+        .withColumn("response", F.coalesce("within", "carried"))
+        .select(*rows.columns, "response")
     )
-
-    responses = (
-        rows.filter((F.col("kind") == "response") & dated)
-        .dropDuplicates(["record_id"])
-        .select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), F.col("payload_digest").alias("digest"))
+    nowhere = rows.filter((F.col("kind") == "revisit") & ~dated).withColumn("response", F.lit(None).cast(found.schema["response"].dataType))
+    revisits = found.unionByName(nowhere).select(
+        "*", F.map_from_entries("entries").alias("headers"), F.map_from_entries("response.entries").alias("stored")
     )
-    revisits = rows.filter(F.col("kind") == "revisit").join(found, ["record_id", "at"], "left").join(responses, "response_id", "left")
     same = _agree(F.col("headers")["etag"], F.col("stored")["etag"]) & _agree(
         F.col("headers")["last-modified"], F.col("stored")["last-modified"]
     )
-    outcome = F.when(F.col("response_id").isNull(), "missing").when(same, "resolved").otherwise("changed")
+    outcome = F.when(F.col("response").isNull(), "missing").when(same, "resolved").otherwise("changed")
     sent = F.map_filter("headers", lambda name, _: name.isin(*PERMITTED_HEADERS))
     merged = F.map_concat(F.map_filter("stored", lambda name, _: ~F.array_contains(F.map_keys(sent), name)), sent)
     resolved = F.col("outcome") == "resolved"
-    return revisits.withColumn("outcome", outcome).select(
+    return revisits.drop("payload_digest").withColumn("outcome", outcome).select(
         "record_id", "page", "captured_at", "outcome",
-        F.when(resolved, F.col("response_id")).alias("response_id"),
-        F.when(resolved, F.col("digest")).alias("payload_digest"),
+        F.when(resolved, F.col("response.record_id")).alias("response_id"),
+        F.when(resolved, F.col("response.digest")).alias("payload_digest"),
         F.when(resolved, merged).alias("headers"),
     )
