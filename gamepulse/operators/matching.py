@@ -36,10 +36,16 @@ def subscription_status(games: DataFrame, catalog: DataFrame, name_col: str = "n
 # so its indel distance d = la + lb - 2 * LCS is at most (1 - r) * (la + lb).
 # Cutting title a into D + 1 pieces, with D the largest such distance for any
 # partner length allowed by the same bound, leaves one piece that occurs
-# verbatim in b. Candidates are therefore found by an equi-join on pieces: exact,
-# with no cap on partners, and only surviving pairs are scored.
+# verbatim in b, with at most as many edits before it as there are pieces before
+# it, and likewise behind it. So the piece has moved by no more than that, which
+# titles that only share a common word seldom meet. Candidates are found by an
+# equi-join on pieces and their places: exact, with no cap on partners. Pairs that
+# survive Spark's own edit distance are scored.
 
 DEFAULT_THRESHOLD = 95
+#: Characters in a row whose pieces share a join key.
+_PLACES = 8
+_ANYWHERE = 1 << 20
 
 
 def lcs_length(a: str, b: str) -> int:
@@ -91,8 +97,16 @@ def _piece_count(length, r: float):
     return (F.floor((1.0 - r) * (length + hi) + 1e-9) + 1).cast("int")
 
 
+def _piece(size, text, place, before, after):
+    whole = {"len": size, "place": place, "before": before, "after": after}
+    return F.struct(text.alias("text"), *[c.cast("int").alias(name) for name, c in whole.items()])
+
+
 def _pieces(norm, r: float):
-    """Pieces of a title as (len, text); single characters when it is too short to cut."""
+    """Pieces of a title as (len, text, place, before, after), the last two being how far it may move from either end.
+
+    A title too short to cut gives its single characters, which may stand anywhere.
+    """
     n = F.length(norm)
     k = _piece_count(n, r)
     base = (n / k).cast("int")
@@ -101,10 +115,11 @@ def _pieces(norm, r: float):
     def piece(j):
         start = j * base + F.greatest(j - (k - extra), F.lit(0))
         size = base + F.when(j >= k - extra, 1).otherwise(0)
-        return F.struct(size.alias("len"), F.substring(norm, (start + 1).cast("int"), size.cast("int")).alias("text"))
+        text = F.substring(norm, (start + 1).cast("int"), size.cast("int"))
+        return _piece(size, text, start, j, k - 1 - j)
 
     cut = F.transform(F.sequence(F.lit(0), k - 1), piece)
-    chars = F.transform(F.sequence(F.lit(1), n), lambda i: F.struct(F.lit(1).alias("len"), F.substring(norm, i, 1).alias("text")))
+    chars = F.transform(F.sequence(F.lit(1), n), lambda i: _piece(F.lit(1), F.substring(norm, i, 1), i - 1, F.lit(_ANYWHERE), F.lit(_ANYWHERE)))
     return F.when(n >= k, cut).otherwise(chars)
 
 
@@ -127,7 +142,7 @@ def _substrings(norm, r: float):
             sizes,
             lambda s: F.transform(
                 F.sequence(F.lit(1), n - s + 1),
-                lambda i: F.struct(s.alias("len"), F.substring(norm, i, s).alias("text")),
+                lambda i: F.struct(s.alias("len"), F.substring(norm, i, s).alias("text"), (i - 1).alias("found")),
             ),
         )
     )
@@ -141,18 +156,25 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float = DEFAULT_
     ratio = _ratio(threshold)
     if ratio <= 0:
         raise ValueError("thresholds of 0 or less match every pair; use a positive threshold")
-    pieces = left.select(F.col("norm").alias("l"), F.explode(_pieces(F.col("norm"), ratio)).alias("p")).select(
-        "l", F.col("p.len").alias("len"), F.col("p.text").alias("text")
+    lo, hi = _partner_range(F.length("l"), ratio)
+    nearest = F.greatest(F.col("place") - F.col("before"), F.lit(0))
+    farthest = F.greatest(F.least(F.col("place") + F.col("before"), hi.cast("int")), nearest)
+    stretches = F.sequence(F.floor(nearest / _PLACES), F.floor(farthest / _PLACES))
+    pieces = left.select(F.col("norm").alias("l"), F.inline(_pieces(F.col("norm"), ratio))).select(
+        "*", F.explode(stretches).alias("stretch")
     )
-    subs = right.select(F.col("norm").alias("r"), F.explode(_substrings(F.col("norm"), ratio)).alias("p")).select(
-        "r", F.col("p.len").alias("len"), F.col("p.text").alias("text")
+    subs = right.select(F.col("norm").alias("r"), F.inline(_substrings(F.col("norm"), ratio))).withColumn(
+        "stretch", F.floor(F.col("found") / _PLACES)
     )
-    lo, hi = _partner_range(F.length("l"), ratio)
+    moved = F.col("found") - F.col("place")
+    edits = F.floor((1.0 - ratio) * (F.length("l") + F.length("r")) + 1e-9)
     candidates = (
-        pieces.join(subs, ["len", "text"])
+        pieces.join(subs, ["len", "text", "stretch"])
+        .filter((F.abs(moved) <= F.col("before")) & (F.abs(F.length("r") - F.length("l") - moved) <= F.col("after")))
         .select("l", "r")
         .filter((F.length("r") >= lo) & (F.length("r") <= hi))
         .distinct()
+        .filter(F.levenshtein("l", "r") <= edits)
     )
     scored = candidates.withColumn("score", similarity_udf(F.col("l"), F.col("r")))
     return scored.filter(F.col("score") >= threshold)

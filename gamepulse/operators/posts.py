@@ -3,9 +3,9 @@
 The raw feed is the largest table. Every report here is either a narrow
 projection or one aggregation with map-side partial aggregation, so a hot
 author (one writes about a tenth of all posts) costs one partial row per task,
-not a skewed shuffle. The monthly cap is a two-phase top-n: each (month, salt)
-bucket keeps its own top n first, so one busy month never lands whole in a
-single task.
+not a skewed shuffle. The monthly cap counts posts by minute to find where each
+month's cap falls, so only the posts of one minute are ranked and no text is
+sorted or moved.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions import columns as C
+from gamepulse.sources.storage import stored
 
 POST_CAP = 20_000
-CAP_SALT_BUCKETS = 64
 
 
 def utc_micros(value) -> int:
@@ -95,20 +95,38 @@ def search_posts(posts: DataFrame, **params) -> DataFrame:
     return posts.filter(search_filter(**params))
 
 
-def cap_posts_per_month(selected: DataFrame, n: int = POST_CAP, salt_buckets: int = CAP_SALT_BUCKETS) -> DataFrame:
-    """First n posts of each UTC month, newest first then id descending, with 1-based position.
+_NEWEST_FIRST = ("datetime", "post_id")
 
-    Phase one keeps the top n of each (month, salt) bucket, phase two ranks the
-    survivors per month: the result equals a single ranking per month, while no
-    task ever holds more than ``n * salt_buckets`` rows of one month.
+
+def _month_cuts(posts: DataFrame, n: int) -> DataFrame:
+    """For each month of more than ``n`` posts, the time and id of its n-th newest."""
+    minute = F.floor(F.unix_micros("datetime") / 60_000_000).alias("minute")
+    timed = posts.select("month", *_NEWEST_FIRST, minute)
+    newer = Window.partitionBy("month").orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = timed.groupBy("month", "minute").agg(F.count(F.lit(1)).alias("posts")).withColumn("reached", F.sum("posts").over(newer))
+    full = counts.filter((F.col("reached") >= n) & (F.col("reached") - F.col("posts") < n))
+    last = full.select("month", "minute", (n - F.col("reached") + F.col("posts")).alias("left"))
+    order = [F.desc(c) for c in _NEWEST_FIRST]
+    ranked = timed.join(last, ["month", "minute"]).withColumn("rank", F.row_number().over(Window.partitionBy("month").orderBy(*order)))
+    return ranked.filter(F.col("rank") == F.col("left")).select("month", F.struct(*_NEWEST_FIRST).alias("cut"))
+
+
+def newest_per_month(selected: DataFrame, n: int = POST_CAP) -> DataFrame:
+    """The first n posts of each UTC month, newest first then by falling id, with their ``month``.
+
+    ``selected`` is read three times, twice without its texts: pass a stored table.
     """
-    with_month = selected.withColumn("month", C.utc_month("datetime"))
-    order = [F.desc("datetime"), F.desc("post_id")]
-    salted = with_month.withColumn("_salt", F.pmod(F.xxhash64("post_id"), F.lit(salt_buckets)))
-    first = salted.withColumn("_r", F.row_number().over(Window.partitionBy("month", "_salt").orderBy(*order)))
-    survivors = first.filter(F.col("_r") <= n).drop("_r", "_salt")
-    ranked = survivors.withColumn("position", F.row_number().over(Window.partitionBy("month").orderBy(*order)))
-    return ranked.filter(F.col("position") <= n).withColumn("position", F.col("position").cast("int"))
+    posts = selected.withColumn("month", C.utc_month("datetime"))
+    # one row for each calendar month
+    kept = posts.join(F.broadcast(_month_cuts(posts, n)), "month", "left")
+    return kept.filter(F.col("cut").isNull() | (F.struct(*_NEWEST_FIRST) >= F.col("cut"))).drop("cut")
+
+
+def cap_posts_per_month(selected: DataFrame, n: int = POST_CAP) -> DataFrame:
+    """Id, time and month of the first n posts of each UTC month, with 1-based position."""
+    kept = newest_per_month(stored(selected.select(*_NEWEST_FIRST), "selected_ids"), n)
+    ranks = F.row_number().over(Window.partitionBy("month").orderBy(*[F.desc(c) for c in _NEWEST_FIRST]))
+    return kept.withColumn("position", ranks.cast("int"))
 
 
 def previous_month_bounds(raw: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A monthly run covers the calendar month before its run date. The backfill
 runs every covered month in one job: one version pick, one search over the
-whole span, one capped ranking per month (salted, see ``cap_posts_per_month``)
+whole span, one cap per month (see ``newest_per_month``)
 and one enrichment pass. Months are independent, so this equals running them
 one by one.
 """
@@ -68,11 +68,14 @@ def posts_between(
     ``cap`` bounds the posts of a month (None: no bound); ``search`` holds the
     other settings of ``search_filter``, such as hashtags and language.
     """
-    selected = PO.search_posts(PO.project_posts(raw), since=since, until=until, **search)
-    if cap is None:
-        # stored, so that the text expressions below start from plain columns as they do after a capped ranking
-        return enrich(stored(selected.withColumn("month", C.utc_month("datetime")), "selected_posts"), lex)
-    return enrich(PO.cap_posts_per_month(selected, cap), lex)
+    return _enriched(PO.search_posts(PO.project_posts(raw), since=since, until=until, **search), lex, cap)
+
+
+def _enriched(selected: DataFrame, lex: Lexicons, cap: int | None) -> DataFrame:
+    """Enriched posts of a selection, of each month the ``cap`` newest."""
+    # stored, as the cap reads it more than once and text expressions are planned best from plain columns
+    selected = stored(selected, "selected_posts")
+    return enrich(selected.withColumn("month", C.utc_month("datetime")) if cap is None else PO.newest_per_month(selected, cap), lex)
 
 
 def posts_by_file_month(rows: DataFrame, lex: Lexicons, cap: int = PO.POST_CAP) -> DataFrame:
@@ -83,8 +86,7 @@ def posts_by_file_month(rows: DataFrame, lex: Lexicons, cap: int = PO.POST_CAP)
     """
     projected = PO.project_posts(rows, keys=("file_month", "id"), keep=("file_month",))
     own_month = C.utc_month("datetime") == F.col("file_month")
-    selected = PO.search_posts(projected).filter(own_month).drop("file_month")
-    return enrich(PO.cap_posts_per_month(selected, cap), lex)
+    return _enriched(PO.search_posts(projected).filter(own_month).drop("file_month"), lex, cap)
 
 
 def posts_month(raw: DataFrame, lex: Lexicons, month: dt.date, cap: int | None = PO.POST_CAP) -> DataFrame:

@@ -54,7 +54,7 @@ def test_cap_equals_single_ranking(spark):
     rows = [(i, ts(2023, 1 + i % 3, 1 + i % 27, i % 24), "#xbox", "en") for i in range(300)]
     rows += [(1000 + i, ts(2023, 1, 15, 12), "#xbox", "en") for i in range(20)]  # equal timestamps
     df = projected(spark, rows)
-    got = {(r["post_id"], r["month"], r["position"]) for r in PO.cap_posts_per_month(df, n=25, salt_buckets=7).collect()}
+    got = {(r["post_id"], r["month"], r["position"]) for r in PO.cap_posts_per_month(df, n=25).collect()}
     expected = set()
     by_month = {}
     for pid, t, _, _ in rows:
