@@ -76,13 +76,16 @@ def banner_content(html: F.Column) -> F.Column:
         F.struct((s["open"] + F.when(slash == "/", -1).otherwise(1)).alias("open"), (s["seen"] + 1).alias("seen"))
     )
     held = F.aggregate(slashes, start, step, lambda s: F.when(s["open"] == 0, s["seen"]).otherwise(s["seen"] + 1))
-    return F.when(html.rlike(_BANNER_TAG), F.array_join(F.slice(between, 1, held), "<div>"))
+    return F.when(html.contains("review_top_l") & html.rlike(_BANNER_TAG), F.array_join(F.slice(between, 1, held), "<div>"))
 
 
 def classify_attempts(fetches: DataFrame) -> DataFrame:
     """Add ``verdict`` to every fetch attempt: dead, retry, empty or ok."""
     html = F.coalesce(F.col("html"), F.lit(""))
-    no_reviews = banner_content(html).rlike("|".join(map(re.escape, (NO_CRITIC_REVIEWS, NO_USER_REVIEWS))))
+    texts = (NO_CRITIC_REVIEWS, NO_USER_REVIEWS)
+    # few pages hold the texts anywhere, so few banners are taken apart
+    anywhere = html.contains(texts[0]) | html.contains(texts[1])
+    no_reviews = F.when(anywhere, banner_content(html).rlike("|".join(map(re.escape, texts))))
     first_block = F.regexp_extract(html, _FIRST_BLOCK, 1)
     has_source = first_block.rlike("(?s)" + _div_with_class("source"))
     has_name = first_block.rlike("(?s)" + _div_with_class("name"))
