@@ -51,6 +51,8 @@ def predict_scores(model: PipelineModel, reviews: DataFrame) -> DataFrame:
 
 
 def review_score_model(user_reviews: DataFrame) -> DataFrame:
-    """Train on scored reviews; return every review with its given and predicted score."""
+    """Train on scored reviews; return every review with its given and predicted score (NULL if no review has a score)."""
+    if user_reviews.filter(F.col("score").isNotNull()).isEmpty():
+        return user_reviews.select("url", "position", "platform", "score", F.lit(None).cast("double").alias("predicted_score"))
     model = fit_score_model(user_reviews)
     return predict_scores(model, user_reviews).select("url", "position", "platform", "score", "predicted_score")
