@@ -74,8 +74,8 @@ def posts_between(
 def _enriched(selected: DataFrame, lex: Lexicons, cap: int | None) -> DataFrame:
     """Enriched posts of a selection, of each month the ``cap`` newest."""
     # stored, as the cap reads it more than once and text expressions are planned best from plain columns
-    selected = stored(selected, "selected_posts")
-    return enrich(selected.withColumn("month", C.utc_month("datetime")) if cap is None else PO.newest_per_month(selected, cap), lex)
+    selected = stored(selected.withColumn("month", C.utc_month("datetime")), "selected_posts")
+    return enrich(selected if cap is None else PO.newest_per_month(selected, cap), lex)
 
 
 def posts_by_file_month(rows: DataFrame, lex: Lexicons, cap: int = PO.POST_CAP) -> DataFrame:
