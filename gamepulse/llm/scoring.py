@@ -1,25 +1,28 @@
-"""Probability of texts under a word model whose unseen words are spelled by online context mixing.
-
-Tokens are the lower-cased words of a text and one end mark. A token's
-probability has two parts: its share of the training tokens, and the
-probability of its spelling, weighted as likely as new tokens are.
-
-The spelling model predicts one bit after another. Several predictors, each a
-table of bit counts under a hashed context of preceding bytes, give a logistic
-vote; a gate chosen by how much the longer contexts have seen picks the weights
-that combine them; and the mixed probability is refined by how such predictions
-turned out so far. Weights and refinement are learned online, in one pass in
-which each word is first taken out of the counts, so that it is as new to the
-predictors as an unseen word.
-
-The spelling model runs once per distinct token rather than once per
-occurrence. Documents meet it as joins: frequent tokens through a table of
-bounded size, the others through a shuffle on the token.
+"""Probability of texts under a model of word sequences, by online context mixing.
+
+Tokens are the lower-cased words of a text and one end mark. A text is coded
+token by token, each as the bits of its Huffman code, and one bit after another
+is predicted. Several predictors, each a table of bit counts under a hashed
+context of preceding words, give a logistic vote; a gate chosen by how much the
+longer contexts have seen picks the weights that combine them; and the mixed
+probability is refined by how such predictions turned out so far. Weights and
+refinement are learned online, in one pass over all training texts in which each
+bit is first taken out of the counts, so that it is as new to the predictors as
+an unseen one.
+
+Words beyond the frequent ones share one code. Which of them it is costs its
+share of the training tokens or, for new words, its spelling: the same mixing over
+bits of letters, run once per distinct token and joined to the documents.
+
+Tables of word contexts grow with the training tokens up to ``MOST_SLOT_BITS``;
+beyond it, contexts share slots more often, and the gate and the weights learn to
+trust them less. Every training text is counted at any size.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from heapq import heapify, heappop, heappush
 from math import log10
 
 import numpy as np
@@ -31,25 +34,34 @@ from gamepulse.sources.storage import stored
 from gamepulse.operators.pages import ship_package
 
 END = b"\n"
-#: Tokens looked up in every task; rarer ones are joined.
+#: Tokens with a code of their own, known to every task; rarer ones, and those of more bytes, are joined.
+#: Words seen once stand for the new ones of other texts, so they share the code of rarer tokens.
 FREQUENT_TOKENS = 1 << 17
+LEAST_FREQUENT = 2
+LONGEST_FREQUENT = 64
+#: Preceding words that the longest context holds, and the size its table may grow to.
+WORD_ORDERS = 2
+#: A further context is the latest of the most common words, which tells a text's language.
+COMMON_WORDS = 64
+MOST_SLOT_BITS = 22
+MOST_SPELLING_BITS = 20
 SMOOTHING = 0.5
 
-#: Preceding bytes that each predictor sees.
+#: Preceding bytes that each predictor of spellings sees.
 ORDERS = (1, 2, 3, 5)
-SLOT_BITS = 18
 GATES = 16
 STEPS = 24
 _TOKENS_AT_ONCE = 1 << 15
-_COUNTED_AT_ONCE = 500_000
+_WORDS_AT_ONCE = 1 << 13
+_COUNTED_AT_ONCE = 250_000
 _PRIOR = 0.4
-_RATE = 0.02
+_RATE = 0.2
 
 
 # ---------------------------------------------------------------- spelling
 
 
-def spelled(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def spelled(tokens: list[bytes], slot_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bits, table slots and token starts of tokens spelled with a blank behind each.
 
     Bits are (8, bytes); slots are (predictors, 8, bytes).
@@ -69,61 +81,160 @@ def spelled(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         before[place < back] = 0
         context = (context + before + np.uint32(back)) * np.uint32(0x9E3779B1)
         if back in ORDERS:
-            slots[row] = ((context ^ (so_far * np.uint32(0x85EBCA6B))) * np.uint32(0xC2B2AE35)) >> np.uint32(32 - SLOT_BITS)
+            slots[row] = ((context ^ (so_far * np.uint32(0x85EBCA6B))) * np.uint32(0xC2B2AE35)) >> np.uint32(32 - slot_bits)
             row += 1
     return bits, slots, starts
 
 
-def _votes(counts: np.ndarray, bits: np.ndarray, slots: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
-    """Logistic vote of each predictor and the gate, without ``own`` sightings of the bit itself."""
-    votes = np.empty(slots.shape, dtype=np.float32)
-    gate = np.zeros(bits.shape, dtype=np.int64)
-    for k, slot in enumerate(slots):
-        zeros, ones = counts[k, 0][slot], counts[k, 1][slot]
-        if own:
-            ones = np.maximum(ones - bits, 0)
-            zeros = np.maximum(zeros - (1 - bits), 0)
-        votes[k] = np.log((ones + np.float32(_PRIOR)) / (zeros + np.float32(_PRIOR)))
-        if k >= len(slots) - 2:
-            seen = zeros + ones
-            gate = gate * 4 + (seen > 0) + (seen > 3) + (seen > 30)
-    return votes, gate
+# ---------------------------------------------------------------- words
+
+
+class WordCodes:
+    """Bits that spell out frequent words, and the contexts that their predictors see.
+
+    A word's bits are its way through a Huffman tree of the training counts, so
+    frequent words take few. ``counts[0]`` belongs to all rarer tokens together,
+    whose code is shared.
+    """
+
+    def __init__(self, tokens: list[bytes], counts: np.ndarray, slot_bits: int):
+        self.ids = {token: k for k, token in enumerate(tokens, 1)}
+        self.slot_bits = slot_bits
+        leaves = len(counts)
+        above, side = np.full(2 * leaves - 1, -1), np.zeros(2 * leaves - 1, dtype=np.uint8)
+        heap = [(int(n), k) for k, n in enumerate(counts)]
+        heapify(heap)
+        pairs = np.zeros((leaves - 1, 2), dtype=np.int64)
+        for node in range(leaves, 2 * leaves - 1):
+            for bit in (0, 1):
+                n, child = heappop(heap)
+                above[child], side[child] = node, bit
+                pairs[node - leaves, bit] = n
+            heappush(heap, (int(pairs[node - leaves].sum()), node))
+        self.node_counts = packed(pairs)
+        # all leaves climb to the root together
+        at, words, nodes, bits = np.arange(leaves), [], [], []
+        word = np.arange(leaves)
+        while len(at := at[keep := above[at] >= 0]):
+            word = word[keep]
+            words.append(word)
+            nodes.append(above[at] - leaves)
+            bits.append(side[at])
+            at = above[at]
+        words = np.concatenate(words) if words else np.zeros(0, dtype=np.int64)
+        order = np.argsort(words, kind="stable")
+        self.nodes = (np.concatenate(nodes) if nodes else words)[order]
+        self.bits = (np.concatenate(bits) if bits else words)[order].astype(np.uint8)
+        self.length = np.bincount(words, minlength=leaves)
+        self.start = np.cumsum(self.length) - self.length
+
+    def read(self, tokens: list[bytes]) -> np.ndarray:
+        get = self.ids.get
+        return np.fromiter((get(t, 0) for t in tokens), dtype=np.int64, count=len(tokens))
+
+    def events(self, texts: list[np.ndarray]):
+        """Yields bits, table slots (predictors, bits) and each bit's text, for texts given as word ids."""
+        if not texts:
+            return
+        ids = np.concatenate(texts)
+        sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        place = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        before = []
+        for back in range(1, WORD_ORDERS + 1):
+            words = np.zeros(len(ids), dtype=np.uint32)
+            words[back:] = ids[:-back] + 1
+            words[place < back] = 0
+            before.append(words)
+        common = np.where((before[0] > 1) & (before[0] <= COMMON_WORDS + 1), np.arange(len(ids)), 0)
+        latest = np.maximum.accumulate(common)
+        context = np.where(latest >= np.arange(len(ids)) - place, before[0][latest], 0).astype(np.uint32) * np.uint32(0x27D4EB2F)
+        contexts = [context ^ (context >> np.uint32(15))]
+        context = np.zeros(len(ids), dtype=np.uint32)
+        for back, words in enumerate(before, 1):
+            context = (context ^ words) * np.uint32(0x9E3779B1) + np.uint32(back)
+            contexts.append(context ^ (context >> np.uint32(15)))
+        for k in range(0, len(ids), _WORDS_AT_ONCE):
+            part = ids[k : k + _WORDS_AT_ONCE]
+            length = self.length[part]
+            token = np.repeat(np.arange(len(part)), length)
+            at = np.arange(len(token)) + np.repeat(self.start[part] - np.cumsum(length) + length, length)
+            node = self.nodes[at]
+            mark = node.astype(np.uint32) * np.uint32(0x85EBCA6B)
+            slots = [node]
+            for context in contexts:
+                slots.append(((context[k : k + len(part)][token] ^ mark) * np.uint32(0xC2B2AE35)) >> np.uint32(32 - self.slot_bits))
+            yield self.bits[at], slots, owner[k : k + len(part)][token]
+
+
+# ---------------------------------------------------------------- mixing
+
+
+def packed(counts: np.ndarray) -> np.ndarray:
+    """Pairs of counts as two bytes each: exact below 128, then in steps of a quarter of a doubling."""
+    steps = 128 + np.rint(4 * np.log2(np.maximum(counts, 128) / 128))
+    small = np.where(counts < 128, counts, steps).astype(np.uint16)
+    return small[..., 0] * np.uint16(256) + small[..., 1]
+
+
+def _by_packed_counts() -> tuple[np.ndarray, np.ndarray]:
+    """The logistic vote, and how much a context has seen (0 to 3), for all packed counts.
+
+    Three tables in a row: for counts as they are, without a sighted 0, and
+    without a sighted 1.
+    """
+    byte = np.arange(256)
+    count = np.where(byte < 128, byte, 128 * 2.0 ** ((byte - 128) / 4))
+    zeros, ones = np.repeat(count, 256), np.tile(count, 256)
+    zeros, ones = np.concatenate([zeros, np.maximum(zeros - 1, 0), zeros]), np.concatenate([ones, ones, np.maximum(ones - 1, 0)])
+    return np.log((ones + _PRIOR) / (zeros + _PRIOR)).astype(np.float32), np.searchsorted([1, 4, 31], zeros + ones, side="right")
 
 
-def _mixed(votes: np.ndarray, gate: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    total = sum(weights[:, k][gate] * v for k, v in enumerate(votes))
-    return 1 / (1 + np.exp(-np.clip(total, -12, 12)))
+_VOTE, _SEEN = _by_packed_counts()
 
 
-def _step(chance: np.ndarray) -> np.ndarray:
-    """Which of ``STEPS`` ranges of the logistic scale a probability lies in."""
-    return np.clip((np.log(chance / (1 - chance)) + 12).astype(np.int64), 0, STEPS - 1)
+def _mixed(bits: np.ndarray, slots, counts, weights: np.ndarray, own: bool):
+    """Votes of the predictors, the gate and the mixed logistic value; with ``own``, each bit is taken out of its counts."""
+    table = (bits.astype(np.int64) + 1) << 16 if own else 0
+    votes, gate, total = [], 0, 0
+    for k, slot in enumerate(slots):
+        found = counts[k][slot].astype(np.int64) + table
+        votes.append(_VOTE[found])
+        if k >= len(slots) - 2:
+            gate = gate * 4 + _SEEN[found]
+    for by_gate, vote in zip(weights.T.astype(np.float32), votes):
+        total = total + by_gate[gate] * vote
+    return votes, gate, np.clip(total, -11.99, 11.99)
 
 
-def learn_online(tokens: list[bytes], counts: np.ndarray, weights: np.ndarray, outcomes: np.ndarray) -> None:
-    """One online step over ``tokens``: moves ``weights`` and adds to ``outcomes`` in place."""
-    bits, slots, _ = spelled(tokens)
-    votes, gate = _votes(counts, bits, slots, own=1)
-    chance = _mixed(votes, gate, weights)
+def learn_online(bits: np.ndarray, slots, counts, weights: np.ndarray, outcomes: np.ndarray) -> None:
+    """One online step over ``bits``: moves ``weights`` and adds to ``outcomes`` in place."""
+    votes, gate, total = _mixed(bits, slots, counts, weights, own=True)
     flat = gate.ravel()
-    size = np.maximum(np.bincount(flat, minlength=GATES), 1)
-    error = (bits - chance).ravel()
+    size = np.maximum(np.bincount(flat, minlength=GATES), 100)
+    error = bits - 1 / (1 + np.exp(-total))
     for k, vote in enumerate(votes):
-        weights[:, k] += _RATE * np.bincount(flat, error * vote.ravel(), minlength=GATES) / size
-    cell = (gate * STEPS + _step(chance)).ravel() * 2 + bits.ravel()
-    outcomes += np.bincount(cell, minlength=outcomes.size).reshape(outcomes.shape)
+        weights[:, k] += _RATE * np.bincount(flat, (error * vote).ravel(), minlength=GATES) / size
+    cell = ((gate * STEPS + (total + 12).astype(np.int64)) * 2 + bits).ravel()
+    outcomes += np.bincount(cell, minlength=outcomes.size)
 
 
-def spelling_log10(tokens: list[bytes], counts: np.ndarray, weights: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-    """log10 of the probability of each token's spelling."""
-    bits, slots, starts = spelled(tokens)
-    votes, gate = _votes(counts, bits, slots, own=0)
-    chance = _mixed(votes, gate, weights)
-    cell = gate * STEPS + _step(chance)
+def bits_log10(bits: np.ndarray, slots, counts, weights: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each bit: predictors mixed by the gate's weights, then refined by earlier outcomes."""
+    _, gate, total = _mixed(bits, slots, counts, weights, own=False)
+    chance = 1 / (1 + np.exp(-total))
     zeros, ones = outcomes.reshape(-1, 2).T
-    refined = (ones[cell] + 20 * chance) / (ones[cell] + zeros[cell] + 20)
-    chance = np.clip((chance + refined) / 2, 1e-6, 1 - 1e-6)
-    return np.add.reduceat(np.log10(np.where(bits == 1, chance, 1 - chance)).sum(axis=0), starts)
+    # half the mixed chance, half what came of such chances, with the mixed one counting as 20 outcomes
+    own, shift = 0.5 + 10 / (zeros + ones + 20), 0.5 * ones / (zeros + ones + 20)
+    cell = gate * STEPS + (total + 12).astype(np.int64)
+    chance = np.clip(own[cell] * chance + shift[cell], 1e-6, 1 - 1e-6)
+    return np.log10(np.where(bits == 1, chance, 1 - chance))
+
+
+def spelling_log10(tokens: list[bytes], slot_bits: int, counts, weights: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each token's spelling."""
+    bits, slots, starts = spelled(tokens, slot_bits)
+    return np.add.reduceat(bits_log10(bits, slots, counts, weights, outcomes).sum(axis=0), starts)
 
 
 def _in_parts(tokens) -> list[list[bytes]]:
@@ -131,54 +242,61 @@ def _in_parts(tokens) -> list[list[bytes]]:
     return [tokens[k : k + _TOKENS_AT_ONCE] for k in range(0, len(tokens), _TOKENS_AT_ONCE)]
 
 
-def _bit_counts(words: DataFrame) -> np.ndarray:
-    """How often each predictor's slots saw a 0 and a 1, over all distinct training tokens."""
-    size = 1 << SLOT_BITS
+def _bit_counts(rows: DataFrame, events, predictors: int, slot_bits: int) -> np.ndarray:
+    """How often each slot of each predictor saw a 0 and a 1, packed: (predictors, slots).
+
+    ``events`` turns a batch of rows into bits and slots. Tasks count by
+    themselves; their tables are then added up block by block.
+    """
+    blocks = min(1024, 1 << slot_bits)
+    block = (2 << slot_bits) // blocks
 
     def count(batches):
-        counts = np.zeros((len(ORDERS), 2 * size), dtype=np.int32)
+        counts = np.zeros((predictors, 2 << slot_bits), dtype=np.int32)
         for batch in batches:
-            for part in _in_parts(batch["token"]):
-                bits, slots, _ = spelled(part)
+            for bits, slots in events(batch):
                 for k, slot in enumerate(slots):
-                    counts[k] += np.bincount((slot * 2 + bits).ravel(), minlength=2 * size).astype(np.int32)
-        parts = counts.reshape(-1, size // 8)
-        yield pd.DataFrame({"part": range(len(parts)), "counts": [p.tobytes() for p in parts]})
+                    np.add.at(counts[k], (slot.astype(np.int64) * 2 + bits).ravel(), 1)
+        for k, part in enumerate(counts.reshape(-1, block)):
+            if part.any():
+                yield pd.DataFrame({"part": [k], "counts": [part.astype(np.min_scalar_type(part.max())).tobytes()]})
 
-    def add(key, group):
-        total = np.zeros(size // 8, dtype=np.int64)
-        for counts in group["counts"]:
-            total += np.frombuffer(counts, dtype=np.int32)
-        return pd.DataFrame({"part": [key[0]], "counts": [np.minimum(total, 1 << 24).astype(np.int32).tobytes()]})
+    def add(batches):
+        totals: dict = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"], batch["counts"]):
+                total = totals.setdefault(part, np.zeros(block, dtype=np.int64))
+                total += np.frombuffer(counts, dtype=f"u{len(counts) // block}")
+        for part, total in totals.items():
+            yield pd.DataFrame({"part": [part], "counts": [packed(total.reshape(-1, 2)).tobytes()]})
 
-    partial = words.select("token").mapInPandas(count, "part int, counts binary")
-    rows = partial.groupBy("part").applyInPandas(add, "part int, counts binary").collect()  # tables of fixed size
-    flat = np.frombuffer(b"".join(r["counts"] for r in sorted(rows)), dtype=np.int32)
-    if not len(flat):
-        flat = np.zeros(len(ORDERS) * 2 * size, dtype=np.int32)
-    return np.ascontiguousarray(flat.reshape(len(ORDERS), size, 2).transpose(0, 2, 1)).astype(np.float32)
+    schema = "part int, counts binary"
+    added = rows.mapInPandas(count, schema).repartition("part").mapInPandas(add, schema)
+    table = np.zeros((predictors * blocks, block // 2), dtype=np.uint16)
+    for row in added.toLocalIterator():  # as large as the table, whatever the corpus
+        table[row["part"]] = np.frombuffer(row["counts"], dtype=np.uint16)
+    return table.reshape(predictors, -1)
 
 
-def _mixer(words: DataFrame, counts) -> tuple[np.ndarray, np.ndarray]:
+def _mixer(rows: DataFrame, events, counts, predictors: int) -> tuple[np.ndarray, np.ndarray]:
     """Weights per gate, learned online in every task and averaged, and outcomes per gate and step, summed."""
 
     def learn(batches):
-        weights = np.full((GATES, len(ORDERS)), 1 / len(ORDERS))
+        weights = np.full((GATES, predictors), 1 / predictors)
         outcomes = np.zeros(GATES * STEPS * 2)
         seen = 0
         for batch in batches:
-            for start in range(0, len(batch), 1024):
-                tokens = list(batch["token"][start : start + 1024])
-                learn_online(tokens, counts.value, weights, outcomes)
-                seen += len(tokens)
+            for bits, slots in events(batch):
+                learn_online(bits, slots, counts.value, weights, outcomes)
+                seen += bits.size
         values = np.concatenate([weights.ravel() * seen, outcomes, [seen]])
         yield pd.DataFrame({"place": range(len(values)), "value": values})
 
-    summed = words.select("token").mapInPandas(learn, "place int, value double").groupBy("place").agg(F.sum("value").alias("v"))
+    summed = rows.mapInPandas(learn, "place int, value double").groupBy("place").agg(F.sum("value").alias("v"))
     values = np.array([r["v"] for r in summed.orderBy("place").collect()])  # of fixed size
     if not len(values) or not values[-1]:
-        return np.full((GATES, len(ORDERS)), 1 / len(ORDERS)), np.zeros(GATES * STEPS * 2)
-    cut = GATES * len(ORDERS)
+        return np.full((GATES, predictors), 1 / predictors), np.zeros(GATES * STEPS * 2)
+    cut = GATES * predictors
     return (values[:cut] / values[-1]).reshape(GATES, -1), values[cut:-1]
 
 
@@ -231,8 +349,13 @@ def score_documents(docs: DataFrame, train: Column, frequent_tokens: int = FREQU
     total, distinct, once = known.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)
     ).first()
-    counts = spark.sparkContext.broadcast(_bit_counts(known))
-    weights, outcomes = _mixer(known, counts)
+    letter_bits = min(max(int(distinct).bit_length() + 3, 12), MOST_SPELLING_BITS)
+    letters = lambda size: lambda batch: (
+        spelled(list(batch["token"][k : k + size]), letter_bits)[:2] for k in range(0, len(batch), size)
+    )
+    spellings = known.select("token")
+    counts = spark.sparkContext.broadcast(_bit_counts(spellings, letters(_TOKENS_AT_ONCE), len(ORDERS), letter_bits))
+    weights, outcomes = _mixer(spellings, letters(1024), counts, len(ORDERS))
     new = (once + 1) / (total + 2) if total else 1.0
     unit = log10(total + SMOOTHING * (distinct + 1))
 
@@ -240,36 +363,50 @@ def score_documents(docs: DataFrame, train: Column, frequent_tokens: int = FREQU
         for batch in batches:
             if len(batch):
                 parts = _in_parts(batch["token"])
-                spelling = np.concatenate([spelling_log10(p, counts.value, weights, outcomes) for p in parts])
+                spelling = np.concatenate([spelling_log10(p, letter_bits, counts.value, weights, outcomes) for p in parts])
                 n = batch["n"].to_numpy(dtype=np.float64)
                 model = np.log10((1 - new) * n / max(total, 1) + new * 10 ** np.maximum(spelling, -300))
                 model = np.where(n > 0, model, np.log10(new) + spelling)
                 yield batch.assign(base=np.log10(n + SMOOTHING) - unit, model=model)
 
     scored = stored(words.mapInPandas(score, "token binary, n long, base double, model double"), "scored_tokens")
-    # bounded by frequent_tokens, whatever the size of the vocabulary
-    frequent = spark.sparkContext.broadcast(
-        {bytes(r["token"]): (r["n"] > 0, r["base"], r["model"]) for r in scored.orderBy(F.desc("n"), "token").limit(frequent_tokens).collect()}
-    )
+    # bounded by frequent_tokens and LONGEST_FREQUENT, whatever the size of the vocabulary
+    listed = (F.col("n") >= LEAST_FREQUENT) & (F.length("token") <= LONGEST_FREQUENT)
+    top = scored.filter(listed).orderBy(F.desc("n"), "token").limit(frequent_tokens).collect()
+    others = total - sum(r["n"] for r in top) + 1
+    slot_bits = min(max(int(total).bit_length() + 2, 12), MOST_SLOT_BITS)
+    codes = WordCodes([bytes(r["token"]) for r in top], np.array([others, *(r["n"] for r in top)]), slot_bits)
+    base_of = np.array([0.0, *(r["base"] for r in top)])
+    log_others = log10(max(1 - sum(10 ** r["model"] for r in top), 1e-12))
+    shared = spark.sparkContext.broadcast(codes)
+
+    def words_of(batch):
+        codes = shared.value
+        for bits, slots, _ in codes.events([codes.read(_tokens(text)) for text in batch["text"]]):
+            yield bits, slots
+
+    texts = rows.filter("train").select("text")
+    tables = _bit_counts(texts, lambda batch: ((bits, slots[1:]) for bits, slots in words_of(batch)), WORD_ORDERS + 1, slot_bits)
+    word_counts = spark.sparkContext.broadcast([codes.node_counts, *tables])
+    word_weights, word_outcomes = _mixer(texts, words_of, word_counts, WORD_ORDERS + 2)
 
     def look_up(batches):
-        table = frequent.value
+        codes = shared.value
         for batch in batches:
-            out = []
+            out, read = [], []
             for text in batch["text"]:
                 found = _tokens(text)
-                n_known, base, model, rare = 0, 0.0, 0.0, []
-                for token, n in Counter(found).items():
-                    entry = table.get(token)
-                    if entry:
-                        n_known += n * entry[0]
-                        base += n * entry[1]
-                        model += n * entry[2]
-                    else:
-                        rare.append({"token": token, "n": n})
-                out.append((len(found), sum(map(len, found)) + len(found) - 1, n_known, base, model, rare))
+                ids = codes.read(found)
+                unlisted = np.flatnonzero(ids == 0)
+                rare = [{"token": token, "n": n} for token, n in Counter(found[k] for k in unlisted).items()]
+                n_bytes = sum(map(len, found)) + len(found) - 1
+                out.append((len(found), n_bytes, len(found) - len(unlisted), base_of[ids].sum(), -log_others * len(unlisted), rare))
+                read.append(ids)
             columns = ["n_tokens", "n_bytes", "n_known", "base", "model", "rare"]
             frame = pd.DataFrame(out, columns=columns, index=batch.index)
+            for bits, slots, owner in codes.events(read):
+                chances = bits_log10(bits, slots, word_counts.value, word_weights, word_outcomes)
+                frame["model"] += np.bincount(owner, chances, minlength=len(frame))
             yield pd.concat([batch[["doc_id", "train"]], frame], axis=1)
 
     looked_up = rows.mapInPandas(

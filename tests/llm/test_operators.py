@@ -389,11 +389,69 @@ def test_scores_with_frequent_and_joined_tokens(spark):
             r = result[k]
             assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(w in counts for w in own), total)
             assert math.isclose(r["base_score"], base, rel_tol=1e-9) and r["score"] < 0
-        assert math.isclose(results[0][k]["score"], results[1][k]["score"], rel_tol=1e-6)
     untrained = scoring.score_documents(docs, F.lit(None).cast("boolean")).collect()
     assert all(r["n_known"] == 0 and r["score"] < 0 for r in untrained)
 
 
+def test_word_order_and_repeated_phrases_change_scores(spark):
+    phrase = "the river runs past the old mill and turns north".split()
+    texts = [" ".join(phrase * 5)] * 40 + [" ".join(phrase), " ".join(sorted(phrase)), " ".join(phrase[::-1])]
+    rows = scoring.score_documents(documents(spark, texts), F.col("doc_id") < 40).orderBy("doc_id").collect()[40:]
+    told, *shuffled = [r["score"] for r in rows]
+    assert len({round(r["base_score"], 6) for r in rows}) == 1
+    assert told > rows[0]["base_score"] and all(told > other + 1 for other in shuffled)
+
+
+def test_mixing_equals_one_bit_at_a_time():
+    chosen = random.Random(3)
+    words = [b"w%d" % k for k in range(90)]
+    texts = [[chosen.choice(words[: chosen.choice([5, 90])]) for _ in range(chosen.randint(0, 60))] for _ in range(12)]  # few enough contexts to share no slot
+    counts = Counter(w for text in texts for w in text)
+    listed = [w for w, n in counts.most_common() if n > 2]
+    codes = scoring.WordCodes(listed, np.array([9, *(counts[w] for w in listed)]), 22)
+    ids = {w: k for k, w in enumerate(listed, 1)}
+
+    def steps(text):
+        own = [ids.get(w, 0) for w in text]
+        for place, word in enumerate(own):
+            common = [w for w in own[:place] if 1 <= w <= scoring.COMMON_WORDS][-1:]
+            before = [w + 1 for w in own[max(place - 2, 0) : place]]
+            for at in range(codes.start[word], codes.start[word] + codes.length[word]):
+                node = int(codes.nodes[at])
+                yield int(codes.bits[at]), [(0, node), (1, *common, node), (2, *before[-1:], node), (3, *before, node)]
+
+    seen = Counter((context, bit) for text in texts for bit, contexts in steps(text) for context in contexts[1:])
+    tables = np.zeros((3, 1 << 22, 2), dtype=np.int64)
+    for bits, slots, _ in codes.events([codes.read(text) for text in texts]):
+        for table, slot in zip(tables, slots[1:]):
+            np.add.at(table, (slot, bits), 1)
+    below = {}
+    for word, n in enumerate([9, *(counts[w] for w in listed)]):
+        for at in range(codes.start[word], codes.start[word] + codes.length[word]):
+            below.setdefault(int(codes.nodes[at]), [0, 0])[codes.bits[at]] += n
+    rng = np.random.default_rng(1)
+    weights, outcomes = rng.random((scoring.GATES, 4)), rng.integers(0, 50, scoring.GATES * scoring.STEPS * 2).astype(float)
+    got = np.zeros(len(texts))
+    for bits, slots, owner in codes.events([codes.read(text) for text in texts]):
+        chances = scoring.bits_log10(bits, slots, [codes.node_counts, *map(scoring.packed, tables)], weights, outcomes)
+        got += np.bincount(owner, chances, minlength=len(texts))
+    as_kept = lambda n: n if n < 128 else 128 * 2 ** (round(4 * math.log2(n / 128)) / 4)
+    for text, score in zip(texts, got):
+        expected = 0.0
+        for bit, contexts in steps(text):
+            pairs = [tuple(map(as_kept, below[contexts[0][1]]))] + [(seen[c, 0], seen[c, 1]) for c in contexts[1:]]
+            gate = 0
+            for pair in pairs[-2:]:
+                gate = gate * 4 + sum(sum(pair) > limit for limit in (0, 3, 30))
+            value = sum(w * math.log((one + 0.4) / (zero + 0.4)) for w, (zero, one) in zip(weights[gate], pairs))
+            value = min(max(value, -11.99), 11.99)
+            chance = 1 / (1 + math.exp(-value))
+            zeros, ones = outcomes[(gate * scoring.STEPS + int(value + 12)) * 2 :][:2]
+            chance = (chance + (ones + 20 * chance) / (zeros + ones + 20)) / 2
+            expected += math.log10(min(max(chance if bit else 1 - chance, 1e-6), 1 - 1e-6))
+        assert math.isclose(score, expected, rel_tol=1e-4, abs_tol=1e-3)
+
+
 # ---------------------------------------------------------------- tokens
 
 
