@@ -134,11 +134,15 @@ class WordCodes:
 
     def events(self, texts: list[np.ndarray]):
         """Yields bits, table slots (predictors, bits) and each bit's text, for texts given as word ids."""
-        if not texts:
-            return
+        ends = np.cumsum(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)))
+        for group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // (8 * _WORDS_AT_ONCE))) + 1):
+            if len(group):
+                yield from self._group_events([texts[k] for k in group], group)
+
+    def _group_events(self, texts: list[np.ndarray], places: np.ndarray):
         ids = np.concatenate(texts)
         sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
-        owner = np.repeat(np.arange(len(texts)), sizes)
+        owner = np.repeat(places, sizes)
         place = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         before = []
         for back in range(1, WORD_ORDERS + 1):
@@ -256,7 +260,7 @@ def _bit_counts(rows: DataFrame, events, predictors: int, slot_bits: int) -> np.
         for batch in batches:
             for bits, slots in events(batch):
                 for k, slot in enumerate(slots):
-                    np.add.at(counts[k], (slot.astype(np.int64) * 2 + bits).ravel(), 1)
+                    np.add.at(counts[k], (slot.astype(np.int64) * 2 + bits).ravel(), np.int32(1))
         for k, part in enumerate(counts.reshape(-1, block)):
             if part.any():
                 yield pd.DataFrame({"part": [k], "counts": [part.astype(np.min_scalar_type(part.max())).tobytes()]})
@@ -382,8 +386,9 @@ def score_documents(docs: DataFrame, train: Column, frequent_tokens: int = FREQU
 
     def words_of(batch):
         codes = shared.value
-        for bits, slots, _ in codes.events([codes.read(_tokens(text)) for text in batch["text"]]):
-            yield bits, slots
+        for k in range(0, len(batch), 1000):
+            for bits, slots, _ in codes.events([codes.read(_tokens(text)) for text in batch["text"][k : k + 1000]]):
+                yield bits, slots
 
     texts = rows.filter("train").select("text")
     tables = _bit_counts(texts, lambda batch: ((bits, slots[1:]) for bits, slots in words_of(batch)), WORD_ORDERS + 1, slot_bits)
@@ -392,7 +397,7 @@ def score_documents(docs: DataFrame, train: Column, frequent_tokens: int = FREQU
 
     def look_up(batches):
         codes = shared.value
-        for batch in batches:
+        for batch in (whole.iloc[k : k + 1000] for whole in batches for k in range(0, len(whole), 1000)):
             out, read = [], []
             for text in batch["text"]:
                 found = _tokens(text)
