@@ -536,7 +536,7 @@ def hashtag_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
 def _scored_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts of the default search over all time, with their compound score."""
     posts = PO.search_posts(_projected(spark, base_dir)).select("post_id", "datetime", "original_text")
-    cleaned = posts.withColumn("cleaned_text", TX.clean_text("original_text", TX.Censor(_t(spark, base_dir, "blocked_terms"))))
+    cleaned = TX.add_clean(posts, "original_text", TX.Censor(_t(spark, base_dir, "blocked_terms")))
     return TX.add_valence(cleaned, "cleaned_text", TX.valence_map(_t(spark, base_dir, "valence_lexicon")))
 
 
@@ -756,9 +756,8 @@ def review_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def review_text_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """User review texts cleaned like posts and scored with the valence lexicon, against their scores."""
-    reviews = _user(spark, base_dir)
-    text = TX.clean_text("review", TX.Censor(_t(spark, base_dir, "blocked_terms")))
-    cleaned = reviews.select("url", "position", "platform", "score", text.alias("cleaned_text"))
+    reviews = _user(spark, base_dir).select("url", "position", "platform", "score", "review")
+    cleaned = TX.add_clean(reviews, "review", TX.Censor(_t(spark, base_dir, "blocked_terms"))).drop("review")
     lexicon = TX.valence_map(_t(spark, base_dir, "valence_lexicon"))
     scored = TX.add_valence(cleaned, "cleaned_text", lexicon, key=("url", "position"))
     return RV.review_text_sentiment(scored)

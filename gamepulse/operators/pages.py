@@ -384,10 +384,44 @@ GAME_LD_SCHEMA = (
 )
 
 
+#: The same, with fields left open that some pages give as one value and others as a list.
+_OPEN_LD_SCHEMA = (
+    GAME_LD_SCHEMA.replace("gamePlatform string", "gamePlatform variant")
+    .replace("genre array<string>", "genre variant")
+    .replace("publisher array<struct<name:string>>", "publisher variant")
+)
+
+
+def _one_or_more(value: F.Column) -> F.Column:
+    """The elements of a variant list, or a single variant value as a list of one."""
+    return F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.when(value.isNotNull() & ~F.is_variant_null(value), F.array(value)))
+
+
+def _text(value: F.Column) -> F.Column:
+    return F.try_variant_get(value, "$", "string")
+
+
+def _name(value: F.Column) -> F.Column:
+    """The name of an organisation, given as an object or as plain text."""
+    named = F.schema_of_variant(value).startswith("OBJECT")
+    return F.struct(F.when(named, F.try_variant_get(value, "$.name", "string")).otherwise(_text(value)).alias("name"))
+
+
 def json_ld(html_col="html") -> F.Column:
-    """The first JSON-LD object of a page, parsed in the JVM."""
+    """The first JSON-LD object of a page, parsed in the JVM; single values and lists give the same fields."""
     text = F.regexp_extract(C.col(html_col), _LD_JSON, 1)
-    return F.when(text != "", F.from_json(text, GAME_LD_SCHEMA))
+    # one parse for all fields: a lambda's argument is computed once
+    parsed = F.array(F.when(text != "", F.from_json(text, _OPEN_LD_SCHEMA)))
+    typed = F.transform(
+        parsed,
+        lambda ld: F.when(
+            ld.isNotNull(),
+            ld.withField("gamePlatform", F.array_join(F.transform(_one_or_more(ld["gamePlatform"]), _text), ", "))
+            .withField("genre", F.transform(_one_or_more(ld["genre"]), _text))
+            .withField("publisher", F.transform(_one_or_more(ld["publisher"]), _name)),
+        ),
+    )
+    return typed[0]
 
 
 def game_metadata_columns(ld: str = "ld") -> list:
@@ -408,10 +442,9 @@ def game_metadata_columns(ld: str = "ld") -> list:
     ]
 
 
-def extract_json_ld(pages: DataFrame, schema: str = GAME_LD_SCHEMA) -> DataFrame:
-    """``url`` and the first JSON-LD object of each page parsed with ``schema`` (NULL when absent)."""
-    text = F.regexp_extract(F.coalesce(F.col("html"), F.lit("")), _LD_JSON, 1)
-    return pages.select("url", F.when(text != "", F.from_json(text, schema)).alias("ld"))
+def extract_json_ld(pages: DataFrame) -> DataFrame:
+    """``url`` and the first JSON-LD object of each page as ``GAME_LD_SCHEMA`` (NULL when absent)."""
+    return pages.select("url", json_ld(F.coalesce(F.col("html"), F.lit(""))).alias("ld"))
 
 
 def extract_game_metadata(game_pages: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Word lists arrive as input tables. Each list is small and fixed (blocked
 terms, a polarity lexicon, a valence lexicon), so it is read once and folded
 into the plan as a constant: a regular expression for censoring, a ``map`` for
-lexicon lookups (joined beyond a size bound, with the same results). Every post
+lexicon lookups. Lists beyond a size bound are joined, with the same results. Every post
 is then scored by JVM higher-order functions over its own token array, a narrow
 projection with no token explode and no shuffle back by post id.
 """
@@ -22,6 +22,8 @@ from gamepulse.functions import columns as C
 # Largest lexicon folded into a plan as a constant.
 MAX_CONSTANT_WORDS = 50_000
 MASK = "****"
+# Characters by which a blocked term without letters is found in a long list.
+LETTERLESS_KEY = 4
 
 # Polarity model: a preceding negation multiplies polarity by this.
 NEGATION_POLARITY = -0.5
@@ -55,30 +57,70 @@ def censor_pattern(terms) -> str | None:
     return rf"(?<!\p{{L}}){found}(?!\p{{L}})" if found else None
 
 
+def _term_keys(text: F.Column) -> F.Column:
+    """What a blocked term in ``text`` can be found by: its words, neighbouring pairs of them, and short runs without letters."""
+    words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), F.lit(0))
+    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
+    letterless = F.flatten(
+        F.transform(
+            F.regexp_extract_all(text, F.lit(r"\P{L}+"), F.lit(0)),
+            lambda run: F.flatten(
+                F.transform(
+                    F.sequence(F.lit(1), F.length(run)),
+                    lambda at: F.transform(F.sequence(F.lit(1), F.lit(LETTERLESS_KEY)), lambda n: F.substring(run, at, n)),
+                )
+            ),
+        )
+    )
+    return F.array_distinct(F.concat(words, pairs, letterless))
+
+
 class Censor:
     """Blocked terms, lower-cased, masked where no letter touches them.
 
     Matches are taken from left to right, the longest term first, and never overlap.
+
+    Up to ``MAX_CONSTANT_WORDS`` terms become one regular expression in the
+    plan. A longer list stays a table: each text is joined to the terms that
+    begin with words it holds, and only those are looked for in it.
     """
 
     def __init__(self, blocked_terms: DataFrame):
         terms = blocked_terms.select(F.lower(F.trim("term")).alias("term")).filter(F.col("term") != "").distinct()
-        self.pattern = censor_pattern(r["term"] for r in terms.collect())
-
-    def mask(self, text) -> F.Column:
-        """``text`` with every match replaced by the mask."""
-        return F.regexp_replace(C.col(text), self.pattern, MASK) if self.pattern else C.col(text)
-
-    def count(self, text) -> F.Column:
-        """Number of masks in ``mask(text)``."""
-        return F.size(F.regexp_extract_all(C.col(text), F.lit(self.pattern), 0)) if self.pattern else F.lit(0)
+        few = terms.limit(MAX_CONSTANT_WORDS + 1).collect()
+        self.pattern, self.terms = None, None
+        if len(few) <= MAX_CONSTANT_WORDS:
+            self.pattern = censor_pattern(r["term"] for r in few)
+            return
+        words = F.regexp_extract_all("term", F.lit(r"\p{L}+"), F.lit(0))
+        # a match begins and ends between non-letters, so the term's words are whole words of the text
+        key = F.when(F.size(words) > 0, F.array_join(F.slice(words, 1, 2), " ")).otherwise(F.substring("term", 1, LETTERLESS_KEY))
+        quoted = F.regexp_replace("term", r"([^\p{L}\p{N}\s])", r"\\$1")
+        self.terms = terms.select(key.alias("_key"), F.struct((-F.length("term")).alias("shorter"), quoted.alias("term")).alias("_term"))
+
+    def add_masked(self, df: DataFrame, text: F.Column) -> DataFrame:
+        """``df`` with ``_masked``, ``text`` with every match replaced by the mask, and ``_masks``, their number."""
+        if self.terms is None:
+            if not self.pattern:
+                return df.withColumns({"_masked": text, "_masks": F.lit(0)})
+            masks = F.size(F.regexp_extract_all(text, F.lit(self.pattern), 0))
+            return df.withColumns({"_masked": F.regexp_replace(text, self.pattern, MASK), "_masks": masks})
+        # texts that share a hash share their terms, which adds terms to look for but no match
+        plain = df.withColumn("_plain", text).withColumn("_hash", F.xxhash64("_plain"))
+        keys = plain.select("_hash", F.explode(_term_keys(F.col("_plain"))).alias("_key"))
+        wanted = keys.join(self.terms, "_key").groupBy("_hash").agg(F.array_sort(F.collect_set("_term")).alias("_terms"))
+        pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("_terms.term", "|"), F.lit(r")(?!\p{L})"))
+        found = plain.join(wanted, "_hash", "left").withColumn("_pattern", pattern)
+        masked = F.coalesce(F.regexp_replace("_plain", F.col("_pattern"), F.lit(MASK)), F.col("_plain"))
+        masks = F.coalesce(F.regexp_count("_plain", F.col("_pattern")), F.lit(0))
+        return found.withColumns({"_masked": masked, "_masks": masks}).drop("_plain", "_hash", "_terms", "_pattern")
 
 
 def censor_terms(posts: DataFrame, blocked_terms: DataFrame) -> DataFrame:
     """Lower-cased text with every blocked word or phrase masked, and the number of masks."""
     lowered = posts.select("post_id", F.lower(F.coalesce(F.col("original_text"), F.lit(""))).alias("_lower"))
-    terms = Censor(blocked_terms)
-    return lowered.select("post_id", terms.mask("_lower").alias("censored_text"), terms.count("_lower").alias("censored_count"))
+    masked = Censor(blocked_terms).add_masked(lowered, F.col("_lower"))
+    return masked.select("post_id", F.col("_masked").alias("censored_text"), F.col("_masks").alias("censored_count"))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -98,16 +140,19 @@ def tokens_to_text(censored, stopwords=()) -> F.Column:
     return F.array_join(toks, " ")
 
 
-def clean_text(text, censor_with: Censor | None = None, stopwords=()) -> F.Column:
-    """Links, mentions, hashtags, punctuation and blocked terms out; lower-cased letter-digit tokens joined by spaces."""
+def add_clean(df: DataFrame, text: str = "original_text", censor_with: Censor | None = None, stopwords=()) -> DataFrame:
+    """``df`` with ``cleaned_text``: links, mentions, hashtags, punctuation and blocked terms out; lower-cased tokens joined by spaces."""
     plain = pre_censor_text(text)
-    return tokens_to_text(censor_with.mask(plain) if censor_with else plain, stopwords)
+    if censor_with is None:
+        return df.withColumn("cleaned_text", tokens_to_text(plain, stopwords))
+    masked = censor_with.add_masked(df, plain)
+    return masked.withColumn("cleaned_text", tokens_to_text("_masked", stopwords)).drop("_masked", "_masks")
 
 
 def clean_post_text(posts: DataFrame, blocked_terms: DataFrame | None = None, stopwords=()) -> DataFrame:
     """``post_id`` and the cleaned text of each post."""
     censor_with = None if blocked_terms is None else Censor(blocked_terms)
-    return posts.select("post_id", clean_text("original_text", censor_with, stopwords).alias("cleaned_text"))
+    return add_clean(posts, "original_text", censor_with, stopwords).select("post_id", "cleaned_text")
 
 
 def text_tokens(cleaned) -> F.Column:
@@ -298,7 +343,7 @@ class Lexicons:
         self.censor = Censor(blocked_terms)
 
     def add_clean(self, df: DataFrame, text: str = "original_text") -> DataFrame:
-        return df.withColumn("cleaned_text", clean_text(text, self.censor))
+        return add_clean(df, text, self.censor)
 
     def add_polarity(self, df: DataFrame, cleaned: str = "cleaned_text", key: tuple = ("post_id",)) -> DataFrame:
         return add_polarity(df, cleaned, self.polarity, self.negations, key)

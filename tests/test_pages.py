@@ -69,6 +69,22 @@ def test_metadata_defaults(spark):
     assert absent.first()["maturity_rating"] == "Unspecified"
 
 
+def test_single_values_and_lists_give_the_same_metadata(spark):
+    script = '<script type="application/ld+json">{"name": "N", "genre": %s, "publisher": %s, "gamePlatform": %s}</script>'
+    forms = [
+        ('["Action"]', '[{"name": "A"}]', '["PC"]'),
+        ('"Action"', '{"name": "A"}', '"PC"'),
+        ('["Action"]', '["A"]', '"PC"'),
+        ('"Action"', '"A"', '["PC"]'),
+    ]
+    pages = spark.createDataFrame([(str(k), script % form) for k, form in enumerate(forms)], "url string, html string")
+    found = P.extract_game_metadata(pages).select("name", "platform", "genre", "publisher").collect()
+    assert [tuple(r) for r in found] == [("N", "PC", "Action", "A")] * 4
+    nothing = spark.createDataFrame([("u", script % ("null", "[]", "null")), ("v", "<p></p>"), ("w", None)], "url string, html string")
+    empty = P.extract_game_metadata(nothing).select("platform", "genre", "publisher").collect()
+    assert [tuple(r) for r in empty] == [(None, "", "")] * 3
+
+
 def test_ratings_typing(spark):
     pages = spark.createDataFrame(
         [

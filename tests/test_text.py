@@ -121,6 +121,25 @@ def test_masks_do_not_depend_on_the_length_of_the_term_list(spark):
     assert found[11] == (11, "a **** **** x$cam", 2)
 
 
+def test_joined_terms_mask_like_terms_in_the_plan(spark, monkeypatch):
+    terms = ["dang", "Dang it", "dang it all", "bozo", "l bozo", "a.b", "a\\\\Eb", "$cam", ":(", "88", "555-0199", "c++", "(heck)", "ça va", "1st"]
+    texts = [
+        "Dang it, you DANG bozo! dangerous bozos", None, "", "dang it all, dang it al", "l bozo bozo", "a.b axb a\\\\Eb", "x$cam $cam :(",
+        "18889 a88 88", "call 555-0199 now", "c++ c+++ xc++", "((heck))", "ÇA VA? ça vas", "1st 21st 1sts", "nothing here", "dang", "dang",
+    ]
+    listed, df = spark.createDataFrame([(t,) for t in terms], "term string"), posts(spark, texts)
+
+    def both():
+        censored = [tuple(r) for r in TX.censor_terms(df, listed).orderBy("post_id").collect()]
+        return censored, [tuple(r) for r in TX.clean_post_text(df, listed).orderBy("post_id").collect()]
+
+    in_plan = both()
+    monkeypatch.setattr(TX, "MAX_CONSTANT_WORDS", 3)
+    assert TX.Censor(listed).pattern is None
+    assert both() == in_plan
+    assert in_plan[0][3] == (3, "****, **** al", 2) and in_plan[0][7] == (7, "1****89 a88 ****", 2)
+
+
 def test_no_blocked_terms(spark):
     none = spark.createDataFrame([("",), (None,)], "term string")
     assert tuple(TX.censor_terms(posts(spark, ["Dang"]), none).first()) == (0, "dang", 0)
