@@ -18,7 +18,7 @@ import base64
 import hashlib
 import os
 from bisect import bisect_left
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -108,9 +108,29 @@ def _boundaries(packed: bytes) -> dict[int, int]:
     return dict(np.frombuffer(packed, dtype=np.int64).reshape(-1, 2).tolist())
 
 
+def _unbroken_joined(encoding, windows: list[dict], overlap: int) -> list[dict]:
+    """The windows in order, with neighbours that share no boundary joined and encoded once, however many they are."""
+    runs = [[windows[0]]]
+    for before, following in pairwise(windows):
+        if _boundaries(before["tail"]).keys().isdisjoint(_boundaries(following["head"])):
+            runs[-1].append(following)
+        else:
+            runs.append([following])
+    joined = []
+    for run in runs:
+        if len(run) > 1:
+            last = run[-1]
+            text = "".join([*(w["text"][: after["start"] - w["start"]] for w, after in pairwise(run)), last["text"]])
+            tail_from = last["start"] + max(len(last["text"]) - overlap, 0)
+            run = [encode_window(encoding, text, run[0]["start"], tail_from, overlap)]
+        joined += run
+    return joined
+
+
 def stitch(encoding, windows: list[dict], overlap: int) -> np.ndarray:
     """Ids of the whole text from its overlapping windows in order."""
     found: list[np.ndarray] = []
+    windows = _unbroken_joined(encoding, windows, overlap)
     current, first = windows[0], 0
     for following in windows[1:]:
         ours, theirs = _boundaries(current["tail"]), _boundaries(following["head"])

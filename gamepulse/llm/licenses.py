@@ -7,6 +7,10 @@ from a table of license names and one of phrasings; a phrasing's priority says
 how surely it grants the license. A match that lies inside another one of equal
 or higher priority is dropped, so that "gnu general public license version 3"
 is not also reported as one without version.
+
+Licenses are also found by sentences of their own texts and by the addresses of
+those texts. A phrase that denies a license ("not licensed under ...") is a
+match of the highest priority without a label: it drops the grants inside it.
 """
 
 from __future__ import annotations
@@ -89,6 +93,35 @@ LICENSES = (
     ("cc-by-nc-sa", "creative commons", "creative commons attribution non ?commercial share ?alike(?: [1234] [05])?"),
 )
 
+#: Label, keyword and wording of sentences that stand in a license's own text or in its usual notice, and of its address.
+TEXTS = (
+    ("mit", "associated documentation files", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("boost", "accompanying documentation", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("bsd", "source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3", "endorse or promote", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-4", "advertising materials", "all advertising materials mentioning features or use of this software must display the following acknowledgement"),
+    ("isc", "with or without fee", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "without a written agreement", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("zlib", "origin of this software", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    ("unlicense", "unencumbered software", "this is free and unencumbered software released into the public domain"),
+    ("gpl", "redistribute it", "you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e"),
+    ("lgpl", "redistribute it", "you can redistribute it and or modify it under the terms of the gnu lesser general public licen[sc]e"),
+    ("agpl", "redistribute it", "you can redistribute it and or modify it under the terms of the gnu affero general public licen[sc]e"),
+    ("mpl-2", "source code form", "this source code form is subject to the terms of the mozilla public licen[sc]e v 2 0"),
+    ("cc0", "this deed", "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("mit", "opensource org", "opensource org licenses? mit"),
+    ("apache-2", "apache org", "apache org licenses license 2 0"),
+    ("gpl-2", "gnu org", "gnu org licenses(?: old licenses)? gpl 2 0"),
+    ("gpl-3", "gnu org", "gnu org licenses gpl 3 0"),
+    ("cc-by", "creativecommons org", "creativecommons org licenses by [1234] [05]"),
+    ("cc-by-sa", "creativecommons org", "creativecommons org licenses by sa [1234] [05]"),
+    ("cc-by-nd", "creativecommons org", "creativecommons org licenses by nd [1234] [05]"),
+    ("cc-by-nc", "creativecommons org", "creativecommons org licenses by nc [1234] [05]"),
+    ("cc-by-nc-sa", "creativecommons org", "creativecommons org licenses by nc sa [1234] [05]"),
+    ("cc-by-nc-nd", "creativecommons org", "creativecommons org licenses by nc nd [1234] [05]"),
+    ("cc0", "creativecommons org", "creativecommons org publicdomain zero 1 0"),
+)
+
 #: Priority and wording of each way to name a license; {} is the license's name.
 PHRASINGS = (
     (4, "(?:licen[sc]ed|released|distributed|published|available|provided|shared) under (?:the )?(?:terms of (?:the )?)?{}(?: (?:international|unported))?(?: licen[sc]e)?"),
@@ -118,7 +151,22 @@ def rules() -> list[tuple[str, str, int, str]]:
         for label, keyword, name in LICENSES
         if label[-1].isdigit() and keyword not in ALSO_SOFTWARE
     ]
-    return phrased + versions
+    texts = [(label, keyword, TOP_PRIORITY, f" {wording}(?= )") for label, keyword, wording in TEXTS]
+    return phrased + versions + texts
+
+
+#: Label of matches that deny a license.
+DENIED = ""
+
+
+def denials() -> list[tuple[str, str, int, str]]:
+    """Rules, in the form of ``rules``, for phrases that deny a license."""
+    names = "|".join(sorted((name for _, _, name in LICENSES), key=len, reverse=True))
+    granted = "(?:be |been |being |yet )?(?:licen[sc]ed |released |distributed |published |available |provided |shared )?(?:under|subject to|governed by)"
+    return [
+        (DENIED, word, TOP_PRIORITY, f" {word} {granted} (?:the |an |a )?(?:terms of (?:the )?)?(?:{names})(?: (?:international|unported))?(?: licen[sc]e)?(?= )")
+        for word in ("not", "never", "no longer")
+    ]
 
 
 def _in_words(keyword: str) -> str:
@@ -129,7 +177,7 @@ def _in_words(keyword: str) -> str:
 def any_keyword() -> str:
     """Pattern of raw texts that hold the keyword of a rule; all others name no license."""
     inside = _WORD[:-2]
-    ends = {k: "" if k.endswith("*") else f"(?!{inside})" for _, k, _ in LICENSES}
+    ends = {k: "" if k.endswith("*") else f"(?!{inside})" for _, k, _ in LICENSES + TEXTS}
     return f"(?i)(?<!{inside})(?:{'|'.join(k.rstrip('*').replace(' ', _GAP) + end for k, end in sorted(ends.items()))})"
 
 
@@ -185,7 +233,8 @@ def license_report(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of ``PHRASES``),
     ``first_word`` and ``last_word`` (smallest and largest start of those, from
     0), ``base_labels``, ``labels`` (with those of the rules; both sorted and
-    joined by commas), ``score`` (how surely a license is granted, 0 to 1) and
+    joined by commas), ``score`` (how surely a license is granted, 0 to 1; a
+    denied license counts for nothing) and
     ``detections`` (label, first and last word, priority).
 
     A null or empty text has no words, empty labels, null places and score 0.
@@ -204,7 +253,7 @@ def license_report(docs: DataFrame) -> DataFrame:
     every_rule = F.array(
         *[
             F.struct(F.lit(label).alias("label"), F.lit(_in_words(keyword)).alias("keyword"), F.lit(priority).alias("priority"), F.lit(pattern).alias("pattern"))
-            for label, keyword, priority, pattern in rules()
+            for label, keyword, priority, pattern in rules() + denials()
         ]
     )
     running = F.filter(every_rule, lambda r: F.col("words").contains(r["keyword"]))
@@ -224,11 +273,15 @@ def license_report(docs: DataFrame) -> DataFrame:
         "doc_id", "n_words", F.when(there, F.concat(*phrase_places)).alias("base"), F.when(there, matches).alias("matches")
     )
     kept = found.select("doc_id", "n_words", "base", F.when(F.size("matches") > 0, _outermost(F.col("matches"))).alias("kept"))
+    kept = kept.withColumns(
+        {"kept": F.filter("kept", lambda m: m["label"] != DENIED), "denied": F.exists("kept", lambda m: m["label"] == DENIED)}
+    )
     none = F.array().cast("array<string>")
     base_labels = F.coalesce(F.col("base.label"), none)
     labels = F.concat(base_labels, F.coalesce(F.col("kept.label"), none))
     joined = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
     surest = F.coalesce(-F.array_min("kept.below"), F.lit(0)) / TOP_PRIORITY
+    named = (F.size("base") > 0) & ~F.coalesce("denied", F.lit(False))
     return kept.select(
         "doc_id",
         "n_words",
@@ -237,7 +290,7 @@ def license_report(docs: DataFrame) -> DataFrame:
         F.array_max("base.first").alias("last_word"),
         joined(base_labels).alias("base_labels"),
         joined(labels).alias("labels"),
-        F.greatest(surest, F.when(F.size("base") > 0, F.lit(0.5)).otherwise(F.lit(0.0))).cast("double").alias("score"),
+        F.greatest(surest, F.when(named, F.lit(0.5)).otherwise(F.lit(0.0))).cast("double").alias("score"),
         F.transform(
             F.coalesce("kept", F.array().cast("array<struct<first:long,back:long,below:int,label:string>>")),
             lambda m: F.struct(

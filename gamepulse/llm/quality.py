@@ -29,13 +29,22 @@ SEPARATORS = frozenset("| > < / » « · • › ‹ – —".encode().split())
 SENTENCE_ENDS = tuple(x.encode() for x in (".", "!", "?", ":", ";", ",", "…", "。", "！", "？", "؟", "।"))
 INNER_STOPS = (b". ", b"! ", b"? ", "。".encode())
 CLOSERS = "\"')]}»”’›".encode()
-#: Phrases of page furniture, in lower case.
+#: Phrases of page furniture in English, French, German and Spanish, in lower case.
 BOILERPLATE = tuple(
     x.encode()
     for x in (
         "all rights reserved", "accept all cookies", "cookie policy", "privacy policy", "terms of service", "terms of use",
         "enable javascript", "javascript is disabled", "click here to", "sign in to", "log in to", "subscribe to our",
         "share this", "read more", "back to top", "skip to content", "lorem ipsum",
+        "tous droits réservés", "accepter les cookies", "accepter tous les cookies", "politique de confidentialité",
+        "conditions d'utilisation", "conditions d’utilisation", "mentions légales", "activer javascript", "cliquez ici pour",
+        "abonnez-vous à", "partager cet article", "lire la suite", "retour en haut", "aller au contenu",
+        "alle rechte vorbehalten", "cookies akzeptieren", "cookie-richtlinie", "datenschutzerklärung", "nutzungsbedingungen",
+        "aktivieren sie javascript", "klicken sie hier", "newsletter abonnieren", "artikel teilen", "artikel weiterlesen",
+        "zum seitenanfang", "zum inhalt springen",
+        "todos los derechos reservados", "aceptar las cookies", "aceptar todas las cookies", "política de cookies",
+        "política de privacidad", "términos de uso", "condiciones de uso", "aviso legal", "activar javascript", "haga clic aquí",
+        "haz clic aquí", "suscríbete a", "compartir este artículo", "leer más", "volver arriba", "ir al contenido",
     )
 )
 #: Boilerplate phrases condemn a line of at most this many words; longer lines only mention them.

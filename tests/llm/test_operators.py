@@ -143,7 +143,7 @@ def test_license_phrases_and_rules(spark):
         assert (rows[k]["first_word"], rows[k]["last_word"]) == (min(starts, default=None), max(starts, default=None))
         assert rows[k]["base_labels"] == ",".join(sorted({label for _, label in places}))
     assert rows[1]["labels"] == "gpl-3"  # not also a license without version
-    assert rows[2]["labels"] == "lgpl,mit" or rows[2]["labels"] == "lgpl"
+    assert rows[2]["labels"] == "lgpl,mit"
     assert rows[3]["score"] == rows[4]["score"] == 0
     assert all(0 <= r["score"] <= 1 for r in rows.values())
 
@@ -193,6 +193,19 @@ def test_short_and_joined_license_names(spark):
     assert [rows[k] for k in range(len(expected))] == list(expected.values())
 
 
+def test_licenses_by_their_own_text_and_denied_ones(spark):
+    expected = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated\ndocumentation files": ("mit", 1),
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": ("bsd", 1),
+        "https://creativecommons.org/licenses/by-nc-sa/4.0/": ("cc-by-nc-sa", 1),
+        "It is not licensed under the GPLv3.": ("", 0),
+        "Not licensed under the MIT license": ("mit", 0),  # the plain phrase is always listed
+        "No longer released under the Apache License 2.0, but licensed under the MPL 2.0": ("mpl-2", 1),
+    }
+    rows = {r["doc_id"]: (r["labels"], r["score"]) for r in licenses.license_report(documents(spark, list(expected))).collect()}
+    assert [rows[k] for k in range(len(expected))] == list(expected.values())
+
+
 # ---------------------------------------------------------------- shards
 
 
@@ -285,6 +298,13 @@ def test_quality_counts_and_verdicts(spark, odd):
 # ---------------------------------------------------------------- toxicity
 
 
+def test_boilerplate_lines_of_several_languages_go(spark):
+    prose = " ".join(f"wort{k}" for k in range(60)) + "."
+    furniture = ["Tous droits réservés 2024", "Alle Rechte vorbehalten.", "Lesen Sie unsere Datenschutzerklärung.", "Política de privacidad y cookies", "Read more"]
+    text = "\n".join([prose, *furniture])
+    assert quality.clean_documents(documents(spark, [text])).first()["text"] == prose
+
+
 def test_toxicity_on_held_out_texts(spark, odd):
     # "grumbol" and what follows it stand for abuse; the texts are made up
     texts = [prose(k, 60) + (f" grumbol{k % 7} you" * 3 if k % 4 == 0 else "") for k in range(400)]
@@ -466,6 +486,16 @@ def test_stitched_windows_equal_one_pass(spark):
         assert bpe.stitch(encoding, windows, overlap).tolist() == encoding.encode_ordinary(text)
 
 
+def test_unbroken_runs_are_encoded_once(spark, monkeypatch):
+    encoding, overlap, step = bpe.Ranks(spark, bpe.default_rank_file()).encoding(), 40, 200
+    text = "some words, then " + "abcdefg" * 900 + " and " + "1234567890" * 90 + " an end."
+    windows = [bpe.encode_window(encoding, text[s : s + step + overlap], s, s + step, overlap) for s in range(0, len(text), step)]
+    read, encode_window = [], bpe.encode_window
+    monkeypatch.setattr(bpe, "encode_window", lambda e, t, *rest: read.append(len(t)) or encode_window(e, t, *rest))
+    assert bpe.stitch(encoding, windows, overlap).tolist() == encoding.encode_ordinary(text)
+    assert sum(read) < 3 * len(text)
+
+
 def test_every_text_encodes_and_decodes(spark, odd):
     texts = [r["text"] for r in odd.collect()] + [prose(1, 9_000), "<|endoftext|>"]
     encoding = bpe.Ranks(spark, bpe.default_rank_file()).encoding()
