@@ -177,8 +177,12 @@ def _in_words(keyword: str) -> str:
 def any_keyword() -> str:
     """Pattern of raw texts that hold the keyword of a rule; all others name no license."""
     inside = _WORD[:-2]
-    ends = {k: "" if k.endswith("*") else f"(?!{inside})" for _, k, _ in LICENSES + TEXTS}
-    return f"(?i)(?<!{inside})(?:{'|'.join(k.rstrip('*').replace(' ', _GAP) + end for k, end in sorted(ends.items()))})"
+    by_letter: dict[str, list[str]] = {}  # few words get past their first letter
+    for keyword in sorted({k for _, k, _ in LICENSES + TEXTS}):
+        end = "" if keyword.endswith("*") else f"(?!{inside})"
+        by_letter.setdefault(keyword[0], []).append(keyword[1:].rstrip("*").replace(" ", _GAP) + end)
+    starts = "|".join(f"{letter}(?:{'|'.join(rest)})" for letter, rest in by_letter.items())
+    return f"(?i)(?<!{inside})(?=[{''.join(by_letter)}])(?:{starts})"
 
 
 def _word_count(words: Column) -> Column:
