@@ -1,5 +1,7 @@
 """The HTML reader behind the page pass, on small hand-written pages (markup made up for the tests)."""
 
+import gc
+
 from gamepulse.functions.markup import parse, read_page
 
 GAME_PAGE = """
@@ -124,3 +126,13 @@ def test_stray_closing_tags_and_entities():
     doc = parse('<div class="a"></span><p>x &amp; y</div></div><div class="b">z</div>')
     assert doc.find("div", ("a",)).text() == "x & y"
     assert doc.find("div", ("b",)).text() == "z"
+
+
+def test_a_page_is_freed_when_it_was_read():
+    gc.collect()
+    gc.disable()
+    try:
+        read_page(USER_PAGE, ("identity", "user"))
+        assert gc.collect() == 0
+    finally:
+        gc.enable()

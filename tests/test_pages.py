@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pandas as pd
 
 from gamepulse.operators import pages as P
 
@@ -181,3 +182,14 @@ def test_critic_reviews_through_spark(spark):
     ]
     assert got[0]["date"] == dt.date(2022, 3, 25) and got[1]["date"] is None
     assert got[0]["review_source"] == "https://r.invalid/1" and got[0]["review"] == "ok"
+
+
+def test_the_page_pass_hands_on_a_few_pages_at_a_time(spark, monkeypatch):
+    pages = spark.createDataFrame([], "url string, html string")
+    monkeypatch.setattr(type(pages), "mapInPandas", lambda self, run, schema: run)
+    n = 2 * P.PAGES_AT_ONCE + 1
+    batch = pd.DataFrame({"url": [str(k) for k in range(n)], "html": [f"<div class='developer'><a>{k}</a></div>" for k in range(n)]})
+    parts = list(P.page_pass(pages, ("game",))(iter([batch])))
+    assert max(map(len, parts)) == P.PAGES_AT_ONCE
+    read = pd.concat(parts)
+    assert read["url"].tolist() == read["developer_text"].tolist() == batch["url"].tolist()
