@@ -157,6 +157,22 @@ def test_landings_merge_one_by_one(spark, data_dir, monkeypatch):
     assert LA.merge_landings(feed.limit(0), work_dir(spark, "test/no_landings")).count() == 0
 
 
+def test_waiting_landings_are_merged_together(spark, data_dir, monkeypatch):
+    feed = posts_landed(spark, [
+        (1, "2024-01-05", 1, "2024-02-01"), (2, "2024-01-06", 1, "2024-02-01"), (None, "2024-01-06", 1, "2024-02-01"),
+        (1, "2024-02-05", 1, "2024-03-01"), (2, "2024-01-06", 5, "2024-03-01"), (None, "2024-01-06", 1, "2024-03-01"),
+        (1, "2024-01-05", 1, "2024-04-01"), (2, "2024-01-06", 5, "2024-04-01"), (3, "2024-03-07", 9, "2024-04-01"),
+    ])
+    apart, together = work_dir(spark, "test/apart"), work_dir(spark, "test/together")
+    for until in ("2024-02-15", "2024-03-15", "2024-04-15"):
+        log = rows(LA.merge_landings(feed.filter(F.col("landed_at") < until), apart))
+    merges, merge = [], LA._merge
+    monkeypatch.setattr(LA, "_merge", lambda *given: (merges.append(1), merge(*given)))
+    assert rows(LA.merge_landings(feed, together)) == log
+    assert len(merges) == 1  # the stored table is written once, however many landings wait
+    assert rows(SK.read_parts(spark, f"{together}/posts")) == rows(SK.read_parts(spark, f"{apart}/posts"))
+
+
 def test_a_month_that_lands_over_two_runs_is_loaded_whole(spark, data_dir):
     lexicons = jobs._lexicons(spark, f"{data_dir}/sf0.001")
     feed = read_table(spark, f"{data_dir}/sf0.001", "raw_posts").filter(C.utc_date("landed_at") < dt.date(2023, 2, 15))
