@@ -193,3 +193,12 @@ def test_the_page_pass_hands_on_a_few_pages_at_a_time(spark, monkeypatch):
     assert max(map(len, parts)) == P.PAGES_AT_ONCE
     read = pd.concat(parts)
     assert read["url"].tolist() == read["developer_text"].tolist() == batch["url"].tolist()
+
+
+def test_the_page_pass_frees_pages_that_spark_holds_on_to(spark, monkeypatch):
+    pages, sent = spark.createDataFrame([], "url string, html string"), []
+    monkeypatch.setattr(type(pages), "mapInPandas", lambda self, run, schema: sent.append(self.schema["html"].dataType.simpleString()) or run)
+    batch = pd.DataFrame({"url": ["a", "b"], "html": ["<div class='developer'><a>\u00dcber \U0001f3ae</a></div>".encode(), None]})
+    (read,) = P.page_pass(pages, ("game",))(iter([batch]))
+    assert read["developer_text"].tolist() == ["\u00dcber \U0001f3ae", None]
+    assert batch["html"].isna().all() and sent == ["binary"]
