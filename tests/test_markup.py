@@ -2,6 +2,9 @@
 
 import gc
 
+import pytest
+
+from gamepulse.functions import markup
 from gamepulse.functions.markup import parse, read_page
 
 GAME_PAGE = """
@@ -136,3 +139,31 @@ def test_a_page_is_freed_when_it_was_read():
         assert gc.collect() == 0
     finally:
         gc.enable()
+
+
+def _content(doc):
+    return [(n.tag, n.attrs, n.classes, n.text()) for n in doc.elements()], doc.text()
+
+
+@pytest.mark.parametrize(
+    "html, plain",
+    [
+        ("<!DOCTYPE html><title>A &amp; B</title><DIV class='x'>a</DIV>", False),
+        ('<!doctype html><title>A &amp; B</title><P Class="a  b" hidden>one<br>two<br/>&lt;3</p></b>x &copy', True),
+        ('<a href="?a=1&amp;b=2&copy=3">n</a><a href="?a=1&copy=3">n</a>', True),
+        ('<script type="application/ld+json">{"a": "</p> &amp; <b>"}</script><i>if</i>', True),
+        ("<script>if (a<b) x = '</p>'</SCRIPT><i>y</i>", True),
+        ("<script>a <!-- b --></script><i>y</i>", False),
+        ("<title>a <b>c</b></title>d", False),
+        ("<div>1 < 2</div><!-- <p> --><p>x", False),
+        ('<div title="a > b"><p>x</div>', False),
+        ("<textarea><b>x</b></textarea>", False),
+        ("<script>never closed <b>", False),
+    ],
+)
+def test_pages_of_plain_tags_give_the_trees_of_the_parser(html, plain):
+    builder = markup._TreeBuilder()
+    builder.feed(html)
+    builder.close()
+    assert (markup._plain_tree(html) is not None) == plain
+    assert _content(markup.parse(html)) == _content(builder.root)
