@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -21,12 +22,17 @@ BYTE_FILE = "byte_bpe_50k.json"
 ID = np.dtype("<u4")
 
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+_WIDE_GAP = re.compile(r" \s")
 _WHOLE = re.compile(r" \S(?:.*\S)?", re.DOTALL)
 _JOINED_CHARS = 50_000
 
 
 def pieces(text: str) -> list[str]:
     """The text cut before each single blank between two other characters; joined, they are the text again."""
+    if "\0" not in text and not _WIDE_GAP.search(text):
+        cut = text.replace(" ", "\0 ").split("\0")
+        if list(map(str.rstrip, cut)) == cut:  # no other white space before a blank
+            return cut if cut[0] else cut[1:] or cut
     return _CUT.split(text)
 
 
@@ -108,19 +114,20 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as packed ``ID`` numbers."""
         cut = [pieces(t) for t in texts]
-        known = self._known
-        found = [list(map(known.get, own)) for own in cut]
-        open_ = [k for k, ids in enumerate(found) if None in ids]
+        flat, known = list(chain.from_iterable(cut)), self._known
+        found = list(map(known.get, flat))
+        open_ = [k for k, ids in enumerate(found) if ids is None]
         if open_:
-            missing = {piece for k in open_ for piece, ids in zip(cut[k], found[k]) if ids is None}
+            missing = {flat[k] for k in open_}
             fresh = {piece: self._before[piece] for piece in missing & self._before.keys()}
             new = list(missing - fresh.keys())
-            flat, starts = self.encode_pieces(new)
-            packed, bounds = flat.tobytes(), (starts * ID.itemsize).tolist()
+            ids, starts = self.encode_pieces(new)
+            packed, bounds = ids.tobytes(), (starts * ID.itemsize).tolist()
             fresh.update((piece, packed[a:b]) for piece, a, b in zip(new, bounds, bounds[1:]))
             for k in open_:
-                found[k] = [fresh[piece] if ids is None else ids for piece, ids in zip(cut[k], found[k])]
+                found[k] = fresh[flat[k]]
             if len(known) + len(fresh) > self._remembered // 2:
                 self._before, self._known = known, {}
             self._known.update((piece, ids) for piece, ids in fresh.items() if len(piece) < 100)
-        return list(map(b"".join, found))
+        ends = list(accumulate(map(len, cut), initial=0))
+        return [b"".join(found[a:b]) for a, b in pairwise(ends)]

@@ -149,6 +149,16 @@ def test_pieces_encode_like_whole_texts(spark):
     assert [np.frombuffer(ids, dtype=words.ID).tolist() for ids in encoder.encode(made)] == [e.ids for e in whole.encode_batch(made, add_special_tokens=False)]
 
 
+def test_plain_texts_are_cut_by_one_split(monkeypatch):
+    chosen = random.Random(5)
+    texts = ["".join(chosen.choices("aé   \n\t\0\u3000", k=chosen.randint(0, 9))) for _ in range(5000)]
+    for text in texts:
+        assert words.pieces(text) == re.split(r"(?<=\S)(?= \S)", text)
+    monkeypatch.setattr(words, "_CUT", None)  # only for texts with wider gaps
+    assert words.pieces(" one two\nthree four") == [" one", " two\nthree", " four"]
+    assert words.pieces("") == [""]
+
+
 # ---------------------------------------------------------------- alignment
 
 
