@@ -23,13 +23,15 @@ from __future__ import annotations
 
 from collections import Counter
 from heapq import heapify, heappop, heappush
+from itertools import chain, repeat
 from math import log10
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamepulse.llm.batches import in_parts
 from gamepulse.sources.storage import stored
 from gamepulse.operators.pages import ship_package
 
@@ -123,14 +125,13 @@ class WordCodes:
             at = above[at]
         words = np.concatenate(words) if words else np.zeros(0, dtype=np.int64)
         order = np.argsort(words, kind="stable")
-        self.nodes = (np.concatenate(nodes) if nodes else words)[order]
+        self.nodes = (np.concatenate(nodes) if nodes else words)[order].astype(np.uint32)
         self.bits = (np.concatenate(bits) if bits else words)[order].astype(np.uint8)
         self.length = np.bincount(words, minlength=leaves)
         self.start = np.cumsum(self.length) - self.length
 
     def read(self, tokens: list[bytes]) -> np.ndarray:
-        get = self.ids.get
-        return np.fromiter((get(t, 0) for t in tokens), dtype=np.int64, count=len(tokens))
+        return np.fromiter(map(self.ids.get, tokens, repeat(0)), dtype=np.int32, count=len(tokens))
 
     def events(self, texts: list[np.ndarray]):
         """Yields bits, table slots (predictors, bits) and each bit's text, for texts given as word ids."""
@@ -161,14 +162,18 @@ class WordCodes:
         for k in range(0, len(ids), _WORDS_AT_ONCE):
             part = ids[k : k + _WORDS_AT_ONCE]
             length = self.length[part]
-            token = np.repeat(np.arange(len(part)), length)
-            at = np.arange(len(token)) + np.repeat(self.start[part] - np.cumsum(length) + length, length)
+            at = np.repeat(self.start[part] - np.cumsum(length) + length, length)
+            at += np.arange(len(at))
             node = self.nodes[at]
-            mark = node.astype(np.uint32) * np.uint32(0x85EBCA6B)
+            mark = node * np.uint32(0x85EBCA6B)
             slots = [node]
             for context in contexts:
-                slots.append(((context[k : k + len(part)][token] ^ mark) * np.uint32(0xC2B2AE35)) >> np.uint32(32 - self.slot_bits))
-            yield self.bits[at], slots, owner[k : k + len(part)][token]
+                slot = np.repeat(context[k : k + len(part)], length)
+                slot ^= mark
+                slot *= np.uint32(0xC2B2AE35)
+                slot >>= np.uint32(32 - self.slot_bits)
+                slots.append(slot)
+            yield self.bits[at], slots, np.repeat(owner[k : k + len(part)], length)
 
 
 # ---------------------------------------------------------------- mixing
@@ -191,7 +196,7 @@ def _by_packed_counts() -> tuple[np.ndarray, np.ndarray]:
     count = np.where(byte < 128, byte, 128 * 2.0 ** ((byte - 128) / 4))
     zeros, ones = np.repeat(count, 256), np.tile(count, 256)
     zeros, ones = np.concatenate([zeros, np.maximum(zeros - 1, 0), zeros]), np.concatenate([ones, ones, np.maximum(ones - 1, 0)])
-    return np.log((ones + _PRIOR) / (zeros + _PRIOR)).astype(np.float32), np.searchsorted([1, 4, 31], zeros + ones, side="right")
+    return np.log((ones + _PRIOR) / (zeros + _PRIOR)).astype(np.float32), np.searchsorted([1, 4, 31], zeros + ones, side="right").astype(np.uint8)
 
 
 _VOTE, _SEEN = _by_packed_counts()
@@ -199,58 +204,59 @@ _VOTE, _SEEN = _by_packed_counts()
 
 def _mixed(bits: np.ndarray, slots, counts, weights: np.ndarray, own: bool):
     """Votes of the predictors, the gate and the mixed logistic value; with ``own``, each bit is taken out of its counts."""
-    table = (bits.astype(np.int64) + 1) << 16 if own else 0
-    votes, gate, total = [], 0, 0
+    table = (bits.astype(np.int32) + 1) << 16 if own else np.int32(0)
+    votes, gate = [], np.zeros(bits.shape, dtype=np.uint8)
     for k, slot in enumerate(slots):
-        found = counts[k][slot].astype(np.int64) + table
+        found = (counts[k].take(slot) + table).astype(np.intp)
         votes.append(_VOTE[found])
         if k >= len(slots) - 2:
-            gate = gate * 4 + _SEEN[found]
-    for by_gate, vote in zip(weights.T.astype(np.float32), votes):
-        total = total + by_gate[gate] * vote
-    return votes, gate, np.clip(total, -11.99, 11.99)
+            gate = gate * np.uint8(4) + _SEEN[found]
+    gate, total = gate.astype(np.intp), np.zeros(bits.shape, dtype=np.float32)
+    for by_gate, vote in zip(np.ascontiguousarray(weights.T, dtype=np.float32), votes):
+        total += by_gate[gate] * vote
+    return votes, gate, np.clip(total, -11.99, 11.99, out=total)
+
+
+def _outcome(bits: np.ndarray, gate: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Where ``outcomes`` counts each bit: by gate, step of the mixed value, and the bit itself."""
+    return (gate * STEPS + (total + np.float32(12)).astype(np.uint8)) * 2 + bits
 
 
 def learn_online(bits: np.ndarray, slots, counts, weights: np.ndarray, outcomes: np.ndarray) -> None:
     """One online step over ``bits``: moves ``weights`` and adds to ``outcomes`` in place."""
     votes, gate, total = _mixed(bits, slots, counts, weights, own=True)
-    flat = gate.ravel()
-    size = np.maximum(np.bincount(flat, minlength=GATES), 100)
-    error = bits - 1 / (1 + np.exp(-total))
+    seen = np.bincount(_outcome(bits, gate, total).ravel(), minlength=outcomes.size)
+    size = np.maximum(seen.reshape(GATES, -1).sum(axis=1), 100)
+    error, flat = bits - 1 / (1 + np.exp(-total)), gate.ravel()
     for k, vote in enumerate(votes):
         weights[:, k] += _RATE * np.bincount(flat, (error * vote).ravel(), minlength=GATES) / size
-    cell = ((gate * STEPS + (total + 12).astype(np.int64)) * 2 + bits).ravel()
-    outcomes += np.bincount(cell, minlength=outcomes.size)
+    outcomes += seen
 
 
 def bits_log10(bits: np.ndarray, slots, counts, weights: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
     """log10 of the probability of each bit: predictors mixed by the gate's weights, then refined by earlier outcomes."""
     _, gate, total = _mixed(bits, slots, counts, weights, own=False)
-    chance = 1 / (1 + np.exp(-total))
-    zeros, ones = outcomes.reshape(-1, 2).T
+    place = _outcome(bits, gate, total)
     # half the mixed chance, half what came of such chances, with the mixed one counting as 20 outcomes
-    own, shift = 0.5 + 10 / (zeros + ones + 20), 0.5 * ones / (zeros + ones + 20)
-    cell = gate * STEPS + (total + 12).astype(np.int64)
-    chance = np.clip(own[cell] * chance + shift[cell], 1e-6, 1 - 1e-6)
-    return np.log10(np.where(bits == 1, chance, 1 - chance))
+    seen = np.repeat(outcomes.reshape(-1, 2).sum(axis=1), 2) + 20
+    own, shift = (0.5 + 10 / seen).astype(np.float32), (0.5 * outcomes / seen).astype(np.float32)
+    chance = 1 / (1 + np.exp(total * (1 - 2 * bits.astype(np.float32))))
+    chance = own[place] * chance + shift[place]
+    return np.log10(np.clip(chance, 1e-6, 1 - 1e-6, out=chance), out=chance)
 
 
 def spelling_log10(tokens: list[bytes], slot_bits: int, counts, weights: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
     """log10 of the probability of each token's spelling."""
     bits, slots, starts = spelled(tokens, slot_bits)
-    return np.add.reduceat(bits_log10(bits, slots, counts, weights, outcomes).sum(axis=0), starts)
-
-
-def _in_parts(tokens) -> list[list[bytes]]:
-    tokens = list(tokens)
-    return [tokens[k : k + _TOKENS_AT_ONCE] for k in range(0, len(tokens), _TOKENS_AT_ONCE)]
+    return np.add.reduceat(bits_log10(bits, slots, counts, weights, outcomes).sum(axis=0, dtype=np.float64), starts)
 
 
 def _bit_counts(rows: DataFrame, events, predictors: int, slot_bits: int) -> np.ndarray:
     """How often each slot of each predictor saw a 0 and a 1, packed: (predictors, slots).
 
     ``events`` turns a batch of rows into bits and slots. Tasks count by
-    themselves; their tables are then added up block by block.
+    themselves; their tables are then added up block by block. As every task
+    sends whole tables, there are only two for each core.
     """
     blocks = min(1024, 1 << slot_bits)
     block = (2 << slot_bits) // blocks
@@ -260,22 +266,25 @@ def _bit_counts(rows: DataFrame, events, predictors: int, slot_bits: int) -> np.
         for batch in batches:
             for bits, slots in events(batch):
                 for k, slot in enumerate(slots):
-                    np.add.at(counts[k], (slot.astype(np.int64) * 2 + bits).ravel(), np.int32(1))
-        for k, part in enumerate(counts.reshape(-1, block)):
-            if part.any():
-                yield pd.DataFrame({"part": [k], "counts": [part.astype(np.min_scalar_type(part.max())).tobytes()]})
+                    np.add.at(counts[k], (slot * np.uint32(2) + bits).astype(np.intp).ravel(), np.int32(1))
+        counts = counts.reshape(-1, block)
+        seen = np.flatnonzero([part.any() for part in counts])
+        for k in range(0, len(seen), 64):
+            sent = [counts[p].astype(np.min_scalar_type(counts[p].max())).tobytes() for p in seen[k : k + 64]]
+            yield pa.RecordBatch.from_pydict({"part": pa.array(seen[k : k + 64], pa.int32()), "counts": pa.array(sent, pa.binary())})
 
     def add(batches):
         totals: dict = {}
-        for batch in batches:
-            for part, counts in zip(batch["part"], batch["counts"]):
+        for batch in (part for whole in batches for part in in_parts([whole], 64)):
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
                 total = totals.setdefault(part, np.zeros(block, dtype=np.int64))
                 total += np.frombuffer(counts, dtype=f"u{len(counts) // block}")
-        for part, total in totals.items():
-            yield pd.DataFrame({"part": [part], "counts": [packed(total.reshape(-1, 2)).tobytes()]})
+        sums = [packed(total.reshape(-1, 2)).tobytes() for total in totals.values()]
+        yield pa.RecordBatch.from_pydict({"part": pa.array(list(totals), pa.int32()), "counts": pa.array(sums, pa.binary())})
 
     schema = "part int, counts binary"
-    added = rows.mapInPandas(count, schema).repartition("part").mapInPandas(add, schema)
+    few = rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+    added = few.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema)
     table = np.zeros((predictors * blocks, block // 2), dtype=np.uint16)
     for row in added.toLocalIterator():  # as large as the table, whatever the corpus
         table[row["part"]] = np.frombuffer(row["counts"], dtype=np.uint16)
@@ -294,9 +303,9 @@ def _mixer(rows: DataFrame, events, counts, predictors: int) -> tuple[np.ndarray
                 learn_online(bits, slots, counts.value, weights, outcomes)
                 seen += bits.size
         values = np.concatenate([weights.ravel() * seen, outcomes, [seen]])
-        yield pd.DataFrame({"place": range(len(values)), "value": values})
+        yield pa.RecordBatch.from_pydict({"place": pa.array(np.arange(len(values)), pa.int32()), "value": pa.array(values)})
 
-    summed = rows.mapInPandas(learn, "place int, value double").groupBy("place").agg(F.sum("value").alias("v"))
+    summed = rows.mapInArrow(learn, "place int, value double").groupBy("place").agg(F.sum("value").alias("v"))
     values = np.array([r["v"] for r in summed.orderBy("place").collect()])  # of fixed size
     if not len(values) or not values[-1]:
         return np.full((GATES, predictors), 1 / predictors), np.zeros(GATES * STEPS * 2)
@@ -314,10 +323,13 @@ def _tokens(text: bytes | None) -> list[bytes]:
 def _vocabulary(rows: DataFrame) -> DataFrame:
     """Every distinct token with its count in training texts (0: only found elsewhere)."""
 
+    def batch_of(counts: dict) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"token": pa.array(counts, pa.binary()), "n": pa.array(counts.values(), pa.int64())})
+
     def count(batches):
         counts: Counter = Counter()
-        for batch in batches:
-            for text, train in zip(batch["text"], batch["train"]):
+        for batch in in_parts(batches, 256):
+            for text, train in zip(batch.column("text").to_pylist(), batch.column("train").to_pylist()):
                 found = _tokens(text)
                 if train:
                     counts.update(found)
@@ -325,11 +337,11 @@ def _vocabulary(rows: DataFrame) -> DataFrame:
                     for token in found:
                         counts.setdefault(token, 0)
                 if len(counts) > _COUNTED_AT_ONCE:
-                    yield pd.DataFrame({"token": list(counts), "n": list(counts.values())})
+                    yield batch_of(counts)
                     counts.clear()
-        yield pd.DataFrame({"token": list(counts), "n": list(counts.values())}, dtype=None if counts else object)
+        yield batch_of(counts)
 
-    counted = rows.select("text", "train").mapInPandas(count, "token binary, n long")
+    counted = rows.select("text", "train").mapInArrow(count, "token binary, n long")
     return stored(counted.groupBy("token").agg(F.sum("n").alias("n")), "vocabulary")
 
 
@@ -355,7 +367,7 @@ def score_documents(docs: DataFrame, train: Column, frequent_tokens: int = FREQU
     ).first()
     letter_bits = min(max(int(distinct).bit_length() + 3, 12), MOST_SPELLING_BITS)
     letters = lambda size: lambda batch: (
-        spelled(list(batch["token"][k : k + size]), letter_bits)[:2] for k in range(0, len(batch), size)
+        spelled(part.column("token").to_pylist(), letter_bits)[:2] for part in in_parts([batch], size)
     )
     spellings = known.select("token")
     counts = spark.sparkContext.broadcast(_bit_counts(spellings, letters(_TOKENS_AT_ONCE), len(ORDERS), letter_bits))
@@ -364,16 +376,14 @@ def score_documents(docs: DataFrame, train: Column, frequent_tokens: int = FREQU
     unit = log10(total + SMOOTHING * (distinct + 1))
 
     def score(batches):
-        for batch in batches:
-            if len(batch):
-                parts = _in_parts(batch["token"])
-                spelling = np.concatenate([spelling_log10(p, letter_bits, counts.value, weights, outcomes) for p in parts])
-                n = batch["n"].to_numpy(dtype=np.float64)
-                model = np.log10((1 - new) * n / max(total, 1) + new * 10 ** np.maximum(spelling, -300))
-                model = np.where(n > 0, model, np.log10(new) + spelling)
-                yield batch.assign(base=np.log10(n + SMOOTHING) - unit, model=model)
-
-    scored = stored(words.mapInPandas(score, "token binary, n long, base double, model double"), "scored_tokens")
+        for part in in_parts(batches, _TOKENS_AT_ONCE):
+            spelling = spelling_log10(part.column("token").to_pylist(), letter_bits, counts.value, weights, outcomes)
+            n = part.column("n").to_numpy().astype(np.float64)
+            model = np.log10((1 - new) * n / max(total, 1) + new * 10 ** np.maximum(spelling, -300))
+            model = np.where(n > 0, model, np.log10(new) + spelling)
+            yield part.append_column("base", pa.array(np.log10(n + SMOOTHING) - unit)).append_column("model", pa.array(model))
+
+    scored = stored(words.mapInArrow(score, "token binary, n long, base double, model double"), "scored_tokens")
     # bounded by frequent_tokens and LONGEST_FREQUENT, whatever the size of the vocabulary
     listed = (F.col("n") >= LEAST_FREQUENT) & (F.length("token") <= LONGEST_FREQUENT)
     top = scored.filter(listed).orderBy(F.desc("n"), "token").limit(frequent_tokens).collect()
@@ -384,43 +394,61 @@ def score_documents(docs: DataFrame, train: Column, frequent_tokens: int = FREQU
     log_others = log10(max(1 - sum(10 ** r["model"] for r in top), 1e-12))
     shared = spark.sparkContext.broadcast(codes)
 
-    def words_of(batch):
+    def read(batches):
         codes = shared.value
-        for k in range(0, len(batch), 1000):
-            for bits, slots, _ in codes.events([codes.read(_tokens(text)) for text in batch["text"][k : k + 1000]]):
-                yield bits, slots
+        for batch in in_parts(batches, 256):
+            found = [_tokens(text) for text in batch.column("text").to_pylist()]
+            sizes = np.array([len(own) for own in found])
+            flat = list(chain.from_iterable(found))
+            ids, owner = codes.read(flat), np.repeat(np.arange(len(found)), sizes)
+            unlisted = np.flatnonzero(ids == 0)
+            rare = Counter(zip(owner[unlisted].tolist(), map(flat.__getitem__, unlisted.tolist())))
+            n_unlisted = np.bincount(owner[unlisted], minlength=len(found))
+            ends = np.cumsum(np.bincount([k for k, _ in rare], minlength=len(found)) if rare else 0 * sizes)
+            times = pa.StructArray.from_arrays(
+                [pa.array([token for _, token in rare], pa.binary()), pa.array(rare.values(), pa.int64())], ["token", "n"]
+            )
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"),
+                "train": batch.column("train"),
+                "n_tokens": pa.array(sizes),
+                "n_bytes": pa.array([sum(map(len, own)) + len(own) - 1 for own in found], pa.int64()),
+                "n_known": pa.array(sizes - n_unlisted),
+                "base": pa.array(np.bincount(owner, base_of[ids], minlength=len(found))),
+                "model": pa.array(-log_others * n_unlisted),
+                "ids": pa.array([own.tobytes() for own in np.split(ids, np.cumsum(sizes)[:-1])], pa.binary()),
+                "rare": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), times),
+            })
+
+    columns = (
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, train boolean, n_tokens long, n_bytes long, n_known long, "
+        "base double, model double"
+    )
+    coded = rows.mapInArrow(read, f"{columns}, ids binary, rare array<struct<token: binary, n: long>>")
+    coded = stored(coded.withColumn("row", F.monotonically_increasing_id()), "coded_documents")
+
+    def events_of(part):
+        return shared.value.events([np.frombuffer(own, dtype=np.int32) for own in part.column("ids").to_pylist()])
+
+    def words_of(batch):
+        return ((bits, slots) for part in in_parts([batch], 1000) for bits, slots, _ in events_of(part))
 
-    texts = rows.filter("train").select("text")
+    texts = coded.filter("train").select("ids")
     tables = _bit_counts(texts, lambda batch: ((bits, slots[1:]) for bits, slots in words_of(batch)), WORD_ORDERS + 1, slot_bits)
     word_counts = spark.sparkContext.broadcast([codes.node_counts, *tables])
     word_weights, word_outcomes = _mixer(texts, words_of, word_counts, WORD_ORDERS + 2)
 
-    def look_up(batches):
-        codes = shared.value
-        for batch in (whole.iloc[k : k + 1000] for whole in batches for k in range(0, len(whole), 1000)):
-            out, read = [], []
-            for text in batch["text"]:
-                found = _tokens(text)
-                ids = codes.read(found)
-                unlisted = np.flatnonzero(ids == 0)
-                rare = [{"token": token, "n": n} for token, n in Counter(found[k] for k in unlisted).items()]
-                n_bytes = sum(map(len, found)) + len(found) - 1
-                out.append((len(found), n_bytes, len(found) - len(unlisted), base_of[ids].sum(), -log_others * len(unlisted), rare))
-                read.append(ids)
-            columns = ["n_tokens", "n_bytes", "n_known", "base", "model", "rare"]
-            frame = pd.DataFrame(out, columns=columns, index=batch.index)
-            for bits, slots, owner in codes.events(read):
-                chances = bits_log10(bits, slots, word_counts.value, word_weights, word_outcomes)
-                frame["model"] += np.bincount(owner, chances, minlength=len(frame))
-            yield pd.concat([batch[["doc_id", "train"]], frame], axis=1)
-
-    looked_up = rows.mapInPandas(
-        look_up,
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, train boolean, n_tokens long, n_bytes long, n_known long, "
-        "base double, model double, rare array<struct<token: binary, n: long>>",
-    )
-    partial = stored(looked_up.withColumn("row", F.monotonically_increasing_id()), "partly_scored")
-    rare = partial.select("row", F.explode("rare").alias("r")).select("row", "r.token", F.col("r.n").alias("times"))
+    def score_words(batches):
+        for part in in_parts(batches, 1000):
+            model = part.column("model").to_numpy().copy()
+            for bits, slots, owner in events_of(part):
+                model += np.bincount(owner, bits_log10(bits, slots, word_counts.value, word_weights, word_outcomes), minlength=len(model))
+            kept = part.drop_columns(["ids", "model"])
+            yield kept.append_column("model", pa.array(model))
+
+    in_order = coded.select("row", "doc_id", "train", "n_tokens", "n_bytes", "n_known", "base", "model", "ids")
+    partial = stored(in_order.mapInArrow(score_words, f"row long, {columns}"), "partly_scored")
+    rare = coded.select("row", F.explode("rare").alias("r")).select("row", "r.token", F.col("r.n").alias("times"))
     rest = (
         rare.join(scored, "token")
         .groupBy("row")
@@ -430,7 +458,7 @@ def score_documents(docs: DataFrame, train: Column, frequent_tokens: int = FREQU
             F.sum(F.col("times") * F.col("model")).alias("more_model"),
         )
     )
-    whole = partial.drop("rare").join(rest, "row", "left")
+    whole = partial.join(rest, "row", "left")
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     model_score = plus("model", "more_model")
     return whole.select(

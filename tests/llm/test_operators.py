@@ -472,6 +472,21 @@ def test_mixing_equals_one_bit_at_a_time():
         assert math.isclose(score, expected, rel_tol=1e-4, abs_tol=1e-3)
 
 
+def test_few_tasks_send_count_tables(spark):
+    most = 2 * spark.sparkContext.defaultParallelism
+    batches = spark.sparkContext.accumulator(0)
+
+    def events(batch):
+        batches.add(1)
+        ids = np.array(batch.column("id").to_pylist(), dtype=np.uint32)
+        yield (ids % 3 == 0).astype(np.uint8), [ids % 16]
+
+    counts = scoring._bit_counts(spark.range(0, 900, 1, 3 * most), events, 1, 4)
+    seen = Counter((k % 16, k % 3 == 0) for k in range(900))
+    assert counts[0].tolist() == [seen[k, False] * 256 + seen[k, True] for k in range(16)]
+    assert batches.value <= most
+
+
 # ---------------------------------------------------------------- tokens
 
 
