@@ -23,8 +23,8 @@ ID = np.dtype("<u4")
 
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _WIDE_GAP = re.compile(r" \s")
-_WHOLE = re.compile(r" \S(?:.*\S)?", re.DOTALL)
-_JOINED_CHARS = 50_000
+_JOINED_CHARS = 10_000
+_REMEMBERED_CHARS = 100
 
 
 def pieces(text: str) -> list[str]:
@@ -38,7 +38,8 @@ def pieces(text: str) -> list[str]:
 
 def joinable(piece: str) -> bool:
     """Whether a piece keeps its tokens when others that are joinable stand before and behind it."""
-    return _WHOLE.fullmatch(piece) is not None
+    bare = piece.strip()
+    return bare != "" and piece == " " + bare
 
 
 def byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
@@ -93,11 +94,12 @@ class PieceEncoder:
 
     def encode_pieces(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in a row, and where each piece's ids begin (with the end of the last)."""
-        together = [k for k, piece in enumerate(new) if joinable(piece)]
+        # as joinable() says, without a call for each piece
+        together = [k for k, (piece, bare) in enumerate(zip(new, map(str.strip, new))) if bare and piece == " " + bare]
         alone = sorted(set(range(len(new))).difference(together))
         order = together + alone
         size = np.fromiter(map(len, map(str.encode, map(new.__getitem__, order))), dtype=np.int64, count=len(order))
-        step = max(1, len(together) * _JOINED_CHARS // max(1, sum(len(new[k]) for k in together)))
+        step = max(1, len(together) * _JOINED_CHARS // max(1, sum(map(len, map(new.__getitem__, together)))))
         texts = ["".join([new[k] for k in together[a : a + step]]) for a in range(0, len(together), step)]
         flat = np.concatenate([np.zeros(0, dtype=ID), *self._ids(texts), *self._ids([new[k] for k in alone])])
         first = np.searchsorted(np.cumsum(self._lengths[flat]), np.cumsum(size), side="right")
@@ -123,11 +125,13 @@ class PieceEncoder:
             new = list(missing - fresh.keys())
             ids, starts = self.encode_pieces(new)
             packed, bounds = ids.tobytes(), (starts * ID.itemsize).tolist()
-            fresh.update((piece, packed[a:b]) for piece, a, b in zip(new, bounds, bounds[1:]))
+            fresh.update(zip(new, map(packed.__getitem__, map(slice, bounds, bounds[1:]))))
             for k in open_:
                 found[k] = fresh[flat[k]]
             if len(known) + len(fresh) > self._remembered // 2:
                 self._before, self._known = known, {}
-            self._known.update((piece, ids) for piece, ids in fresh.items() if len(piece) < 100)
+            if max(map(len, fresh)) >= _REMEMBERED_CHARS:
+                fresh = {piece: ids for piece, ids in fresh.items() if len(piece) < _REMEMBERED_CHARS}
+            self._known.update(fresh)
         ends = list(accumulate(map(len, cut), initial=0))
         return [b"".join(found[a:b]) for a, b in pairwise(ends)]

@@ -142,6 +142,15 @@ def test_written_tokens_read_back(spark, texts):
     assert packing.read_tokens(spark, empty).count() == 0
 
 
+def test_new_words_reach_the_tokenizer_in_short_texts(spark, monkeypatch):
+    encoder, whole = words.ByteTokenizer(spark).encoder(), tokenizer(special=True)
+    text = " ".join(f"w{k * 7919 % 100_003}x{k}" for k in range(12_000))
+    sizes, ids_of = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: sizes.extend(map(len, texts)) or ids_of(texts))
+    assert np.frombuffer(encoder.encode([text])[0], dtype=words.ID).tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) == len(text) and max(sizes) < 20_000
+
+
 def test_pieces_encode_like_whole_texts(spark):
     encoder, whole = words.ByteTokenizer(spark, special=False).encoder(), tokenizer(special=False)
     chosen = random.Random(11)
