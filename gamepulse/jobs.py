monthly_refresh: read each page once for all consoles

Symptom: every console's run scanned the fetch log and parsed pages for itself, three times a run; chart pages were read again for their rejects.
Evidence: over ten times sf0.1, Spark's event log has 27 scans of page html (534,423 rows), 1,686,854 rows read in all and 338 stages. the profiler stopped on the driver's memory (1,535 MB, limit 1,500) at the smallest size, so it gives no figures by size.
Fix: one pass for each kind of page judges and parses the pages of all refreshed consoles and stores them by console; each run reads its own part. Outcomes of review pages and chart series are stored for both the table and its rejects.
Effect: at 1 GB of input CPU 1269 -> 1179 s, shuffle 2.35 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 4.99 GB, longest task 8 -> 20 s, peak JVM execution memory of a task 342 -> 243 MB; at 6 GB of input CPU 4732 -> 4098 s, shuffle 13.94 -> 9.65 GB, spill 0.00 -> 0.00 GB, read 51.95 -> 29.83 GB, longest task 23 -> 38 s, peak JVM execution memory of a task 419 -> 453 MB; with hot keys, at 1 GB of input CPU 1237 -> 1152 s, shuffle 2.35 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 4.99 GB, longest task 8 -> 22 s, peak JVM execution memory of a task 342 -> 243 MB.

@@ -146,32 +146,44 @@ def _write_built(built: G.Built, name: str, target: str, console: str | None) ->
     return written
 
 
+def _pages_of(spark: SparkSession, base_dir: str, pages: DataFrame | None, console: str | None) -> DataFrame:
+    """The part of one console in pages that were read for all; without them the fetch log."""
+    return _fetches(spark, base_dir) if pages is None else G.of_console(pages, console)
+
+
 def build_games(
-    spark: SparkSession, base_dir: str, target: str | None = None, console: str | None = None, listed: DataFrame | None = None
+    spark: SparkSession, base_dir: str, target: str | None = None, console: str | None = None,
+    listed: DataFrame | None = None, pages: DataFrame | None = None,
 ) -> DataFrame:
     """Write ``games`` by console (all of them, or one) and its rejects; return the stored table.
 
-    Builds that run together pass the ``listed`` games, so that listing pages are read once.
+    Builds that run together pass the ``listed`` games, so that listing pages are read once,
+    and those of several consoles also their ``pages_by_console``, so that the fetch log is.
     """
     listed = G.of_console(listed or _listed(spark, base_dir), console)
-    built = G.games_table(_fetches(spark, base_dir), listed, _t(spark, base_dir, "catalog_lines"), with_rejects=True)
+    fetches = _pages_of(spark, base_dir, pages, console)
+    built = G.games_table(fetches, listed, _t(spark, base_dir, "catalog_lines"), with_rejects=True)
     return _write_built(built, "games", target or S.work_dir(spark, "games"), console).select(*G.GAMES_COLUMNS)
 
 
 def build_critic_reviews(
-    spark: SparkSession, base_dir: str, target: str | None = None, console: str | None = None, listed: DataFrame | None = None
+    spark: SparkSession, base_dir: str, target: str | None = None, console: str | None = None,
+    listed: DataFrame | None = None, pages: DataFrame | None = None,
 ) -> DataFrame:
     """Write ``critic_reviews`` of all review pages of listed games by console, and its rejects; return the stored table."""
-    built = G.critic_reviews_table(_fetches(spark, base_dir), G.of_console(listed or _listed(spark, base_dir), console))
+    listed = G.of_console(listed or _listed(spark, base_dir), console)
+    built = G.critic_reviews_table(_pages_of(spark, base_dir, pages, console), listed, with_rejects=True)
     out = target or S.work_dir(spark, "critic_reviews")
     return _write_built(built, "critic_reviews", out, console).select(*G.CRITIC_COLUMNS)
 
 
 def build_user_reviews(
-    spark: SparkSession, base_dir: str, target: str | None = None, console: str | None = None, listed: DataFrame | None = None
+    spark: SparkSession, base_dir: str, target: str | None = None, console: str | None = None,
+    listed: DataFrame | None = None, pages: DataFrame | None = None,
 ) -> DataFrame:
     """Write ``user_reviews`` of all review pages of listed games by console, and its rejects; return the stored table."""
-    built = G.user_reviews_table(_fetches(spark, base_dir), G.of_console(listed or _listed(spark, base_dir), console))
+    listed = G.of_console(listed or _listed(spark, base_dir), console)
+    built = G.user_reviews_table(_pages_of(spark, base_dir, pages, console), listed, with_rejects=True)
     out = target or S.work_dir(spark, "user_reviews")
     return _write_built(built, "user_reviews", out, console).select(*G.USER_COLUMNS)
 
@@ -214,22 +226,27 @@ def monthly_refresh(
 ) -> DataFrame:
     """Rebuild the five market tables under ``target`` and report, per table and console, which rows this changed.
 
-    Every console has a run of its own and all runs go side by side, the sales
+    The pages of all consoles are read in one pass for each kind. Then every
+    console has a run of its own and all runs go side by side, the sales
     tables with them. Runs write to a folder of this refresh; the tables under
     ``target`` are replaced only after every run succeeded. With
     ``approximate`` a game has the status of the most similar catalog title.
     """
-    fresh, listed = S.work_dir(spark, "monthly_refresh"), _listed(spark, base_dir)
+    fresh = S.work_dir(spark, "monthly_refresh")
+    listed = stored(_listed(spark, base_dir).filter(F.col("console").isin(list(consoles))), "refreshed_games", by="console")
+    with ThreadPoolExecutor(len(G.PAGE_PARTS)) as pool:
+        read = pool.map(lambda kind: G.pages_by_console(_fetches(spark, base_dir), listed, kind), G.PAGE_PARTS)
+        pages = dict(zip(G.PAGE_PARTS, read))
 
     def console_run(console: str) -> None:
-        games = build_games(spark, base_dir, fresh, console, listed)
+        games = build_games(spark, base_dir, fresh, console, listed, pages["game"])
         if approximate:
             own = stored(games.filter(F.col("console") == console), "games_of_console")
             both = M.approximate_status(own, M.fuzzy_title_match(own.select("name"), read_catalog(spark, base_dir), threshold))
             corrected = both.withColumn("subscription_status", F.col("approximate_status")).select(*G.GAMES_COLUMNS)
             SK.replace_parts(corrected, f"{fresh}/games", "console", [console])
-        build_critic_reviews(spark, base_dir, fresh, console, listed)
-        build_user_reviews(spark, base_dir, fresh, console, listed)
+        build_critic_reviews(spark, base_dir, fresh, console, listed, pages["critic"])
+        build_user_reviews(spark, base_dir, fresh, console, listed, pages["user"])
 
     runs = [lambda c=c: console_run(c) for c in consoles]
     runs += [lambda: build_game_sales(spark, base_dir, fresh), lambda: build_hardware_sales(spark, base_dir, fresh)]
@@ -427,7 +444,7 @@ def build_hardware_sales(
     spark: SparkSession, base_dir: str, target: str | None = None, consoles=None, regions=None, start=None, end=None
 ) -> DataFrame:
     """Write hardware_sales (five regions incl. the residual Others) and the chart rejects; read back."""
-    built = SP.hardware_sales_table(_fetches(spark, base_dir), consoles, regions, start, end)
+    built = SP.hardware_sales_table(_fetches(spark, base_dir), consoles, regions, start, end, with_rejects=True)
     out = target or S.work_dir(spark, "hardware_sales")
     SK.replace_table(built.table, f"{out}/hardware_sales")
     SK.replace_table(built.rejects, f"{out}/chart_rejects")

@@ -54,18 +54,20 @@ def chart_pages(fetches: DataFrame) -> DataFrame:
     return P.deciding_pages(fetches, ["chart"])
 
 
-def chart_points(fetches: DataFrame) -> Built:
-    """Chart points with the rejected chart pages."""
+def chart_points(fetches: DataFrame, with_rejects: bool = False) -> Built:
+    """Chart points with the rejected chart pages. Callers that use both say so; then the pages are read once."""
     parsed = P.parse_charts(chart_pages(fetches))
+    if with_rejects:
+        parsed = stored(parsed, "charts")
     return Built(P.chart_points_from_parsed(parsed), P.chart_rejects(parsed))
 
 
-def hardware_sales_table(fetches: DataFrame, consoles=None, regions=None, start=None, end=None) -> Built:
+def hardware_sales_table(fetches: DataFrame, consoles=None, regions=None, start=None, end=None, with_rejects: bool = False) -> Built:
     """The hardware_sales table with the rejected chart pages.
 
     Console codes, regions and a half-open date range narrow the table; None keeps all.
     """
-    points = chart_points(fetches)
+    points = chart_points(fetches, with_rejects)
     table = H.hardware_sales(H.filter_chart_points(points.table, consoles, start, end))
     if regions is not None:
         table = table.filter(F.col("region").isin(list(regions)))

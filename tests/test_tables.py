@@ -14,6 +14,7 @@ from gamepulse.operators import pages as P
 from gamepulse.operators import posts as PO
 from gamepulse.operators import reviews as RV
 from gamepulse.operators import trends as TR
+from gamepulse.plans import games as G
 from gamepulse.plans import landings as LA
 from gamepulse.session import work_dir
 from gamepulse.sources import sinks as SK
@@ -97,6 +98,35 @@ def test_one_console_is_refreshed_alone(spark, data_dir):
     assert rejects() == before
 
 
+def test_consoles_share_one_pass_over_their_pages(spark, data_dir, monkeypatch):
+    raw, passes, judged = f"{data_dir}/sf0.001", [], P.judged_records
+    monkeypatch.setattr(P, "judged_records", lambda fetches, kinds, parts: passes.append(*kinds) or judged(fetches, kinds, parts))
+    jobs.monthly_refresh(spark, raw, work_dir(spark, "test/shared"), consoles=("xboxone", "xbox"))
+    assert sorted(passes) == ["critic", "game", "user"]
+
+
+def test_shared_pages_give_the_tables_and_rejects_of_each_console(spark, data_dir):
+    odd, raw = work_dir(spark, "test/odd"), f"{data_dir}/sf0.001"
+    log = read_table(spark, raw, "page_fetches")
+    # made up for the test: repeated log rows, pages without html or status, and some that were never fetched
+    kept = log.filter((F.col("kind") == "listing") | (F.crc32("url") % 7 > 0))
+    lost = F.crc32("url") % 5 == 0
+    page = F.col("kind") != "listing"
+    changed = kept.withColumns({"html": F.when(~(page & lost), F.col("html")), "status": F.when(~(page & (F.crc32("url") % 11 == 0)), F.col("status"))})
+    changed.unionByName(changed.filter(F.crc32("url") % 2 == 0)).write.parquet(table_path(odd, "page_fetches"))
+    for name in ("blocked_urls", "catalog_lines"):
+        read_table(spark, raw, name).write.parquet(table_path(odd, name))
+    fetches, listed = read_table(spark, odd, "page_fetches"), jobs._listed(spark, odd)
+    builds = {"game": (jobs.build_games, "games"), "critic": (jobs.build_critic_reviews, "critic_reviews"), "user": (jobs.build_user_reviews, "user_reviews")}
+    for kind, (build, name) in builds.items():
+        pages = G.pages_by_console(fetches, listed, kind)
+        apart, shared = work_dir(spark, "test/apart"), work_dir(spark, "test/shared")
+        found = rows(build(spark, odd, apart, "xboxone", listed))
+        assert found and rows(build(spark, odd, shared, "xboxone", listed, pages)) == found
+        rejects = [rows(SK.read_parts(spark, f"{out}/{name}_rejects"), "url", "console", "outcome") for out in (apart, shared)]
+        assert rejects[0] and rejects[0] == rejects[1]
+
+
 def test_monthly_refresh_reports_its_changes_and_repeats_without_any(spark, data_dir):
     raw, target, earlier = f"{data_dir}/sf0.001", work_dir(spark, "test/monthly"), work_dir(spark, "test/earlier")
     early = F.col("fetched_at") < F.lit("2024-07-01T00:00:00Z").cast("timestamp")
