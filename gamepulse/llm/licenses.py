op2_license_mentions: reduce texts by translate and ask once per keyword

Symptom: license mentions use most of their CPU in regular expressions, on texts with and without a license.
Evidence: on the small input, JVM CPU of the parts alone: 185 s in all, of it about 55 s to extract every word only to count it and 25 s for the keyword search; most of the rest tried up to 368 rules one by one on the 15 % of texts with a keyword.
Fix: texts are reduced to words by translate, words are counted by their blanks, and one fixed pattern for each keyword tells whether any of its rules matches before single rules run.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 664 -> 323 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 52 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5508 -> 1998 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 132 -> 53 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 271 -> 200 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,7 +2,7 @@
 
 Texts are reduced to lower-case words. Each rule is a regular expression over
 words with a keyword that every match holds, so a rule runs only on texts with
-its keyword, and texts without the keyword of any rule are not even reduced. Rules come
+its keyword, and texts without the keyword of any rule are done at once. Rules come
 from a table of license names and one of phrasings; a phrasing's priority says
 how surely it grants the license. A match that lies inside another one of equal
 or higher priority is dropped, so that "gnu general public license version 3"
@@ -136,8 +136,8 @@ VERSION_ALONE = 2
 #: Keywords that name software as well, and mean a license only in one of the phrasings.
 ALSO_SOFTWARE = ("apache2", "freebsd")
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
-_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
+#: ASCII characters that stand between words: all but letters and digits.
+_BETWEEN = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -175,18 +175,38 @@ def _in_words(keyword: str) -> str:
 
 
 def any_keyword() -> str:
-    """Pattern of raw texts that hold the keyword of a rule; all others name no license."""
-    inside = _WORD[:-2]
+    """Pattern of reduced words that hold the keyword of a rule; all others name no license."""
     by_letter: dict[str, list[str]] = {}  # few words get past their first letter
-    for keyword in sorted({k for _, k, _ in LICENSES + TEXTS}):
-        end = "" if keyword.endswith("*") else f"(?!{inside})"
-        by_letter.setdefault(keyword[0], []).append(keyword[1:].rstrip("*").replace(" ", _GAP) + end)
-    starts = "|".join(f"{letter}(?:{'|'.join(rest)})" for letter, rest in by_letter.items())
-    return f"(?i)(?<!{inside})(?=[{''.join(by_letter)}])(?:{starts})"
+    for keyword in sorted({_in_words(k) for _, k, _ in LICENSES + TEXTS}):
+        by_letter.setdefault(keyword[1], []).append(keyword[2:])
+    return f" (?:{'|'.join(f'{letter}(?:{"|".join(rest)})' for letter, rest in by_letter.items())})"
+
+
+def _reduced(text: Column) -> Column:
+    """The lower-case words of ``text``, with one blank around each."""
+    plain = F.translate(text, _UPPER + _BETWEEN, _LOWER + " " * len(_BETWEEN))
+    return F.concat(F.lit(" "), F.trim(F.regexp_replace(plain, "  +", " ")), F.lit(" "))
+
+
+def _rules_to_try(words: Column) -> Column:
+    """The rules of each keyword that ``words`` holds, if any of them matches.
+
+    One fixed pattern asks this for all rules of a keyword, so only few texts
+    are searched for the places of single rules.
+    """
+    by_keyword: dict[str, list[tuple[str, int, str]]] = {}
+    for label, keyword, priority, pattern in rules() + denials():
+        by_keyword.setdefault(keyword, []).append((label, priority, pattern))
+    groups = []
+    for keyword, group in by_keyword.items():
+        any_rule = f" (?:{'|'.join(pattern[1:] for _, _, pattern in group)})"
+        each = [F.struct(F.lit(label).alias("label"), F.lit(priority).alias("priority"), F.lit(pattern).alias("pattern")) for label, priority, pattern in group]
+        groups.append(F.when(words.contains(_in_words(keyword)) & words.rlike(any_rule), F.array(*each)))
+    return F.flatten(F.array_compact(F.array(*groups)))
 
 
 def _word_count(words: Column) -> Column:
-    return (F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit("")))).cast("long")
+    return (F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" "), F.lit("")))).cast("long")
 
 
 def _places(words: Column, pattern: Column) -> Column:
@@ -244,35 +264,26 @@ def license_report(docs: DataFrame) -> DataFrame:
     A null or empty text has no words, empty labels, null places and score 0.
     Repeated rows are judged alike; an empty table gives an empty table.
     """
-    text = F.coalesce("text", F.lit(""))
-    lowered = F.translate(text, _UPPER, _LOWER)
-    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(lowered, _GAP, " ")), F.lit(" "))
-    rows = docs.select(
+    words = F.col("words")
+    rows = docs.select("doc_id", _reduced(F.coalesce("text", F.lit(""))).alias("words")).select(
         "doc_id",
-        F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"),
-        F.when(text.rlike(any_keyword()), words).alias("words"),
+        F.when(words == "  ", F.lit(0)).otherwise(_word_count(words) - 1).cast("long").alias("n_words"),
+        F.when(words.rlike(any_keyword()), words).alias("words"),
     )
 
-    phrase_places = [_labelled(_places(F.col("words"), F.lit(f" {phrase}(?= )")), label) for phrase, label in PHRASES]
-    every_rule = F.array(
-        *[
-            F.struct(F.lit(label).alias("label"), F.lit(_in_words(keyword)).alias("keyword"), F.lit(priority).alias("priority"), F.lit(pattern).alias("pattern"))
-            for label, keyword, priority, pattern in rules() + denials()
-        ]
-    )
-    running = F.filter(every_rule, lambda r: F.col("words").contains(r["keyword"]))
+    phrase_places = [_labelled(_places(words, F.lit(f" {phrase}(?= )")), label) for phrase, label in PHRASES]
     matches = F.flatten(
         F.transform(
-            running,
+            _rules_to_try(words),
             lambda r: F.transform(
-                _places(F.col("words"), r["pattern"]),
+                _places(words, r["pattern"]),
                 lambda x: F.struct(
                     x["first"].alias("first"), (-x["last"]).alias("back"), (-r["priority"]).alias("below"), r["label"].alias("label")
                 ),
             ),
         )
     )
-    there = F.col("words").isNotNull()
+    there = words.isNotNull()
     found = rows.select(
         "doc_id", "n_words", F.when(there, F.concat(*phrase_places)).alias("base"), F.when(there, matches).alias("matches")
     )

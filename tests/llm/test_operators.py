@@ -176,6 +176,21 @@ def test_every_license_rule_finds_texts_that_hold_nothing_else(spark):
     assert not missed
 
 
+def test_words_are_the_runs_between_ascii_signs(spark):
+    between = "[" + re.escape("".join(c for c in map(chr, range(128)) if not c.isalnum())) + "]+"
+    texts = [None, "", " ", "\x00\t..", "a", " a", "a--b", "\u212a\u0130 x\u00a0y", "the  MIT\n\nLicense_2.0!", "\U0001f600 - \u00e9"]
+    rows = {r["doc_id"]: r["n_words"] for r in licenses.license_report(documents(spark, texts)).collect()}
+    assert rows == {k: len([w for w in re.split(between, text or "") if w]) for k, text in enumerate(texts)}
+
+
+def test_rules_are_tried_only_where_one_of_their_keyword_matches(spark):
+    texts = ["they met at mit and did not stay", "not under the mit license", "gnu gpl", "under cc by sa 4 0", "plain words"]
+    words = documents(spark, texts).select("doc_id", F.concat(F.lit(" "), "text", F.lit(" ")).alias("words"))
+    tried = {r["doc_id"]: set(r["label"]) for r in words.select("doc_id", licenses._rules_to_try(F.col("words"))["label"].alias("label")).collect()}
+    assert tried[0] == tried[2] == tried[4] == set()
+    assert {"mit", licenses.DENIED} <= tried[1] and "cc-by-sa" in tried[3]
+
+
 def test_short_and_joined_license_names(spark):
     expected = {
         "This code is GPLv3": "gpl-3",
